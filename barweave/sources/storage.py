@@ -1,0 +1,95 @@
+"""Folders on any file system that Spark can reach, and scratch space in the shared one."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# Spark writes this file last, once everything else in an output folder is complete.
+SUCCESS_MARKER = "_SUCCESS"
+
+_GLOB_CHARACTERS = "\\*?[]{}"
+
+
+def join(folder: str, *names: str) -> str:
+    """Path of something inside a folder, which may be a URI."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def glob_escape(path: str) -> str:
+    """A pattern that matches exactly this path."""
+    return "".join(f"\\{character}" if character in _GLOB_CHARACTERS else character for character in path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder ran to its end."""
+    return exists(spark, join(folder, SUCCESS_MARKER))
+
+
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When the write to the folder ended, in epoch milliseconds; ``None`` if it did not."""
+    file_system, marker = _locate(spark, join(folder, SUCCESS_MARKER))
+    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _locate(spark, join(glob_escape(folder), pattern))
+    return file_system.globStatus(location) or ()
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths under the folder that match a glob pattern."""
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any path under the folder matches a glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach and that outlives any of them.
+
+    A cluster has to name it. Only a local session, whose executors share one disk, gets a temporary
+    folder when none is set.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="barweave-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table that survives the loss of executors.
+
+    Later passes read only the columns they need. The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
