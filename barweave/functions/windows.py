@@ -4,13 +4,14 @@ A series has at most one row per date, so its window partition is bounded by the
 rows a year) however many tickers or deliveries there are.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barweave.defaults import TICKER
-from barweave.functions.numeric import ColumnOrName
+from barweave.functions.numeric import ColumnOrName, nan_to_null
 
 
 def timeline(by: Sequence[str] = TICKER) -> WindowSpec:
@@ -38,9 +39,39 @@ def row_index(by: Sequence[str] = TICKER) -> Column:
     return (F.row_number().over(timeline(by)) - 1).cast("long")
 
 
-def rolling(
-    aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName, rows: int, by: Sequence[str] = TICKER
-) -> Column:
-    """Aggregate of the last ``rows`` values; null unless all of them are present."""
-    frame = timeline(by).rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+def rolling_mean(value: ColumnOrName, rows: int, by: Sequence[str] = TICKER) -> Column:
+    """Mean of the last ``rows`` values; null unless all of them are present.
+
+    A null enters the sum as NaN and so spoils it, which saves counting the values of every frame.
+    """
+    total = F.sum(F.coalesce(value, F.lit(math.nan))).over(_recent(rows, by))
+    return F.when(row_index(by) >= rows - 1, nan_to_null(total) / rows)
+
+
+def with_rolling_moments(series: DataFrame, column: str, rows: int, name: str, by: Sequence[str] = TICKER) -> DataFrame:
+    """Add a struct that describes a column's last values; null unless all ``rows`` are present.
+
+    It has their ``mean``, sample ``deviation`` and central moments ``m2`` to ``m4``. Equal values give
+    exact zeros. Spark's own moment aggregates start over for every frame and are an order of magnitude
+    slower than these sums, which are spelled out so that they compile to straight arithmetic.
+    """
+    values = [f"_value_{place}" for place in range(rows)]
+
+    def mean_of(term: str) -> str:
+        return f"({' + '.join(term.format(value) for value in values)}) * {1 / rows}D"
+
+    moments = [f"{mean_of(' * '.join(['({0} - _mean)'] * power))} AS _m{power}" for power in (2, 3, 4)]
+    deviation = F.sqrt(F.col("_m2") * (rows / (rows - 1))).alias("deviation")
+    described = F.struct(deviation, *[F.col(f"_{field}").alias(field) for field in ("mean", "m2", "m3", "m4")])
+    return (
+        series.withColumn("_recent", F.collect_list(column).over(_recent(rows, by)))
+        .selectExpr("*", *[f"coalesce(get(_recent, {place}), 0) AS {value}" for place, value in enumerate(values)])
+        .selectExpr("*", f"{values[0]} + {mean_of(f'({{}} - {values[0]})')} AS _mean")
+        .selectExpr("*", *moments)
+        .withColumn(name, F.when(F.size("_recent") == rows, described))
+        .select(*series.columns, name)
+    )
+
+
+def _recent(rows: int, by: Sequence[str]) -> WindowSpec:
+    return timeline(by).rowsBetween(1 - rows, Window.currentRow)

@@ -3,7 +3,7 @@
 They take one pass over the rows and are as small for a trillion rows as for a hundred.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -51,6 +51,21 @@ class Moments:
         covariance = self.scatter / self.count
         return covariance[:-1, :-1] / np.outer(self.scale, self.scale), covariance[:-1, -1] / self.scale
 
+    def model(self, intercept: float, coefficients: Sequence[float]) -> dict[str, object]:
+        """The stored form of a linear model that was fitted on these rows' standardized inputs."""
+        return {
+            "train_rows": self.count,
+            "center": self.mean[:-1],
+            "scale": self.scale,
+            "intercept": intercept,
+            "coefficients": coefficients,
+        }
+
+
+def to_matrix(vectors: pa.Array) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
 
 def combine(parts: Iterable[Moments]) -> Moments | None:
     """The moments of all parts together; ``None`` for no parts."""
@@ -80,7 +95,7 @@ def _from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Moments
         blocks = batch["block"].to_numpy()
         order = np.argsort(blocks, kind="stable")
         names, starts = np.unique(blocks[order], return_index=True)
-        rows = batch["row"].flatten().to_numpy().reshape(len(batch), -1)[order]
+        rows = to_matrix(batch["row"])[order]
         yield from zip(names.tolist(), map(Moments.of, np.split(rows, starts[1:])))
 
 

@@ -6,8 +6,7 @@ from datetime import date
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +18,11 @@ from barweave.models.linear import LINEAR_MODEL_COLUMNS, linear_prediction
 from barweave.models.moments import Moments, combine, moments_by_block, moments_of
 from barweave.operators.calendar import with_day_index
 from barweave.operators.reshape import select_period
-from barweave.sources.storage import shared_folder
 from barweave.sources.tables import Table
+from barweave.storage import shared_folder
 
-POOLED_RIDGE = Table("pooled_ridge", {"train_rows": "bigint", **LINEAR_MODEL_COLUMNS})
-_POOLED_RIDGE_BY_FOLD = Table("pooled_ridge_by_fold", {"fold": "int", **POOLED_RIDGE.columns})
+POOLED_LINEAR_MODEL = Table("pooled_linear_model", {"train_rows": "bigint", **LINEAR_MODEL_COLUMNS})
+_MODEL_BY_FOLD = Table("model_by_fold", {"fold": "int", **POOLED_LINEAR_MODEL.columns})
 _LASSO_PATH = Table(
     "lasso_path", {"penalty": "double", "feature": "string", "coefficient": "double", "objective": "double"}
 )
@@ -50,19 +49,13 @@ def training_set(features: DataFrame, inputs: Sequence[str], before: date = TEST
 def _ridge_model(moments: Moments, alpha: float) -> dict:
     gram, moment = moments.standardized()
     coefficients = np.linalg.solve(gram + np.eye(len(gram)) * alpha / moments.count, moment)
-    return {
-        "train_rows": moments.count,
-        "center": moments.mean[:-1],
-        "scale": moments.scale,
-        "intercept": moments.mean[-1],
-        "coefficients": coefficients,
-    }
+    return moments.model(moments.mean[-1], coefficients)
 
 
 def fit_ridge(training: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """A ridge model as one row of :data:`POOLED_RIDGE`; no row without training rows."""
+    """A ridge model as one row of :data:`POOLED_LINEAR_MODEL`; no row without training rows."""
     moments = moments_of(training)
-    return POOLED_RIDGE.create(training.sparkSession, [_ridge_model(moments, alpha)] if moments else [])
+    return POOLED_LINEAR_MODEL.create(training.sparkSession, [_ridge_model(moments, alpha)] if moments else [])
 
 
 def ridge_walk_forward(
@@ -85,7 +78,7 @@ def ridge_walk_forward(
             models.append({"fold": fold, **_ridge_model(window, alpha)})
 
     scored = rows.withColumn("fold", plan.scoring_fold(F.col("day_index"))).where(F.isnotnull("fold"))
-    return scored.join(F.broadcast(_POOLED_RIDGE_BY_FOLD.create(rows.sparkSession, models)), "fold", "left").select(
+    return scored.join(F.broadcast(_MODEL_BY_FOLD.create(rows.sparkSession, models)), "fold", "left").select(
         *BAR_KEY,
         "fold",
         F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
@@ -169,22 +162,3 @@ def forecast(model: Model | None, features: DataFrame, inputs: Sequence[str] = I
     if model is None:
         return features.select(*BAR_KEY, F.lit(None).cast("double").alias("prediction"))
     return _apply(model, features, inputs).select(*BAR_KEY, "prediction")
-
-
-def rise_probabilities(
-    features: DataFrame, inputs: Sequence[str] = CAUSAL_INPUTS, test_start: date = TEST_START
-) -> DataFrame:
-    """Each test row's ``probability`` of a positive label; null unless training saw both directions.
-
-    The logistic model minimizes summed log loss plus half the summed squared coefficients, on inputs
-    scaled by their population deviation.
-    """
-    training = training_set(features, inputs, test_start).withColumn("label", (F.col("label") > 0).cast("double"))
-    test = select_period(features, test_start)
-    count, rises = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if rises in (0, count):
-        return test.select(*BAR_KEY, F.lit(None).cast("double").alias("probability"))
-    # MLlib averages the loss and scales by the sample deviation; this penalty makes up for both.
-    classifier = LogisticRegression(regParam=(count - 1) / count**2, maxIter=500, tol=1e-12)
-    scored = _apply(classifier.fit(_for_mllib(training, count)), test, inputs)
-    return scored.select(*BAR_KEY, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -15,15 +15,15 @@ from barweave.operators.ordering import OrderedGroups
 from barweave.operators.performance import performance
 from barweave.operators.reshape import union_panels
 from barweave.operators.versions import latest
-from barweave.sources.storage import materialize
+from barweave.storage import materialize
 
 # Percent returns this close count as equal when the best strategy is chosen.
 RETURN_TOLERANCE = 1e-9
 
 
 def valid_fills(messages: DataFrame) -> DataFrame:
-    """Each fill once, without the void ones. Works on a batch and on a stream."""
-    return messages.where((F.col("quantity") != 0) & is_price("price")).dropDuplicates(["fill_id"])
+    """Each fill once, without the void ones, from a batch or a stream. Repeats are exact copies."""
+    return messages.where((F.col("quantity") != 0) & is_price("price")).distinct()
 
 
 def closes_of(bars: DataFrame) -> DataFrame:

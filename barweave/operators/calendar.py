@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY
-from barweave.functions.windows import later
+from barweave.functions.windows import earlier, later
 from barweave.operators.indicators import with_returns
-from barweave.operators.joins import attach_by_key
 
 
 def _sorted_dates(rows: DataFrame) -> DataFrame:
@@ -32,13 +31,21 @@ def with_day_index(rows: DataFrame, calendar_of: DataFrame) -> DataFrame:
 def align_calendar(bars: DataFrame, calendar_of: DataFrame | None = None) -> DataFrame:
     """One row per ticker and calendar date, with ``day_index``, ``has_bar`` and nulls on missing days.
 
-    The calendar is that of the bars themselves unless other rows are given for it.
+    The calendar is that of the bars themselves unless other rows are given for it. Each bar brings the
+    empty days before it, and the last one those after it too, so the full grid is never shuffled.
     """
-    days = trading_days(bars if calendar_of is None else calendar_of)
-    tickers = bars.select("ticker").distinct().withColumn("days", days)
-    grid = tickers.select("ticker", F.posexplode("days").alias("day_index", "date"))
-    aligned = attach_by_key(grid, bars.withColumn("has_bar", F.lit(True)))
-    return aligned.withColumns({"day_index": F.col("day_index").cast("long"), "has_bar": F.isnotnull("has_bar")})
+    calendar_of = bars if calendar_of is None else calendar_of
+    indexed = with_day_index(bars, calendar_of).withColumnRenamed("day_index", "bar_day")
+    day, bar_day = F.col("day_index"), F.col("bar_day")
+    spans = indexed.withColumns(
+        {"since": F.coalesce(earlier(bar_day) + 1, F.lit(0)), "is_last": later(bar_day).isNull()}
+    )
+    days = trading_days(calendar_of)
+    grid = spans.withColumn("until", F.when(F.col("is_last"), F.size(days) - 1).otherwise(bar_day)).withColumn(
+        "day_index", F.explode(F.sequence("since", "until"))
+    )
+    values = [F.when(day == bar_day, F.col(name)).alias(name) for name in bars.columns if name not in BAR_KEY]
+    return grid.select("ticker", days[day].alias("date"), day.cast("long"), (day == bar_day).alias("has_bar"), *values)
 
 
 def carry_closes(bars: DataFrame, calendar_of: DataFrame | None = None) -> DataFrame:

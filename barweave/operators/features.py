@@ -4,17 +4,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, LABEL, RANK_INPUT, TEST_START
-from barweave.functions.numeric import finite
-from barweave.functions.statistics import correlation
 from barweave.operators import indicators, labels
-from barweave.operators.ordering import with_standing_by_value
+from barweave.operators.ordering import largest_group
 from barweave.operators.quantiles import winsorize
-from barweave.operators.reshape import drop_incomplete, list_every
+from barweave.operators.reshape import drop_incomplete, select_period
 from barweave.operators.versions import without_nan
-from barweave.sources.storage import materialize
+from barweave.storage import materialize
 
 INDICATORS = (
     "ret_1d",
@@ -66,14 +63,14 @@ def indicator_panel(
 def feature_panel(bars: DataFrame, universe: Sequence[str] = ()) -> DataFrame:
     """The standard 27-column panel. Ranks and clipping bounds are taken within each ``universe``.
 
-    Incomplete rows count toward ranks and bounds and are dropped last, so a series without gaps loses
+    Incomplete rows count toward ranks and bounds but are then dropped, so a series without gaps loses
     its first 62 and last 21 bars. This panel looks ahead: its rank input ranks the label, and its
     bounds come from the whole history. :func:`causal_feature_panel` does neither.
     """
-    measured = materialize(indicator_panel(bars, universe))
-    labelled = labels.with_labels(measured, universe=universe)
-    clipped = winsorize(materialize(labelled), PANEL_MEASURES, by=universe)
-    return drop_incomplete(clipped).select(*universe, *BAR_KEY, *PANEL_MEASURES, *PANEL_CLASSES)
+    widest = largest_group(bars, [*universe, "date"])
+    panel = materialize(labels.with_labels(indicator_panel(bars, universe), universe=universe, widest=widest))
+    clipped = winsorize(drop_incomplete(panel), PANEL_MEASURES, by=universe, fit_on=panel)
+    return clipped.select(*universe, *BAR_KEY, *PANEL_MEASURES, *PANEL_CLASSES)
 
 
 def causal_feature_panel(bars: DataFrame, fit_before: date = TEST_START) -> DataFrame:
@@ -82,26 +79,7 @@ def causal_feature_panel(bars: DataFrame, fit_before: date = TEST_START) -> Data
     The rank input ranks the past return, and only the inputs are clipped, to bounds from before that
     date. The newest rows have no label yet and are kept so that they can be scored.
     """
-    measured = materialize(indicator_panel(bars, columns=CAUSAL_INPUTS))
-    ranked = labels.with_cross_sectional_rank(measured, "ret_21d", RANK_INPUT)
+    measured = indicator_panel(bars, columns=CAUSAL_INPUTS)
+    ranked = labels.with_cross_sectional_rank(measured, "ret_21d", RANK_INPUT, widest=largest_group(bars, ["date"]))
     panel = materialize(ranked.select(*BAR_KEY, "close", *INPUTS, LABEL))
-    return drop_incomplete(winsorize(panel, INPUTS, fit_on=F.col("date") < fit_before), INPUTS)
-
-
-def leak_audit(features: DataFrame, inputs: Sequence[str] = INPUTS, label: str = LABEL) -> DataFrame:
-    """How closely each input tracks the label, by value (``ic``) and by rank (``rank_ic``).
-
-    Each input uses the rows where it and the label are finite. No honest predictor of returns comes
-    near 1, so a high figure points to an input that leaks the future.
-    """
-    stored = materialize(features.select(*[finite(name).alias(name) for name in (*inputs, label)]))
-    pairs = stored.select(label, F.posexplode(F.array(*inputs)).alias("input", "value")).dropna()
-    ranked = with_standing_by_value(pairs, "value", ["input"], "of_value")
-    ranked = with_standing_by_value(ranked, label, ["input"], "of_label")
-    audit = ranked.groupBy("input").agg(
-        F.count("*").alias("sample_size"),
-        correlation("value", label).alias("ic"),
-        correlation("of_value.rank", "of_label.rank").alias("rank_ic"),
-    )
-    named = audit.withColumn("feature", F.lit(list(inputs))[F.col("input")]).drop("input")
-    return list_every(named, "feature", inputs).fillna({"sample_size": 0})
+    return winsorize(drop_incomplete(panel, INPUTS), INPUTS, fit_on=select_period(panel, end=fit_before))

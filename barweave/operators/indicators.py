@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barweave.defaults import TICKER
 from barweave.functions.numeric import relative_change
-from barweave.functions.windows import earlier, rolling
+from barweave.functions.windows import earlier, rolling_mean, with_rolling_moments
 
 # Keeps the denominators of ratios away from zero.
 EPSILON = 1e-9
@@ -44,7 +44,7 @@ def with_moving_averages(
     bars: DataFrame, windows: Sequence[int] = (5, 21, 63), by: Sequence[str] = TICKER
 ) -> DataFrame:
     """Add ``ma_<n>``, the plain mean of the last n closes, for each window."""
-    return bars.withColumns({f"ma_{window}": rolling(F.avg, "close", window, by) for window in windows})
+    return bars.withColumns({f"ma_{window}": rolling_mean("close", window, by) for window in windows})
 
 
 def with_trend(averages: DataFrame, fast: int = 5, slow: int = 21) -> DataFrame:
@@ -64,27 +64,24 @@ def with_true_range(bars: DataFrame, window: int = 14, by: Sequence[str] = TICKE
     """
     high, low, previous = F.col("high"), F.col("low"), earlier("close", 1, by)
     ranged = bars.withColumn("true_range", F.greatest(high - low, F.abs(high - previous), F.abs(low - previous)))
-    return ranged.withColumn(f"atr_{window}", rolling(F.avg, "true_range", window, by))
+    return ranged.withColumn(f"atr_{window}", rolling_mean("true_range", window, by))
 
 
 def with_return_moments(returns: DataFrame, window: int = 21, by: Sequence[str] = TICKER) -> DataFrame:
     """Add the sample deviation (``vol_<n>``), skew and excess kurtosis of the last values of ``ret_1d``.
 
-    Spark's skewness and kurtosis are population forms, so the small-sample corrections are applied
-    here. Equal returns have skew 0 and kurtosis -3.
+    Skew and kurtosis carry the small-sample corrections. Equal returns have skew 0 and kurtosis -3.
     """
     n = window
-    deviation = F.col(f"vol_{n}")
-    is_flat, is_measurable = deviation == 0, deviation * deviation * (n - 1) / n > MIN_VARIANCE
-    skew = F.col("_skew") * math.sqrt(n * (n - 1)) / (n - 2)
-    kurtosis = ((n + 1) * F.col("_kurtosis") + 6) * (n - 1) / ((n - 2) * (n - 3))
-    moments = {f"vol_{n}": F.stddev_samp, "_skew": F.skewness, "_kurtosis": F.kurtosis}
-    corrected = {
-        f"ret_skew_{n}": F.when(is_flat, 0.0).when(is_measurable, skew),
-        f"ret_kurt_{n}": F.when(is_flat, -3.0).when(is_measurable, kurtosis),
+    m2, m3, m4 = (F.col(f"_returns.m{power}") for power in (2, 3, 4))
+    skew = m3 / (m2 * F.sqrt(m2)) * (math.sqrt(n * (n - 1)) / (n - 2))
+    kurtosis = ((n + 1) * (m4 / (m2 * m2) - 3) + 6) * ((n - 1) / ((n - 2) * (n - 3)))
+    shape = {
+        f"vol_{n}": F.col("_returns.deviation"),
+        f"ret_skew_{n}": F.when(m2 == 0, 0.0).when(m2 > MIN_VARIANCE, skew),
+        f"ret_kurt_{n}": F.when(m2 == 0, -3.0).when(m2 > MIN_VARIANCE, kurtosis),
     }
-    measured = returns.withColumns({name: rolling(moment, "ret_1d", n, by) for name, moment in moments.items()})
-    return measured.withColumns(corrected).drop("_skew", "_kurtosis")
+    return with_rolling_moments(returns, "ret_1d", n, "_returns", by).withColumns(shape).drop("_returns")
 
 
 def with_relative_strength(bars: DataFrame, window: int = 14, by: Sequence[str] = TICKER) -> DataFrame:
@@ -93,8 +90,8 @@ def with_relative_strength(bars: DataFrame, window: int = 14, by: Sequence[str]
     An unknown change counts as none, so flat or missing prices give 0 rather than 50 or null.
     """
     change = F.col("_change")
-    gain = rolling(F.avg, F.greatest(change, F.lit(0.0)), window, by)
-    loss = rolling(F.avg, F.greatest(-change, F.lit(0.0)), window, by)
+    gain = rolling_mean(F.greatest(change, F.lit(0.0)), window, by)
+    loss = rolling_mean(F.greatest(-change, F.lit(0.0)), window, by)
     changes = bars.withColumn("_change", F.col("close") - earlier("close", 1, by))
     return changes.withColumn(f"rsi_{window}", 100 - 100 / (1 + gain / (loss + EPSILON))).drop("_change")
 
@@ -103,15 +100,9 @@ def with_bollinger_bands(
     bars: DataFrame, window: int = 20, deviations: float = 2.0, by: Sequence[str] = TICKER
 ) -> DataFrame:
     """Add ``upper_band`` and ``lower_band`` around the mean close, and ``bb_width`` relative to it."""
-    middle, reach = F.col("_middle"), F.col("_reach")
-    measured = bars.withColumns(
-        {
-            "_middle": rolling(F.avg, "close", window, by),
-            "_reach": deviations * rolling(F.stddev_samp, "close", window, by),
-        }
-    )
+    middle, reach = F.col("_closes.mean"), deviations * F.col("_closes.deviation")
     bands = {"upper_band": middle + reach, "lower_band": middle - reach, "bb_width": 2 * reach / (middle + EPSILON)}
-    return measured.withColumns(bands).drop("_middle", "_reach")
+    return with_rolling_moments(bars, "close", window, "_closes", by).withColumns(bands).drop("_closes")
 
 
 def with_volume_features(bars: DataFrame, window: int = 21, by: Sequence[str] = TICKER) -> DataFrame:
@@ -119,18 +110,16 @@ def with_volume_features(bars: DataFrame, window: int = 21, by: Sequence[str] =
 
     Trading after a day without any is an infinite change, which clipping later turns into a large one.
     """
-    volume, previous, deviation = F.col("volume"), F.col("_previous"), F.col("_deviation")
-    mean = f"vol_{window}_mean"
-    measured = bars.withColumns(
-        {
-            "_previous": earlier(volume, 1, by),
-            mean: rolling(F.avg, volume, window, by),
-            "_deviation": rolling(F.stddev_samp, volume, window, by),
-        }
-    )
-    change = F.when((previous == 0) & (volume > 0), math.inf).otherwise(relative_change(volume, previous))
-    score = F.when(deviation == 0, 0.0).otherwise((volume - F.col(mean)) / (deviation + EPSILON))
-    return measured.withColumns({"vol_1d": change, f"vol_{window}_z": score}).drop("_previous", "_deviation")
+    volume, previous = F.col("volume"), F.col("_previous")
+    mean, deviation = F.col("_volumes.mean"), F.col("_volumes.deviation")
+    features = {
+        "vol_1d": F.when((previous == 0) & (volume > 0), math.inf).otherwise(relative_change(volume, previous)),
+        f"vol_{window}_mean": mean,
+        f"vol_{window}_z": (volume - mean) / (deviation + EPSILON),
+    }
+    lagged = bars.withColumn("_previous", earlier(volume, 1, by))
+    measured = with_rolling_moments(lagged, "volume", window, "_volumes", by)
+    return measured.withColumns(features).drop("_previous", "_volumes")
 
 
 def with_macd(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY
-from barweave.sources.storage import materialize
+from barweave.storage import materialize
 
 _REQUESTS_PER_SHARD = 64
 

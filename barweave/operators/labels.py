@@ -25,20 +25,25 @@ def with_forward_return(bars: DataFrame, horizon: int = HORIZON, by: Sequence[st
 
 
 def with_cross_sectional_rank(
-    rows: DataFrame, value: str, name: str, universe: Sequence[str] = ()
+    rows: DataFrame, value: str, name: str, universe: Sequence[str] = (), widest: int | None = None
 ) -> DataFrame:
-    """Add the value's rank on its date as a share in (0, 1], and ``peers``, the values ranked."""
-    ranked = with_standing(rows, value, [*universe, "date"], "standing")
+    """Add the value's rank on its date as a share in (0, 1], and ``peers``, the values ranked.
+
+    ``widest`` is an upper bound on the rows of a date, for callers that can measure it more cheaply.
+    """
+    ranked = with_standing(rows, value, [*universe, "date"], "standing", widest)
     return ranked.withColumns({"peers": F.col("standing.peers"), name: _rank_share()}).drop("standing")
 
 
-def with_labels(rows: DataFrame, quantile: float = TOP_QUANTILE, universe: Sequence[str] = ()) -> DataFrame:
+def with_labels(
+    rows: DataFrame, quantile: float = TOP_QUANTILE, universe: Sequence[str] = (), widest: int | None = None
+) -> DataFrame:
     """Add the forward return's rank on its date, its direction and whether it is among the top ones.
 
     A return reaches the interpolated quantile exactly if it reaches the sorted value just at or after
     that position, so the rank also decides the top label. A null return gives 0 for both labels.
     """
-    ranked = with_standing(rows, LABEL, [*universe, "date"], "standing")
+    ranked = with_standing(rows, LABEL, [*universe, "date"], "standing", widest)
     is_top = F.col("standing.at_or_below") - 1 >= quantile * (F.col("standing.peers") - 1)
     labels = {
         RANK_INPUT: _rank_share(),

@@ -5,18 +5,21 @@ cross-section or an account's fills, which grow with the data. The operators her
 first and cut those that are too large into consecutive slices, which are processed side by side.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barweave.sources.storage import materialize
+from barweave.storage import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.barweave.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
 
+# Beyond this many slices, they grow evenly instead. That bounds the broadcast of sums between slices.
+_MAX_SLICES = 100_000
+
+TOTAL_SUFFIX = "_total"
 _SLICE = "_slice"
 
 
@@ -51,7 +54,7 @@ class OrderedGroups:
         if (largest_group(rows, by) if size_bound is None else size_bound) <= limit:
             return cls(rows, by, order, False)
         rows = materialize(rows)
-        ranges = rows.repartitionByRange(max(1, math.ceil(rows.count() / limit)), *by, *order)
+        ranges = rows.repartitionByRange(min(rows.count() // limit + 1, _MAX_SLICES), *by, *order)
         # Range boundaries come from a sample, so the slice numbers are stored to make them final.
         return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), by, order, True)
 
@@ -62,33 +65,41 @@ class OrderedGroups:
 
     def running_sum(self, name: str, amount: Column, total: str | None = None) -> "OrderedGroups":
         """Add the sum of ``amount`` up to and including each row, and optionally its group's total."""
-        piece = Window.partitionBy(*self._by, *([_SLICE] if self._sliced else []))
-        so_far = piece.orderBy(*self._order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {name: F.sum(amount).over(so_far)}
-        if total:
-            sums[total] = F.sum(amount).over(piece)
-        if not self._sliced:
-            return replace(self, _rows=self._rows.withColumns(sums))
-
-        sums[name] += F.coalesce("_before", F.lit(0))
-        if total:
-            sums[total] = F.coalesce("_total", sums[total])
-        rows = self._rows.join(F.broadcast(self._carried_over(amount)), [*self._by, _SLICE], "left")
-        return replace(self, _rows=rows.withColumns(sums).drop("_before", "_total"))
-
-    def _carried_over(self, amount: Column) -> DataFrame:
+        summed = self.running_sums({name: amount})._rows
+        whole = f"{name}{TOTAL_SUFFIX}"
+        return replace(self, _rows=summed.withColumnRenamed(whole, total) if total else summed.drop(whole))
+
+    def running_sums(self, amounts: Mapping[str, Column]) -> "OrderedGroups":
+        """Add each amount's running sum under its name, and its group's total as ``<name>_total``."""
+        piece = Window.partitionBy(*self._by, *([_SLICE] if self._sliced else [])).orderBy(*self._order)
+        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows, sums = self._rows, {}
+        if self._sliced:
+            rows = rows.join(F.broadcast(self._carried_over(amounts)), [*self._by, _SLICE], "left")
+        for name, amount in amounts.items():
+            running, total = F.sum(amount).over(so_far), F.sum(amount).over(whole)
+            if self._sliced:
+                running += F.coalesce(F.col("_before")[name], F.lit(0))
+                total = F.coalesce(F.col("_overall")[name], total)
+            sums |= {name: running, f"{name}{TOTAL_SUFFIX}": total}
+        return replace(self, _rows=rows.withColumns(sums).drop("_before", "_overall"))
+
+    def _carried_over(self, amounts: Mapping[str, Column]) -> DataFrame:
         """Sums over earlier slices and over all slices, for the groups that span several.
 
         Only a slice's first and last group can do so, which makes two rows per slice at most.
         """
         group = Window.partitionBy(*self._by)
         before = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        pieces = self._rows.groupBy(*self._by, _SLICE).agg(F.sum(amount).alias("_amount"))
+        pieces = self._rows.groupBy(*self._by, _SLICE).agg(
+            *[F.sum(amount).alias(name) for name, amount in amounts.items()]
+        )
         carried = pieces.select(
             *self._by,
             _SLICE,
-            F.sum("_amount").over(before).alias("_before"),
-            F.sum("_amount").over(group).alias("_total"),
+            F.struct(*[F.sum(name).over(before).alias(name) for name in amounts]).alias("_before"),
+            F.struct(*[F.sum(name).over(group).alias(name) for name in amounts]).alias("_overall"),
             F.count("*").over(group).alias("_pieces"),
         )
         return carried.where(F.col("_pieces") > 1).drop("_pieces")
@@ -105,7 +116,7 @@ def with_standing(
     if size_bound is None:
         size_bound = largest_group(rows, by)
     if size_bound > max_group_rows(rows.sparkSession):
-        return with_standing_by_value(rows, value, by, name)
+        return _with_standing_by_value(materialize(rows), value, by, name)
 
     ascending = Window.partitionBy(*by).orderBy(F.asc_nulls_last(value))
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -114,8 +125,8 @@ def with_standing(
     return rows.withColumn(name, standing)
 
 
-def with_standing_by_value(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
-    """:func:`with_standing` for large groups: rank the distinct values, then look each row up.
+def _with_standing_by_value(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+    """For large groups: rank the distinct values, then look each row up.
 
     Counting per value first collapses a run of ties, however long, before anything is ordered.
     """

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, TEST_START, prediction_column
+from barweave.functions.checks import require_columns
 from barweave.functions.numeric import holds, valid_price
 from barweave.functions.trading import TradingTerms
-from barweave.functions.windows import earlier, later, rolling
+from barweave.functions.windows import earlier, later, rolling_mean
 from barweave.operators.joins import attach_by_key
 from barweave.operators.reshape import select_period
 from barweave.operators.versions import priced_forecasts
-from barweave.sources.tables import require_columns
 
 # Forecast returns above which the standard rule enters, and below which it exits.
 ENTRY_THRESHOLD = 0.01
@@ -31,11 +31,13 @@ CROSSING_TOLERANCE = 1e-8
 class Rule:
     """When to enter and when to exit, as conditions on a feed's rows. Null counts as no signal.
 
+    ``needs`` are columns to add to the feed first; rules that need the same name share it.
     ``labels`` become columns that tell this rule's accounts from those of other rules.
     """
 
     entry: Column
     exit: Column
+    needs: Mapping[str, Column] = field(default_factory=dict)
     labels: Mapping[str, object] = field(default_factory=dict)
 
     def labelled(self, **labels: object) -> "Rule":
@@ -60,9 +62,10 @@ def threshold_rule(
 
 def crossover_rule(fast: int = FAST_WINDOW, slow: int = SLOW_WINDOW) -> Rule:
     """Enter when the fast average of the close rises above the slow one, and exit when it falls below."""
-    lead = rolling(F.avg, "close", fast) - rolling(F.avg, "close", slow)
+    lead = F.col(f"ma_{fast}") - F.col(f"ma_{slow}")
     above, below = lead > CROSSING_TOLERANCE, lead < -CROSSING_TOLERANCE
-    return Rule(above & ~earlier(above), below & ~earlier(below))
+    averages = {f"ma_{rows}": rolling_mean("close", rows) for rows in (fast, slow)}
+    return Rule(above & ~earlier(above), below & ~earlier(below), averages)
 
 
 def reversal_rule(strength: str = "rsi_14", oversold: float = 30, overbought: float = 70) -> Rule:
@@ -98,17 +101,14 @@ def next_bar(price: str = "close") -> list[Column]:
 def order_sheet(feed: DataFrame, rule: Rule, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Every feed row's signals, where an order would fill, and the ``shares`` a fresh account would buy."""
     shares = F.when(rule.entry, terms.position_size(F.lit(terms.cash), F.col("close")))
-    return feed.select(*BAR_KEY, *rule.flags(), *next_bar(), shares.alias("shares"))
+    return feed.withColumns(dict(rule.needs)).select(*BAR_KEY, *rule.flags(), *next_bar(), shares.alias("shares"))
 
 
 def crossings(feed: DataFrame, fast: int = FAST_WINDOW, slow: int = SLOW_WINDOW) -> DataFrame:
     """The rows on which :func:`crossover_rule` signals, with both averages."""
-    marked = feed.select(
-        *BAR_KEY,
-        crossover_rule(fast, slow).signal().alias("signal"),
-        rolling(F.avg, "close", fast).alias("fast"),
-        rolling(F.avg, "close", slow).alias("slow"),
-    )
+    rule = crossover_rule(fast, slow)
+    averages = F.col(f"ma_{fast}").alias("fast"), F.col(f"ma_{slow}").alias("slow")
+    marked = feed.withColumns(dict(rule.needs)).select(*BAR_KEY, rule.signal().alias("signal"), *averages)
     return marked.where(F.isnotnull("signal"))
 
 

@@ -52,10 +52,11 @@ def describe_files(lines: DataFrame) -> DataFrame:
     ticker is 'full' with all five fields, else 'close_only' with a bare column, else 'skipped'. A file
     without a header has no width.
     """
-    header = F.max(F.when(F.col("line_no") == _HEADER_LINE, F.col("line")))
     known = lines.where(F.col("file_kind").isin(FULL_FILE, CLOSE_FILE))
+    headers = known.where(F.col("line_no") == _HEADER_LINE).select(*_FILE, "line")
+    present = union_panels(known.select(*_FILE).distinct(), headers).repartition("folder_id")
     is_only_file = F.count("*").over(Window.partitionBy("folder_id")) == 1
-    files = known.groupBy(*_FILE).agg(header.alias("header")).withColumns(
+    files = present.groupBy(*_FILE).agg(F.max("line").alias("header")).withColumns(
         {"used": (F.col("file_kind") == FULL_FILE) | is_only_file, "width": _cell_count(F.col("header"))}
     )
     file = [*_FILE, "used", "width"]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barweave import storage
 from barweave.defaults import BAR_KEY, ENSEMBLE, MODELS, PREDICTIONS, prediction_column
 from barweave.functions.numeric import count_present
 from barweave.functions.windows import row_index
@@ -9,7 +10,7 @@ from barweave.operators.evaluation import with_ensemble
 from barweave.operators.reshape import sort_panel
 from barweave.operators.versions import current_forecasts
 from barweave.plans.inputs import read_scorings
-from barweave.sources import stages, storage
+from barweave.sources import stages
 from barweave.sources.tables import BAR_KEY_COLUMNS, Table, doubles
 
 EXPORTED_FORECASTS = Table(

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barweave import storage
 from barweave.operators.reshape import WIDE_FIELDS
 from barweave.operators.versions import current_bars
 from barweave.operators.watchlists import matrix_columns, matrix_rows
 from barweave.operators.wide_prices import CLOSE_FILE, FULL_FILE
-from barweave.sources import price_folders, storage
+from barweave.sources import price_folders
 from barweave.sources.tables import PRICE_BARS, WATCHLISTS
 
 PRICES_FOLDER = "prices"

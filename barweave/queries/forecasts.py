@@ -10,8 +10,8 @@ from barweave.operators.labels import with_forward_return
 from barweave.operators.reshape import select_period
 from barweave.operators.versions import priced_forecasts
 from barweave.plans import export_forecasts as export
-from barweave.sources.storage import new_folder
 from barweave.sources.tables import FORECAST_ROWS, WATCHLISTS
+from barweave.storage import new_folder
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from barweave.defaults import BAR_KEY, LABEL
 from barweave.operators import calendar, indicators, labels
 from barweave.operators.versions import clean_bars
 from barweave.plans import refresh_indicators as refresh
-from barweave.sources.storage import new_folder
 from barweave.sources.tables import PRICE_BARS
+from barweave.storage import new_folder
 
 # The refresh starts from a table built of the deliveries that landed before this day.
 REFRESH_SINCE = date(2025, 10, 1)

@@ -9,8 +9,8 @@ from barweave.operators import bars, calendar, watchlists
 from barweave.operators.versions import current_bars
 from barweave.operators.wide_prices import PriceFiles
 from barweave.plans import bar_store, load_prices, price_archive
-from barweave.sources.storage import new_folder
 from barweave.sources.tables import PRICE_BARS, PRICE_FILE_LINES, WATCHLISTS
+from barweave.storage import new_folder
 
 # The merge starts from the deliveries that landed before this day.
 MERGE_SINCE = date(2025, 1, 1)
@@ -25,7 +25,8 @@ def load_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_wide_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived wide files as bars. Rejected lines and skipped tickers are stored aside."""
-    return price_archive.read_archive(spark, PRICE_FILE_LINES.path_in(data_dir), new_folder(spark, "read-archive"))
+    output = new_folder(spark, "read-archive")
+    return price_archive.open_price_files(spark, PRICE_FILE_LINES.path_in(data_dir), output).bars()
 
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

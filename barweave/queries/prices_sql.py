@@ -1,7 +1,7 @@
 """The price queries in DuckDB SQL."""
 
 from barweave.defaults import BAR_VALUES, OHLCV, PRICES
-from barweave.queries.shared_sql import LANDED, REQUESTS, each
+from barweave.queries.shared_sql import LANDED, NOT_NAN, REQUESTS, each
 
 _PARSED_FILES = r"""split AS (
     SELECT folder_id, file_kind, line_no, [trim(cell, ' ' || chr(13)) FOR cell IN string_split(line, ',')] AS cells
@@ -77,12 +77,12 @@ WHERE date >= '2010-01-01' AND date < '2025-10-31' AND close IS NOT NULL
 UPSERT_BARS = f"""
 WITH {LANDED},
 first AS (
-    FROM price_bars WHERE loaded_at < TIMESTAMP '2025-01-01'
+    SELECT ticker, date, load_id, {each(NOT_NAN, BAR_VALUES)} FROM price_bars WHERE loaded_at < TIMESTAMP '2025-01-01'
     QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY load_id DESC) = 1)
 SELECT landed.*,
        CASE WHEN first.load_id IS NULL THEN 'inserted'
             WHEN first.load_id = landed.load_id THEN 'kept'
-            WHEN {each("landed.{0} IS DISTINCT FROM nullif(first.{0}, 'NaN')", BAR_VALUES, " OR ")} THEN 'updated'
+            WHEN {each("landed.{0} IS DISTINCT FROM first.{0}", BAR_VALUES, " OR ")} THEN 'updated'
             ELSE 'confirmed' END AS action
 FROM landed LEFT JOIN first USING (ticker, date)"""
 
@@ -100,7 +100,7 @@ delivered AS (
     FROM price_bars GROUP BY ticker),
 closes AS (
     SELECT ticker, date, count(*) AS versions
-    FROM (SELECT DISTINCT ticker, date, nullif(close, 'NaN') FROM price_bars) GROUP BY ALL),
+    FROM (SELECT DISTINCT ticker, date, {NOT_NAN.format("close")} FROM price_bars) GROUP BY ALL),
 checked AS (
     SELECT ticker, count(*) FILTER (versions > 1) AS revised,
            count(*) - count(*) FILTER (isfinite(close) AND close > 0) AS bad_closes,

@@ -34,7 +34,8 @@ def pearson(left: str, right: str) -> str:
     return f"if(min({left}) < max({left}) AND min({right}) < max({right}), corr({left}, {right}), NULL)"
 
 
-NOT_NAN = "if(isnan({0}), NULL, {0}) AS {0}"
+# DuckDB may fold isnan() to false from Parquet statistics, which leave NaN out.
+NOT_NAN = "if(isfinite({0}) OR isinf({0}), {0}, NULL) AS {0}"
 FINITE = "if(isfinite({0}), {0}, NULL) AS {0}"
 PRICE = "if(isfinite({0}) AND {0} > 0, {0}, NULL) AS {0}"
 

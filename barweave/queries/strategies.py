@@ -15,8 +15,8 @@ from barweave.operators.reshape import select_period
 from barweave.operators.versions import clean_bars, current_bars
 from barweave.plans.compare_strategies import compare_strategies
 from barweave.plans.prices_to_report import prices_to_report
-from barweave.sources.storage import new_folder
 from barweave.sources.tables import FORECAST_ROWS, PRICE_BARS
+from barweave.storage import new_folder
 
 # The grids of the two sweeps.
 BUY_THRESHOLDS = (0.005, 0.01, 0.02)
@@ -55,6 +55,11 @@ def strategy_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return Backtest(_feed(spark, data_dir), signals.standard_rules(), STANDARD_TERMS).fills()
 
 
+def strategy_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily cash, shares and value of the two standard strategies on every ticker, ready to chart."""
+    return Backtest(_feed(spark, data_dir), signals.standard_rules(), STANDARD_TERMS).equity()
+
+
 def compare_strategies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the comparison of the two standard strategies and buy-and-hold on every ticker."""
     return compare_strategies(spark, FORECAST_ROWS.path_in(data_dir), new_folder(spark, "compare-strategies"))
@@ -65,6 +70,11 @@ def prices_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices_to_report(spark, PRICE_BARS.path_in(data_dir), new_folder(spark, "prices-to-report"))
 
 
+def causal_prices_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same chain without look-ahead, which shows what the forecast strategy could really have earned."""
+    return prices_to_report(spark, PRICE_BARS.path_in(data_dir), new_folder(spark, "causal-report"), causal=True)
+
+
 def backtest_at_real_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast strategy's trades when orders fill at the real next open and exits sell everything."""
     return Backtest(prepare_feed(spark, data_dir), [signals.threshold_rule()], fill_price="open").trades()

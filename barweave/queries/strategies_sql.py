@@ -80,6 +80,10 @@ STRATEGY_FILLS = f"""
 WITH RECURSIVE {_FEED}, {_STANDARD_WALK}
 SELECT ticker, strategy, date, quantity, price, fee, cash, shares FROM walk WHERE quantity <> 0"""
 
+STRATEGY_EQUITY_CURVE = f"""
+WITH RECURSIVE {_FEED}, {_STANDARD_WALK}
+SELECT ticker, strategy, date, close, cash, shares, cash + shares * close AS value FROM walk"""
+
 COMPARE_STRATEGIES_JOB = f"""
 WITH RECURSIVE {_FEED}, {_STANDARD_WALK},
 valued AS (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barweave.plans.train_models import train_pooled_ridge
-from barweave.sources.storage import new_folder
 from barweave.sources.tables import BOOKED_FILLS, FEATURE_ROWS, FORECAST_ROWS, PRICE_BARS
+from barweave.storage import new_folder
 from barweave.streaming import bars, fills, forecasts, macd
 
 
@@ -32,7 +32,7 @@ def stream_ridge_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a market-wide ridge model, then score the test period's feature rows as they arrive."""
     features, output = FEATURE_ROWS.path_in(data_dir), new_folder(spark, "stream-scores")
     train_pooled_ridge(spark, features, output)
-    return forecasts.stream_ridge_scoring(spark, features, models=output, output=output)
+    return forecasts.stream_ridge_scoring(spark, features, trained=output, output=output)
 
 
 def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:

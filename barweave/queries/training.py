@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, HORIZON, INPUTS, TEST_START
-from barweave.models import folds, pooled, ridge
+from barweave.models import folds, logistic, pooled, ridge
 from barweave.models.custom import CustomRegressor, SimilarDays
 from barweave.models.search import Learner
 from barweave.models.trees import BoostedTrees, RandomForest
 from barweave.models.walk_forward import WalkForward
 from barweave.operators.versions import current_features
 from barweave.plans import train_models
-from barweave.sources.storage import new_folder
 from barweave.sources.tables import FEATURE_ROWS
+from barweave.storage import new_folder
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +118,12 @@ def retrain_due_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select(*folds.FOLD_KEY, "score_start", "added", "status", "alpha", "intercept", "coefficients")
 
 
+def stored_ridge_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store with ridge models, then score every row from the stored models alone."""
+    models = train_models.retrain_due_folds(spark, FEATURE_ROWS.path_in(data_dir), new_folder(spark, "ridge-store"))
+    return ridge.score_with_models(WalkForward(_features(spark, data_dir)), models)
+
+
 def pooled_ridge_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of one ridge model for the whole market, refitted every 63 dates."""
     return pooled.ridge_walk_forward(_features(spark, data_dir))
@@ -142,4 +148,4 @@ def pooled_lasso_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's probability of rising, by one logistic model for the whole market."""
-    return pooled.rise_probabilities(_features(spark, data_dir))
+    return logistic.rise_probabilities(_features(spark, data_dir))

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barweave import storage
 from barweave.operators.versions import latest
-from barweave.sources import storage
 from barweave.sources.tables import Table
 
 _SNAPSHOT = "snapshot"
@@ -68,7 +68,7 @@ class KeyedTable:
         kind = _CHANGES if live else _SNAPSHOT
         if len(live) > self.max_changes:
             rows, kind = self._resolve(self._scan(live).unionByName(rows)), _SNAPSHOT
-        rows.write.mode("overwrite").parquet(self._folder(self.write_count(), kind))
+        storage.parquet_writer(rows).mode("overwrite").parquet(self._folder(self.write_count(), kind))
 
     def _writes(self) -> list[tuple[int, str]]:
         markers = storage.find(self.spark, self.path, f"*/{storage.SUCCESS_MARKER}")

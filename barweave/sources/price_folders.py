@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
+from barweave import storage
 from barweave.operators.ordering import OrderedGroups
-from barweave.sources import storage
 from barweave.sources.tables import PRICE_FILE_LINES
 
 _FILE = ("folder_id", "file_kind")
-_TEXT_SCHEMA = "value string, folder_id bigint, file_kind string"
+_FILE_SCHEMA = PRICE_FILE_LINES.only(*_FILE).schema
+_TEXT_SCHEMA = f"value string, {_FILE_SCHEMA}"
+_LISTING_SCHEMA = f"path string, modificationTime timestamp, length long, content binary, {_FILE_SCHEMA}"
 
 # The files are unquoted, so characters that would break a header line are percent-encoded.
 _HEADER_ESCAPES = {"%": "%25", ",": "%2C", '"': "%22", "\r": "%0D", "\n": "%0A"}
@@ -49,32 +51,37 @@ def write_price_folders(lines: DataFrame, root: str) -> None:
     writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, **_VERBATIM).csv(root)
 
 
+def _has_folders(spark: SparkSession, root: str) -> bool:
+    return storage.has_match(spark, root, "folder_id=*")
+
+
 def list_price_files(spark: SparkSession, root: str) -> DataFrame:
     """``folder_id`` and ``file_kind`` of the files in place, without opening any."""
-    if not storage.exists(spark, root):
+    if not _has_folders(spark, root):
         return PRICE_FILE_LINES.only(*_FILE).create(spark)
-    files = spark.read.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length long, content binary, folder_id bigint, file_kind string"
-    )
-    return files.load(root).select(*_FILE).distinct()
+    return spark.read.schema(_LISTING_SCHEMA).load(root, "binaryFile").select(*_FILE).distinct()
 
 
-def read_unnumbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``folder_id``, ``file_kind`` and ``line`` of all files, in no particular order."""
-    PRICE_FILE_LINES.require_at(spark, root)
+def _read_text(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_TEXT_SCHEMA).text(root, lineSep="\n").withColumnRenamed("value", "line")
 
 
+def read_unnumbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``folder_id``, ``file_kind`` and ``line`` of all files, if any, in no particular order."""
+    return _read_text(spark, root) if _has_folders(spark, root) else PRICE_FILE_LINES.create(spark).drop("line_no")
+
+
 def read_price_folders(spark: SparkSession, root: str) -> DataFrame:
     """All files as the rows of a ``price_file_lines`` table. Large files are read in parallel pieces."""
-    pieces = read_unnumbered_lines(spark, root).withColumns(
-        {
-            "path": F.col("_metadata.file_path"),
-            "piece": F.col("_metadata.file_block_start"),
-            "place": F.monotonically_increasing_id(),
-        }
-    )
-    numbered = OrderedGroups.of(pieces, _FILE, ["path", "piece", "place"]).running_sum("line_no", F.lit(1)).rows
+    if not _has_folders(spark, root):
+        raise FileNotFoundError(f"There is no price file at {root}; run the load job first")
+    position = {
+        "path": F.col("_metadata.file_path"),
+        "piece": F.col("_metadata.file_block_start"),
+        "place": F.monotonically_increasing_id(),
+    }
+    files = OrderedGroups.of(_read_text(spark, root).withColumns(position), _FILE, list(position))
+    numbered = files.running_sum("line_no", F.lit(1)).rows
     return numbered.withColumn("line_no", F.col("line_no") - 1).select(*PRICE_FILE_LINES.columns)
 
 

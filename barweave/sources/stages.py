@@ -4,14 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barweave.sources import storage
-from barweave.sources.tables import Table, require_columns
+from barweave import storage
+from barweave.functions.checks import require_columns
+from barweave.sources.tables import Table
 
 # RFC 4180 quoting with no trimming, so that any ticker text survives a write and a read.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -19,7 +19,7 @@ _CSV_DIALECT = {
 
 def write_stage(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at the path and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    storage.parquet_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,7 +45,7 @@ def load_or_build(spark: SparkSession, table: Table, path: str, build: Callable[
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV folder at the path. Every file gets a header and nulls are empty cells."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).options(**_CSV_DIALECT).csv(path)
+    writer.partitionBy(*partition_by).options(**_CSV_DIALECT).csv(path, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Declared Parquet tables. Reading one checks that it exists and has the declared columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -8,20 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barweave import storage
 from barweave.defaults import BAR_VALUES, INPUTS, LABEL, PREDICTIONS
-from barweave.sources import storage
+from barweave.functions.checks import SchemaError, require_columns
 
-
-class SchemaError(ValueError):
-    """A table lacks a required column, or holds it with another type."""
-
-
-def require_columns(rows: DataFrame, columns: Iterable[str], description: str) -> None:
-    """Raise :class:`SchemaError` unless the rows have all the columns."""
-    present = set(rows.columns)
-    missing = [column for column in columns if column not in present]
-    if missing:
-        raise SchemaError(f"{description} lacks required columns: {', '.join(missing)}")
+# Stored and declared types that the Parquet reader converts by itself.
+_LOSSLESS_READS = {("timestamp", "timestamp_ntz"), ("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
 def doubles(*names: str) -> dict[str, str]:
@@ -90,9 +82,6 @@ class Table:
                 raise SchemaError(f"{description} holds {column} as {found[column]}, not {kind}")
 
 
-# Stored and declared types that the Parquet reader converts by itself.
-_LOSSLESS_READS = {("timestamp", "timestamp_ntz"), ("int", "bigint"), ("int", "double"), ("float", "double")}
-
 BAR_KEY_COLUMNS = {"ticker": "string", "date": "date"}
 
 # One row per delivery of a daily bar. A higher load_id supersedes a lower one. Times are UTC.

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -82,6 +82,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that tries no dictionary on doubles, which seldom repeat and only slow the write down."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
+    return rows.write.options(**plain)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table that survives the loss of executors.
 
@@ -89,7 +95,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    parquet_writer(rows).parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -5,18 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barweave import storage
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, LABEL, PREDICTIONS, TEST_START, prediction_column
 from barweave.functions import statistics
 from barweave.functions.numeric import finite, is_price
 from barweave.models.linear import linear_prediction
-from barweave.models.pooled import POOLED_RIDGE, with_vectors
+from barweave.models.pooled import POOLED_LINEAR_MODEL, with_vectors
 from barweave.operators.evaluation import per_model
 from barweave.operators.joins import with_constants
 from barweave.operators.labels import with_forward_return
 from barweave.operators.reshape import select_period
 from barweave.operators.signals import threshold_rule
 from barweave.operators.versions import clean_bars, current_forecasts, latest
-from barweave.sources import stages, storage
+from barweave.sources import stages
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import BAR_KEY_COLUMNS, FEATURE_ROWS, FORECAST_ROWS, PRICE_BARS, Table, doubles
 from barweave.streaming.runner import BATCH, BATCH_COLUMN, Pace
@@ -32,13 +33,13 @@ _METRICS = Table(
 
 
 def stream_ridge_scoring(
-    spark: SparkSession, features: str, models: str, output: str, start: date = TEST_START, pace: Pace = Pace()
+    spark: SparkSession, features: str, trained: str, output: str, start: date = TEST_START, pace: Pace = Pace()
 ) -> DataFrame:
     """Score arriving feature rows with the stored market-wide ridge model; restated rows are rescored.
 
-    ``models`` is the output location of :func:`barweave.plans.train_models.train_pooled_ridge`.
+    ``trained`` is the output location of :func:`barweave.plans.train_models.train_pooled_ridge`.
     """
-    model = stages.read_stage(spark, POOLED_RIDGE, storage.join(models, POOLED_RIDGE.name))
+    model = stages.read_stage(spark, POOLED_LINEAR_MODEL, storage.join(trained, POOLED_LINEAR_MODEL.name))
     rows = with_vectors(select_period(pace.read(spark, FEATURE_ROWS, features), start), CAUSAL_INPUTS)
     prediction = linear_prediction(len(CAUSAL_INPUTS))
     scored = with_constants(rows, model).select(*BAR_KEY, "run_id", prediction.alias("prediction"))

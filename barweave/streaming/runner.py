@@ -14,8 +14,13 @@ from barweave.sources.tables import Table
 BATCH = "batch_id"
 BATCH_COLUMN = {BATCH: "bigint"}
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever dropped as late, so the keys already seen are kept for good and would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -68,15 +73,12 @@ def stamped(rows: DataFrame, batch: int) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session names a state store.
-
-    No row is ever dropped as late, so the keys already seen are kept for good and would outgrow the heap.
-    """
-    is_chosen = spark.conf.get(_STATE_STORE_SETTING, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Start queries with their state in RocksDB, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
