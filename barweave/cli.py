@@ -35,7 +35,7 @@ QUERIES = {
 
 def run_query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
     """Run one of the ready-made queries over a data folder and store its result."""
-    return write_stage(QUERIES[name](spark, data), storage.join(output, name))
+    return write_stage(QUERIES[name](spark, data), storage.output_folder(spark, output, name, data))
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -71,7 +71,7 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "bars": {"help": "Parquet file or folder of landed daily bars"},
     "watchlists": {"help": "Parquet file or folder of watchlists"},
-    "prices": {"help": "folders of wide price files, or a .parquet table of their lines"},
+    "prices": {"help": "folders of wide price files, one .csv file, or a .parquet table of their lines"},
     "features": {"help": "feature table"},
     "predictions": {"help": "table of closes and forecasts"},
     "fills": {"help": "Parquet file or folder of fill messages"},
@@ -118,7 +118,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job and print the first rows of its result. A missing input or column exits with a message."""
+    """Run a job and print the first rows of its result. A wrong path or table exits with a message."""
     arguments = vars(build_parser().parse_args(argv))
     job, rows = JOBS[arguments.pop("command")], arguments.pop("show")
     if "every" in arguments:
@@ -126,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     master = arguments.pop("master")
     try:
         result = job(SparkSession.getActiveSession() or build_session(master), **arguments)
-    except (FileNotFoundError, SchemaError) as error:
+    except (FileExistsError, FileNotFoundError, SchemaError) as error:
         raise SystemExit(f"barweave: {error}") from error
     if rows:
         result.show(rows)

@@ -64,8 +64,7 @@ def percent_change(new: ColumnOrName, old: ColumnOrName) -> Column:
 
 def clip(value: ColumnOrName, lower: Column, upper: Column) -> Column:
     """Limit the value to the bounds. A null value stays null and a null bound is not applied."""
-    value = as_column(value)
-    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+    return F.when(F.isnotnull(value), F.least(F.greatest(value, lower), upper))
 
 
 def total(terms: Iterable[Column]) -> Column:

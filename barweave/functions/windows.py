@@ -24,6 +24,11 @@ def to_date(by: Sequence[str] = TICKER) -> WindowSpec:
     return timeline(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole_series(by: Sequence[str] = TICKER) -> WindowSpec:
+    """All of a series' rows. It keeps the date order so that it shares a pass with the other windows."""
+    return timeline(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def earlier(value: ColumnOrName, rows: int = 1, by: Sequence[str] = TICKER) -> Column:
     """The value so many rows back."""
     return F.lag(value, rows).over(timeline(by))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barweave.defaults import BAR_KEY, INPUTS, LABEL
 from barweave.functions.numeric import count_present, finite
 from barweave.functions.statistics import varies
-from barweave.functions.windows import earlier, row_index
+from barweave.functions.windows import earlier, row_index, whole_series
 
 FOLD_KEY = ("ticker", "fold")
 
@@ -112,7 +112,7 @@ def training_rows(features: DataFrame, plan: FoldPlan = FoldPlan()) -> DataFrame
     row = F.col("_row")
     first = F.greatest(F.ceil((row - plan.window + 1) / plan.step), F.lit(0))
     last = F.least(F.floor(row / plan.step), plan.fold_count(F.col("_rows")) - 1)
-    numbered = features.withColumns({"_row": row_index(), "_rows": F.count("*").over(Window.partitionBy("ticker"))})
+    numbered = features.withColumns({"_row": row_index(), "_rows": F.count("*").over(whole_series())})
     repeated = numbered.where(first <= last).withColumn(
         "fold", F.explode(F.sequence(first.cast("int"), last.cast("int")))
     )

@@ -12,10 +12,10 @@ LINEAR_MODEL_COLUMNS = {
 }
 
 
-def linear_prediction(input_count: int) -> Column:
-    """The forecast for a row's ``features`` by the model in the same row; null without a model.
+def linear_prediction() -> Column:
+    """The forecast for a row's ``features`` by the model in the same row; null without a model."""
 
-    The sum is spelled out because, unlike the array functions, plain arithmetic is compiled.
-    """
-    terms = (f"coefficients[{i}] * ((features[{i}] - center[{i}]) / scale[{i}])" for i in range(input_count))
-    return F.expr(" + ".join(["intercept", *terms]))
+    def term(value: Column, place: Column) -> Column:
+        return F.get("coefficients", place) * ((value - F.get("center", place)) / F.get("scale", place))
+
+    return F.aggregate(F.transform("features", term), F.col("intercept"), lambda total, part: total + part)

@@ -33,7 +33,7 @@ def rise_probabilities(
     training = training_set(features, inputs, test_start)
     model = fit_logistic(materialize(training.select("features", (F.col("label") > 0).cast("double").alias("label"))))
     test = with_constants(with_vectors(select_period(features, test_start), inputs), model)
-    return test.select(*BAR_KEY, (1 / (1 + F.exp(-linear_prediction(len(inputs))))).alias("probability"))
+    return test.select(*BAR_KEY, (1 / (1 + F.exp(-linear_prediction()))).alias("probability"))
 
 
 def fit_logistic(training: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from barweave.models.moments import Moments, combine, moments_by_block, moments_
 from barweave.operators.calendar import with_day_index
 from barweave.operators.reshape import select_period
 from barweave.sources.tables import Table
-from barweave.storage import shared_folder
+from barweave.storage import checkpoint
 
 POOLED_LINEAR_MODEL = Table("pooled_linear_model", {"train_rows": "bigint", **LINEAR_MODEL_COLUMNS})
 _MODEL_BY_FOLD = Table("model_by_fold", {"fold": "int", **POOLED_LINEAR_MODEL.columns})
@@ -82,7 +82,7 @@ def ridge_walk_forward(
         *BAR_KEY,
         "fold",
         F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
-        linear_prediction(len(inputs)).alias("prediction"),
+        linear_prediction().alias("prediction"),
     )
 
 
@@ -136,14 +136,14 @@ def boosted_trees() -> Estimator:
 
 
 def _for_mllib(training: DataFrame, count: int) -> DataFrame:
-    """The rows as vectors in a fixed layout, so that seeded sampling repeats, also in a retried task."""
-    spark = training.sparkSession
-    # MLlib cuts the lineage of its iterations only if the context has a checkpoint folder.
-    shared_folder(spark)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _MIN_ROWS_PER_TASK))
+    """The rows as vectors in a fixed layout, so that seeded sampling repeats, also in a retried task.
+
+    They are checkpointed because MLlib would otherwise ship their whole query with each of its jobs.
+    """
+    busy_cores = min(training.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _MIN_ROWS_PER_TASK))
     tasks = max(busy_cores, math.ceil(count / _MAX_ROWS_PER_TASK))
     arranged = training.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-    return arranged.select(array_to_vector(F.col("features")).alias("features"), "label")
+    return checkpoint(arranged.select(array_to_vector(F.col("features")).alias("features"), "label"))
 
 
 def fit_estimator(training: DataFrame, estimator: Estimator) -> Model | None:

@@ -105,7 +105,7 @@ def score_with_models(training: WalkForward, models: DataFrame) -> DataFrame:
     """Score every row with its fold's stored model, without any training. Others get nulls."""
     design = design_matrix(training.features, training.inputs, training.label)
     rows = design.withColumn("fold", training.plan.scoring_fold(F.col("row_index")))
-    prediction = finite(linear_prediction(len(training.inputs)))
+    prediction = finite(linear_prediction())
     return rows.join(models, list(FOLD_KEY), "left").select(*BAR_KEY, "fold", "alpha", prediction.alias("prediction"))
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -21,6 +21,7 @@ from barweave.models.folds import FOLD_KEY, FoldPlan, design_matrix, fold_calend
 from barweave.models.search import FoldBatch, Learner, SearchResult, search
 from barweave.operators.evaluation import with_ensemble
 from barweave.operators.joins import attach_by_key
+from barweave.operators.reshape import union_panels
 
 # A minute or two of tree fitting, which is all that the loss of an executor can undo per core.
 _FOLDS_PER_TASK = 500
@@ -76,6 +77,8 @@ class WalkForward:
         ``predictions``. ``rebalance`` deals the folds out evenly first, a shuffle that pays for any
         learner slower than a linear one.
         """
+        if len({learner.name for learner in learners}) < len(learners):
+            raise ValueError("Every learner needs a name of its own")
         samples = self.samples()
         if rebalance:
             tasks = math.ceil(fold_calendar(self.features, self.plan).count() / _FOLDS_PER_TASK)
@@ -108,15 +111,19 @@ class WalkForward:
     def forecasts(self, fits: DataFrame, model: str) -> DataFrame:
         """Every row's ``fold``, and one model's ``params`` and ``prediction``; null where it has none."""
         fit = F.col(model)
-        made = F.arrays_zip(F.col("dates").alias("date"), fit["predictions"].alias("prediction"))
-        rows = self.features.select(*BAR_KEY, self.plan.scoring_fold(row_index()).alias("fold"))
-        return attach_by_key(rows, fits.select("ticker", fit["params"].alias("params"), F.inline(made)))
+        scored = fits.select(*FOLD_KEY, fit["params"].alias("params"), _by_date(fit["predictions"].alias("prediction")))
+        numbered = self.features.select(*BAR_KEY, row_index().alias("row"))
+        return union_panels(numbered.where(F.col("row") < self.plan.first_scored).drop("row"), scored)
 
     def prediction_panel(self, fits: DataFrame, models: Sequence[str]) -> DataFrame:
         """The feature table with a prediction column for each model and for their ensemble."""
         made = [F.col(model)["predictions"].alias(prediction_column(model)) for model in models]
-        predictions = fits.select("ticker", F.inline(F.arrays_zip(F.col("dates").alias("date"), *made)))
-        return with_ensemble(attach_by_key(self.features, predictions), models)
+        return with_ensemble(attach_by_key(self.features, fits.select("ticker", _by_date(*made))), models)
+
+
+def _by_date(*predictions: Column) -> Column:
+    """One row per scored date of a fold, without the padding that fills up a ticker's last fold."""
+    return F.inline(F.slice(F.arrays_zip(F.col("dates").alias("date"), *predictions), 1, F.size("dates")))
 
 
 def fit_log(fits: DataFrame, models: Sequence[str]) -> DataFrame:

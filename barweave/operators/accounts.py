@@ -95,12 +95,13 @@ def sharpe_ratios(fills: DataFrame, closes: DataFrame, terms: TradingTerms = Tra
 def best_strategies(fills: DataFrame, closes: DataFrame, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Per ticker, the strategy with the highest return at the last close; of equals, the first by name.
 
-    Two aggregates replace a window, because nearly every strategy has an account in the index fund.
+    Aggregates and a salted join replace a window, as nearly every strategy has an account in the index fund.
     """
     final = equity_curve(fills, latest(closes, "date", ["ticker"]), terms)
     returns = materialize(final.select(*ACCOUNT, percent_change("value", F.lit(terms.cash)).alias("total_return")))
     tickers = returns.groupBy("ticker").agg(F.max("total_return").alias("highest"), F.count("*").alias("accounts"))
-    leaders = returns.join(tickers, "ticker").where(F.col("total_return") >= F.col("highest") - RETURN_TOLERANCE)
+    compared = fan_out(returns, tickers, "strategy")
+    leaders = compared.where(F.col("total_return") >= F.col("highest") - RETURN_TOLERANCE)
     best = leaders.groupBy("ticker").agg(F.min(F.struct("strategy", "total_return", "accounts")).alias("best"))
     return best.select("ticker", "best.*")
 

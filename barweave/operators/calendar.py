@@ -5,11 +5,11 @@ It grows by about 252 dates a year whatever the number of tickers, which makes i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY
-from barweave.functions.windows import earlier, later
+from barweave.functions.windows import earlier, later, whole_series
 from barweave.operators.indicators import with_returns
 
 
@@ -57,7 +57,7 @@ def carry_closes(bars: DataFrame, calendar_of: DataFrame | None = None) -> DataF
     calendar_of = bars if calendar_of is None else calendar_of
     day = F.col("day_index")
     indexed = with_day_index(bars.select(*BAR_KEY, "close"), calendar_of)
-    closes = indexed.withColumn("last_day", F.max(day).over(Window.partitionBy("ticker"))).dropna(subset="close")
+    closes = indexed.withColumn("last_day", F.max(day).over(whole_series())).dropna(subset="close")
     held = closes.withColumn("held_until", F.coalesce(later(day) - 1, "last_day"))
     carried = held.select(
         "ticker", "close", F.posexplode(F.sequence(day, "held_until")).alias("stale_days", "day_index")

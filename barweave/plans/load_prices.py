@@ -21,7 +21,7 @@ def load_prices(spark: SparkSession, bars: str, watchlists: str, output: str) ->
     Files go to ``<output>/prices/folder_id=<list_id>``, where the feature job can read them. A
     watchlist that has both files keeps them, however old; one without bars in its period gets none.
     """
-    root = storage.join(output, PRICES_FOLDER)
+    root = storage.output_folder(spark, output, PRICES_FOLDER, bars, watchlists)
     lists = WATCHLISTS.read(spark, watchlists)
     current = current_bars(PRICE_BARS.read(spark, bars))
 

@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from barweave.storage import is_local
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -11,12 +15,20 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lookups on a popular key are split even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and backtests do much work per shuffled byte, so small partitions still deserve a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every column expression dominates the set-up of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    A local session gets one shuffle partition per core unless it is told otherwise.
+    """
     builder = SparkSession.builder.appName("barweave").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

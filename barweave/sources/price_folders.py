@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from barweave import storage
 from barweave.operators.ordering import OrderedGroups
+from barweave.operators.wide_prices import FULL_FILE
 from barweave.sources.tables import PRICE_FILE_LINES
 
 _FILE = ("folder_id", "file_kind")
@@ -72,15 +73,24 @@ def read_unnumbered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_price_folders(spark: SparkSession, root: str) -> DataFrame:
-    """All files as the rows of a ``price_file_lines`` table. Large files are read in parallel pieces."""
-    if not _has_folders(spark, root):
+    """All files as the rows of a ``price_file_lines`` table. Large files are read in parallel pieces.
+
+    ``root`` may also be a single CSV file, which then stands for folder 0.
+    """
+    if _has_folders(spark, root):
+        text = _read_text(spark, root)
+    elif root.endswith(".csv") and storage.exists(spark, root):
+        text = spark.read.text(root, lineSep="\n").withColumns(
+            {"line": F.col("value"), "folder_id": F.lit(0).cast("long"), "file_kind": F.lit(FULL_FILE)}
+        )
+    else:
         raise FileNotFoundError(f"There is no price file at {root}; run the load job first")
     position = {
         "path": F.col("_metadata.file_path"),
         "piece": F.col("_metadata.file_block_start"),
         "place": F.monotonically_increasing_id(),
     }
-    files = OrderedGroups.of(_read_text(spark, root).withColumns(position), _FILE, list(position))
+    files = OrderedGroups.of(text.withColumns(position), _FILE, list(position))
     numbered = files.running_sum("line_no", F.lit(1)).rows
     return numbered.withColumn("line_no", F.col("line_no") - 1).select(*PRICE_FILE_LINES.columns)
 

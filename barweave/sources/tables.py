@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +16,8 @@ from barweave.functions.checks import SchemaError, require_columns
 # Stored and declared types that the Parquet reader converts by itself.
 _LOSSLESS_READS = {("timestamp", "timestamp_ntz"), ("int", "bigint"), ("int", "double"), ("float", "double")}
 
+_NOTHING_LANDED = "UNABLE_TO_INFER_SCHEMA"
+
 
 def doubles(*names: str) -> dict[str, str]:
     """Declarations of several double columns."""
@@ -60,8 +63,13 @@ class Table:
         return spark.read.schema(self.schema).parquet(path).select(*self.columns)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a landing folder, or a single file, as a stream."""
+        """Read a landing folder, or a single file, as a stream. What has landed so far is checked first."""
         self.require_at(spark, path)
+        try:
+            self.read(spark, path)
+        except AnalysisException as error:
+            if error.getCondition() != _NOTHING_LANDED:
+                raise
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -39,10 +39,30 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
-def completed_at(spark: SparkSession, folder: str) -> int | None:
-    """When the write to the folder ended, in epoch milliseconds; ``None`` if it did not."""
-    file_system, marker = _locate(spark, join(folder, SUCCESS_MARKER))
-    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in epoch milliseconds; ``None`` if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def output_folder(spark: SparkSession, output: str, name: str, *inputs: str) -> str:
+    """The path of a folder that a job is about to replace, after checking that none of its inputs is in it."""
+
+    def qualified(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return f"{file_system.makeQualified(location).toString()}/"
+
+    folder = join(output, name)
+    for path in inputs:
+        if qualified(path).startswith(qualified(folder)):
+            raise FileExistsError(f"Writing {folder} would replace the input {path}; choose another output location")
+    return folder
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
@@ -60,6 +80,11 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
@@ -69,12 +94,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="barweave-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barweave-"))
+    return folder or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -99,3 +122,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keeping the rows' partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

@@ -41,8 +41,7 @@ def stream_ridge_scoring(
     """
     model = stages.read_stage(spark, POOLED_LINEAR_MODEL, storage.join(trained, POOLED_LINEAR_MODEL.name))
     rows = with_vectors(select_period(pace.read(spark, FEATURE_ROWS, features), start), CAUSAL_INPUTS)
-    prediction = linear_prediction(len(CAUSAL_INPUTS))
-    scored = with_constants(rows, model).select(*BAR_KEY, "run_id", prediction.alias("prediction"))
+    scored = with_constants(rows, model).select(*BAR_KEY, "run_id", linear_prediction().alias("prediction"))
     table = KeyedTable(spark, output, _SCORES, BAR_KEY, "run_id")
     pace.maintain(table, scored, lambda batch, _: latest(batch, "run_id"))
     return table.read()

@@ -94,6 +94,12 @@ def test_the_archive_job_reports_what_it_sets_aside(spark, odd_market, tmp_path)
     ]
 
 
+def test_a_single_price_file_is_an_archive_too(spark, tmp_path):
+    (tmp_path / "closes.csv").write_bytes(b"\xef\xbb\xbfDate,A,B\r\n2023-01-02,1.5,\r\n")
+    bars = store_archive(spark, str(tmp_path / "closes.csv"), str(tmp_path))
+    assert sorted(map(tuple, bars.select("folder_id", "ticker", "low").collect())) == [(0, "A", 1.5), (0, "B", None)]
+
+
 def test_the_feature_job_fails_without_any_price_file(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no price file"):
         empty = write_rows(PRICE_FILE_LINES, [], tmp_path / "lines.parquet")
@@ -212,6 +218,13 @@ def test_jobs_name_a_missing_table_or_column(spark, tmp_path, job, column):
         job(spark, source, str(tmp_path))
 
 
+def test_a_job_does_not_replace_its_own_input(spark, tmp_path):
+    bars = write_rows(PRICE_BARS, [bar("A", 0, 1.0)], tmp_path / "bars" / "landed.parquet")
+    with pytest.raises(FileExistsError, match="would replace the input"):
+        bar_store.ingest_bars(spark, bars, f"file://{tmp_path}/")
+    assert (tmp_path / "bars" / "landed.parquet").exists()
+
+
 def test_every_stage_of_the_chain_is_right_and_a_stopped_run_resumes(spark, odd_market, tmp_path):
     bars, out = PRICE_BARS.path_in(odd_market), tmp_path / "out"
     with pytest.raises(FileNotFoundError, match="run its stage first"):
@@ -240,6 +253,10 @@ def test_every_stage_of_the_chain_is_right_and_a_stopped_run_resumes(spark, odd_
     prices_to_report(spark, bars, str(out))
     assert files_under(out / "strategy_report") != stale
 
+    prices_to_report(spark, bars, str(out), models=["rf"])
+    assert "prediction_rf" in pd.read_parquet(out / "predictions")
+    assert files_under(out / "features") == finished
+
 
 def test_the_causal_chain_trades_up_to_the_newest_bar(spark, tmp_path):
     landed = list(random_bars("AB", -600, 90))

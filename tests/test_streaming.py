@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from barweave.functions.checks import SchemaError
 from barweave.plans.train_models import train_pooled_ridge
 from barweave.queries import streams, streams_sql
 from barweave.sources.tables import BOOKED_FILLS, FEATURE_ROWS, FORECAST_ROWS, PRICE_BARS
@@ -73,3 +74,10 @@ def test_restated_features_are_rescored(spark, odd_market, tmp_path):
     train_pooled_ridge(spark, features, str(tmp_path))
     result = run_with_a_stop(job, pq.read_table(features), tmp_path)
     assert_same_rows(result, rows_of(streams.stream_ridge_scoring(spark, odd_market)), ["ticker", "date"])
+
+
+def test_a_stream_may_start_before_anything_has_landed_but_not_on_the_wrong_table(spark, odd_market, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert bars.stream_current_bars(spark, str(tmp_path / "landing"), str(tmp_path / "output")).isEmpty()
+    with pytest.raises(SchemaError, match="load_id"):
+        bars.stream_current_bars(spark, BOOKED_FILLS.path_in(odd_market), str(tmp_path / "output"))
