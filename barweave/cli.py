@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barweave import storage
 from barweave.functions.checks import SchemaError
-from barweave.plans import bar_store, build_features, train_models
+from barweave.plans import bar_store, build_features, market_models, ridge_store, train_models
 from barweave.plans.compare_strategies import compare_strategies
 from barweave.plans.export_forecasts import export_forecasts
 from barweave.plans.load_prices import load_prices
@@ -50,9 +50,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "backfill-bars": bar_store.backfill_bars,
     "market-features": build_features.build_market_features,
     "refresh-indicators": refresh_indicators,
-    "retrain-ridge": train_models.retrain_due_folds,
-    "train-pooled-ridge": train_models.train_pooled_ridge,
-    "train-pooled-trees": train_models.train_pooled_trees,
+    "retrain-ridge": ridge_store.retrain_due_folds,
+    "score-ridge": ridge_store.score_with_store,
+    "train-pooled-ridge": market_models.train_pooled_ridge,
+    "train-pooled-trees": market_models.train_pooled_trees,
+    "score-pooled-trees": market_models.score_pooled_trees,
     "export-forecasts": export_forecasts,
     "stream-bars": bar_streams.stream_current_bars,
     "stream-indicators": bar_streams.stream_latest_indicators,
@@ -75,7 +77,7 @@ _OPTIONS = {
     "features": {"help": "feature table"},
     "predictions": {"help": "table of closes and forecasts"},
     "fills": {"help": "Parquet file or folder of fill messages"},
-    "trained": {"help": "output location of train-pooled-ridge"},
+    "trained": {"help": "output location of the job that trained the model"},
     "data": {"help": "folder that holds the tables as <name>.parquet"},
     "output": {"help": "location under which the job keeps its own folders"},
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
@@ -87,7 +89,7 @@ _OPTIONS = {
     "tickers": {"nargs": "+", "help": "only these tickers"},
     "models": {"nargs": "+", "choices": list(train_models.LEARNERS), "help": "models to train"},
     "model": {"help": "the model whose forecasts are traded"},
-    "estimator": {"choices": list(train_models.POOLED_ESTIMATORS), "help": "forest or boosted trees"},
+    "estimator": {"choices": list(market_models.ESTIMATORS), "help": "forest or boosted trees"},
     "stage": {"choices": list(STAGE_FOLDERS), "help": "run just this stage"},
     "causal": {"action": "store_true", "help": "avoid look-ahead"},
     "close_positions": {"action": "store_true", "help": "let an exit sell all shares instead of one"},

@@ -20,6 +20,7 @@ class CustomRegressor:
     build: Callable[..., object]
     grid: Mapping[str, Sequence] = field(default_factory=dict)
     defaults: Settings = field(default_factory=dict)
+    is_costly: bool = True
 
     def forecast(
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]

@@ -53,6 +53,7 @@ class Ridge:
     alphas: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0)
     default_alpha: float = 1.0
     name: str = "ridge"
+    is_costly = False
 
     @property
     def grid(self) -> Mapping[str, Sequence]:

@@ -20,11 +20,19 @@ _FOLDS_PER_BATCH = 48
 
 
 class Learner(Protocol):
-    """A regressor that is fitted on several equally long windows at once."""
+    """A regressor that is fitted on several equally long windows at once.
+
+    Attributes:
+        name: what its prediction column and fit records are named after.
+        grid: the values to try for each setting.
+        defaults: the settings to fall back on.
+        is_costly: whether fitting a fold takes much longer than shuffling it.
+    """
 
     name: str
     grid: Mapping[str, Sequence]
     defaults: Settings
+    is_costly: bool
 
     def forecast(
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]

@@ -2,141 +2,17 @@
 
 MLlib runs several Spark jobs per tree, which suits one large model (see :mod:`barweave.models.pooled`)
 but not millions of models of a few hundred rows each. Here Spark distributes the folds, and a task
-grows many small trees side by side, a level at a time, from histograms of binned inputs.
+fits a few dozen of them at once.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 import numpy as np
 
 from barweave.defaults import SEED
 from barweave.models.search import Settings
-
-# Split points are chosen among this many quantiles of each input, as in MLlib.
-_BINS = 32
-
-# A training row's count, weight and weighted fixed-point target share one 64-bit integer, its tally.
-# One addition then updates all three sums, and does so exactly.
-_TALLY = np.dtype([("rows", "<i2"), ("weight", "<i2"), ("target", "<i4")])
-
-
-def _fixed_point(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's targets as whole numbers whose sum fits a tally, and the value of one unit."""
-    rows = targets.shape[1]
-    if rows > np.iinfo(_TALLY["rows"]).max:
-        raise ValueError(f"A window of {rows} rows is too long for these trees")
-    largest = np.iinfo(_TALLY["target"]).max // rows
-    unit = np.maximum(np.abs(targets).max(axis=1, keepdims=True) / largest, np.finfo(float).tiny)
-    return np.rint(targets / unit), unit
-
-
-def _tallies(targets: np.ndarray, weights: np.ndarray | int) -> np.ndarray:
-    weighted = targets * weights
-    tallies = np.empty(weighted.shape, _TALLY)
-    tallies["rows"], tallies["weight"], tallies["target"] = weights > 0, weights, weighted
-    return tallies.view("<i8")
-
-
-def _rows(tallies: np.ndarray) -> np.ndarray:
-    return tallies.view(_TALLY)["rows"]
-
-
-def _best_splits(left: np.ndarray, min_leaf: int) -> np.ndarray:
-    """Per node, the cell whose split lowers the squared error most; the last cell if none does."""
-    rows = _rows(left).copy()
-    weight, gain = (left.view(_TALLY)[part].astype(np.float32) for part in ("weight", "target"))
-    gain -= weight * (gain[:, -1:] / weight[:, -1:])
-    gain *= gain
-    gain *= np.minimum(rows, rows[:, -1:] - rows) >= min_leaf
-    weight *= weight[:, -1:] - weight
-    weight += np.finfo(np.float32).tiny
-    gain /= weight
-    best = gain.argmax(axis=1)
-    return np.where(gain[np.arange(len(best)), best] > 0, best, left.shape[1] - 1)
-
-
-class _Nodes(NamedTuple):
-    """Nodes of many trees: each one's tree, the rows that reach it, and the tally of its training rows."""
-
-    tree: np.ndarray
-    members: np.ndarray
-    tally: np.ndarray
-
-    def only(self, chosen: np.ndarray) -> "_Nodes":
-        return _Nodes(*(part.compress(chosen, axis=0) for part in self))
-
-    def means(self) -> np.ndarray:
-        sums = self.tally.view(_TALLY)
-        return np.rint(sums["target"] / np.maximum(sums["weight"], 1))
-
-    def pairs(self, rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every node with each of its members among the first so many rows."""
-        places = np.flatnonzero(self.members[:, :rows])
-        node = places // rows
-        return node, places - node * rows
-
-
-def _together(*groups: _Nodes) -> _Nodes:
-    return _Nodes(*map(np.concatenate, zip(*groups)))
-
-
-class _BinnedWindows:
-    """The training rows of several windows, followed by their unseen rows, with every input binned.
-
-    Unseen rows follow the splits without affecting them, so no tree has to be stored. A cell is one
-    bin of one input.
-    """
-
-    def __init__(self, inputs: np.ndarray, unseen: np.ndarray) -> None:
-        _, self.known, self.input_count = inputs.shape
-        ordered, rows = np.sort(inputs, axis=1), np.concatenate([inputs, unseen], axis=1).mT.copy()
-        self.bins = np.zeros(rows.shape, np.uint8)
-        for rank in np.arange(1, _BINS) * self.known // _BINS:
-            self.bins += rows > (ordered[:, max(rank - 1, 0)] / 2 + ordered[:, rank] / 2)[..., None]
-        self.cells = self.bins.mT[:, : self.known].reshape(-1, self.input_count) + np.arange(self.input_count) * _BINS
-
-    def grow(
-        self, window: np.ndarray, tallies: np.ndarray, max_depth: int, min_leaf: int
-    ) -> Iterator[tuple[_Nodes, _Nodes]]:
-        """Grow a tree on each ``window`` from its row of ``tallies``; yield every level's leaves and open nodes."""
-        members = np.ones((len(window), self.bins.shape[2]), bool)
-        members[:, : self.known] = tallies != 0
-        nodes = _Nodes(np.arange(len(window)), members, tallies.sum(axis=1))
-        left = self._left_tallies(nodes, window, tallies)
-        for depth in range(1, max_depth + 1):
-            larger, smaller = self._split(nodes, window, left, min_leaf)
-            may_split = (_rows(smaller.tally) > 0) & (depth < max_depth)
-            larger_open, smaller_open = (may_split & (_rows(side.tally) >= 2 * min_leaf) for side in (larger, smaller))
-            children, is_open = _together(larger, smaller), np.concatenate([larger_open, smaller_open])
-            nodes = children.only(is_open)
-            yield children.only(~is_open), nodes
-            if not len(nodes.tree):
-                return
-            # Only the smaller child's rows are counted; the larger child is what remains of the parent.
-            counted = self._left_tallies(smaller.only(larger_open), window, tallies)
-            left = np.concatenate([left[larger_open] - counted, counted[smaller_open[larger_open]]])
-
-    def _left_tallies(self, nodes: _Nodes, window: np.ndarray, tallies: np.ndarray) -> np.ndarray:
-        """Per node and cell, the tally of the rows that a split after that cell would send left."""
-        node, row = nodes.pairs(self.known)
-        cells = self.cells.take((window[nodes.tree] * self.known)[node] + row, axis=0)
-        cells += (node * (self.input_count * _BINS))[:, None]
-        amounts = tallies.take((nodes.tree * self.known)[node] + row).repeat(self.input_count)
-        histogram = np.zeros((len(nodes.tree), self.input_count, _BINS), np.int64)
-        np.add.at(histogram.reshape(-1), cells.reshape(-1), amounts)
-        return histogram.cumsum(axis=2, out=histogram).reshape(len(histogram), -1)
-
-    def _split(self, nodes: _Nodes, window: np.ndarray, left: np.ndarray, min_leaf: int) -> tuple[_Nodes, _Nodes]:
-        """Every node's larger and smaller child. The smaller is empty if the node has no useful split."""
-        cell = _best_splits(left, min_leaf)
-        goes_left = self.bins[window[nodes.tree], cell // _BINS] <= (cell % _BINS).astype(np.uint8)[:, None]
-        sent_left = left[np.arange(len(left)), cell]
-        left_is_smaller = _rows(sent_left) <= _rows(nodes.tally) // 2
-        members = nodes.members & (goes_left == left_is_smaller[:, None])
-        tally = np.where(left_is_smaller, sent_left, nodes.tally - sent_left)
-        return _Nodes(nodes.tree, nodes.members ^ members, nodes.tally - tally), _Nodes(nodes.tree, members, tally)
+from barweave.models.tree_growth import BinnedWindows, Nodes, fixed_point, tally_rows, together
 
 
 def _sharing(candidates: Sequence[Settings], name: str) -> Iterator[tuple[int, dict[int, Settings]]]:
@@ -159,20 +35,21 @@ class RandomForest:
     defaults: Settings = field(default_factory=lambda: {"trees": 100, "max_depth": 30, "min_leaf": 1})
     seed: int = SEED
     name: str = "rf"
+    is_costly = True
 
     def forecast(
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]
     ) -> np.ndarray:
         """Predictions by window, candidate and unseen row, within the range of the window's labels."""
-        known, binned = inputs.shape[1], _BinnedWindows(inputs, unseen)
+        known, binned = inputs.shape[1], BinnedWindows(inputs, unseen)
         trees = max(settings["trees"] for settings in candidates)
         draws = np.random.default_rng(self.seed).multinomial(known, np.full(known, 1 / known), trees)
         level = labels.mean(axis=1, keepdims=True)
-        targets, unit = _fixed_point(labels - level)
+        targets, unit = fixed_point(labels - level)
 
         votes = np.empty((len(inputs), len(candidates), unseen.shape[1]))
         for window in range(len(inputs)):
-            tallies = _tallies(targets[window], draws)
+            tallies = tally_rows(targets[window], draws)
             for min_leaf, alike in _sharing(candidates, "min_leaf"):
                 deepest = max(settings["max_depth"] for settings in alike.values())
                 levels = binned.grow(np.full(trees, window), tallies, deepest, min_leaf)
@@ -181,7 +58,7 @@ class RandomForest:
         return np.clip(level[..., None] + unit[..., None] * votes, lowest, highest)
 
 
-def _mean_votes(levels: Iterator[tuple[_Nodes, _Nodes]], forests: Sequence[Settings], known: int) -> np.ndarray:
+def _mean_votes(levels: Iterator[tuple[Nodes, Nodes]], forests: Sequence[Settings], known: int) -> np.ndarray:
     """Per forest and unseen row, the mean over its first trees of the node reached at its depth."""
     trees, max_depth = (np.array([[settings[name]] for settings in forests]) for name in ("trees", "max_depth"))
     votes = 0
@@ -201,6 +78,7 @@ class BoostedTrees:
     min_leaf: int = 20
     max_leaves: int = 31
     name: str = "hgb"
+    is_costly = True
 
     def forecast(
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]
@@ -209,15 +87,15 @@ class BoostedTrees:
         (windows, known), asked = labels.shape, unseen.shape[1]
         # In a long window, leaves are made large enough that no more than the maximum fit into it.
         min_leaf = max(self.min_leaf, known // (self.max_leaves + 1) + 1)
-        binned = _BinnedWindows(inputs, unseen)
+        binned = BinnedWindows(inputs, unseen)
 
         predictions = np.empty((windows, len(candidates), asked))
         for depth, alike in _sharing(candidates, "max_depth"):
             fitted = labels.mean(axis=1, keepdims=True).repeat(known + asked, axis=1)
             for done in range(1, max(settings["rounds"] for settings in alike.values()) + 1):
-                residuals, unit = _fixed_point(labels - fitted[:, :known])
-                levels = binned.grow(np.arange(windows), _tallies(residuals, 1), depth, min_leaf)
-                leaves = _together(*(leaves for leaves, _ in levels))
+                residuals, unit = fixed_point(labels - fitted[:, :known])
+                levels = binned.grow(np.arange(windows), tally_rows(residuals, 1), depth, min_leaf)
+                leaves = together(*(leaves for leaves, _ in levels))
                 leaf, row = leaves.pairs(known + asked)
                 steps = self.learning_rate * unit[leaves.tree, 0] * leaves.means()
                 np.add.at(fitted.reshape(-1), (leaves.tree * (known + asked))[leaf] + row, steps[leaf])

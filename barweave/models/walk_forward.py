@@ -70,17 +70,16 @@ class WalkForward:
         """One row per ticker and fold with all the numbers that it needs."""
         return fold_samples(design_matrix(self.features, self.inputs, self.label), self.plan)
 
-    def fit(self, learners: Sequence[Learner], rebalance: bool = True) -> DataFrame:
+    def fit(self, learners: Sequence[Learner]) -> DataFrame:
         """One row per ticker and fold with its scored ``dates`` and a struct named after each learner.
 
         The struct holds ``status``, the chosen ``params``, every candidate's ``cv_mse`` and the
-        ``predictions``. ``rebalance`` deals the folds out evenly first, a shuffle that pays for any
-        learner slower than a linear one.
+        ``predictions``. For costly learners the folds are dealt out evenly first, at the price of a shuffle.
         """
         if len({learner.name for learner in learners}) < len(learners):
             raise ValueError("Every learner needs a name of its own")
         samples = self.samples()
-        if rebalance:
+        if any(learner.is_costly for learner in learners):
             tasks = math.ceil(fold_calendar(self.features, self.plan).count() / _FOLDS_PER_TASK)
             cores = samples.sparkSession.sparkContext.defaultParallelism
             samples = samples.repartition(cores * max(1, math.ceil(tasks / cores)))

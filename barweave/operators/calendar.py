@@ -14,7 +14,7 @@ from barweave.operators.indicators import with_returns
 
 
 def _sorted_dates(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    return rows.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
 
 
 def trading_days(rows: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from barweave.defaults import HORIZON, LABEL, RANK_INPUT, TICKER, TOP_QUANTILE
 from barweave.functions.numeric import holds, relative_change
 from barweave.functions.windows import later
 from barweave.operators.ordering import with_standing
+from barweave.operators.sketches import sketch_quantiles
 
 DIRECTION_LABEL = "label_dir"
 TOP_LABEL = "label_quantile_top30"
@@ -57,13 +58,14 @@ def _rank_share() -> Column:
     return F.try_divide("standing.rank", "standing.peers")
 
 
-def estimated_top_labels(rows: DataFrame, quantile: float = TOP_QUANTILE, accuracy: int = 1_000) -> DataFrame:
+def estimated_top_labels(rows: DataFrame, quantile: float = TOP_QUANTILE, rank_error: float = 0.01) -> DataFrame:
     """The labelled rows with their date's estimated ``cutoff`` and whether they reach it.
 
     No cross-section is sorted: sketches are merged per date, and the cut-offs, one per calendar day,
-    are broadcast back.
+    are broadcast back. A cut-off's rank is off by at most ``rank_error`` of the date's rows.
     """
     labelled = rows.where(F.isnotnull(LABEL))
-    cutoffs = labelled.groupBy("date").agg(F.percentile_approx(LABEL, quantile, accuracy).alias("cutoff"))
+    sketched = sketch_quantiles(labelled, [LABEL], [quantile], rank_error, by=["date"])
+    cutoffs = sketched.select("date", F.col("estimates")[0][0].alias("cutoff"))
     is_top = (F.col(LABEL) >= F.col("cutoff")).cast("int")
     return labelled.join(F.broadcast(cutoffs), "date").select(*rows.columns, "cutoff", is_top.alias(TOP_LABEL))

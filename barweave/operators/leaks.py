@@ -54,7 +54,7 @@ def _label_ranks(sample: DataFrame, input_count: int) -> DataFrame:
     """Each distinct label's centered rank within the rows of each input, which differ by their nulls."""
     places = range(input_count)
     levels = sample.groupBy("label").agg(*[F.count(F.get("inputs", place)).alias(f"ties_{place}") for place in places])
-    ordered = OrderedGroups.of(materialize(levels), (), ["label"])
-    counted = ordered.running_sums({f"reached_{place}": F.col(f"ties_{place}") for place in places}).rows
+    amounts = {f"reached_{place}": F.col(f"ties_{place}").cast("double") for place in places}
+    counted = OrderedGroups.of(levels, (), ["label"]).running_sums(amounts).rows
     ranks = [_centered_rank(f"reached_{place}", f"ties_{place}") for place in places]
     return counted.select("label", F.array(*ranks).alias("label_ranks"))

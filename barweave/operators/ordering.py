@@ -48,13 +48,14 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Order each group by columns that tell its rows apart. Group keys must not be null.
 
-        A caller that knows an upper bound on the group size saves the job that measures it.
+        A caller that knows an upper bound on the group size saves the job that measures it. Without
+        grouping columns the whole table is one group, and is always sliced.
         """
         limit = max_group_rows(rows.sparkSession)
-        if (largest_group(rows, by) if size_bound is None else size_bound) <= limit:
+        if by and (largest_group(rows, by) if size_bound is None else size_bound) <= limit:
             return cls(rows, by, order, False)
-        rows = materialize(rows)
-        ranges = rows.repartitionByRange(min(rows.count() // limit + 1, _MAX_SLICES), *by, *order)
+        slices = max(rows.count() // limit + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        ranges = rows.repartitionByRange(min(slices, _MAX_SLICES), *by, *order)
         # Range boundaries come from a sample, so the slice numbers are stored to make them final.
         return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), by, order, True)
 
@@ -116,7 +117,7 @@ def with_standing(
     if size_bound is None:
         size_bound = largest_group(rows, by)
     if size_bound > max_group_rows(rows.sparkSession):
-        return _with_standing_by_value(materialize(rows), value, by, name)
+        return _with_standing_by_value(materialize(rows), value, by, name, size_bound)
 
     ascending = Window.partitionBy(*by).orderBy(F.asc_nulls_last(value))
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -125,13 +126,13 @@ def with_standing(
     return rows.withColumn(name, standing)
 
 
-def _with_standing_by_value(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+def _with_standing_by_value(rows: DataFrame, value: str, by: Sequence[str], name: str, size_bound: int) -> DataFrame:
     """For large groups: rank the distinct values, then look each row up.
 
     Counting per value first collapses a run of ties, however long, before anything is ordered.
     """
-    levels = materialize(rows.groupBy(*by, value).agg(F.count(value).alias("ties")))
-    levels = OrderedGroups.of(levels, by, [value]).running_sum("reached", F.col("ties"), "peers").rows
+    levels = rows.groupBy(*by, value).agg(F.count(value).alias("ties"))
+    levels = OrderedGroups.of(levels, by, [value], size_bound).running_sum("reached", F.col("ties"), "peers").rows
     reached = F.col("reached")
     standing = _standing(value, reached - F.col("ties") + 1, reached, F.col("peers"))
     keys = {column: f"_{column}" for column in (*by, value)}

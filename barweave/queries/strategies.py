@@ -1,6 +1,7 @@
 """Signals and backtests. Every ticker trades every rule in an account of its own."""
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from barweave.operators.indicators import with_relative_strength
 from barweave.operators.reshape import select_period
 from barweave.operators.versions import clean_bars, current_bars
 from barweave.plans.compare_strategies import compare_strategies
+from barweave.plans.inputs import read_scorings
 from barweave.plans.prices_to_report import prices_to_report
 from barweave.sources.tables import FORECAST_ROWS, PRICE_BARS
 from barweave.storage import new_folder
@@ -24,13 +26,13 @@ SELL_THRESHOLDS = (0.0, -0.005, -0.01)
 WINDOW_PAIRS = ((5, 21), (10, 50), (20, 50), (21, 63))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.trading_feed(FORECAST_ROWS.load(spark, data_dir))
+def _feed(spark: SparkSession, data_dir: str, models: Sequence[str] = ("ridge",)) -> DataFrame:
+    return signals.trading_feed(read_scorings(spark, FORECAST_ROWS.path_in(data_dir), models), models[0])
 
 
 def prepare_feed(spark: SparkSession, data_dir: str, model: str = "ridge") -> DataFrame:
     """The test period's feed of one model's forecasts, with each day's real open, high and low."""
-    feed = signals.trading_feed(FORECAST_ROWS.load(spark, data_dir), model)
+    feed = _feed(spark, data_dir, [model])
     bars = current_bars(select_period(PRICE_BARS.load(spark, data_dir), TEST_START))
     return signals.with_bar_prices(feed, bars).select(*BAR_KEY, *PRICES, "prediction", "has_bar")
 
@@ -98,7 +100,7 @@ def crossover_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of trading each model's forecast, and the ensemble's, under the same rule."""
     rules = [signals.threshold_rule(prediction_column(model)).labelled(model=model) for model in (*MODELS, ENSEMBLE)]
-    return Backtest(with_ensemble(_feed(spark, data_dir)), rules).outcomes().drop("fees")
+    return Backtest(with_ensemble(_feed(spark, data_dir, MODELS)), rules).outcomes().drop("fees")
 
 
 def custom_rule_backtest(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barweave.plans.train_models import train_pooled_ridge
+from barweave.plans.market_models import train_pooled_ridge
 from barweave.sources.tables import BOOKED_FILLS, FEATURE_ROWS, FORECAST_ROWS, PRICE_BARS
 from barweave.storage import new_folder
 from barweave.streaming import bars, fills, forecasts, macd

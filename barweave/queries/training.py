@@ -10,7 +10,7 @@ from barweave.models.search import Learner
 from barweave.models.trees import BoostedTrees, RandomForest
 from barweave.models.walk_forward import WalkForward
 from barweave.operators.versions import current_features
-from barweave.plans import train_models
+from barweave.plans import market_models, ridge_store, train_models
 from barweave.sources.tables import FEATURE_ROWS
 from barweave.storage import new_folder
 
@@ -26,8 +26,7 @@ def _with_settings(forecasts: DataFrame, learner: Learner, kind: str) -> DataFra
 
 def _ridge_forecasts(training: WalkForward) -> DataFrame:
     learner = ridge.Ridge()
-    fits = training.fit([learner], rebalance=False)
-    return _with_settings(training.forecasts(fits, learner.name), learner, "double")
+    return _with_settings(training.forecasts(training.fit([learner]), learner.name), learner, "double")
 
 
 def _tree_forecasts(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
@@ -113,15 +112,16 @@ def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_due_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ridge models due before the test period, then add the rest in a second run."""
     features, output = FEATURE_ROWS.path_in(data_dir), new_folder(spark, "retrain")
-    train_models.retrain_due_folds(spark, features, output, before=TEST_START)
-    models = train_models.retrain_due_folds(spark, features, output).withColumn("added", F.col("run") > 0)
+    ridge_store.retrain_due_folds(spark, features, output, before=TEST_START)
+    models = ridge_store.retrain_due_folds(spark, features, output).withColumn("added", F.col("run") > 0)
     return models.select(*folds.FOLD_KEY, "score_start", "added", "status", "alpha", "intercept", "coefficients")
 
 
 def stored_ridge_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a store with ridge models, then score every row from the stored models alone."""
-    models = train_models.retrain_due_folds(spark, FEATURE_ROWS.path_in(data_dir), new_folder(spark, "ridge-store"))
-    return ridge.score_with_models(WalkForward(_features(spark, data_dir)), models)
+    features, output = FEATURE_ROWS.path_in(data_dir), new_folder(spark, "ridge-store")
+    ridge_store.retrain_due_folds(spark, features, output)
+    return ridge_store.score_with_store(spark, features, trained=output, output=output)
 
 
 def pooled_ridge_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,13 +132,13 @@ def pooled_ridge_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one random forest for the whole market and forecast the test period with it."""
     output = new_folder(spark, "pooled-forest")
-    return train_models.train_pooled_trees(spark, FEATURE_ROWS.path_in(data_dir), output, "rf")
+    return market_models.forecast_with_estimator(_features(spark, data_dir), pooled.random_forest(), output)
 
 
 def pooled_boosting_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one boosted tree model for the whole market and forecast the test period with it."""
     output = new_folder(spark, "pooled-boosting")
-    return train_models.train_pooled_trees(spark, FEATURE_ROWS.path_in(data_dir), output, "hgb")
+    return market_models.forecast_with_estimator(_features(spark, data_dir), pooled.boosted_trees(), output)
 
 
 def pooled_lasso_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,9 +83,7 @@ class KeyedTable:
         return storage.join(self.path, f"{number:08d}-{kind}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.table.create(self.spark)
-        return self.spark.read.schema(self.table.schema).parquet(*folders)
+        return self.table.read_unchecked(self.spark, *folders) if folders else self.table.create(self.spark)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.version, self.key).select(*self.table.columns)

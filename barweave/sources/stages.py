@@ -72,6 +72,7 @@ def read_any(spark: SparkSession, table: Table, path: str, optional: Mapping[str
     kinds = {**optional, **table.columns}
     found = Table(table.name, {name: kinds[name] for name in stored.columns if name in kinds})
     if not is_csv:
-        return found.read(spark, path)
+        found.check(stored, path)
+        return found.read_unchecked(spark, path)
     as_stored = Table(table.name, {name: kinds.get(name, "string") for name in stored.columns})
     return read_csv(spark, as_stored, path).select(*found.columns)

@@ -59,8 +59,12 @@ class Table:
         The stored schema is checked first, because Spark fills a missing column with nulls.
         """
         self.require_at(spark, path)
-        self._check(spark.read.parquet(path), f"Table {self.name} at {path}")
-        return spark.read.schema(self.schema).parquet(path).select(*self.columns)
+        self.check(spark.read.parquet(path), path)
+        return self.read_unchecked(spark, path)
+
+    def read_unchecked(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """Read Parquet that is known to have the declared columns."""
+        return spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a landing folder, or a single file, as a stream. What has landed so far is checked first."""
@@ -82,7 +86,9 @@ class Table:
         if not storage.exists(spark, path):
             raise FileNotFoundError(f"Table {self.name} not found at {path}")
 
-    def _check(self, stored: DataFrame, description: str) -> None:
+    def check(self, stored: DataFrame, path: str) -> None:
+        """Raise :class:`SchemaError` unless the rows found at the path have the declared columns and types."""
+        description = f"Table {self.name} at {path}"
         require_columns(stored, self.columns, description)
         found = dict(stored.dtypes)
         for column, kind in self.columns.items():

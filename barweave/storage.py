@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -80,6 +81,11 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -89,14 +95,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
     A cluster has to name it. Only a local session, whose executors share one disk, gets a temporary
-    folder when none is set.
+    folder when none is set, for as long as the application runs.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="barweave-"))
+        temporary = Path(tempfile.mkdtemp(prefix="barweave-")).as_uri()
+        _remove_at_exit(spark, temporary)
+        context.setCheckpointDir(temporary)
     return folder or context.getCheckpointDir()
 
 
@@ -119,8 +127,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     parquet_writer(rows).parquet(folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

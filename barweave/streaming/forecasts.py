@@ -37,7 +37,7 @@ def stream_ridge_scoring(
 ) -> DataFrame:
     """Score arriving feature rows with the stored market-wide ridge model; restated rows are rescored.
 
-    ``trained`` is the output location of :func:`barweave.plans.train_models.train_pooled_ridge`.
+    ``trained`` is the output location of :func:`barweave.plans.market_models.train_pooled_ridge`.
     """
     model = stages.read_stage(spark, POOLED_LINEAR_MODEL, storage.join(trained, POOLED_LINEAR_MODEL.name))
     rows = with_vectors(select_period(pace.read(spark, FEATURE_ROWS, features), start), CAUSAL_INPUTS)

@@ -13,7 +13,7 @@ from tests.support import column, run_sql, series
 
 @pytest.fixture(params=["odd", "sample"])
 def data_dir(request, odd_market, sample_data):
-    return odd_market if request.param == "odd" else str(sample_data / "sf0.01")
+    return odd_market if request.param == "odd" else str(sample_data / "sf0.1")
 
 
 def assert_estimates(estimate, values, probability, rank_error):

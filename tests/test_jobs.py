@@ -11,7 +11,7 @@ import pytest
 from barweave import storage
 from barweave.defaults import BAR_KEY, INPUTS, LABEL, PREDICTIONS
 from barweave.functions.checks import SchemaError
-from barweave.plans import bar_store, build_features, train_models
+from barweave.plans import bar_store, build_features, ridge_store, train_models
 from barweave.plans.compare_strategies import compare_strategies
 from barweave.plans.export_forecasts import export_forecasts
 from barweave.plans.load_prices import load_prices
@@ -177,7 +177,7 @@ def test_the_training_job_stores_predictions_fit_records_and_metrics(spark, odd_
 
 def test_retraining_leaves_stored_models_alone_and_then_adds_nothing(spark, odd_market, tmp_path):
     def retrain(before=None):
-        return train_models.retrain_due_folds(spark, FEATURE_ROWS.path_in(odd_market), str(tmp_path), before)
+        return ridge_store.retrain_due_folds(spark, FEATURE_ROWS.path_in(odd_market), str(tmp_path), before)
 
     retrain(date(2023, 2, 1))
     first_run = files_under(tmp_path)

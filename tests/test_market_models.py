@@ -12,16 +12,14 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, LABEL, PREDICTIONS, TEST_START
 from barweave.models import logistic, pooled
 from barweave.models.blending import blend_weights
 from barweave.models.moments import Moments
-from barweave.operators.reshape import select_period
 from barweave.plans.inputs import read_features
-from barweave.plans.train_models import forecast_with_estimator
+from barweave.plans.market_models import forecast_with_estimator, score_pooled_trees
 from barweave.queries import forecasts, streams, training
 from barweave.sources.tables import FEATURE_ROWS
 from tests import brute_force
@@ -122,13 +120,13 @@ def test_pooled_trees_beat_the_mean_on_held_out_rows(spark, odd_market, features
     assert ((scored["prediction"] - scored[LABEL]) ** 2).sum() < 0.5 * baseline
 
 
-def test_the_stored_forest_scores_alike_and_ignores_test_labels(feature_table, tmp_path):
+def test_the_stored_forest_scores_alike_and_ignores_test_labels(spark, odd_market, feature_table, tmp_path):
     forest = pooled.random_forest().setNumTrees(5)
     expected = rows_of(forecast_with_estimator(feature_table, forest, str(tmp_path)))
     relabelled = feature_table.withColumn(LABEL, F.when(F.col("date") < TEST_START, F.col(LABEL)).otherwise(9.0))
     forecast_with_estimator(relabelled.repartition(3), forest, str(tmp_path))
-    stored = RandomForestRegressionModel.load(str(tmp_path / "pooled_model"))
-    assert_same_rows(pooled.forecast(stored, select_period(feature_table, TEST_START)), expected, BAR_KEY)
+    rescored = score_pooled_trees(spark, FEATURE_ROWS.path_in(odd_market), str(tmp_path), str(tmp_path))
+    assert_same_rows(rescored, expected, BAR_KEY)
 
 
 def test_no_weights_on_a_fine_grid_beat_the_blend(spark):

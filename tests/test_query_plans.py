@@ -19,13 +19,16 @@ def plan_of(spark, odd_market, settings, capsys):
     return explain
 
 
+def shuffle_keys(plan):
+    return [re.sub(r"#\d+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
         indicators.moving_averages,
         indicators.return_moments,
         indicators.macd_lines,
-        prices.align_calendar,
         training.fold_scalers,
         training.ridge_grid_search,
         forecasts.ensemble_weights,
@@ -34,8 +37,14 @@ def plan_of(spark, odd_market, settings, capsys):
     ],
 )
 def test_work_per_ticker_takes_one_shuffle_after_the_one_that_removes_repeats(plan_of, query):
-    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(query))
-    assert [re.sub(r"#\d+", "", key) for key in keys] == ["ticker", "ticker, date"]
+    assert shuffle_keys(plan_of(query)) == ["ticker", "ticker, date"]
+
+
+def test_the_calendar_grid_is_made_after_the_last_shuffle(plan_of):
+    plan = plan_of(prices.align_calendar)
+    assert sorted(shuffle_keys(plan)) == ["date", "date", "date", "ticker", "ticker, date"]
+    assert plan.count("ReadSchema: struct<date:date>") == 3
+    assert plan.index("explode(sequence") < plan.index("Exchange hashpartitioning(ticker")
 
 
 @pytest.mark.parametrize(

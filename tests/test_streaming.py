@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barweave.functions.checks import SchemaError
-from barweave.plans.train_models import train_pooled_ridge
+from barweave.plans.market_models import train_pooled_ridge
 from barweave.queries import streams, streams_sql
 from barweave.sources.tables import BOOKED_FILLS, FEATURE_ROWS, FORECAST_ROWS, PRICE_BARS
 from barweave.streaming import bars, fills, forecasts, macd
