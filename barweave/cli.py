@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -80,7 +81,7 @@ _OPTIONS = {
     "trained": {"help": "output location of the job that trained the model"},
     "data": {"help": "folder that holds the tables as <name>.parquet"},
     "output": {"help": "location under which the job keeps its own folders"},
-    "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of those listed below"},
     "start": {**_DATE, "help": "first date to include"},
     "end": {**_DATE, "help": "first date to leave out"},
     "since": {**_DATE, "help": "apply only the deliveries that landed from this day on"},
@@ -103,13 +104,26 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=_summary(job),
+            description=inspect.getdoc(job).replace("``", ""),
+            epilog=_query_catalogue() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
+def _query_catalogue() -> str:
+    return "\n".join(["queries:", *[f"  {name}\n      {_summary(query)}" for name, query in QUERIES.items()]])
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Pace:
         command.add_argument("--files-per-batch", type=int, help="most files to take in one micro-batch")
@@ -122,10 +136,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job and print the first rows of its result. A wrong path or table exits with a message."""
     arguments = vars(build_parser().parse_args(argv))
-    job, rows = JOBS[arguments.pop("command")], arguments.pop("show")
+    job, master, rows = JOBS[arguments.pop("command")], arguments.pop("master"), arguments.pop("show")
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("every"))
-    master = arguments.pop("master")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = job(SparkSession.getActiveSession() or build_session(master), **arguments)
     except (FileExistsError, FileNotFoundError, SchemaError) as error:

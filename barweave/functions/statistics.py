@@ -1,4 +1,4 @@
-"""Aggregates that score predictions against labels. Both sides must be present on every row."""
+"""Aggregates that describe inputs and score predictions. Where there are two sides, neither may be null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def varies(value: ColumnOrName) -> Column:
     return F.min(value) < F.max(value)
 
 
+def scale_of(value: ColumnOrName) -> Column:
+    """What a value is divided by to standardize it: its population deviation, or 1 if it is constant."""
+    return F.when(varies(value), F.stddev_pop(value)).otherwise(1.0)
+
+
 def share(condition: Column) -> Column:
     """The fraction of rows that meet the condition."""
     return F.avg(condition.cast("int"))

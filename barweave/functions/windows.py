@@ -19,7 +19,7 @@ def timeline(by: Sequence[str] = TICKER) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("date")
 
 
-def to_date(by: Sequence[str] = TICKER) -> WindowSpec:
+def series_so_far(by: Sequence[str] = TICKER) -> WindowSpec:
     """All of a series' rows up to the current one."""
     return timeline(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -62,17 +62,17 @@ def with_rolling_moments(series: DataFrame, column: str, rows: int, name: str, b
     """
     values = [f"_value_{place}" for place in range(rows)]
 
-    def mean_of(term: str) -> str:
-        return f"({' + '.join(term.format(value) for value in values)}) * {1 / rows}D"
+    def mean_power(power: int, around: str) -> str:
+        terms = [" * ".join([f"({value} - {around})"] * power) for value in values]
+        return f"({' + '.join(terms)}) / {rows}"
 
-    moments = [f"{mean_of(' * '.join(['({0} - _mean)'] * power))} AS _m{power}" for power in (2, 3, 4)]
-    deviation = F.sqrt(F.col("_m2") * (rows / (rows - 1))).alias("deviation")
+    deviation = F.sqrt(F.col("_m2") * rows / (rows - 1)).alias("deviation")
     described = F.struct(deviation, *[F.col(f"_{field}").alias(field) for field in ("mean", "m2", "m3", "m4")])
     return (
         series.withColumn("_recent", F.collect_list(column).over(_recent(rows, by)))
         .selectExpr("*", *[f"coalesce(get(_recent, {place}), 0) AS {value}" for place, value in enumerate(values)])
-        .selectExpr("*", f"{values[0]} + {mean_of(f'({{}} - {values[0]})')} AS _mean")
-        .selectExpr("*", *moments)
+        .selectExpr("*", f"{values[0]} + {mean_power(1, around=values[0])} AS _mean")
+        .selectExpr("*", *[f"{mean_power(power, around='_mean')} AS _m{power}" for power in (2, 3, 4)])
         .withColumn(name, F.when(F.size("_recent") == rows, described))
         .select(*series.columns, name)
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, INPUTS, LABEL
 from barweave.functions.numeric import count_present, finite
-from barweave.functions.statistics import varies
+from barweave.functions.statistics import scale_of
 from barweave.functions.windows import earlier, row_index, whole_series
+from barweave.operators.joins import attach_summary
 
 FOLD_KEY = ("ticker", "fold")
 
@@ -153,16 +154,21 @@ def fold_scalers(features: DataFrame, plan: FoldPlan = FoldPlan(), inputs: Seque
 
     def scaler(name: str) -> Column:
         center = finite(F.avg(name))
-        scale = F.when(varies(name), F.stddev_pop(name)).otherwise(1.0)
-        return F.struct(
-            F.lit(name).alias("feature"), center.alias("center"), F.when(center.isNotNull(), scale).alias("scale")
-        )
+        scale = F.when(center.isNotNull(), scale_of(name))
+        return F.struct(F.lit(name).alias("feature"), center.alias("center"), scale.alias("scale"))
 
     windows = training_rows(features.select(*BAR_KEY, *inputs).fillna(0.0), plan)
     scalers = windows.groupBy(*FOLD_KEY).agg(F.array(*map(scaler, inputs)).alias("scalers"))
     return scalers.select(*FOLD_KEY, F.inline("scalers"))
 
 
+def standardize(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] = FOLD_KEY) -> DataFrame:
+    """Centre and scale the inputs within each group, by default the folds of :func:`training_rows`."""
+    scalers = rows.groupBy(*by).agg(*[F.array(F.avg(name), scale_of(name)).alias(f"_{name}") for name in inputs])
+    scaled = {name: (F.col(name) - F.get(f"_{name}", 0)) / F.get(f"_{name}", 1) for name in inputs}
+    return attach_summary(rows, scalers, by).withColumns(scaled).select(*rows.columns)
+
+
 def fold_samples(design: DataFrame, plan: FoldPlan = FoldPlan()) -> DataFrame:
     """One self-contained row per ticker and fold of a design matrix: the unit of training work.
 

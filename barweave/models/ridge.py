@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +12,22 @@ from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, INPUTS
 from barweave.functions.numeric import finite, holds
-from barweave.models.folds import FOLD_KEY, design_matrix
-from barweave.models.linear import LINEAR_MODEL_COLUMNS, linear_prediction
-from barweave.models.search import FoldBatch, Settings, search
+from barweave.models.folds import FOLD_KEY, FoldPlan, design_matrix
+from barweave.models.linear import linear_prediction
+from barweave.models.search import TUNED, FoldBatch, Settings, search
 from barweave.models.walk_forward import WalkForward, to_lists
 
+_NUMBERS = pa.list_(pa.float64())
+_MODEL_COLUMNS = {
+    "status": pa.string(),
+    "alpha": pa.float64(),
+    "cv_mse": _NUMBERS,
+    "center": _NUMBERS,
+    "scale": _NUMBERS,
+    "intercept": pa.float64(),
+    "coefficients": _NUMBERS,
+}
+
 
 class _Solution(NamedTuple):
     center: np.ndarray
@@ -80,26 +92,26 @@ def ridge_models(training: WalkForward, ridge: Ridge = Ridge(), samples: DataFra
     Each row has ``score_start``, ``status``, the chosen ``alpha``, every candidate's ``cv_mse`` and the
     columns of a stored linear model, which are null if the fold failed.
     """
-    plan = training.plan
-
-    def describe(batch: FoldBatch) -> list[pa.Array]:
-        result = search(ridge, batch, plan)
-        failed = np.array([settings is None for settings in result.settings], bool)
-        alphas = np.array([(settings or ridge.defaults)["alpha"] for settings in result.settings], float)
-        inputs = np.where(failed[:, None, None], 0.0, batch.inputs)
-        fit = _solve(inputs, np.where(failed[:, None], 0.0, batch.labels), alphas[:, None])
-        return [
-            pa.array(result.status, pa.string()),
-            pa.array(alphas, mask=failed),
-            to_lists(result.errors),
-            *[to_lists(part, failed) if part.ndim > 1 else pa.array(part, mask=failed) for part in fit[:3]],
-            to_lists(fit.coefficients[:, 0], failed),
-        ]
-
-    number, numbers = pa.float64(), pa.list_(pa.float64())
-    columns = {"status": pa.string(), "alpha": number, "cv_mse": numbers}
-    columns |= {name: number if kind == "double" else numbers for name, kind in LINEAR_MODEL_COLUMNS.items()}
-    return training.map_folds((training.samples() if samples is None else samples).drop("dates"), describe, columns)
+    wanted = (training.samples() if samples is None else samples).drop("dates")
+    return training.map_folds(wanted, partial(_fit_models, ridge, training.plan), _MODEL_COLUMNS)
+
+
+def _fit_models(ridge: Ridge, plan: FoldPlan, batch: FoldBatch) -> list[pa.Array]:
+    """The values of :data:`_MODEL_COLUMNS`. Failed folds are solved on zeros and then masked."""
+    result = search(ridge, batch, plan)
+    failed = np.array([settings is None for settings in result.settings], bool)
+    alphas = np.array([(settings or ridge.defaults)["alpha"] for settings in result.settings], float)
+    inputs, labels = np.where(failed[:, None, None], 0.0, batch.inputs), np.where(failed[:, None], 0.0, batch.labels)
+    fit = _solve(inputs, labels, alphas[:, None])
+    return [
+        pa.array(result.status, pa.string()),
+        pa.array(alphas, mask=failed),
+        to_lists(result.errors),
+        to_lists(fit.center, failed),
+        to_lists(fit.scale, failed),
+        pa.array(fit.intercept, mask=failed),
+        to_lists(fit.coefficients[:, 0], failed),
+    ]
 
 
 def score_with_models(training: WalkForward, models: DataFrame) -> DataFrame:
@@ -120,7 +132,7 @@ def coefficient_table(models: DataFrame, inputs: Sequence[str] = INPUTS) -> Data
 def grid_scores(models: DataFrame, ridge: Ridge = Ridge()) -> DataFrame:
     """One row per fold and candidate penalty, with its validation error and whether it was ``chosen``."""
     scores = F.inline(F.arrays_zip(F.lit(list(ridge.alphas)).alias("alpha"), "cv_mse"))
-    candidates = models.select(*FOLD_KEY, F.col("alpha").alias("winner"), scores)
+    candidates = models.select(*FOLD_KEY, F.when(F.col("status") == TUNED, F.col("alpha")).alias("winner"), scores)
     return candidates.withColumn("chosen", holds(F.col("alpha") == F.col("winner"))).drop("winner")
 
 

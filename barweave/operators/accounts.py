@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barweave.defaults import ACCOUNT, BAR_KEY
 from barweave.functions.numeric import is_price, percent_change, valid_price
 from barweave.functions.trading import BREAK_EVEN, TradingTerms
-from barweave.functions.windows import earlier, to_date
+from barweave.functions.windows import earlier, series_so_far
 from barweave.operators.joins import attach_by_key, fan_out
 from barweave.operators.ordering import OrderedGroups
 from barweave.operators.performance import performance
@@ -69,7 +69,7 @@ def equity_curve(fills: DataFrame, closes: DataFrame, terms: TradingTerms = Trad
     flows = fills.groupBy(*ACCOUNT, "date").agg(F.sum("quantity").alias("bought"), F.sum(_cost(terms)).alias("paid"))
     accounts = fills.groupBy(*ACCOUNT).agg(F.min("date").alias("opened"))
     quotes = fan_out(accounts, closes, "strategy").where(F.col("date") >= F.col("opened")).drop("opened")
-    so_far = to_date(ACCOUNT).orderBy("date", F.asc_nulls_first("close"))
+    so_far = series_so_far(ACCOUNT).orderBy("date", F.asc_nulls_first("close"))
     balances = union_panels(quotes, flows).select(
         *ACCOUNT,
         "date",
@@ -124,7 +124,7 @@ def strategy_books(equity: DataFrame, terms: TradingTerms = TradingTerms()) -> D
         *[(F.col(name) - F.coalesce(earlier(name, by=ACCOUNT), F.lit(0))).alias(name) for name in parts],
     )
     daily = changes.groupBy("strategy", "date").agg(*[F.sum(name).alias(name) for name in parts])
-    running = daily.withColumns({name: F.sum(name).over(to_date(["strategy"])) for name in parts})
+    running = daily.withColumns({name: F.sum(name).over(series_so_far(["strategy"])) for name in parts})
     books = running.select(
         "strategy", "date", "accounts", *[(F.col(name) + F.col(f"{name}_fraction")).alias(name) for name in amounts]
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from barweave.defaults import ENSEMBLE, LABEL, MODELS, TEST_START, VALIDATION_START, prediction_column
 from barweave.functions import statistics
 from barweave.functions.numeric import mean_of_present
-from barweave.operators.labels import forward_return
-from barweave.operators.ordering import OrderedGroups, largest_group, with_standing
+from barweave.operators.labels import forward_return, widest_cross_section
+from barweave.operators.ordering import OrderedGroups, with_standing
 from barweave.operators.reshape import drop_incomplete, select_period
 
 # Validation errors this close count as equal when a model is chosen.
@@ -23,7 +23,7 @@ def with_ensemble(forecasts: DataFrame, models: Sequence[str] = MODELS) -> DataF
 
 
 def comparable(labelled: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
-    """The rows with a label and a forecast of every model, so that all are judged on the same sample."""
+    """The rows with a label and a forecast of every model, so that all are scored on the same sample."""
     return drop_incomplete(labelled, [LABEL, *map(prediction_column, models)])
 
 
@@ -61,13 +61,15 @@ def horizon_decay(
     return forecast_metrics(labelled, ["horizon"], models)
 
 
-def daily_information_coefficient(labelled: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
+def daily_information_coefficient(
+    labelled: DataFrame, models: Sequence[str] = MODELS, widest: int | None = None
+) -> DataFrame:
     """Per date and model, how well the forecasts order the tickers: by value (``ic``) and by rank."""
     day = ["date", "model"]
-    tickers_a_day = largest_group(labelled, ["date"])
+    widest = widest or widest_cross_section(labelled)
     pairs = per_model(labelled.where(F.isnotnull(LABEL)), ["date", LABEL], models)
-    ranked = with_standing(pairs, "prediction", day, "predicted", tickers_a_day)
-    ranked = with_standing(ranked, LABEL, day, "realized", tickers_a_day)
+    ranked = with_standing(pairs, "prediction", day, "predicted", widest)
+    ranked = with_standing(ranked, LABEL, day, "realized", widest)
     return ranked.groupBy(*day).agg(
         F.count("*").alias("sample_size"),
         statistics.correlation("prediction", LABEL).alias("ic"),
@@ -75,14 +77,14 @@ def daily_information_coefficient(labelled: DataFrame, models: Sequence[str] = M
     )
 
 
-def bucket_returns(labelled: DataFrame, model: str = "ridge", buckets: int = 5) -> DataFrame:
+def bucket_returns(labelled: DataFrame, model: str = "ridge", buckets: int = 5, widest: int | None = None) -> DataFrame:
     """Sort each day's tickers into equal buckets by forecast, and average what followed per year.
 
     A useful model has returns that rise from bucket 1 to the last. Ties are ordered by ticker.
     """
     prediction = prediction_column(model)
     sample = comparable(labelled, [model]).select("date", "ticker", prediction, LABEL)
-    days = OrderedGroups.of(sample, ["date"], [prediction, "ticker"], largest_group(labelled, ["date"]))
+    days = OrderedGroups.of(sample, ["date"], [prediction, "ticker"], widest or widest_cross_section(labelled))
     placed = days.running_sum("place", F.lit(1), total="tickers").rows
     bucket = F.floor(buckets * (F.col("place") - 1) / F.col("tickers")) + 1
     return placed.groupBy(F.year("date").alias("year"), bucket.cast("int").alias("bucket")).agg(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, LABEL, RANK_INPUT, TEST_START
 from barweave.operators import indicators, labels
-from barweave.operators.ordering import largest_group
 from barweave.operators.quantiles import winsorize
 from barweave.operators.reshape import drop_incomplete, select_period
 from barweave.operators.versions import without_nan
@@ -39,9 +38,7 @@ PANEL_MEASURES = ("close", *INDICATORS, LABEL, RANK_INPUT)
 PANEL_CLASSES = (labels.DIRECTION_LABEL, labels.TOP_LABEL)
 
 
-def indicator_panel(
-    bars: DataFrame, universe: Sequence[str] = (), columns: Sequence[str] = INDICATORS
-) -> DataFrame:
+def indicator_panel(bars: DataFrame, universe: Sequence[str] = (), columns: Sequence[str] = INDICATORS) -> DataFrame:
     """One row per clean bar with its close, the chosen indicators and the forward return."""
     by = [*universe, "ticker"]
     wanted = [*by, "date", "close", *columns, LABEL]
@@ -60,26 +57,34 @@ def indicator_panel(
     return without_nan(indicators.with_macd(narrowed, by=by).select(*wanted))
 
 
-def feature_panel(bars: DataFrame, universe: Sequence[str] = ()) -> DataFrame:
+def feature_panel(
+    bars: DataFrame,
+    universe: Sequence[str] = (),
+    required: Sequence[str] = PANEL_MEASURES,
+    widest: int | None = None,
+) -> DataFrame:
     """The standard 27-column panel. Ranks and clipping bounds are taken within each ``universe``.
 
-    Incomplete rows count toward ranks and bounds but are then dropped, so a series without gaps loses
-    its first 62 and last 21 bars. This panel looks ahead: its rank input ranks the label, and its
-    bounds come from the whole history. :func:`causal_feature_panel` does neither.
+    Rows that lack a ``required`` column count toward ranks and bounds but are then dropped. By default
+    a series thus loses its first 62 and last 21 bars, and all of them if it has no volume.
+
+    This panel looks ahead: its rank input ranks the label, and its bounds come from the whole history.
+    :func:`causal_feature_panel` does neither.
     """
-    widest = largest_group(bars, [*universe, "date"])
+    widest = widest or labels.widest_cross_section(bars, universe)
     panel = materialize(labels.with_labels(indicator_panel(bars, universe), universe=universe, widest=widest))
-    clipped = winsorize(drop_incomplete(panel), PANEL_MEASURES, by=universe, fit_on=panel)
+    clipped = winsorize(drop_incomplete(panel, required), PANEL_MEASURES, by=universe, fit_on=panel)
     return clipped.select(*universe, *BAR_KEY, *PANEL_MEASURES, *PANEL_CLASSES)
 
 
-def causal_feature_panel(bars: DataFrame, fit_before: date = TEST_START) -> DataFrame:
+def causal_feature_panel(bars: DataFrame, fit_before: date = TEST_START, widest: int | None = None) -> DataFrame:
     """A panel whose inputs from ``fit_before`` on depend on no later bar.
 
     The rank input ranks the past return, and only the inputs are clipped, to bounds from before that
     date. The newest rows have no label yet and are kept so that they can be scored.
     """
+    widest = widest or labels.widest_cross_section(bars)
     measured = indicator_panel(bars, columns=CAUSAL_INPUTS)
-    ranked = labels.with_cross_sectional_rank(measured, "ret_21d", RANK_INPUT, widest=largest_group(bars, ["date"]))
+    ranked = labels.with_cross_sectional_rank(measured, "ret_21d", RANK_INPUT, widest=widest)
     panel = materialize(ranked.select(*BAR_KEY, "close", *INPUTS, LABEL))
     return winsorize(drop_incomplete(panel, INPUTS), INPUTS, fit_on=select_period(panel, end=fit_before))

@@ -1,12 +1,14 @@
 """Technical indicators over clean bars. Every operator adds columns and keeps all rows.
 
 ``by`` names the columns that identify a series. All indicators share one window order, so any chain
-of them costs a single shuffle and sort. A null bar takes a slot in every window that covers it.
+of them costs a single shuffle and sort, as long as the exponential averages come last. A null bar takes
+a slot in every window that covers it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,25 +124,48 @@ def with_volume_features(bars: DataFrame, window: int = 21, by: Sequence[str] =
     return measured.withColumns(features).drop("_previous", "_volumes")
 
 
+def with_ema(bars: DataFrame, span: int, column: str = "close", by: Sequence[str] = TICKER) -> DataFrame:
+    """Add ``ema_<span>``, the exponential average of a column over the whole series.
+
+    It starts at the first value and holds its level over nulls, during which its weight keeps decaying.
+    """
+    return _with_recursive(bars, column, [f"ema_{span}"], lambda values: [_ema(values, span)], by)
+
+
 def with_macd(
     bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, by: Sequence[str] = TICKER
 ) -> DataFrame:
-    """Add the exponential averages ``ema_<span>``, their difference ``macd`` and its average ``macd_sig``.
+    """Add two averages as in :func:`with_ema`, their difference ``macd`` and its average ``macd_sig``."""
+
+    def lines(close: pd.Series) -> list[pd.Series]:
+        quick, steady = _ema(close, fast), _ema(close, slow)
+        return [quick, steady, quick - steady, _ema(quick - steady, signal)]
+
+    return _with_recursive(bars, "close", [f"ema_{fast}", f"ema_{slow}", "macd", "macd_sig"], lines, by)
+
+
+def _ema(values: pd.Series, span: int) -> pd.Series:
+    return values.ewm(span=span, adjust=False).mean()
+
+
+def _with_recursive(
+    bars: DataFrame,
+    column: str,
+    names: Sequence[str],
+    compute: Callable[[pd.Series], Sequence[pd.Series]],
+    by: Sequence[str],
+) -> DataFrame:
+    """Add lines that depend on their own past, which no window function can express.
 
-    An average starts at the first close and holds its value over null bars, during which its weight
-    keeps decaying. No window function expresses this recursion, so each series goes through Arrow.
-    Apply this after the window indicators: it reuses their partitioning but does not pass it on.
+    Each series goes through Arrow. That reuses the partitioning of earlier windows but does not pass
+    it on, so such indicators are best added last.
     """
-    names = (f"ema_{fast}", f"ema_{slow}", "macd", "macd_sig")
 
-    def add_lines(series: pa.Table) -> pa.Table:
+    def extend(series: pa.Table) -> pa.Table:
         series = series.sort_by("date")
-        close = series["close"].to_pandas()
-        quick, steady = (close.ewm(span=span, adjust=False).mean() for span in (fast, slow))
-        gap = quick - steady
-        for name, line in zip(names, (quick, steady, gap, gap.ewm(span=signal, adjust=False).mean())):
+        for name, line in zip(names, compute(series[column].to_pandas())):
             series = series.append_column(name, pa.array(line, pa.float64()))
         return series
 
     schema = StructType([*bars.schema.toNullable(), *[StructField(name, DoubleType()) for name in names]])
-    return bars.groupBy(*by).applyInArrow(add_lines, schema)
+    return bars.groupBy(*by).applyInArrow(extend, schema)

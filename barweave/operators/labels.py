@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barweave.defaults import HORIZON, LABEL, RANK_INPUT, TICKER, TOP_QUANTILE
 from barweave.functions.numeric import holds, relative_change
 from barweave.functions.windows import later
-from barweave.operators.ordering import with_standing
+from barweave.operators.ordering import largest_group, with_standing
 from barweave.operators.sketches import sketch_quantiles
 
 DIRECTION_LABEL = "label_dir"
@@ -25,13 +25,18 @@ def with_forward_return(bars: DataFrame, horizon: int = HORIZON, by: Sequence[st
     return bars.withColumn(f"forward_return_{horizon}d", forward_return(horizon, by))
 
 
+def widest_cross_section(rows: DataFrame, universe: Sequence[str] = ()) -> int:
+    """The most rows on one date, which decides how the operators that take ``widest`` rank them.
+
+    Any upper bound will do, so it is cheapest to count the raw deliveries, repeats and all.
+    """
+    return largest_group(rows, [*universe, "date"])
+
+
 def with_cross_sectional_rank(
     rows: DataFrame, value: str, name: str, universe: Sequence[str] = (), widest: int | None = None
 ) -> DataFrame:
-    """Add the value's rank on its date as a share in (0, 1], and ``peers``, the values ranked.
-
-    ``widest`` is an upper bound on the rows of a date, for callers that can measure it more cheaply.
-    """
+    """Add the value's rank on its date as a share in (0, 1], and ``peers``, the values ranked."""
     ranked = with_standing(rows, value, [*universe, "date"], "standing", widest)
     return ranked.withColumns({"peers": F.col("standing.peers"), name: _rank_share()}).drop("standing")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barweave.functions.numeric import percent_change, relative_change
-from barweave.functions.windows import to_date
+from barweave.functions.windows import series_so_far
 
 TRADING_DAYS_A_YEAR = 252
 RISK_FREE_RATE = 0.01
@@ -30,7 +30,7 @@ def performance(
     Only the figures that the caller selects are computed.
     """
     cash = F.lit(starting_cash)
-    peak = F.greatest(F.max("value").over(to_date(account)), cash)
+    peak = F.greatest(F.max("value").over(series_so_far(account)), cash)
     loss = F.col("peak") - F.col("value")
     drawdown = F.try_divide(100 * loss, "peak")
     years = equity.withColumn("peak", peak).groupBy(*account, F.year("date").alias("year")).agg(

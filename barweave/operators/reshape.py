@@ -30,6 +30,11 @@ def select_tickers(rows: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
     return rows if tickers is None else rows.where(F.col("ticker").isin(list(tickers)))
 
 
+def distinct_tickers(rows: DataFrame) -> DataFrame:
+    """The tickers that have rows."""
+    return rows.select("ticker").distinct()
+
+
 def select_period(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The rows from ``start`` up to but excluding ``end``. Either side may be open."""
     if start:
@@ -54,9 +59,8 @@ def sort_panel(rows: DataFrame) -> DataFrame:
 
 def list_every(report: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """A report of one row per name, with nulls for the names that it lacks."""
-    return report.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias(column)).join(
-        F.broadcast(report), column, "left"
-    )
+    every = report.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    return every.join(F.broadcast(report), column, "left")
 
 
 def complete_ohlc(bars: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def to_long(wide: DataFrame, tickers: Sequence[str]) -> DataFrame:
 
 def _found(chosen: DataFrame, tickers: Sequence[str]) -> list[str]:
     """Those of the tickers that occur in rows already filtered to them, in the order given."""
-    found = {row.ticker for row in chosen.select("ticker").distinct().collect()}
+    found = {row.ticker for row in distinct_tickers(chosen).collect()}
     return [ticker for ticker in dict.fromkeys(tickers) if ticker in found]
 
 

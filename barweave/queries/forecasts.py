@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barweave.defaults import ENSEMBLE, TEST_START, VALIDATION_START, prediction_column
 from barweave.models.blending import blend_weights
 from barweave.operators import evaluation, signals, watchlists
-from barweave.operators.labels import with_forward_return
+from barweave.operators.labels import widest_cross_section, with_forward_return
 from barweave.operators.reshape import select_period
 from barweave.operators.versions import priced_forecasts
 from barweave.plans import export_forecasts as export
@@ -22,6 +22,10 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_forward_return(_forecasts(spark, data_dir))
 
 
+def _widest(spark: SparkSession, data_dir: str) -> int:
+    return widest_cross_section(FORECAST_ROWS.load(spark, data_dir))
+
+
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation, directional accuracy and R squared of each model and the ensemble, 2012 to 2022."""
     return evaluation.validation_report(_labelled(spark, data_dir))
@@ -35,7 +39,7 @@ def metrics_by_ticker_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_information_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date and model, how well the forecasts order the tickers."""
-    return evaluation.daily_information_coefficient(_labelled(spark, data_dir))
+    return evaluation.daily_information_coefficient(_labelled(spark, data_dir), widest=_widest(spark, data_dir))
 
 
 def forecast_horizon_decay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def forecast_horizon_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the returns that followed in each daily fifth of the ridge forecasts."""
-    return evaluation.bucket_returns(_labelled(spark, data_dir))
+    return evaluation.bucket_returns(_labelled(spark, data_dir), widest=_widest(spark, data_dir))
 
 
 def best_model_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

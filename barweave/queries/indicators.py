@@ -19,6 +19,10 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(PRICE_BARS.load(spark, data_dir))
 
 
+def _widest(spark: SparkSession, data_dir: str) -> int:
+    return labels.widest_cross_section(PRICE_BARS.load(spark, data_dir))
+
+
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily price change, and returns over 1, 2, 5 and 21 bars."""
     bars = indicators.with_returns(indicators.with_difference(_bars(spark, data_dir)))
@@ -73,12 +77,13 @@ def gap_filled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def momentum_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each ticker's past 21-bar return ranks in the market on that date."""
     returns = indicators.with_returns(_bars(spark, data_dir), [21]).select(*BAR_KEY, "ret_21d")
-    return labels.with_cross_sectional_rank(returns, "ret_21d", "pct_rank")
+    return labels.with_cross_sectional_rank(returns, "ret_21d", "pct_rank", widest=_widest(spark, data_dir))
 
 
 def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21-bar forward return, its rank on the date, its direction and whether it is in the top 30%."""
-    return labels.with_labels(labels.with_forward_return(_bars(spark, data_dir)).select(*BAR_KEY, LABEL))
+    returns = labels.with_forward_return(_bars(spark, data_dir)).select(*BAR_KEY, LABEL)
+    return labels.with_labels(returns, widest=_widest(spark, data_dir))
 
 
 def approx_top_quantile_labels(spark: SparkSession, data_dir: str) -> DataFrame:

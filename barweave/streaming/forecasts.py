@@ -58,11 +58,11 @@ def stream_signals(
     traded = prediction_column(model)
     signal = F.when(is_price("close"), threshold_rule(traded).signal())
 
-    def judged(scorings: DataFrame, _: int) -> DataFrame:
+    def marked(scorings: DataFrame, _: int) -> DataFrame:
         return current_forecasts(scorings).withColumns({"signal": signal, "prediction": F.col(traded)})
 
     table = KeyedTable(spark, output, _SIGNALS, BAR_KEY, "run_id")
-    pace.maintain(table, pace.read(spark, FORECAST_ROWS.only("run_id", *BAR_KEY, "close", traded), predictions), judged)
+    pace.maintain(table, pace.read(spark, FORECAST_ROWS.only("run_id", *BAR_KEY, "close", traded), predictions), marked)
     return table.read().where(F.isnotnull("signal"))
 
 

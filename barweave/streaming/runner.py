@@ -43,8 +43,8 @@ class Pace:
     def maintain(self, table: KeyedTable, stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame]) -> None:
         """Upsert into the table what ``changes`` makes of each micro-batch and its number.
 
-        Progress is checkpointed next to the table. After a stop the last batch may be replayed, which
-        is harmless as long as it gives the same rows with the same versions.
+        Progress is checkpointed next to the table, and the two only make sense together. After a stop
+        the last batch may be replayed, which is harmless if it gives the same rows and versions.
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (

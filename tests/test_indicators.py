@@ -50,7 +50,7 @@ def test_relative_strength_counts_an_unknown_change_as_none(spark):
     [(3, RISING, [1, 1.5, 2.25, 3.125, 6.5625]), (4, [None, 1, None, 3], [None, 1, 1, 1.56 / 0.76])],
 )
 def test_exponential_average(spark, span, closes, expected):
-    assert is_close(column(indicators.with_macd(series(spark, close=closes), fast=span), f"ema_{span}"), expected)
+    assert is_close(column(indicators.with_ema(series(spark, close=closes), span), f"ema_{span}"), expected)
 
 
 def test_skew_and_kurtosis_carry_the_small_sample_corrections(spark):
@@ -97,6 +97,11 @@ def test_the_panel_loses_warm_up_rows_unlabelled_rows_and_close_only_tickers(spa
     assert [(row.ticker, row.date) for row in panel.collect()] == [("ENOUGH", day(62))]
 
 
+def test_close_only_tickers_stay_if_only_the_label_is_required(spark):
+    closes = complete_ohlc(traded(spark, "CLOSES", 30).select(*BAR_KEY, "close"))
+    assert column(feature_panel(closes, required=[LABEL]), "date") == [day(number) for number in range(9)]
+
+
 def test_later_bars_change_no_input_of_the_causal_panel(spark):
     def earlier_inputs(last_close):
         bars = union_panels(traded(spark, "AAA", 70, last_close), traded(spark, "BBB", 70))

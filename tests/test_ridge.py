@@ -3,12 +3,12 @@
 import pytest
 
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, TEST_START
-from barweave.models.folds import FOLD_KEY, FoldPlan, fold_calendar, training_rows
+from barweave.models.folds import FOLD_KEY, FoldPlan, fold_calendar, standardize, training_rows
 from barweave.models.walk_forward import WalkForward
 from barweave.operators.reshape import union_panels
 from barweave.queries import training
 from tests import brute_force
-from tests.support import assert_same_rows, day, series
+from tests.support import assert_same_rows, column, day, series
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +117,14 @@ def test_all_views_of_an_irregular_plan_agree(spark):
     }
 
 
-@pytest.mark.parametrize("settings", [{"window": 3}, {"step": 0}, {"gap": -1}, {"splits": 0}])
-def test_an_unusable_plan_is_refused(settings):
+def test_each_window_is_standardized_by_its_own_rows(spark):
+    windows = training_rows(series(spark, x=[1, 3, 2, 9], flat=[0.5] * 4), FoldPlan(window=2, step=1, splits=1))
+    scaled = standardize(windows, ["x", "flat"])
+    assert column(scaled, "x", ["fold", "date"]) == [-1, 1, 1, -1]
+    assert column(scaled, "flat") == [0] * 4
+
+
+@pytest.mark.parametrize("sizes", [{"window": 3}, {"step": 0}, {"gap": -1}, {"splits": 0}])
+def test_an_unusable_plan_is_refused(sizes):
     with pytest.raises(ValueError, match="fold plan"):
-        FoldPlan(**settings)
+        FoldPlan(**sizes)
