@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barweave.defaults import BAR_KEY
+from barweave.defaults import BAR_KEY, TICKER
 from barweave.storage import materialize
 
 _REQUESTS_PER_SHARD = 64
 
-# Bounds the broadcast of shard counts. A ticker beyond this many busier ones holds under a
-# 50,000th of the requests, and is joined in one shard like any quiet ticker.
-_MAX_SHARDED_TICKERS = 50_000
+# Bounds the broadcast of shard counts. A key beyond this many busier ones holds under a 50,000th of
+# the rows, and is joined in one shard like any quiet key.
+_MAX_SHARDED_KEYS = 50_000
 
 
 def attach_by_key(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -20,32 +20,35 @@ def attach_by_key(rows: DataFrame, values: DataFrame) -> DataFrame:
     return rows.join(values, list(BAR_KEY), "left")
 
 
-def fan_out(
-    requests: DataFrame,
-    history: DataFrame,
-    requester: str,
-    how: str = "inner",
-    per_shard: int = _REQUESTS_PER_SHARD,
+def salted_join(
+    many: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], per_shard: int, how: str = "inner"
 ) -> DataFrame:
-    """Give every request for a ticker that ticker's history.
+    """A join in which no key brings much more than ``per_shard`` rows of ``many`` to one task.
 
-    Nearly every watchlist and strategy asks for the same index fund. Each request multiplies into
-    thousands of rows, which adaptive execution cannot foresee from the size of the join's inputs. So
-    a busy ticker's requests are salted into shards by ``requester``, and its history is repeated once
-    per shard.
+    A busy key's rows are dealt into shards by the hash of ``spread_by``, and its rows of ``other`` are
+    repeated once per shard. So the join may be inner, left, semi or anti, but not right or full.
     """
-    demand = requests.groupBy("ticker").count().where(F.col("count") > per_shard)
-    busiest = demand.orderBy(F.desc("count"), "ticker").limit(_MAX_SHARDED_TICKERS)
-    shard_counts = F.broadcast(busiest.select("ticker", F.ceil(F.col("count") / per_shard).alias("_shards")))
+    on = list(on)
+    busy = many.groupBy(*on).count().where(F.col("count") > per_shard)
+    busiest = busy.orderBy(F.desc("count"), *on).limit(_MAX_SHARDED_KEYS)
+    shard_counts = F.broadcast(busiest.select(*on, F.ceil(F.col("count") / per_shard).alias("_shards")))
     shards = F.coalesce("_shards", F.lit(1))
 
-    salted = requests.join(shard_counts, "ticker", "left").withColumn(
-        "_shard", F.pmod(F.xxhash64(requester), shards)
-    )
-    repeated = history.join(shard_counts, "ticker", "left").withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
-    return salted.drop("_shards").join(repeated.drop("_shards"), ["ticker", "_shard"], how).drop("_shard")
+    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
+        return rows.join(shard_counts, on, "left").withColumn("_shard", shard).drop("_shards")
+
+    salted = sharded(many, F.pmod(F.xxhash64(*spread_by), shards))
+    repeated = sharded(other, F.explode(F.sequence(F.lit(0), shards - 1)))
+    return salted.join(repeated, [*on, "_shard"], how).drop("_shard")
+
+
+def fan_out(requests: DataFrame, history: DataFrame, requester: str, how: str = "inner") -> DataFrame:
+    """Give every request for a ticker that ticker's history.
+
+    Nearly every watchlist and strategy asks for the same index fund. Each request multiplies into
+    thousands of rows, which adaptive execution cannot foresee from the size of the join's inputs.
+    """
+    return salted_join(requests, history, TICKER, [requester], _REQUESTS_PER_SHARD, how)
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

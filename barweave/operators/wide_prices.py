@@ -2,7 +2,7 @@
 
 A folder is one universe and holds an 'ohlcv' file, a 'close' file or both. Every file has its own
 header, so the header is data here: it becomes a small layout that is joined to the file's lines.
-Lines are parsed wherever they happen to be, and no file is ever gathered in one task.
+That join goes piece by piece, so no file is ever gathered in one task.
 """
 
 from dataclasses import dataclass
@@ -19,8 +19,13 @@ FULL_FILE = "ohlcv"
 CLOSE_FILE = "close"
 
 _FILE = ["folder_id", "file_kind"]
+_PIECE = [*_FILE, "piece"]
 _HEADER_LINE = 0
 
+# A file's lines are dealt into pieces in runs of this length, starting over after the last piece.
+_LINES_PER_RUN = 64
+_MAX_PIECES = 4_096
+
 _PADDING = " \r"
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _DECIMAL = r"\A[+-]?(\d++\.?+\d*+|\.\d++)([eE][+-]?\d++)?\z"
@@ -45,24 +50,35 @@ def _cell_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
+def _with_piece(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("piece", F.pmod(F.floor(F.col("line_no") / _LINES_PER_RUN), F.lit(_MAX_PIECES)))
+
+
+def _per_piece(files: DataFrame, column: str) -> DataFrame:
+    return files.select(*_FILE, F.explode("pieces").alias("piece"), column)
+
+
 def describe_files(lines: DataFrame) -> DataFrame:
-    """One row per file: whether it is the one ``used`` in its folder, its ``width`` and its ``layout``.
+    """One row per file: whether it is the one ``used`` in its folder, its ``pieces``, ``width`` and ``layout``.
 
     The layout lists the header's tickers with their ``status`` and the cell that holds each field. A
     ticker is 'full' with all five fields, else 'close_only' with a bare column, else 'skipped'. A file
     without a header has no width.
     """
     known = lines.where(F.col("file_kind").isin(FULL_FILE, CLOSE_FILE))
-    headers = known.where(F.col("line_no") == _HEADER_LINE).select(*_FILE, "line")
-    present = union_panels(known.select(*_FILE).distinct(), headers).repartition("folder_id")
+    pieces = _with_piece(known).select(*_PIECE).distinct().repartition("folder_id")
+    files = pieces.groupBy(*_FILE).agg(F.collect_list("piece").alias("pieces"))
     is_only_file = F.count("*").over(Window.partitionBy("folder_id")) == 1
-    files = present.groupBy(*_FILE).agg(F.max("line").alias("header")).withColumns(
-        {"used": (F.col("file_kind") == FULL_FILE) | is_only_file, "width": _cell_count(F.col("header"))}
-    )
-    file = [*_FILE, "used", "width"]
+    chosen = files.withColumn("used", (F.col("file_kind") == FULL_FILE) | is_only_file)
+    return chosen.join(_parse_headers(known.where(F.col("line_no") == _HEADER_LINE)), _FILE, "left")
 
+
+def _parse_headers(headers: DataFrame) -> DataFrame:
+    """Each header's width and layout. The first cell is the date, and of repeated names the first counts."""
+    file = [*_FILE, "width"]
+    measured = headers.repartition(*_FILE).withColumn("width", _cell_count(F.col("line")))
     name = _trimmed(F.col("name"))
-    cells = files.select(*file, F.posexplode_outer(F.split("header", ",")).alias("cell", "name")).select(
+    cells = measured.select(*file, F.posexplode(F.split("line", ",")).alias("cell", "name")).select(
         *file,
         "cell",
         F.when(F.col("cell") > 0, F.regexp_replace(name, _FIELD_SUFFIX, "")).alias("ticker"),
@@ -105,14 +121,19 @@ class PriceFiles:
         A close-only ticker repeats its close as open, high and low, and has no volume.
         """
         used = self.files.where("used")
-        accepted = self._checked(used).where(F.isnull("reason")).select("folder_id", "date", "line_no", "line")
-        winners = latest(accepted, "line_no", ["folder_id", "date"])
-        laid_out = winners.join(used.select("folder_id", "layout"), "folder_id")
+        accepted = self._checked(used).where(F.isnull("reason")).select(*_FILE, "date", "line_no", "line")
+        winners = latest(accepted, "line_no", [*_FILE, "date"])
+        # Spark's size estimate ignores the copies per piece, so it must not choose to broadcast them.
+        laid_out = _with_piece(winners).join(_per_piece(used, "layout").hint("merge"), _PIECE)
         split = laid_out.select("folder_id", "date", "layout", F.split("line", ",").alias("cells"))
         located = split.select("folder_id", "date", "cells", F.inline("layout")).where(F.isnotnull("close"))
         numbers = [_number(F.get("cells", field)).alias(field) for field in OHLCV]
         return located.select("folder_id", *BAR_KEY, *numbers).withColumns({name: finite(name) for name in OHLCV})
 
+    def most_tickers(self) -> int | None:
+        """How many tickers the widest file has; ``None`` if there is no file at all."""
+        return self.files.agg(F.max(F.coalesce(F.array_size("layout"), F.lit(0)))).first()[0]
+
     def rejected_lines(self) -> DataFrame:
         """The lines of the preferred files that give no bars, with the ``reason``."""
         rejected = self._checked(self.files.where("used")).where(F.isnotnull("reason"))
@@ -153,10 +174,10 @@ class PriceFiles:
 
     def _checked(self, files: DataFrame) -> DataFrame:
         """The files' data lines, each with either its ``date`` or the ``reason`` for rejecting it."""
-        widths = files.where(F.isnotnull("width")).select(*_FILE, "width")
         line = F.col("line")
         fits = _cell_count(line) == F.col("width")
-        data = self.lines.where(F.col("line_no") != _HEADER_LINE).join(widths, _FILE)
-        dated = data.withColumn("date", F.when(fits, _leading_date(line)))
+        data = self.lines.where(F.col("line_no") != _HEADER_LINE)
+        measured = _with_piece(data).join(_per_piece(files.where(F.isnotnull("width")), "width"), _PIECE)
+        dated = measured.withColumn("date", F.when(fits, _leading_date(line)))
         reason = F.when(F.isnull("date"), F.when(fits, "bad_date").otherwise("bad_width"))
         return dated.withColumn("reason", reason)
