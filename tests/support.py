@@ -37,11 +37,10 @@ def day(number):
 def series(spark, ticker="AAA", **columns):
     """One ticker's rows on consecutive days, from a list of values per double column."""
     rows = [
-        (ticker, day(number), *[None if value is None else float(value) for value in values])
+        {"ticker": ticker, "date": day(number), **dict(zip(columns, values))}
         for number, values in enumerate(zip(*columns.values()))
     ]
-    schema = ", ".join(["ticker string", "date date", *[f"{name} double" for name in columns]])
-    return spark.createDataFrame(rows, schema)
+    return tables.Table("series", {**tables.BAR_KEY_COLUMNS, **tables.doubles(*columns)}).create(spark, rows)
 
 
 def column(rows, name, order=("ticker", "date")):
