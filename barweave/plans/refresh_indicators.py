@@ -9,6 +9,7 @@ from barweave.defaults import BAR_KEY, LABEL
 from barweave.operators import indicators
 from barweave.operators.bars import split_by_arrival
 from barweave.operators.labels import with_forward_return
+from barweave.operators.reshape import union_panels
 from barweave.operators.versions import clean_bars
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import BAR_KEY_COLUMNS, PRICE_BARS, Table, doubles
@@ -54,19 +55,23 @@ def apply_deliveries(table: KeyedTable, deliveries: DataFrame) -> None:
         table.upsert(_with_measures(arrived).withColumns({"is_new": F.lit(False), "revision": F.lit(0)}))
         return
 
-    content = F.struct("load_id", "close", *MEASURES)
-    stored = table.read_matching(deliveries.select("ticker"))
-    history = arrived.join(stored.select(*BAR_KEY, "is_new", "revision", content.alias("old")), list(BAR_KEY), "full")
-    newest = F.greatest(F.struct("load_id", "close"), F.struct("old.load_id", "old.close"))
-    current = history.withColumns({"load_id": newest["load_id"], "close": newest["close"]})
-    changed = _with_measures(current).where(~content.eqNullSafe(F.col("old")))
+    compared = ("load_id", *MEASURES)
+    stored = table.read(matching=deliveries.select("ticker"))
+    old = {f"old_{name}": F.col(name) for name in compared}
+    # Both sides have one row per bar, so one shuffle by ticker serves the merge and the windows alike.
+    versions = union_panels(stored.withColumns(old), arrived).repartition("ticker")
+    current = versions.groupBy(*BAR_KEY).agg(
+        F.max_by("close", "load_id").alias("close"),
+        *[F.max(name).alias(name) for name in ("load_id", "is_new", "revision", *old)],
+    )
+    changed = _with_measures(current).where(~F.struct(*compared).eqNullSafe(F.struct(*old)))
     table.upsert(changed.withColumn("revision", F.col("revision") + 1).fillna({"is_new": True, "revision": 0}))
 
 
 def _with_measures(bars: DataFrame) -> DataFrame:
     return (
         bars.transform(indicators.with_returns, periods=[21])
-        .transform(indicators.with_moving_averages, windows=[63])
         .transform(with_forward_return)
+        .transform(indicators.with_moving_averages, windows=[63])
         .transform(indicators.with_macd)
     )

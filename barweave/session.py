@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and defaults for sessions made elsewhere."""
 
 from collections.abc import Mapping
 
@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from barweave.storage import is_local
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +31,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("barweave").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    set_unless_chosen(spark, local_defaults(spark))
     return spark
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core for a local session; nothing for a cluster, which is sized by its owner."""
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has left at Spark's default, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

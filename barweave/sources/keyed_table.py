@@ -47,16 +47,14 @@ class KeyedTable:
         writes = self._writes()
         return writes[-1][0] + 1 if writes else 0
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been stored."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, if any; optionally just those ``matching`` given values of some key columns."""
         folders = self._live_folders()
         rows = self._scan(folders)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "semi")
         return self._resolve(rows) if len(folders) > 1 else rows
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are part of the key."""
-        return self._resolve(self._scan(self._live_folders()).join(wanted.distinct(), wanted.columns, "semi"))
-
     def read_first(self) -> DataFrame:
         """The rows that the table started with."""
         return self._scan([self._folder(0, _SNAPSHOT)])

@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 from barweave import storage
 from barweave.operators.ordering import OrderedGroups
 from barweave.operators.wide_prices import FULL_FILE
+from barweave.session import SHUFFLE_PARTITIONS
 from barweave.sources.tables import PRICE_FILE_LINES
 
 _FILE = ("folder_id", "file_kind")
@@ -46,7 +47,7 @@ def write_price_folders(lines: DataFrame, root: str) -> None:
     into place only when they are complete, so a file that is in place is a finished one.
     """
     spark = lines.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     arranged = lines.repartition(tasks, *_FILE).sortWithinPartitions(*_FILE, "line_no").select(*_FILE, "line")
     writer = arranged.write.mode("overwrite").partitionBy(*_FILE)
     writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, **_VERBATIM).csv(root)

@@ -54,7 +54,7 @@ def stream_latest_indicators(spark: SparkSession, bars: str, output: str, pace:
     board = KeyedTable(spark, output, _BOARD, TICKER, BATCH)
 
     def revised(deliveries: DataFrame, batch: int) -> DataFrame:
-        known = board.read_matching(deliveries.select("ticker")).select("ticker", F.inline("recent"))
+        known = board.read(matching=deliveries.select("ticker")).select("ticker", F.inline("recent"))
         return stamped(_board_rows(clean_bars(deliveries.unionByName(known))), batch)
 
     pace.maintain(board, pace.read(spark, PRICE_BARS.only(*BAR_KEY, "close", "load_id"), bars), revised)

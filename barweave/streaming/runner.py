@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barweave.session import local_defaults, set_unless_chosen
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import Table
 
@@ -53,7 +54,7 @@ class Pace:
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: table.upsert(changes(batch, number)))
         )
-        with _state_on_disk(table.spark):
+        with _state_defaults(table.spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -72,13 +73,11 @@ def stamped(rows: DataFrame, batch: int) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with their state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Say where a starting query keeps its state, and in how many partitions, unless the session does."""
+    applied = set_unless_chosen(spark, _STATE_ON_DISK | local_defaults(spark))
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
