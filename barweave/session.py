@@ -15,10 +15,6 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lookups on a popular key are split even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Windows and backtests do much work per shuffled byte, so small partitions still deserve a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A job compiles hundreds of classes, and those that recur should stay compiled and warm.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the set-up of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
