@@ -3,10 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barweave.llm.embedding_dedup import embedding_classes
+from barweave.llm.language import fit_languages, identify_languages
+from barweave.llm.neighbours import nearest_neighbours
+from barweave.llm.packing import SequenceLimits, pack_documents
+from barweave.llm.piece_codec import encode_pieces
+from barweave.llm.piece_model import PieceModel
+from barweave.llm.pretokens import vocabulary_path
 from barweave.llm.repeated_passages import find_repeats
 from barweave.llm.secret_scan import DETECTORS, scan_secrets
 from barweave.llm.simhash import simhash_classes
-from barweave.llm.tables import read_documents
+from barweave.llm.tables import read_documents, read_embeddings, read_labels
+from barweave.llm.token_counts import count_tokens
+from barweave.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+SEQUENCE_LIMITS = SequenceLimits(tokens=2048, documents=512)
+SEVERITY_GRADES = 3
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +58,49 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, its class, and whether it is the one of its class to keep."""
+    return embedding_classes(read_embeddings(spark, data_dir), threshold=0.9)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_embeddings(spark, data_dir)
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes, words and SentencePiece tokens."""
+    return count_tokens(read_documents(spark, data_dir), PieceModel.load(vocabulary_path(PIECE_VOCABULARY)))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.load(vocabulary_path(PIECE_VOCABULARY))
+    encoded = encode_pieces(read_documents(spark, data_dir), model, verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language and language spans, by a model from which a quarter of the documents are held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = fit_languages(documents.where(~F.col("held_out")))
+    return identify_languages(documents, model, carry=("doc_id", "held_out"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from a folder's labelled documents, with the flagged ones graded mild to severe."""
+    return fit_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir), split_top_grade=SEVERITY_GRADES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity from 0 to 3, and whether it is rejected as toxic."""
+    return score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document goes in training sequences of 2048 tokens."""
+    return pack_documents(read_documents(spark, data_dir), vocabulary_path(PACKING_VOCABULARY), SEQUENCE_LIMITS)
