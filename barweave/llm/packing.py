@@ -6,6 +6,7 @@ residual norm (Panigrahy, Talwar, Uyeda and Wieder, "Heuristics for vector bin p
 into pools of a bounded size that are packed side by side; every pool has the corpus's mix of lengths.
 """
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Sequence
@@ -36,8 +37,13 @@ class SequenceLimits:
     weights: tuple[float, float, float] = (1.0, 0.01, 0.001)
 
     def __post_init__(self):
-        if min(self.capacities) < 1 or self.capacities[2] < self.tokens**2:
-            raise ValueError("A sequence must have room for one piece of full length")
+        if min(self.capacities) < 1:
+            raise ValueError("A sequence must have room for at least one token")
+
+    @property
+    def longest_piece(self) -> int:
+        """The most tokens that fit an empty sequence in one piece."""
+        return min(self.tokens, math.isqrt(self.capacities[2]))
 
     @property
     def capacities(self) -> tuple[int, int, int]:
@@ -58,7 +64,7 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize the documents, end each with ``end_id``, and give every piece a place in a sequence.
 
-    Only documents longer than a sequence are cut, into full pieces after a first one that may be shorter. A row has
+    Only documents that fit no sequence are cut, into full pieces after a first one that may be shorter. A row has
     the document's id, ``piece``, ``start`` in the document, ``length``, ``ids_crc32``, the ``ids`` if asked for,
     ``sequence_id`` and its gapless ``offset`` there. Without ``with_ids`` only these few numbers are shuffled.
 
@@ -66,7 +72,8 @@ def pack_documents(
     one that repeats another or has a null id. Equally long pieces go in order of id, and equally good sequences in
     order of opening. Other columns are ignored, and no rows give no rows.
     """
-    pieces = store(_cut_pieces(documents, tokenizer_path, limits.tokens, end_id, with_ids, id_column, text_column))
+    rows = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
+    pieces = store(_cut_pieces(rows, tokenizer_path, limits.longest_piece, end_id, with_ids))
     pool = F.pmod(F.xxhash64("id", "copy", "piece", "ids_crc32"), F.lit(pieces.count() // pool_size + 1))
     pooled = pieces.withColumn("pool", pool).drop("copy")
 
@@ -107,8 +114,8 @@ def best_fit(lengths: Sequence[int], limits: SequenceLimits) -> tuple[np.ndarray
     return sequences, offsets
 
 
-def _cut_pieces(documents, tokenizer_path, longest, end_id, with_ids, id_column, text_column) -> DataFrame:
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+def _cut_pieces(rows: DataFrame, tokenizer_path: str, longest: int, end_id: int, with_ids: bool) -> DataFrame:
+    definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     fields = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
     fields |= {"ids": "array<int>"} if with_ids else {}
 
@@ -130,7 +137,6 @@ def _cut_pieces(documents, tokenizer_path, longest, end_id, with_ids, id_column,
 
         return cut
 
-    rows = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     piece_type = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     outputs = {"copy": "int", "pieces": f"array<struct<{piece_type}>>"}
     return map_rows(rows, ["id"], [F.col("text"), F.col("id")], outputs, start).select("id", "copy", F.inline("pieces"))
