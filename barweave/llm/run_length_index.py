@@ -32,6 +32,8 @@ class RunLengthIndex:
         self.run_starts = np.flatnonzero(changes(transform)).astype(np.int32)
         run_lengths = np.diff(self.run_starts, append=size)
         first_samples, last_samples = preceding[self.run_starts], preceding[self.run_starts + run_lengths - 1]
+        # Terminators sort by position, so the row before the first byte's is always that of the last of them.
+        last_samples[transform[self.run_starts] == 0] = size - 1
 
         # One byte further left, a run's rows stay adjacent and follow those of the previous run of that byte.
         order = np.argsort(transform[self.run_starts], kind="stable")
