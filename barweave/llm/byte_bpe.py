@@ -1,16 +1,21 @@
 """Token ids from a ``tokenizers`` file, encoding each distinct word once where the tokenizer's rules allow it."""
 
+import json
 import os
 import string
-from collections.abc import Iterable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from barweave.llm.arrays import offsets_of
-from barweave.llm.pretokens import ID_TYPE, IdAssembler, cut_texts
+from barweave.llm.merges import MergeTable
+from barweave.llm.pretokens import ID_TYPE, IdAssembler, cut_texts, pack_ids, raw_bytes
+
+# Short Latin or Cyrillic words, which the byte-level pattern certainly leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]{1,20}$"
 
 # First bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
@@ -30,13 +35,18 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._assembler = IdAssembler(self._packed) if _cuts_by_byte_level_pattern(self._tokenizer) else None
-        self._classes = _byte_classes()
+        self._assembler, settings = None, json.loads(definition)
+        if _is_plain_byte_level(settings):
+            self._assembler, self._classes = IdAssembler(self._packed), _byte_classes()
+            vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+            pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+            rules = [(vocabulary[a], vocabulary[b], vocabulary[a + b], rank) for rank, (a, b) in enumerate(pairs)]
+            self._merges, self._byte_ids = MergeTable(rules), np.array([vocabulary[name] for name in _byte_names()])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and the last one's end."""
         if self._assembler is None:
-            return self._encode(texts.to_pylist())
+            return self._encode(texts)
         return self._assembler.ids(cut_texts(texts, self._may_cut))
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
@@ -51,22 +61,37 @@ class TextEncoder:
         begins_line = (before & _BREAK > 0) & (after & _VISIBLE > 0)
         return leads_word | begins_line | (before & _LETTER > 0) & (after & _PUNCTUATION > 0)
 
-    def _encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = (texts[first : first + _TEXTS_PER_CALL].to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))
         ids = [text.ids for call in calls for text in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
-    def _packed(self, words: Sequence[str]) -> Iterable[tuple[str, bytes]]:
-        ids, offsets = self._encode(words)
-        data, edges = ids.tobytes(), (offsets * ID_TYPE.itemsize).tolist()
-        return zip(words, [data[start:end] for start, end in zip(edges, edges[1:])])
-
-
-def _cuts_by_byte_level_pattern(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    is_standard = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    return is_standard and only_special and tokenizer.normalizer is None
+    def _packed(self, words: pa.Array) -> pa.Array:
+        """Plain words are merged all at once, which saves the tokenizer's cost per call; the rest go through it."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, offsets = raw_bytes(words.filter(is_plain))
+        parts = self._encode(words.filter(~is_plain)), self._merges.apply(self._byte_ids[data], offsets)
+        places = np.where(is_plain, np.cumsum(is_plain) + (~is_plain).sum(), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([pack_ids(*part) for part in parts]).take(places)
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the tokenizer does nothing but split by the byte-level pattern and merge pairs."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    extras = [settings["normalizer"], splitter.get("add_prefix_space"), *map(model.get, options)]
+    return (
+        (splitter.get("type"), splitter.get("use_regex", True), model.get("type")) == ("ByteLevel", True, "BPE")
+        and not any(extras)
+        and all(token["special"] for token in settings["added_tokens"])
+        and all(name in model["vocab"] for name in _byte_names())
+    )
+
+
+def _byte_names() -> list[str]:
+    """How a byte-level vocabulary writes each byte: as itself if it is visible, else as the next from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
 def _byte_classes() -> np.ndarray:

@@ -139,7 +139,8 @@ def _cut_pieces(rows: DataFrame, tokenizer_path: str, longest: int, end_id: int,
 
     piece_type = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     outputs = {"copy": "int", "pieces": f"array<struct<{piece_type}>>"}
-    return map_rows(rows, ["id"], [F.col("text"), F.col("id")], outputs, start).select("id", "copy", F.inline("pieces"))
+    cut = map_rows(rows, ["id"], [F.col("text"), F.col("id")], outputs, start, slice_size=6 << 20)
+    return cut.select("id", "copy", F.inline("pieces"))
 
 
 def _occurrences(values: Sequence) -> list[int]:

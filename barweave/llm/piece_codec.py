@@ -4,6 +4,7 @@ import codecs
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -77,11 +78,17 @@ class SharedPrefixEncoder:
         self._model, self._lattice = model, lattice
         self._packed = {piece: _pack([number]) for piece, number in model.ids.items()}
 
-    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its packed ids. Only the prefixes that the previous word lacks are scored."""
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        order = pc.sort_indices(words).to_numpy()
+        packed = self._traverse(words.take(order).to_numpy(zero_copy_only=False))
+        return pa.array(packed, pa.large_binary()).take(np.argsort(order))
+
+    def _traverse(self, words: Iterable[str]) -> Iterator[bytes]:
+        """Only the prefixes that the previous word lacks are scored."""
         step, packed = self._lattice.step, self._packed
         previous, path = "", [(0.0, "", b"")]
-        for word in sorted(words):
+        for word in words:
             depth = 0
             for own, other in zip(word, previous):
                 if own != other:
@@ -98,7 +105,8 @@ class SharedPrefixEncoder:
                 _, piece, ids = path[end]
                 backwards.append(ids)
                 end -= len(piece)
-            yield (previous := word), b"".join(backwards[::-1])
+            previous = word
+            yield b"".join(backwards[::-1])
 
 
 class _Decoder:

@@ -1,12 +1,13 @@
 """Cutting texts where no token can cross, so that each distinct part is tokenized once."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -19,7 +20,7 @@ _REMEMBERED_PRETOKENS = 500_000
 class Pretokens(NamedTuple):
     """The distinct parts of some texts, which of them comes at each place, and where each text's places start."""
 
-    distinct: list[str]
+    distinct: pa.Array
     sequence: np.ndarray
     offsets: np.ndarray
 
@@ -44,26 +45,32 @@ def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> P
     begins[text_starts] = True
     cuts = np.flatnonzero(begins)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Pretokens(distinct, parts.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+    return Pretokens(parts.dictionary, parts.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+
+
+def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of ids that the offsets mark, each as one binary value."""
+    buffers = [None, pa.py_buffer(offsets * ID_TYPE.itemsize), pa.py_buffer(ids.astype(ID_TYPE))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 class IdAssembler:
     """Builds the ids of texts from those of their pre-tokens, remembering a bounded number of these.
 
-    ``encode`` takes distinct pre-tokens and yields each with its packed ids.
+    ``encode`` takes distinct pre-tokens and returns the packed ids of each.
     """
 
-    def __init__(self, encode: Callable[[Sequence[str]], Iterable[tuple[str, bytes]]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._known, self._packed = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def ids(self, pretokens: Pretokens) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and the last one's end."""
-        if len(self._known) > _REMEMBERED_PRETOKENS:
-            self._known.clear()
-        known = self._known
-        known.update(self._encode([part for part in pretokens.distinct if part not in known]))
-        packed = pa.array(list(map(known.get, pretokens.distinct)), pa.large_binary())
-        data, starts = raw_bytes(packed.take(pretokens.sequence))
+        places = np.array(pc.index_in(pretokens.distinct, self._known).fill_null(-1))
+        new = pretokens.distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        known, packed = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._packed, self._encode(new)])
+        # Frequent pre-tokens turn up early, so the first ones are those worth remembering.
+        self._known, self._packed = known[:_REMEMBERED_PRETOKENS], packed[:_REMEMBERED_PRETOKENS]
+        data, starts = raw_bytes(packed.take(places).take(pretokens.sequence))
         return data.view(ID_TYPE), starts[pretokens.offsets] // ID_TYPE.itemsize

@@ -67,7 +67,7 @@ def count_tokens(
 
         def count(texts: pa.Array):
             words = lattice.words(texts.to_pylist())
-            terminal_counts = np.fromiter(map(trie.insert, words.distinct), np.int64, len(words.distinct))
+            terminal_counts = np.fromiter(map(trie.insert, words.distinct.to_numpy(zero_copy_only=False)), np.int64)
             tokens = np.diff(offsets_of(terminal_counts[words.sequence])[words.offsets])
             return pc.binary_length(texts), np.diff(words.offsets), tokens
 
