@@ -14,6 +14,10 @@ _MAX_STEPS = 5_000
 _GRADIENT_TOLERANCE = 1e-4
 _SMALLEST_STEP = 1e-12
 
+# The search ends once its last steps together have gained less log-likelihood than chance alone would give.
+_RECENT_STEPS = 20
+_NEGLIGIBLE_GAIN = 0.5
+
 
 class SparseRows(NamedTuple):
     """The entries of a sparse matrix, and its number of columns."""
@@ -35,12 +39,14 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> tup
     Grades count from 0. One that no example has gets probability zero, by an infinite or repeated threshold.
     """
     present, level = np.unique(grades, return_inverse=True)
+    # Weights are searched in units in which the loss is about equally curved along all of them.
+    units = (np.bincount(features.columns, np.square(features.values), features.width) / 100 + penalty) ** -0.5
 
     def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Thresholds stay ordered, because all but the first are kept as the logarithm of a gap."""
         weights, first, gaps = np.split(parameters, [features.width, features.width + 1])
         steps = np.concatenate([first, np.exp(gaps)])
-        return weights, np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]]), steps
+        return weights * units, np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]]), steps
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, cuts, steps = unpack(parameters)
@@ -51,7 +57,8 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> tup
         by_weight = np.bincount(features.columns, features.values * (too_high - too_low)[features.rows], features.width)
         by_cut = np.bincount(level, too_low + narrow, len(cuts)) - np.bincount(level + 1, too_high + narrow, len(cuts))
         by_step = np.cumsum(by_cut[-2:0:-1])[::-1] * np.append(1, steps[1:])
-        return value + penalty / 2 * weights @ weights, np.concatenate([by_weight + penalty * weights, by_step])
+        gradient = np.concatenate([(by_weight + penalty * weights) * units, by_step])
+        return value + penalty / 2 * weights @ weights, gradient
 
     parameters = np.zeros(features.width + max(len(present) - 1, 0))
     weights, cuts, _ = unpack(_minimize(loss, parameters) if len(present) > 1 else parameters)
@@ -61,10 +68,12 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> tup
 
 def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
-    (value, gradient), history = loss(point), deque(maxlen=20)
+    (value, gradient), history = loss(point), deque(maxlen=_RECENT_STEPS)
+    values = deque([np.inf], maxlen=_RECENT_STEPS)
     for _ in range(_MAX_STEPS):
-        if np.abs(gradient).max() <= _GRADIENT_TOLERANCE:
+        if np.abs(gradient).max() <= _GRADIENT_TOLERANCE or values[0] - value < _NEGLIGIBLE_GAIN:
             return point
+        values.append(value)
         direction, amounts = -gradient, []
         for moved, turned in reversed(history):
             amounts.append(moved @ direction / (moved @ turned))
