@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from barweave.llm.arrays import offsets_of
 from barweave.llm.merges import MergeTable
-from barweave.llm.pretokens import ID_TYPE, IdAssembler, cut_texts, pack_ids, raw_bytes
+from barweave.llm.pretokens import ID_TYPE, PretokenMemo, cut_texts, pack_ids, raw_bytes
 
 # Short Latin or Cyrillic words, which the byte-level pattern certainly leaves in one piece.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]{1,20}$"
@@ -35,9 +35,9 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._assembler, settings = None, json.loads(definition)
+        self._memo, settings = None, json.loads(definition)
         if _is_plain_byte_level(settings):
-            self._assembler, self._classes = IdAssembler(self._packed), _byte_classes()
+            self._memo, self._classes = PretokenMemo(self._packed), _byte_classes()
             vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
             pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
             rules = [(vocabulary[a], vocabulary[b], vocabulary[a + b], rank) for rank, (a, b) in enumerate(pairs)]
@@ -45,9 +45,9 @@ class TextEncoder:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and the last one's end."""
-        if self._assembler is None:
+        if self._memo is None:
             return self._encode(texts)
-        return self._assembler.ids(cut_texts(texts, self._may_cut))
+        return self._memo.ids(cut_texts(texts, self._may_cut))
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         """Where the byte-level pattern splits both sides the same with or without the other.

@@ -1,8 +1,7 @@
 """SentencePiece encoding by a Viterbi search that words share along their common prefixes, and decoding."""
 
 import codecs
-import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +11,9 @@ from sentencepiece import SentencePieceProcessor
 
 from barweave.llm.arrays import offsets_of, to_lists
 from barweave.llm.frames import map_rows, named, text_of
-from barweave.llm.piece_model import WORD_MARK, Lattice, PieceModel
-from barweave.llm.pretokens import IdAssembler
+from barweave.llm.piece_model import WORD_MARK, PieceModel
+from barweave.llm.pretokens import PretokenMemo, pack_ids
+from barweave.llm.word_trie import Segmenter, WordTrie
 
 # What SentencePiece writes for the unknown id.
 UNKNOWN_TEXT = " ⁇ "
@@ -40,18 +40,18 @@ def encode_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        lattice = Lattice(shared.value)
-        assembler = IdAssembler(SharedPrefixEncoder(shared.value, lattice).encode)
-        decoder = _Decoder(lattice.processor) if verify else None
+        segmenter = Segmenter(shared.value)
+        memo = PretokenMemo(lambda words: best_path_ids(WordTrie(words, segmenter), segmenter.model))
+        decoder = _Decoder(segmenter.processor) if verify else None
 
         def encode(texts: pa.Array):
-            ids = to_lists(*assembler.ids(lattice.words(texts.to_pylist())))
+            ids = to_lists(*memo.ids(segmenter.words(texts.to_pylist())))
             return (ids, pc.equal(pa.array(decoder.texts(ids), texts.type), texts)) if verify else (ids,)
 
         return encode
 
     outputs = {"ids": "array<int>"} | ({"round_trip": "boolean"} if verify else {})
-    return map_rows(documents, carry, [text_of(text_column)], outputs, start)
+    return map_rows(documents, carry, [text_of(text_column)], outputs, start, slice_size=4 << 20)
 
 
 def decode_pieces(
@@ -71,42 +71,23 @@ def decode_pieces(
     return map_rows(encoded, carry, [named(ids_column).cast("array<long>")], {"text": "string"}, start)
 
 
-class SharedPrefixEncoder:
-    """Segments many words at once. In sorted order they are the depth-first traversal of their trie."""
-
-    def __init__(self, model: PieceModel, lattice: Lattice):
-        self._model, self._lattice = model, lattice
-        self._packed = {piece: _pack([number]) for piece, number in model.ids.items()}
-
-    def encode(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word."""
-        order = pc.sort_indices(words).to_numpy()
-        packed = self._traverse(words.take(order).to_numpy(zero_copy_only=False))
-        return pa.array(packed, pa.large_binary()).take(np.argsort(order))
-
-    def _traverse(self, words: Iterable[str]) -> Iterator[bytes]:
-        """Only the prefixes that the previous word lacks are scored."""
-        step, packed = self._lattice.step, self._packed
-        previous, path = "", [(0.0, "", b"")]
-        for word in words:
-            depth = 0
-            for own, other in zip(word, previous):
-                if own != other:
-                    break
-                depth += 1
-            del path[depth + 1 :]
-            for end in range(depth + 1, len(word) + 1):
-                forward, piece, start = step(word, end, path)
-                ids = packed.get(piece) or _pack(self._model.spell_unknown(piece, path[start][1]))
-                path.append((forward, piece, ids))
-
-            backwards, end = [], len(word)
-            while end:
-                _, piece, ids = path[end]
-                backwards.append(ids)
-                end -= len(piece)
-            previous = word
-            yield b"".join(backwards[::-1])
+def best_path_ids(trie: WordTrie, model: PieceModel) -> pa.Array:
+    """Each word's packed ids, read off the best path from its terminal node back to the root."""
+    offsets = offsets_of(trie.tokens[trie.terminals])
+    sources = np.zeros(offsets[-1], np.int64)
+    nodes, starts = trie.terminals, offsets[:-1]
+    while len(nodes):
+        sources[starts + trie.tokens[nodes] - 1] = nodes
+        nodes = trie.before[nodes]
+        nodes, starts = nodes[nodes > 0], starts[nodes > 0]
+
+    # The leading bytes of a character without a piece are left at the root, whose piece is unknown too.
+    ids = trie.piece[sources]
+    if len(model.byte_ids):
+        unknown = sources[ids == model.unknown_id]
+        spelled = "".join(map(chr, trie.character[unknown[unknown > 0]].tolist())).encode()
+        ids[ids == model.unknown_id] = model.byte_ids[np.frombuffer(spelled, np.uint8)]
+    return pack_ids(ids, offsets)
 
 
 class _Decoder:
@@ -129,7 +110,3 @@ class _Decoder:
         surfaces = self._surfaces.take(pc.if_else(in_range, flat, None).fill_null(self._unknown))
         joined = pc.binary_join(to_lists(surfaces, offsets_of(ids.value_lengths().fill_null(0).to_numpy())), b"")
         return [text.removeprefix(self._added_space).decode(errors=_EACH_BYTE) for text in joined.to_pylist()]
-
-
-def _pack(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)

@@ -1,16 +1,14 @@
-"""A SentencePiece vocabulary, and the Viterbi step that extends the best segmentation of a prefix by a character."""
+"""A SentencePiece vocabulary, laid out as the tables that a Viterbi search over many words needs."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from math import inf
-from operator import add
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from sentencepiece import SentencePieceProcessor
 
-from barweave.llm.pretokens import Pretokens, cut_texts
+from barweave.llm.arrays import offsets_of
+from barweave.llm.merges import MergeTable
 
 # What a vocabulary writes for a space.
 WORD_MARK = "▁"
@@ -24,101 +22,79 @@ _UNIGRAM, _BPE = 1, 2
 _USER_DEFINED, _UNUSED = 4, 5
 
 
-@dataclass(frozen=True)
 class PieceModel:
-    """The ordinary pieces of a model file, with spaces in place of word marks.
+    """A unigram or BPE model, with spaces in place of word marks. Tables are indexed by token id.
 
-    A model ``by_merges`` (BPE) admits only segmentations that its merges can produce; a unigram model admits any.
+    The unknown id stands for any single character without a piece. A BPE model has ``merges`` and admits only the
+    segmentations that these produce; a unigram model admits any.
     """
 
-    file: bytes
-    by_merges: bool
-    ids: dict[str, int]
-    scores: dict[str, float]
-    byte_ids: tuple[int, ...]
-    unknown_id: int
-
-    @classmethod
-    def load(cls, path: str) -> "PieceModel":
-        """Read a unigram or BPE model whose pieces stay within words."""
-        file = Path(path).read_bytes()
+    def __init__(self, file: bytes):
         fields = list(_fields(file))
         kind = dict(_fields(dict(fields).get(_TRAINER_SPEC, b""))).get(_KIND, _UNIGRAM)
         piece_kinds = {dict(_fields(value)).get(_KIND) for number, value in fields if number == _PIECE}
         if kind not in (_UNIGRAM, _BPE) or piece_kinds & {_USER_DEFINED, _UNUSED}:
-            raise ValueError(f"{path} must be a unigram or BPE model without user-defined or unused pieces")
+            raise ValueError("The model must be a unigram or BPE one without user-defined or unused pieces")
 
         processor = SentencePieceProcessor(model_proto=file)
-        every_id = range(processor.get_piece_size())
-        byte_ids = tuple(sorted(filter(processor.is_byte, every_id), key=processor.id_to_piece))
-        special = {*byte_ids, processor.unk_id(), *filter(processor.is_control, every_id)}
-        ids = {processor.id_to_piece(at).replace(WORD_MARK, " "): at for at in every_id if at not in special}
-        if any(" " in piece.lstrip(" ") for piece in ids):
-            raise ValueError(f"{path} has pieces that cross words")
-        scores = dict(zip(ids, processor.get_score(list(ids.values()))))
-        return cls(file, kind == _BPE, ids, scores, byte_ids, processor.unk_id())
-
-    def spell_unknown(self, character: str, previous: str) -> list[int]:
-        """The ids of a character without a piece: its bytes, or else one unknown id per run of such characters."""
-        if self.byte_ids:
-            return [self.byte_ids[byte] for byte in character.encode()]
-        return [] if previous and previous not in self.ids else [self.unknown_id]
-
-
-class Lattice:
-    """One task's view of a model: it cuts texts into marked words and scores their prefixes."""
-
-    def __init__(self, model: PieceModel):
-        self.processor = SentencePieceProcessor(model_proto=model.file)
-        self._scores, self._by_merges = model.scores, model.by_merges
-        self._longest = max(map(len, model.scores))
-        self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self._adjacent: dict[tuple[str, str], bool] = {}
-
-    def words(self, texts: Sequence[str]) -> Pretokens:
-        """The normalized texts, cut before each run of spaces."""
-
-        def before_spaces(data: np.ndarray) -> np.ndarray:
-            is_space = data == ord(" ")
-            return is_space[1:] & ~is_space[:-1]
-
-        if len(self._adjacent) > 8 * len(self._scores):
-            self._adjacent.clear()
-        normalized = [self.processor.normalize(text).replace(WORD_MARK, " ") for text in texts]
-        return cut_texts(pa.array(normalized, pa.large_string()), before_spaces)
-
-    def step(self, word: str, end: int, states: Sequence[tuple]) -> tuple[float, str, int]:
-        """The forward score of ``word[:end]``, the last piece on its best path, and where that piece starts.
-
-        ``states`` begins, for each shorter prefix, with its forward score and last piece. Ties go to the longer
-        piece. Under merges a piece must also be able to follow the one before it, and exactly one can.
-        """
-        scores, best = self._scores, None
-        for start in range(max(end - self._longest, 0), end):
-            piece = word[start:end]
-            if piece in scores or start == end - 1:
-                state = states[start]
-                forward = state[0] + scores.get(piece, self._unknown_score)
-                if self._by_merges:
-                    allowed = self._adjacent.get((state[1], piece))
-                    if allowed is None:
-                        allowed = self._adjacent[state[1], piece] = self._merges_into(state[1], piece)
-                    if allowed:
-                        return forward, piece, start
-                elif best is None or forward > best[0]:
-                    best = forward, piece, start
-        return best
-
-    def _merges_into(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best merge first, gives just those pieces."""
-        parts, score = list(left + right), self._scores.get
-        while len(parts) > 1:
-            gains = [score(pair, -inf) for pair in map(add, parts, parts[1:])]
-            if (gain := max(gains)) == -inf:
-                break
-            at = gains.index(gain)
-            parts[at] += parts.pop(at + 1)
-        return parts == ([left, right] if left else [right])
+        every_id = list(range(processor.get_piece_size()))
+        self.file, self.unknown_id = file, processor.unk_id()
+        self.byte_ids = np.array(sorted(filter(processor.is_byte, every_id), key=processor.id_to_piece), np.int32)
+        special = {*self.byte_ids.tolist(), self.unknown_id, *filter(processor.is_control, every_id)}
+        pieces = [piece.replace(WORD_MARK, " ") for piece in processor.id_to_piece(every_id)]
+        pieces = ["" if number in special else piece for number, piece in enumerate(pieces)]
+        self.ids = {piece: number for number, piece in enumerate(pieces) if piece}
+
+        self.lengths = np.array([len(piece) or 1 for piece in pieces])
+        self.scores = np.array(processor.get_score(every_id))
+        self.scores[self.unknown_id] = self.scores[list(self.ids.values())].min() - _UNKNOWN_PENALTY
+        endings = [[piece[cut:] for cut in range(len(piece))] for piece in pieces]
+        self.endings, self.ending_starts = self._id_lists([list(filter(self.ids.__contains__, own)) for own in endings])
+        self.spellings, self.spelling_starts = self._id_lists(pieces)
+        self.merges = self._merge_table() if kind == _BPE else None
+        self.may_cut = self._uncrossed_byte_pairs()
+
+        # The pieces read backwards, as a trie: an ending and the character before it lead to a longer ending.
+        states = {ending: state for state, ending in enumerate(sorted({ending for own in endings for ending in own}))}
+        self._backward_edges = pd.Index([states.get(ending[1:], -1) << 21 | ord(ending[0]) for ending in states])
+        self._backward_pieces = np.array([self.ids.get(ending, -1) for ending in states])
+
+    @classmethod
+    def load(cls, path: str) -> "PieceModel":
+        """Read a model file."""
+        return cls(Path(path).read_bytes())
+
+    def longest_pieces(self, codes: np.ndarray, lasts: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """The longest piece that ends with the character at each of ``lasts`` and has at most ``room`` characters."""
+        longest = np.full(len(lasts), self.unknown_id)
+        active, state, length = np.arange(len(lasts)), -1, 0
+        while len(active):
+            state = self._backward_edges.get_indexer(state << 21 | codes[lasts[active] - length].astype(np.int64))
+            piece, length = self._backward_pieces[state], length + 1
+            found = np.flatnonzero((state >= 0) & (piece >= 0))
+            longest[active[found]] = piece[found]
+            going_on = np.flatnonzero((state >= 0) & (room[active] > length))
+            active, state = active[going_on], state[going_on]
+        return longest
+
+    def _id_lists(self, lists: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
+        numbered = [[self.ids.get(piece, self.unknown_id) for piece in pieces or [""]] for pieces in lists]
+        return np.array([number for numbers in numbered for number in numbers]), offsets_of(list(map(len, numbered)))
+
+    def _merge_table(self) -> MergeTable:
+        if not self.ids.keys() >= set("".join(self.ids)):
+            raise ValueError("Every character of a BPE model's pieces must be a piece itself")
+        ids, ranks = self.ids, np.unique(-self.scores, return_inverse=True)[1].tolist()
+        splits = [(piece[:cut], piece[cut:], ids[piece]) for piece in ids for cut in range(1, len(piece))]
+        return MergeTable([(ids[a], ids[b], merged, ranks[merged]) for a, b, merged in splits if a in ids and b in ids])
+
+    def _uncrossed_byte_pairs(self) -> np.ndarray:
+        """For each pair of bytes, whether neither a character, a piece nor a run of unknown characters spans it."""
+        is_known = np.array([len(self.byte_ids) > 0 or byte < 0x80 and chr(byte) in self.ids for byte in range(256)])
+        table = is_known[:, None] | is_known
+        data = np.frombuffer(b"\xff".join(piece.encode() for piece in self.ids), np.uint8)
+        table[data[:-1], data[1:]] = table[:, 0x80:0xC0] = False
+        return table.ravel()
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

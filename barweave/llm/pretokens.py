@@ -54,23 +54,25 @@ def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-class IdAssembler:
-    """Builds the ids of texts from those of their pre-tokens, remembering a bounded number of these.
+class PretokenMemo:
+    """Applies ``compute`` once to each distinct pre-token, remembering a bounded number of its results."""
 
-    ``encode`` takes distinct pre-tokens and returns the packed ids of each.
-    """
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType = pa.large_binary()):
+        self._compute = compute
+        self._known, self._results = pa.array([], pa.large_string()), pa.array([], kind)
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
-        self._encode = encode
-        self._known, self._packed = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-
-    def ids(self, pretokens: Pretokens) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's ids start and the last one's end."""
+    def results(self, pretokens: Pretokens) -> pa.Array:
+        """The result at each place of the texts."""
         places = np.array(pc.index_in(pretokens.distinct, self._known).fill_null(-1))
         new = pretokens.distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        known, packed = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._packed, self._encode(new)])
+        results = pa.concat_arrays([self._results, self._compute(new)]) if len(new) else self._results
         # Frequent pre-tokens turn up early, so the first ones are those worth remembering.
-        self._known, self._packed = known[:_REMEMBERED_PRETOKENS], packed[:_REMEMBERED_PRETOKENS]
-        data, starts = raw_bytes(packed.take(places).take(pretokens.sequence))
+        self._known = pa.concat_arrays([self._known, new])[:_REMEMBERED_PRETOKENS]
+        self._results = results[:_REMEMBERED_PRETOKENS]
+        return results.take(places).take(pretokens.sequence)
+
+    def ids(self, pretokens: Pretokens) -> tuple[np.ndarray, np.ndarray]:
+        """Of results that are packed ids: all texts' ids end to end, and where each text's start and the last's end."""
+        data, starts = raw_bytes(self.results(pretokens))
         return data.view(ID_TYPE), starts[pretokens.offsets] // ID_TYPE.itemsize

@@ -1,7 +1,6 @@
 """Token counts without producing tokens, from a trie of pre-tokens whose nodes hold forward scores and counts."""
 
 from collections.abc import Sequence
-from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -11,49 +10,17 @@ from pyspark.sql import functions as F
 
 from barweave.llm.arrays import offsets_of
 from barweave.llm.frames import map_rows, named, text_of
-from barweave.llm.piece_model import Lattice, PieceModel
+from barweave.llm.piece_model import PieceModel
+from barweave.llm.pretokens import PretokenMemo
+from barweave.llm.word_trie import Segmenter, WordTrie
 
-_COUNTS = {"n_bytes": "long", "n_words": "long", "n_tokens": "long"}
-
-# A task starts a new trie beyond this size, which costs it time and changes no count.
-_TRIE_NODES = 400_000
-
-
-class CountingTrie:
-    """Pre-tokens by their prefixes. A node is scored once, when the first word that passes through it is inserted.
-
-    A node holds its prefix's forward score, the last piece and the number of tokens on the best path to it, and
-    the key under which its children are found.
-    """
-
-    def __init__(self, model: PieceModel, lattice: Lattice):
-        self._model, self._lattice = model, lattice
-        self._nodes: dict[int, tuple[float, str, int, int]] = {}
-
-    def __len__(self) -> int:
-        return len(self._nodes)
-
-    def insert(self, word: str) -> int:
-        """Add a word, and return the token count stored at its terminal node."""
-        nodes, known = self._nodes, self._model.ids
-        if len(nodes) > _TRIE_NODES:
-            nodes.clear()
-        path = [node := (0.0, "", 0, 0)]
-        for character in word:
-            edge = node[3] | ord(character)
-            node = nodes.get(edge)
-            if node is None:
-                forward, piece, start = self._lattice.step(word, len(path), path)
-                tokens = 1 if piece in known else len(self._model.spell_unknown(piece, path[start][1]))
-                node = nodes[edge] = forward, intern(piece), path[start][2] + tokens, len(nodes) + 1 << 21
-            path.append(node)
-        return node[2]
+_COUNTS = {"n_bytes": "long", "n_pretokens": "long", "n_tokens": "long"}
 
 
 def count_tokens(
     documents: DataFrame, model: PieceModel, carry: Sequence[str] = ("doc_id",), text_column: str = "text"
 ) -> DataFrame:
-    """The carried columns of each row with its ``n_bytes``, its pre-tokens as ``n_words``, and its ``n_tokens``.
+    """The carried columns of each row with its ``n_bytes``, ``n_pretokens`` and ``n_tokens``.
 
     The count is that of the model's encoding without start or end marks. Null and empty texts count zero, texts
     of any length are read whole, and each row is counted by itself, so repeated rows and null ids stay. Columns
@@ -62,18 +29,22 @@ def count_tokens(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        lattice = Lattice(shared.value)
-        trie = CountingTrie(shared.value, lattice)
+        segmenter = Segmenter(shared.value)
+        memo = PretokenMemo(lambda words: terminal_counts(WordTrie(words, segmenter)), pa.int32())
 
         def count(texts: pa.Array):
-            words = lattice.words(texts.to_pylist())
-            terminal_counts = np.fromiter(map(trie.insert, words.distinct.to_numpy(zero_copy_only=False)), np.int64)
-            tokens = np.diff(offsets_of(terminal_counts[words.sequence])[words.offsets])
+            words = segmenter.words(texts.to_pylist())
+            tokens = np.diff(offsets_of(memo.results(words).to_numpy())[words.offsets])
             return pc.binary_length(texts), np.diff(words.offsets), tokens
 
         return count
 
-    return map_rows(documents, carry, [text_of(text_column)], _COUNTS, start)
+    return map_rows(documents, carry, [text_of(text_column)], _COUNTS, start, slice_size=4 << 20)
+
+
+def terminal_counts(trie: WordTrie) -> pa.Array:
+    """The number of tokens stored at each word's terminal node."""
+    return pa.array(trie.tokens[trie.terminals])
 
 
 def token_totals(documents: DataFrame, model: PieceModel, by: Sequence[str], text_column: str = "text") -> DataFrame:
