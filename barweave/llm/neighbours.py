@@ -250,7 +250,8 @@ class _Scan:
         """Each query's best so far, scored by a sum whose order is the same for every pair."""
         if self._shortlist:
             queries, members, scores = map(np.concatenate, zip(*self._shortlist))
-            queries, members = (values[scores >= self._floors[queries]] for values in (queries, members))
+            counts = (scores >= self._floors[queries]) & (self._query_ids[queries] != self._ids[members])
+            queries, members = queries[counts], members[counts]
             blocks = np.array_split(np.arange(len(queries)), len(queries) // _PAIRS_AT_ONCE + 1)
             scores = [(self._queries[queries[at]] * self._vectors[members[at]]).sum(axis=1) for at in blocks]
             found = _top_hits(self._query_ids[queries], self._ids[members], np.concatenate(scores), self._k)
