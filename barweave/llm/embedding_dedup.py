@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barweave.llm.arrays import from_lists, to_lists
+from barweave.llm.arrays import to_lists
 from barweave.llm.components import local_roots, smallest_reachable
 from barweave.llm.frames import map_rows, store
 from barweave.llm.vectors import to_matrix, unit_rows, vector_rows

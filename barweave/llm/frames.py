@@ -49,7 +49,9 @@ def bounded_sample(rows: DataFrame, key: str, total: int, limit: int) -> DataFra
     if total <= limit:
         return rows
     draw = F.pmod(F.xxhash64(key, F.lit(limit)), F.lit(total))
-    return rows.where(draw < 2 * limit).orderBy(draw, key).limit(limit)
+    likely = rows.where(draw < 2 * limit)
+    # Where a few keys fill the whole table, none of them need be among the likely ones.
+    return (rows if likely.isEmpty() else likely).orderBy(draw, key).limit(limit)
 
 
 def row_key(id_column: str, text_column: str) -> Column:

@@ -102,7 +102,8 @@ def identify_languages(
         return lambda texts: _label_texts(texts.to_pylist(), shared.value, table, switch_penalty)
 
     outputs = {"lang_pred": "string", "score": "double", "spans": "array<struct<start: long, end: long, lang: string>>"}
-    return map_rows(documents, carry, [text_of(text_column)], outputs, start, _SCORES_AT_ONCE // (len(model.languages) + 4))
+    slice_size = _SCORES_AT_ONCE // (len(model.languages) + 4)
+    return map_rows(documents, carry, [text_of(text_column)], outputs, start, slice_size)
 
 
 def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
@@ -162,7 +163,7 @@ def _label_texts(texts: Sequence[str], model: LanguageModel, table: np.ndarray,
 
 
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams that end at each letter and at the end of each kind of word, and how many those are."""
+    """The buckets of the n-grams that end at each letter and the end of each kind of word, and their numbers."""
     starts = words.starts[words.examples]
     counts = words.ends[words.examples] - starts + 1
     kind, place = spread(counts)
@@ -188,8 +189,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = Words(part.column(0).to_pylist(), table)
                 grams, counts = _grams(words)
                 weights = np.tile(np.repeat(np.bincount(words.kinds), counts), len(grams))
-                seen = np.bincount(grams.ravel(), weights, _GRAM_BUCKETS), np.bincount(words.scripts, None, len(SCRIPTS))
-                totals[language] = totals.get(language, 0) + np.concatenate(seen)
+                scripts = np.bincount(words.scripts, minlength=len(SCRIPTS))
+                seen = np.append(np.bincount(grams.ravel(), weights, _GRAM_BUCKETS), scripts)
+                totals[language] = totals.get(language, 0) + seen
             if len(totals) >= _LANGUAGES_PER_TASK:
                 yield from flush()
     yield from flush()

@@ -17,7 +17,7 @@ class MergeTable:
         self._ranks = np.append(ranks, _NO_MERGE) << 32
 
     def apply(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of non-empty words after all merges. In a round each word makes its best, leftmost one."""
+        """The ids and offsets of non-empty words after all merges, of which each makes its best one per round."""
         ids, is_last = ids.astype(np.int64), np.zeros(len(ids), bool)
         is_last[offsets[1:] - 1] = True
         result, survives, places = ids.copy(), np.ones(len(ids), bool), np.arange(len(ids))

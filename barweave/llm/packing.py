@@ -88,7 +88,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """From pieces packed ``with_ids``, each ``sequence_id`` with its ``ids`` and the ``boundaries`` where pieces start."""
+    """From pieces packed ``with_ids``, each ``sequence_id`` with its ``ids`` and its pieces' ``boundaries``."""
     parts = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
     return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("boundaries"))
 

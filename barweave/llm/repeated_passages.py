@@ -229,8 +229,8 @@ def _match_in_shards(passages: DataFrame, window: int, shard_bytes: int) -> Data
             for span in ([(0, len(distinct[number]))] if is_copy else seen[number])
         ]
         row, start, end = np.array(found, np.int64).reshape(-1, 3).T
-        digests = shard["digest"].to_numpy()
-        return pa.table({"id": ids[row], "digest": digests[row], "start": starts[row] + start, "end": starts[row] + end})
+        keys = {"id": ids[row], "digest": shard["digest"].to_numpy()[row]}
+        return pa.table(keys | {"start": starts[row] + start, "end": starts[row] + end})
 
     shards = passages.withColumn("group", F.pmod(F.xxhash64("group"), F.lit(total // shard_bytes + 1)))
     return shards.groupBy("group").applyInArrow(match_shard, _MARKS)

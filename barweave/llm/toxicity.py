@@ -137,7 +137,9 @@ def score_toxicity(
     return map_rows(documents, carry, [text_of(text_column)], outputs, start, slice_size=1 << 20)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """The documents that :func:`score_toxicity` does not find toxic, with all their columns unchanged."""
     safe = [spare_name(documents, f"column{place}") for place in range(len(documents.columns))]
     scored = score_toxicity(documents.toDF(*safe), model, threshold, safe, safe[documents.columns.index(text_column)])
@@ -181,7 +183,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _feature_hashes(words: Words) -> np.ndarray:
     """For each kind of word the hash of all of it and of its stems, with 0 for stems longer than the word."""
     starts, ends = words.starts[words.examples], words.ends[words.examples]
-    stems = [words.hashes(starts - 1, np.minimum(starts + size, ends)) * (starts + size <= ends) for size in STEM_LENGTHS]
+    stops = [starts + length for length in STEM_LENGTHS]
+    stems = [words.hashes(starts - 1, np.minimum(stop, ends)) * (stop <= ends) for stop in stops]
     return np.stack([words.hashes(starts - 1, ends + 1), *stems], axis=1).view(np.int64)
 
 
