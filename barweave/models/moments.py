@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SCHEMA = "block long, count long, mean array<double>, scatter array<double>"
+_BUNDLES = 1024
 
 
 @dataclass(frozen=True)
@@ -82,12 +83,13 @@ def moments_by_block(rows: DataFrame, block: Column) -> dict[int, Moments]:
     """The moments of ``features`` and ``label`` for each of a few blocks, such as calendar quarters.
 
     Like a built-in aggregate, every task emits one partial result per block and only these are
-    shuffled and merged. One row per block is collected.
+    shuffled and merged, first in bundles of tasks. One row per block is collected.
     """
     vectors = rows.select(block.cast("long").alias("block"), F.array_append("features", F.col("label")).alias("row"))
     partials = vectors.mapInArrow(lambda batches: _reduce(_from_rows(batches)), _SCHEMA)
-    merged = partials.repartition("block").mapInArrow(lambda batches: _reduce(_from_partials(batches)), _SCHEMA)
-    return dict(_unpack(row.asDict()) for row in merged.collect())
+    for keys in (["block", F.spark_partition_id() % _BUNDLES], ["block"]):
+        partials = partials.repartition(*keys).mapInArrow(lambda batches: _reduce(_from_partials(batches)), _SCHEMA)
+    return dict(_unpack(row.asDict()) for row in partials.collect())
 
 
 def _from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:

@@ -27,10 +27,13 @@ _LASSO_PATH = Table(
     "lasso_path", {"penalty": "double", "feature": "string", "coefficient": "double", "objective": "double"}
 )
 
-# MLlib runs hundreds of short jobs over the training rows, so tasks should be neither tiny nor huge.
-_MIN_ROWS_PER_TASK = 20_000
+# MLlib runs hundreds of short jobs over the training rows, so tasks should be neither tiny nor huge. Their number
+# and their size both grow with the root of the rows, from one task of the first size until they reach the second.
+_MIN_ROWS_PER_TASK = 2_500
 _MAX_ROWS_PER_TASK = 1_000_000
 
+_TREE_BINS = 255
+
 _LASSO_TOLERANCE = 1e-10
 _LASSO_MAX_SWEEPS = 100_000
 
@@ -119,29 +122,28 @@ def _coordinate_descent(gram: np.ndarray, moment: np.ndarray, penalty: float) ->
             pull = moment[place] - gram[place] @ weights + gram[place, place] * weights[place]
             weights[place] = (pull - min(max(pull, -penalty), penalty)) / gram[place, place]
         if np.abs(weights - previous).max() <= _LASSO_TOLERANCE * max(1.0, np.abs(weights).max()):
-            break
-    return weights
+            return weights
+    raise RuntimeError(f"The lasso did not converge at penalty {penalty} in {_LASSO_MAX_SWEEPS} sweeps")
 
 
 def random_forest() -> Estimator:
     """The standard market-wide forest."""
     return RandomForestRegressor(
-        numTrees=50, maxDepth=5, minInstancesPerNode=20, featureSubsetStrategy="all", seed=SEED
+        numTrees=50, maxDepth=5, minInstancesPerNode=20, featureSubsetStrategy="all", maxBins=_TREE_BINS, seed=SEED
     )
 
 
 def boosted_trees() -> Estimator:
     """The standard market-wide boosted model."""
-    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, seed=SEED)
+    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, maxBins=_TREE_BINS, seed=SEED)
 
 
 def _for_mllib(training: DataFrame, count: int) -> DataFrame:
-    """The rows as vectors in a fixed layout, so that seeded sampling repeats, also in a retried task.
+    """The rows as vectors in a layout fixed by the data, so that seeded sampling repeats on any cluster.
 
     They are checkpointed because MLlib would otherwise ship their whole query with each of its jobs.
     """
-    busy_cores = min(training.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _MIN_ROWS_PER_TASK))
-    tasks = max(busy_cores, math.ceil(count / _MAX_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(count / _MIN_ROWS_PER_TASK), count / _MAX_ROWS_PER_TASK))
     arranged = training.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
     return checkpoint(arranged.select(array_to_vector(F.col("features")).alias("features"), "label"))
 

@@ -1,138 +1,140 @@
-"""Growing many small regression trees side by side, a level at a time, from histograms of binned inputs."""
+"""Growing many small regression trees side by side, a level at a time, trying every split of presorted inputs."""
 
-from collections.abc import Iterator
+import heapq
 from typing import NamedTuple
 
 import numpy as np
 
-# Split points are chosen among this many quantiles of each input, as in MLlib.
-_BINS = 32
 
-# A training row's count, weight and weighted fixed-point target share one 64-bit integer, its tally.
-# One addition then updates all three sums, and does so exactly.
-_TALLY = np.dtype([("rows", "<i2"), ("weight", "<i2"), ("target", "<i4")])
+class Trees(NamedTuple):
+    """The nodes of several trees, roots first. Rows above a node's threshold go to its second child.
 
-
-def fixed_point(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's targets as whole numbers whose sum fits a tally, and the value of one unit."""
-    rows = targets.shape[1]
-    if rows > np.iinfo(_TALLY["rows"]).max:
-        raise ValueError(f"A window of {rows} rows is too long for these trees")
-    largest = np.iinfo(_TALLY["target"]).max // rows
-    unit = np.maximum(np.abs(targets).max(axis=1, keepdims=True) / largest, np.finfo(float).tiny)
-    return np.rint(targets / unit), unit
-
-
-def tally_rows(targets: np.ndarray, weights: np.ndarray | int) -> np.ndarray:
-    """The tally of every row. A row of weight 0 is left out of its tree."""
-    weighted = targets * weights
-    tallies = np.empty(weighted.shape, _TALLY)
-    tallies["rows"], tallies["weight"], tallies["target"] = weights > 0, weights, weighted
-    return tallies.view("<i8")
-
-
-def _rows(tallies: np.ndarray) -> np.ndarray:
-    return tallies.view(_TALLY)["rows"]
-
-
-def _best_splits(left: np.ndarray, min_leaf: int) -> np.ndarray:
-    """Per node, the cell whose split lowers the squared error most; the last cell if none does.
-
-    If weight w of W goes left with a summed deviation d from the node's mean, the error falls in
-    proportion to ``d * d / (w * (W - w))``. This is the hot loop, so it is computed in place.
+    Both children of a leaf are the leaf itself, and ``gain`` is how much a node's split lowers the squared error.
     """
-    rows = _rows(left).copy()
-    weight, gain = (left.view(_TALLY)[part].astype(np.float32) for part in ("weight", "target"))
-    gain -= weight * (gain[:, -1:] / weight[:, -1:])
-    gain *= gain
-    gain *= np.minimum(rows, rows[:, -1:] - rows) >= min_leaf
-    weight *= weight[:, -1:] - weight
-    weight += np.finfo(np.float32).tiny
-    gain /= weight
-    best = gain.argmax(axis=1)
-    return np.where(gain[np.arange(len(best)), best] > 0, best, left.shape[1] - 1)
-
-
-class Nodes(NamedTuple):
-    """Nodes of many trees: each one's tree, the rows that reach it, and the tally of its training rows."""
-
-    tree: np.ndarray
-    members: np.ndarray
-    tally: np.ndarray
-
-    def only(self, chosen: np.ndarray) -> "Nodes":
-        """The nodes for which ``chosen`` holds."""
-        return Nodes(*(part.compress(chosen, axis=0) for part in self))
-
-    def means(self) -> np.ndarray:
-        """Each node's weighted mean target in whole units, which add up exactly in any order."""
-        sums = self.tally.view(_TALLY)
-        return np.rint(sums["target"] / np.maximum(sums["weight"], 1))
-
-    def pairs(self, rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every node with each of its members among the first so many rows."""
-        places = np.flatnonzero(self.members[:, :rows])
-        node = places // rows
-        return node, places - node * rows
-
-
-def together(*groups: Nodes) -> Nodes:
-    """The nodes of all the groups."""
-    return Nodes(*map(np.concatenate, zip(*groups)))
-
-
-class BinnedWindows:
-    """The training rows of several windows, followed by their unseen rows, with every input binned.
 
-    Unseen rows follow the splits without affecting them, so no tree has to be stored. A cell is one
-    bin of one input.
+    value: np.ndarray
+    gain: np.ndarray
+    input: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+
+    def predict(self, rows: np.ndarray, depth: int) -> np.ndarray:
+        """The value that each tree gives its own ``rows`` (tree, row, input), at most so many levels down."""
+        tree, row = np.ogrid[: rows.shape[0], : rows.shape[1]]
+        node = tree
+        for _ in range(min(depth, len(self.value))):
+            node = self.children.take(2 * node + (rows[tree, row, self.input[node]] > self.threshold[node]))
+        return self.value[node]
+
+    def keep_best_leaves(self, count: int, max_leaves: int) -> None:
+        """Cut each of ``count`` trees back to what it would be had it split its most rewarding leaf first."""
+        gain, children, kept = self.gain.tolist(), self.children.tolist(), np.zeros(len(self.gain), bool)
+        for root in range(count):
+            leaves = [(-gain[root], root)]
+            while len(leaves) < max_leaves and leaves[0][0] < 0:
+                kept[node := heapq.heappop(leaves)[1]] = True
+                for child in children[node]:
+                    heapq.heappush(leaves, (-gain[child], child))
+        self.children[~kept] = np.flatnonzero(~kept)[:, None]
+
+
+class Samples:
+    """The training rows (tree, row, input) of several trees, kept per input in the order of that input.
+
+    ``weights`` say how often each row was drawn. A threshold lies ``midway`` between the values that it separates,
+    or else at the lower one.
     """
 
-    def __init__(self, inputs: np.ndarray, unseen: np.ndarray) -> None:
-        _, self.known, self.input_count = inputs.shape
-        ordered, rows = np.sort(inputs, axis=1), np.concatenate([inputs, unseen], axis=1).mT.copy()
-        self.bins = np.zeros(rows.shape, np.uint8)
-        for rank in np.arange(1, _BINS) * self.known // _BINS:
-            self.bins += rows > (ordered[:, max(rank - 1, 0)] / 2 + ordered[:, rank] / 2)[..., None]
-        self.cells = self.bins.mT[:, : self.known].reshape(-1, self.input_count) + np.arange(self.input_count) * _BINS
-
-    def grow(
-        self, window: np.ndarray, tallies: np.ndarray, max_depth: int, min_leaf: int
-    ) -> Iterator[tuple[Nodes, Nodes]]:
-        """Grow a tree on each ``window`` from its row of ``tallies``; yield every level's leaves and open nodes."""
-        members = np.ones((len(window), self.bins.shape[2]), bool)
-        members[:, : self.known] = tallies != 0
-        nodes = Nodes(np.arange(len(window)), members, tallies.sum(axis=1))
-        left = self._left_tallies(nodes, window, tallies)
-        for depth in range(1, max_depth + 1):
-            larger, smaller = self._split(nodes, window, left, min_leaf)
-            may_split = (_rows(smaller.tally) > 0) & (depth < max_depth)
-            larger_open, smaller_open = (may_split & (_rows(side.tally) >= 2 * min_leaf) for side in (larger, smaller))
-            children, is_open = together(larger, smaller), np.concatenate([larger_open, smaller_open])
-            nodes = children.only(is_open)
-            yield children.only(~is_open), nodes
-            if not len(nodes.tree):
-                return
-            # Only the smaller child's rows are counted; the larger child is what remains of the parent.
-            counted = self._left_tallies(smaller.only(larger_open), window, tallies)
-            left = np.concatenate([left[larger_open] - counted, counted[smaller_open[larger_open]]])
-
-    def _left_tallies(self, nodes: Nodes, window: np.ndarray, tallies: np.ndarray) -> np.ndarray:
-        """Per node and cell, the tally of the rows that a split after that cell would send left."""
-        node, row = nodes.pairs(self.known)
-        cells = self.cells.take((window[nodes.tree] * self.known)[node] + row, axis=0)
-        cells += (node * (self.input_count * _BINS))[:, None]
-        amounts = tallies.take((nodes.tree * self.known)[node] + row).repeat(self.input_count)
-        histogram = np.zeros((len(nodes.tree), self.input_count, _BINS), np.int64)
-        np.add.at(histogram.reshape(-1), cells.reshape(-1), amounts)
-        return histogram.cumsum(axis=2, out=histogram).reshape(len(histogram), -1)
-
-    def _split(self, nodes: Nodes, window: np.ndarray, left: np.ndarray, min_leaf: int) -> tuple[Nodes, Nodes]:
-        """Every node's larger and smaller child. The smaller is empty if the node has no useful split."""
-        cell = _best_splits(left, min_leaf)
-        goes_left = self.bins[window[nodes.tree], cell // _BINS] <= (cell % _BINS).astype(np.uint8)[:, None]
-        sent_left = left[np.arange(len(left)), cell]
-        left_is_smaller = _rows(sent_left) <= _rows(nodes.tally) // 2
-        members = nodes.members & (goes_left == left_is_smaller[:, None])
-        tally = np.where(left_is_smaller, sent_left, nodes.tally - sent_left)
-        return Nodes(nodes.tree, nodes.members ^ members, nodes.tally - tally), Nodes(nodes.tree, members, tally)
+    def __init__(self, inputs: np.ndarray, order: np.ndarray, weights: np.ndarray | None, midway: bool) -> None:
+        trees, rows, width = inputs.shape
+        self.values = inputs.transpose(2, 0, 1).reshape(width, -1)
+        self.order = (order + rows * np.arange(trees)[:, None, None]).transpose(2, 0, 1).reshape(width, -1)
+        self.sizes, self.weights, self.midway = np.full(trees, rows), None, midway
+        if weights is not None:
+            self.sizes, self.weights = np.count_nonzero(weights, axis=1), weights.ravel()
+            self.order = _chosen(self.order, (self.weights > 0).take(self.order))
+        ascending = np.take_along_axis(self.values, self.order, axis=1)
+        self.tied = np.flatnonzero((ascending[:, 1:] == ascending[:, :-1]).any(axis=1))
+
+    def grow(self, targets: np.ndarray, max_depth: int, min_leaf: int) -> Trees:
+        """One tree per row of targets, with at least ``min_leaf`` distinct rows in a leaf."""
+        # Sums of whole numbers are exact, so that no tree is touched by the rounding of the trees beside it.
+        unit = np.maximum(np.abs(targets).max(axis=1) * (targets.shape[1] / 2**61), np.finfo(float).tiny)
+        amounts = np.rint(targets / unit[:, None]).astype(np.int64).ravel()
+        amounts = amounts if self.weights is None else amounts * self.weights
+
+        order, members, sizes, levels, made = self.order, self.order[0], self.sizes, [], 0
+        is_open = np.ones(len(sizes), bool)
+        for depth in range(1, max_depth + 2):
+            starts, nodes = np.cumsum(sizes) - sizes, np.arange(made, made := made + len(sizes))
+            sums = np.add.reduceat(amounts[members], starts)
+            weights = sizes if self.weights is None else np.add.reduceat(self.weights[members], starts)
+            levels.append(level := _leaves(nodes, sums / weights * unit))
+            if not is_open.any():
+                break
+            parents, sizes = np.flatnonzero(is_open), sizes[is_open]
+            gains, inputs, cuts = self._best_splits(order, amounts, sizes, sums[is_open], weights[is_open], min_leaf)
+            if not (splits := gains > 0).any():
+                break
+
+            node, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(order.shape[1])
+            rows, child = order[inputs[node], place], node + len(sizes) * (place > cuts[node])
+            is_child, sizes = np.concatenate([splits, splits]), np.bincount(child, minlength=2 * len(splits))
+            members = rows[np.argsort(child, kind="stable")][np.repeat(is_child, sizes)]
+            is_open = is_child & (sizes >= 2 * min_leaf) & (depth < max_depth)
+
+            parents, inputs, cuts = parents[splits], inputs[splits], cuts[splits]
+            level.gain[parents], level.input[parents] = gains[splits], inputs
+            level.threshold[parents] = self._between(*(self.values[inputs, order[inputs, cuts + at]] for at in (0, 1)))
+            level.children[parents] = made + np.arange(2 * len(parents)).reshape(2, -1).T
+            if is_open.any():
+                side = np.zeros(len(amounts), np.int8)
+                side[rows] = (is_open * np.repeat([1, 2], len(splits)))[child]
+                side = side.take(order)
+                order = np.hstack([_chosen(order, side == 1), _chosen(order, side == 2)])
+            sizes, is_open, unit = sizes[is_child], is_open[is_child], np.tile(unit[parents], 2)
+        return Trees(*map(np.concatenate, zip(*levels)))
+
+    def _best_splits(self, order, amounts, sizes, sums, weights, min_leaf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node, the largest gain, its input, and the place in ``order`` of the last row that goes left.
+
+        If weight w of W goes left with a summed deviation d from the node's mean, the squared error falls by
+        ``d * d * W / (w * (W - w))``. This is the hot loop, so it is computed in place.
+        """
+        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+
+        def running(values: np.ndarray, totals: np.ndarray) -> np.ndarray:
+            ordered = values.take(order)
+            ordered[:, starts[1:]] -= totals[:-1]
+            return np.cumsum(ordered, axis=1, out=ordered).astype(float)
+
+        count, whole = np.arange(1, len(node) + 1) - starts[node], weights[node].astype(float)
+        allowed = whole * (np.minimum(count, sizes[node] - count) >= min_leaf)
+        left = count if self.weights is None else running(self.weights, weights)
+        gain = running(amounts, sums)
+        gain -= left * (sums / weights)[node]
+        gain *= gain
+        gain *= allowed / np.maximum(left * (whole - left), 1)
+        for tied in self.tied:
+            ascending = self.values[tied].take(order[tied])
+            gain[tied, :-1] *= ascending[1:] != ascending[:-1]
+
+        by_place = gain.max(axis=0)
+        best = np.maximum.reduceat(by_place, starts)
+        winners = np.flatnonzero(by_place == best[node])
+        cuts = winners[np.searchsorted(winners, starts)]
+        return best, gain[:, cuts].argmax(axis=0), cuts
+
+    def _between(self, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+        middle = lower / 2 + upper / 2
+        return np.where(self.midway & (middle < upper), middle, lower)
+
+
+def _leaves(nodes: np.ndarray, values: np.ndarray) -> Trees:
+    gains, thresholds = np.zeros((2, len(nodes)))
+    return Trees(values, gains, np.zeros_like(nodes), thresholds, np.column_stack([nodes, nodes]))
+
+
+def _chosen(order: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """The entries that the mask picks, equally many for every input."""
+    return order.take(np.flatnonzero(mask)).reshape(len(order), -1)

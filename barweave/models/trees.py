@@ -12,7 +12,10 @@ import numpy as np
 
 from barweave.defaults import SEED
 from barweave.models.search import Settings
-from barweave.models.tree_growth import BinnedWindows, Nodes, fixed_point, tally_rows, together
+from barweave.models.tree_growth import Samples
+
+# Trees are grown together until they hold this many rows, which still fit the processor's cache.
+_ROWS_AT_ONCE = 6_000
 
 
 def _sharing(candidates: Sequence[Settings], name: str) -> Iterator[tuple[int, dict[int, Settings]]]:
@@ -21,9 +24,13 @@ def _sharing(candidates: Sequence[Settings], name: str) -> Iterator[tuple[int, d
         yield value, {place: settings for place, settings in enumerate(candidates) if settings[name] == value}
 
 
+def _in_groups(trees: int, rows: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(trees), min(trees * rows // _ROWS_AT_ONCE + 1, trees))
+
+
 @dataclass(frozen=True)
 class RandomForest:
-    """The mean of squared-error trees on bootstrap samples, with all inputs considered at each split.
+    """The mean of squared-error trees on bootstrap samples, with every split of every input considered.
 
     A smaller forest is a prefix of a larger one and a shallower tree the top of a deeper one, so one
     forest per leaf size serves the whole grid.
@@ -41,42 +48,39 @@ class RandomForest:
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]
     ) -> np.ndarray:
         """Predictions by window, candidate and unseen row, within the range of the window's labels."""
-        known, binned = inputs.shape[1], BinnedWindows(inputs, unseen)
-        trees = max(settings["trees"] for settings in candidates)
+        known, trees = inputs.shape[1], max(settings["trees"] for settings in candidates)
         draws = np.random.default_rng(self.seed).multinomial(known, np.full(known, 1 / known), trees)
-        level = labels.mean(axis=1, keepdims=True)
-        targets, unit = fixed_point(labels - level)
-
-        votes = np.empty((len(inputs), len(candidates), unseen.shape[1]))
-        for window in range(len(inputs)):
-            tallies = tally_rows(targets[window], draws)
-            for min_leaf, alike in _sharing(candidates, "min_leaf"):
-                deepest = max(settings["max_depth"] for settings in alike.values())
-                levels = binned.grow(np.full(trees, window), tallies, deepest, min_leaf)
-                votes[window, list(alike)] = _mean_votes(levels, list(alike.values()), known)
-        lowest, highest = labels.min(axis=1)[:, None, None], labels.max(axis=1)[:, None, None]
-        return np.clip(level[..., None] + unit[..., None] * votes, lowest, highest)
-
-
-def _mean_votes(levels: Iterator[tuple[Nodes, Nodes]], forests: Sequence[Settings], known: int) -> np.ndarray:
-    """Per forest and unseen row, the mean over its first trees of the node reached at its depth."""
-    trees, max_depth = (np.array([[settings[name]] for settings in forests]) for name in ("trees", "max_depth"))
-    votes = 0
-    for depth, (leaves, still_open) in enumerate(levels, 1):
-        for nodes, is_final in ((leaves, depth <= max_depth), (still_open, depth == max_depth)):
-            votes += (nodes.means() * (is_final & (nodes.tree < trees))) @ nodes.members[:, known:]
-    return votes / trees
+        return np.array([_forest_forecasts(*window, draws, candidates) for window in zip(inputs, labels, unseen)])
+
+
+def _forest_forecasts(inputs, labels, unseen, draws: np.ndarray, candidates: Sequence[Settings]) -> np.ndarray:
+    order, level = np.argsort(inputs, axis=0, kind="stable"), labels.mean()
+    votes = {(settings["min_leaf"], settings["max_depth"]): [] for settings in candidates}
+    for group in _in_groups(*draws.shape):
+        rows, targets, asked = (np.repeat(part[None], len(group), axis=0) for part in (inputs, labels - level, unseen))
+        samples = Samples(rows, order, draws[group], midway=True)
+        for min_leaf, alike in _sharing(candidates, "min_leaf"):
+            depths = {settings["max_depth"] for settings in alike.values()}
+            grown = samples.grow(targets, max(depths), min_leaf)
+            for depth in depths:
+                votes[min_leaf, depth].append(grown.predict(asked, depth))
+    means = [np.vstack(votes[at["min_leaf"], at["max_depth"]])[: at["trees"]].mean(axis=0) for at in candidates]
+    return np.clip(level + np.array(means), labels.min(), labels.max())
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Squared-error gradient boosting. Fewer rounds are a prefix of more, so each depth is run once."""
+    """Squared-error gradient boosting on binned inputs, with the most rewarding leaves split first.
+
+    Fewer rounds are a prefix of more, so each depth is run once.
+    """
 
     grid: Mapping[str, Sequence] = field(default_factory=lambda: {"rounds": (100, 200), "max_depth": (3, 5)})
     defaults: Settings = field(default_factory=lambda: {"rounds": 100, "max_depth": 30})
     learning_rate: float = 0.1
     min_leaf: int = 20
     max_leaves: int = 31
+    max_bins: int = 255
     name: str = "hgb"
     is_costly = True
 
@@ -84,22 +88,29 @@ class BoostedTrees:
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]
     ) -> np.ndarray:
         """Predictions by window, candidate and unseen row."""
-        (windows, known), asked = labels.shape, unseen.shape[1]
-        # In a long window, leaves are made large enough that no more than the maximum fit into it.
-        min_leaf = max(self.min_leaf, known // (self.max_leaves + 1) + 1)
-        binned = BinnedWindows(inputs, unseen)
-
-        predictions = np.empty((windows, len(candidates), asked))
-        for depth, alike in _sharing(candidates, "max_depth"):
-            fitted = labels.mean(axis=1, keepdims=True).repeat(known + asked, axis=1)
-            for done in range(1, max(settings["rounds"] for settings in alike.values()) + 1):
-                residuals, unit = fixed_point(labels - fitted[:, :known])
-                levels = binned.grow(np.arange(windows), tally_rows(residuals, 1), depth, min_leaf)
-                leaves = together(*(leaves for leaves, _ in levels))
-                leaf, row = leaves.pairs(known + asked)
-                steps = self.learning_rate * unit[leaves.tree, 0] * leaves.means()
-                np.add.at(fitted.reshape(-1), (leaves.tree * (known + asked))[leaf] + row, steps[leaf])
-                for place, settings in alike.items():
-                    if settings["rounds"] == done:
-                        predictions[:, place] = fitted[:, known:]
+        known, predictions = labels.shape[1], np.empty((len(labels), len(candidates), unseen.shape[1]))
+        for group in _in_groups(*labels.shape):
+            rows = _binned(np.concatenate([inputs[group], unseen[group]], axis=1), known, self.max_bins)
+            samples = Samples(rows[:, :known], np.argsort(rows[:, :known], axis=1, kind="stable"), None, midway=False)
+            for depth, alike in _sharing(candidates, "max_depth"):
+                fitted = labels[group].mean(axis=1, keepdims=True).repeat(rows.shape[1], axis=1)
+                for done in range(1, max(settings["rounds"] for settings in alike.values()) + 1):
+                    trees = samples.grow(labels[group] - fitted[:, :known], depth, self.min_leaf)
+                    if min(known // self.min_leaf, 2**depth) > self.max_leaves:
+                        trees.keep_best_leaves(len(group), self.max_leaves)
+                    fitted += self.learning_rate * trees.predict(rows, depth)
+                    for place, settings in alike.items():
+                        if settings["rounds"] == done:
+                            predictions[group, place] = fitted[:, known:]
         return predictions
+
+
+def _binned(rows: np.ndarray, known: int, max_bins: int) -> np.ndarray:
+    """Each input's bin: one per distinct value among a window's known rows, or else quantiles of these."""
+    bins = np.empty(rows.shape, np.min_scalar_type(max_bins))
+    for window, column in np.ndindex(len(rows), rows.shape[2]):
+        values = np.sort(rows[window, :known, column])
+        distinct, places = np.unique(values), np.arange(1, max_bins) * known // max_bins
+        lower, upper = (distinct[:-1], distinct[1:]) if len(distinct) <= max_bins else values[[places - 1, places]]
+        bins[window, :, column] = np.searchsorted(lower / 2 + upper / 2, rows[window, :, column])
+    return bins

@@ -1,5 +1,7 @@
 """Slow and obvious versions of the models, to check the distributed ones against."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 
@@ -90,23 +92,28 @@ def ridge_forecasts(features, inputs=INPUTS, gap=0):
     return list(rows.values())
 
 
-def tree_predictions(inputs, targets, weights, asked, depth, min_leaf):
-    """A regression tree by recursion, trying every split of inputs that take few whole values."""
+def tree_predictions(inputs, targets, weights, asked, depth, min_leaf, midway=False, max_leaves=np.inf):
+    """A regression tree that tries every split of every leaf, and makes the most rewarding one first."""
+
+    def mean(rows):
+        return np.average(targets[rows], weights=weights[rows])
 
     def error(rows):
-        return weights[rows] @ np.square(targets[rows] - np.average(targets[rows], weights=weights[rows]))
-
-    predictions = np.full(len(asked), np.average(targets, weights=weights))
-    splits = [
-        (error(values <= value) + error(values > value), place, value)
-        for place, values in enumerate(inputs.T)
-        for value in np.unique(values)
-        if depth and min((values <= value).sum(), (values > value).sum()) >= min_leaf
-    ]
-    if splits:
-        _, place, value = min(splits)
+        return weights[rows] @ np.square(targets[rows] - mean(rows))
+
+    def leaf(rows, wanted, levels):
+        splits = [
+            (error(left) + error(rows & ~left) - error(rows), place, (lower + upper) / 2 if midway else lower)
+            for place, values in enumerate(inputs.T if levels else [])
+            for lower, upper in itertools.pairwise(np.unique(values[rows]))
+            if min_leaf <= (left := rows & (values <= lower)).sum() <= rows.sum() - min_leaf
+        ]
+        return min(splits, default=(0, None, None)), rows, wanted, levels
+
+    leaves = [leaf(np.ones(len(inputs), bool), np.ones(len(asked), bool), depth)]
+    while len(leaves) < max_leaves and leaves[0][0][0] < 0:
+        (_, place, value), rows, wanted, levels = leaves.pop(0)
         for side in (np.less_equal, np.greater):
-            rows, wanted = side(inputs[:, place], value), side(asked[:, place], value)
-            branch = inputs[rows], targets[rows], weights[rows], asked[wanted]
-            predictions[wanted] = tree_predictions(*branch, depth - 1, min_leaf)
-    return predictions
+            leaves.append(leaf(rows & side(inputs[:, place], value), wanted & side(asked[:, place], value), levels - 1))
+        leaves.sort(key=lambda entry: entry[0][0])
+    return sum(wanted * mean(rows) for _, rows, wanted, _ in leaves)

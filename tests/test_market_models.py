@@ -111,13 +111,15 @@ def test_without_training_rows_there_are_no_models(feature_table, tmp_path):
 
 
 @pytest.mark.parametrize("query", [training.pooled_forest_forecast, training.pooled_boosting_forecast])
-def test_pooled_trees_beat_the_mean_on_held_out_rows(spark, odd_market, features, query):
-    train, test = brute_force.split_at_test_start(features)
-    scored = test.merge(query(spark, odd_market).toPandas(), how="outer", on=list(BAR_KEY))
+@pytest.mark.parametrize(("tables", "share"), [("awkward", 0.5), ("sample", 0.8)])
+def test_pooled_trees_beat_the_mean_on_held_out_rows(spark, odd_market, sample_data, query, tables, share):
+    data_dir = odd_market if tables == "awkward" else str(sample_data / "sf0.01")
+    train, test = brute_force.split_at_test_start(brute_force.current_features(data_dir))
+    scored = test.merge(query(spark, data_dir).toPandas(), how="outer", on=list(BAR_KEY))
     assert len(scored) == len(test) and np.isfinite(scored["prediction"]).all()
     scored = scored[np.isfinite(scored[LABEL])]
     baseline = ((train[LABEL].mean() - scored[LABEL]) ** 2).sum()
-    assert ((scored["prediction"] - scored[LABEL]) ** 2).sum() < 0.5 * baseline
+    assert ((scored["prediction"] - scored[LABEL]) ** 2).sum() < share * baseline
 
 
 def test_the_stored_forest_scores_alike_and_ignores_test_labels(spark, odd_market, feature_table, tmp_path):

@@ -13,21 +13,26 @@ from tests import brute_force
 KNOWN = 160
 
 
-def windows(count, seed=0):
-    """Inputs of five whole values, so that binning loses no split, with a nonlinear label."""
-    rng = np.random.default_rng(seed)
+def windows(count, continuous=False):
+    """Inputs that are continuous or take five whole values, with a nonlinear label."""
+    rng = np.random.default_rng(0)
     rows = rng.integers(0, 5, (count, KNOWN + 40, 3)).astype(float)
+    rows += rng.random(rows.shape) if continuous else 0
     labels = rows[..., 0] * (rows[..., 1] > 2) + rng.normal(0, 0.5, rows.shape[:2])
     return rows[:, :KNOWN], labels[:, :KNOWN], rows[:, KNOWN:]
 
 
-def test_forest_equals_recursive_trees_on_the_same_bootstrap_samples():
+either_inputs = pytest.mark.parametrize("continuous", [False, True], ids=["tied", "continuous"])
+
+
+@either_inputs
+def test_forest_equals_recursive_trees_on_the_same_bootstrap_samples(continuous):
     candidates = candidates_of({"trees": (2, 5), "max_depth": (1, 4), "min_leaf": (10, 20)})
     draws = np.random.default_rng(SEED).multinomial(KNOWN, np.full(KNOWN, 1 / KNOWN), 5)
-    data = windows(2)
+    data = windows(2, continuous)
     for inputs, labels, unseen, forecasts in zip(*data, RandomForest().forecast(*data, candidates)):
         for settings, forecast in zip(candidates, forecasts):
-            shape = settings["max_depth"], settings["min_leaf"]
+            shape = settings["max_depth"], settings["min_leaf"], True
             trees = [
                 brute_force.tree_predictions(inputs[drawn > 0], labels[drawn > 0], drawn[drawn > 0], unseen, *shape)
                 for drawn in draws[: settings["trees"]]
@@ -49,8 +54,46 @@ def test_boosting_equals_recursive_trees_on_the_residuals():
             np.testing.assert_allclose(forecast, fitted[KNOWN:], atol=1e-6)
 
 
+@pytest.mark.parametrize("max_leaves", [4, 31])
+def test_boosting_tries_every_split_of_continuous_inputs_and_splits_the_best_leaves_first(max_leaves):
+    (inputs,), (labels,), _ = windows(1, continuous=True)
+    fitted = np.full(KNOWN, labels.mean())
+    for _ in range(3):
+        tree = inputs, labels - fitted, np.ones(KNOWN), inputs, 5, 10
+        fitted += 0.1 * brute_force.tree_predictions(*tree, max_leaves=max_leaves)
+    learner, settings = BoostedTrees(min_leaf=10, max_leaves=max_leaves), {"rounds": 3, "max_depth": 5}
+    np.testing.assert_allclose(learner.forecast(inputs[None], labels[None], inputs[None], [settings])[0, 0], fitted)
+
+
+def test_a_long_window_keeps_the_leaf_size_and_the_leaf_limit():
+    rng = np.random.default_rng(0)
+    inputs = np.arange(2520.0)[None, :, None]
+    labels = 100 * (inputs[..., 0] >= 2500) + rng.normal(size=(1, 2520))
+    forecasts = BoostedTrees().forecast(inputs, labels, inputs, [{"rounds": 1, "max_depth": 30}])
+    _, sizes = np.unique(forecasts, return_counts=True)
+    assert (len(sizes), sizes.min(), sizes[-1]) == (31, 20, 20)
+
+
+def test_one_huge_label_does_not_flatten_the_others():
+    inputs = np.arange(200.0)[None, :, None]
+    labels = np.append(np.arange(199) >= 100, 1e10)[None]
+    forecasts = RandomForest().forecast(inputs, labels, inputs[:, [20, 130]], [RandomForest().defaults])
+    np.testing.assert_allclose(forecasts[0, 0], [0, 1], atol=1e-4)
+
+
 @pytest.mark.parametrize("learner", [RandomForest(), BoostedTrees()], ids=lambda learner: learner.name)
 class TestEitherLearner:
+    def test_a_step_in_the_last_rows_is_found(self, learner):
+        inputs = np.arange(504.0)[None, :, None]
+        forecasts = learner.forecast(inputs, 1.0 * (inputs[..., 0] >= 480), inputs[:, [474, 486]], [learner.defaults])
+        np.testing.assert_allclose(forecasts[0, 0], [0, 1], atol=0.01)
+
+    def test_a_window_may_be_very_long(self, learner):
+        inputs = np.arange(70_000.0)[None, :, None]
+        settings = learner.defaults | {"trees": 2, "rounds": 60, "max_depth": 2}
+        forecasts = learner.forecast(inputs, 1.0 * (inputs[..., 0] >= 42_000), inputs[:, [0, -1]], [settings])
+        np.testing.assert_allclose(forecasts[0, 0], [0, 1], atol=0.01)
+
     def test_a_forecast_depends_on_no_other_window_or_unseen_row(self, learner):
         inputs, labels, unseen = windows(3)
         together = learner.forecast(inputs, labels, unseen, [learner.defaults])
@@ -72,10 +115,14 @@ class TestEitherLearner:
     [(training.forest_walk_forward, RandomForest()), (training.boosting_walk_forward, BoostedTrees())],
     ids=["rf", "hgb"],
 )
-def test_walk_forward_forecasts_beat_the_window_mean(spark, odd_market, query, learner):
-    features = brute_force.current_features(odd_market)
+@pytest.mark.parametrize(("tables", "rows", "share"), [("awkward", 150, 0.3), ("sample", 3000, 0.85)])
+def test_walk_forward_forecasts_beat_the_window_mean(
+    spark, odd_market, sample_data, query, learner, tables, rows, share
+):
+    data_dir = odd_market if tables == "awkward" else str(sample_data / "sf0.01")
+    features = brute_force.current_features(data_dir)
     ridge = pd.DataFrame(brute_force.ridge_forecasts(features))
-    forecasts = query(spark, odd_market).toPandas().sort_values(["ticker", "date"], ignore_index=True)
+    forecasts = query(spark, data_dir).toPandas().sort_values(["ticker", "date"], ignore_index=True)
 
     np.testing.assert_array_equal(forecasts["fold"], ridge["fold"])
     assert forecasts["prediction"].isna().equals(ridge["prediction"].isna())
@@ -85,5 +132,5 @@ def test_walk_forward_forecasts_beat_the_window_mean(spark, odd_market, query, l
     means = pd.DataFrame({**fold.key, "mean": fold.labels.mean()} for fold in brute_force.folds_of(features))
     scored = forecasts.assign(label=features["forward_return_21d"].to_numpy()).dropna().merge(means)
     scored = scored[np.isfinite(scored["label"])]
-    assert len(scored) > 150
-    assert ((scored["prediction"] - scored["label"]) ** 2).sum() < 0.3 * ((scored["mean"] - scored["label"]) ** 2).sum()
+    errors = scored[["prediction", "mean"]].sub(scored["label"], axis=0).pow(2).sum()
+    assert len(scored) > rows and errors["prediction"] < share * errors["mean"]
