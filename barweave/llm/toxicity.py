@@ -1,7 +1,7 @@
 """Toxicity as an expected severity, by ordinal regression on hashed words and word stems.
 
 Spark counts in how many flagged and clean examples each feature occurs and keeps the markers, the features that
-flagged examples hold significantly more often. The regression is fitted on the examples' markers alone, which are
+flagged examples hold far more often. The regression is fitted on the examples' markers alone, which are
 few, and scoring is one pass without a shuffle.
 """
 
@@ -23,6 +23,9 @@ STEM_LENGTHS = (3, 4, 5, 6)
 # The likelihood-ratio statistic that chance exceeds for about one feature in a thousand.
 _SIGNIFICANT = 10.0
 
+# Among many examples even everyday words differ significantly. They say little and would fill the feature matrix.
+_SMALLEST_RATIO = 2.0
+
 # Evidence is divided by this power of a text's vocabulary: a long clean text gathers chance hits, yet an abusive
 # passage should still count when it is part of a long text.
 _LENGTH_POWER = 0.25
@@ -161,7 +164,8 @@ def _find_markers(examples: DataFrame, limit: int) -> Markers:
     gain = log_likelihood(bad, flagged) + log_likelihood(good, clean) - log_likelihood(bad + good, flagged + clean)
     odds = F.log((bad + 0.5) / flagged / ((good + 0.5) / clean))
     tested = counts.select("hash", (2 * gain - _SIGNIFICANT).alias("excess"), odds.alias("odds"))
-    best = tested.where((F.col("excess") > 0) & (F.col("odds") > 0)).orderBy(F.desc("excess"), "hash").limit(limit)
+    telling = tested.where((F.col("excess") > 0) & (F.exp("odds") >= _SMALLEST_RATIO))
+    best = telling.orderBy(F.desc("excess"), "hash").limit(limit)
     hashes, excess, odds = (column.to_numpy() for column in best.toArrow().sort_by("hash").columns)
     strengths = odds * np.sqrt(excess)
     return Markers(hashes, strengths / strengths.max(initial=0))
