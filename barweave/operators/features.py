@@ -1,12 +1,14 @@
 """The feature panel: all indicators and labels of a universe, clipped and complete."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, LABEL, RANK_INPUT, TEST_START
 from barweave.operators import indicators, labels
+from barweave.operators.ordering import max_group_rows
 from barweave.operators.quantiles import winsorize
 from barweave.operators.reshape import drop_incomplete, select_period
 from barweave.operators.versions import without_nan
@@ -72,8 +74,9 @@ def feature_panel(
     :func:`causal_feature_panel` does neither.
     """
     widest = widest or labels.widest_cross_section(bars, universe)
-    panel = materialize(labels.with_labels(indicator_panel(bars, universe), universe=universe, widest=widest))
-    clipped = winsorize(drop_incomplete(panel, required), PANEL_MEASURES, by=universe, fit_on=panel)
+    rank = partial(labels.with_labels, universe=universe, widest=widest)
+    parts = _ranked_parts(indicator_panel(bars, universe), LABEL, rank, universe, widest)
+    clipped = _clipped(parts, PANEL_MEASURES, required, universe)
     return clipped.select(*universe, *BAR_KEY, *PANEL_MEASURES, *PANEL_CLASSES)
 
 
@@ -84,7 +87,35 @@ def causal_feature_panel(bars: DataFrame, fit_before: date = TEST_START, widest:
     date. The newest rows have no label yet and are kept so that they can be scored.
     """
     widest = widest or labels.widest_cross_section(bars)
-    measured = indicator_panel(bars, columns=CAUSAL_INPUTS)
-    ranked = labels.with_cross_sectional_rank(measured, "ret_21d", RANK_INPUT, widest=widest)
-    panel = materialize(ranked.select(*BAR_KEY, "close", *INPUTS, LABEL))
-    return winsorize(drop_incomplete(panel, INPUTS), INPUTS, fit_on=select_period(panel, end=fit_before))
+    rank = partial(labels.with_cross_sectional_rank, value="ret_21d", name=RANK_INPUT, widest=widest)
+    parts = _ranked_parts(indicator_panel(bars, columns=CAUSAL_INPUTS), "ret_21d", rank, (), widest)
+    return _clipped(parts, INPUTS, INPUTS, (), fit_before).select(*BAR_KEY, "close", *INPUTS, LABEL)
+
+
+def _ranked_parts(
+    measured: DataFrame, value: str, rank: Callable[[DataFrame], DataFrame], universe: Sequence[str], widest: int
+) -> list[DataFrame]:
+    """Stored tables that between them hold the measured columns and those that ranking one value adds.
+
+    Ranking a date that is too wide for one task takes several passes, so there only that value goes through them.
+    """
+    if widest <= max_group_rows(measured.sparkSession):
+        return [materialize(rank(measured))]
+    wide = materialize(measured)
+    return [wide, materialize(rank(wide.select(*universe, *BAR_KEY, value)).drop(value))]
+
+
+def _clipped(
+    parts: Sequence[DataFrame],
+    columns: Sequence[str],
+    required: Sequence[str],
+    universe: Sequence[str],
+    fit_before: date | None = None,
+) -> DataFrame:
+    """The complete rows of the parts side by side, clipped to the bounds of all rows."""
+    panel = None
+    for part in parts:
+        own, needed = ([name for name in names if name in part.columns] for names in (columns, required))
+        clipped = winsorize(drop_incomplete(part, needed), own, universe, fit_on=select_period(part, end=fit_before))
+        panel = clipped if panel is None else panel.join(clipped, [*universe, *BAR_KEY])
+    return panel

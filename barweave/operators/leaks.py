@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barweave.defaults import INPUTS, LABEL
 from barweave.functions.numeric import finite
 from barweave.functions.statistics import correlation
-from barweave.operators.ordering import TOTAL_SUFFIX, OrderedGroups
+from barweave.operators.joins import salted_join
+from barweave.operators.ordering import TOTAL_SUFFIX, OrderedGroups, max_group_rows
 from barweave.operators.reshape import list_every
 from barweave.storage import materialize
 
@@ -19,7 +20,8 @@ def leak_audit(features: DataFrame, inputs: Sequence[str] = INPUTS, label: str =
     Each input uses the rows where it and the label are finite. No honest predictor of returns comes
     near 1, so a high figure points to a leak.
     """
-    vectors = features.select(F.array(*map(finite, inputs)).alias("inputs"), finite(label).alias("label"))
+    draw = F.hash(*features.columns).alias("draw")
+    vectors = features.select(F.array(*map(finite, inputs)).alias("inputs"), finite(label).alias("label"), draw)
     sample = materialize(vectors.where(F.isnotnull("label")))
     by_value = _pairs(sample).groupBy("input").agg(
         F.count("*").alias("sample_size"), correlation("value", "label").alias("ic")
@@ -41,7 +43,8 @@ def _centered_rank(reached: str, ties: str) -> Column:
 def _rank_correlations(sample: DataFrame, input_count: int) -> DataFrame:
     """Only distinct values are ever ordered, and the rows are shuffled once rather than once per input."""
     label_rank = F.col("label_ranks")[F.col("input")]
-    levels = _pairs(sample.join(_label_ranks(sample, input_count), "label")).groupBy("input", "value").agg(
+    label_ranks, limit = _label_ranks(sample, input_count), max_group_rows(sample.sparkSession)
+    levels = _pairs(salted_join(sample, label_ranks, ["label"], ["draw"], limit)).groupBy("input", "value").agg(
         F.count("*").alias("ties"), F.sum(label_rank).alias("sum"), F.sum(label_rank * label_rank).alias("squares")
     )
     ranked = OrderedGroups.of(materialize(levels), ["input"], ["value"]).running_sums({"reached": F.col("ties")})

@@ -64,6 +64,10 @@ class OrderedGroups:
         """The rows, with the sums added so far."""
         return self._rows.drop(_SLICE)
 
+    def runs_of(self, column: str) -> "OrderedGroups":
+        """The same rows with each run of equal values of the first order column as a group of its own."""
+        return replace(self, _by=[*self._by, column])
+
     def running_sum(self, name: str, amount: Column, total: str | None = None) -> "OrderedGroups":
         """Add the sum of ``amount`` up to and including each row, and optionally its group's total."""
         summed = self.running_sums({name: amount})._rows
@@ -117,7 +121,7 @@ def with_standing(
     if size_bound is None:
         size_bound = largest_group(rows, by)
     if size_bound > max_group_rows(rows.sparkSession):
-        return _with_standing_by_value(materialize(rows), value, by, name, size_bound)
+        return _with_standing_in_slices(materialize(rows), value, by, name, size_bound)
 
     ascending = Window.partitionBy(*by).orderBy(F.asc_nulls_last(value))
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -126,19 +130,18 @@ def with_standing(
     return rows.withColumn(name, standing)
 
 
-def _with_standing_by_value(rows: DataFrame, value: str, by: Sequence[str], name: str, size_bound: int) -> DataFrame:
-    """For large groups: rank the distinct values, then look each row up.
+def _with_standing_in_slices(rows: DataFrame, value: str, by: Sequence[str], name: str, size_bound: int) -> DataFrame:
+    """For large groups: count each row's place in its group, and its place in its run of ties.
 
-    Counting per value first collapses a run of ties, however long, before anything is ordered.
+    Equal and null values are ordered by a hash of their row, so however many there are, they fill several slices.
     """
-    levels = rows.groupBy(*by, value).agg(F.count(value).alias("ties"))
-    levels = OrderedGroups.of(levels, by, [value], size_bound).running_sum("reached", F.col("ties"), "peers").rows
-    reached = F.col("reached")
-    standing = _standing(value, reached - F.col("ties") + 1, reached, F.col("peers"))
-    keys = {column: f"_{column}" for column in (*by, value)}
-    levels = levels.select(*[F.col(column).alias(key) for column, key in keys.items()], standing.alias(name))
-    matches = [F.col(column).eqNullSafe(F.col(key)) for column, key in keys.items()]
-    return rows.join(levels, matches, "left").drop(*keys.values())
+    drawn = rows.withColumn("_draw", F.xxhash64(*rows.columns))
+    counts = F.isnotnull(value).cast("int")
+    placed = OrderedGroups.of(drawn, by, [value, "_draw"], size_bound).running_sum("_place", counts, "_peers")
+    tied = placed.runs_of(value).running_sum("_tie", counts, "_ties").rows
+    below = F.col("_place") - F.col("_tie")
+    standing = _standing(value, below + 1, below + F.col("_ties"), F.col("_peers"))
+    return tied.select(*rows.columns, standing.alias(name))
 
 
 def _standing(value: str, first_rank: Column, last_rank: Column, peers: Column) -> Column:
