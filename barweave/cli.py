@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, with an option for each of the job's parameters."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barweave import storage
 from barweave.functions.checks import SchemaError
 from barweave.plans import bar_store, build_features, market_models, ridge_store, train_models
-from barweave.plans.compare_strategies import compare_strategies
+from barweave.plans.compare_strategies import StrategySettings, compare_strategies
+from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.export_forecasts import export_forecasts
 from barweave.plans.load_prices import load_prices
+from barweave.plans.portfolio_backtest import backtest_portfolio
 from barweave.plans.price_archive import store_archive
-from barweave.plans.prices_to_report import STAGE_FOLDERS, prices_to_report
+from barweave.plans.prices_to_report import STAGES, prices_to_report, watchlists_to_report
 from barweave.plans.refresh_indicators import refresh_indicators
 from barweave.queries import accounts, features, forecasts, indicators, prices, strategies, streams, training
 from barweave.session import build_session
@@ -45,6 +48,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "train-models": train_models.train_models,
     "compare-strategies": compare_strategies,
     "prices-to-report": prices_to_report,
+    "watchlists-to-report": watchlists_to_report,
+    "daily-forecast": log_new_forecasts,
+    "backtest-portfolio": backtest_portfolio,
     "read-archive": store_archive,
     "ingest-bars": bar_store.ingest_bars,
     "merge-bars": bar_store.merge_bars,
@@ -91,8 +97,19 @@ _OPTIONS = {
     "models": {"nargs": "+", "choices": list(train_models.LEARNERS), "help": "models to train"},
     "model": {"help": "the model whose forecasts are traded"},
     "estimator": {"choices": list(market_models.ESTIMATORS), "help": "forest or boosted trees"},
-    "stage": {"choices": list(STAGE_FOLDERS), "help": "run just this stage"},
+    "stage": {"choices": STAGES, "help": "run just this stage"},
     "causal": {"action": "store_true", "help": "avoid look-ahead"},
+    "landed_before": {**_DATE, "help": "see only the deliveries that landed before this day"},
+    "lists_per_commit": {"type": int, "help": "watchlists whose files are put in place together"},
+    "holding_days": {"type": int, "help": "dates between two rebalancings"},
+    "top_share": {"type": float, "help": "share of the candidates to hold"},
+    "buy_threshold": {"type": float, "help": "forecast above which to enter"},
+    "sell_threshold": {"type": float, "help": "forecast below which to exit"},
+    "fast_window": {"type": int, "help": "rows in the fast moving average"},
+    "slow_window": {"type": int, "help": "rows in the slow moving average"},
+    "cash": {"type": float, "help": "starting cash"},
+    "cash_fraction": {"type": float, "help": "share of its cash that an entry spends"},
+    "commission": {"type": float, "help": "fee as a share of the traded value"},
     "close_positions": {"action": "store_true", "help": "let an exit sell all shares instead of one"},
 }
 
@@ -129,6 +146,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, help="most files to take in one micro-batch")
         command.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
         return
+    if parameter.annotation is StrategySettings:
+        for setting in inspect.signature(StrategySettings).parameters.values():
+            _add_option(command, setting)
+        return
     given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **given, **_OPTIONS[parameter.name])
 
@@ -139,6 +160,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, master, rows = JOBS[arguments.pop("command")], arguments.pop("master"), arguments.pop("show")
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("every"))
+    if "buy_threshold" in arguments:
+        settings = {setting.name: arguments.pop(setting.name) for setting in dataclasses.fields(StrategySettings)}
+        arguments["strategy"] = StrategySettings(**settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:

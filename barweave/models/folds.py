@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barweave.defaults import BAR_KEY, INPUTS, LABEL
+from barweave.defaults import BAR_KEY, HORIZON, INPUTS, LABEL
 from barweave.functions.numeric import count_present, finite
 from barweave.functions.statistics import scale_of
 from barweave.functions.windows import earlier, row_index, whole_series
@@ -58,6 +58,10 @@ class FoldPlan:
         return F.when(row >= self.first_scored, F.floor((row - self.first_scored) / self.step)).cast("int")
 
 
+# Skips just enough rows that every training label is known on the first scored day.
+CAUSAL_PLAN = FoldPlan(gap=HORIZON - 1)
+
+
 def design_matrix(features: DataFrame, inputs: Sequence[str] = INPUTS, label: str = LABEL) -> DataFrame:
     """Every row's ``row_index``, input vector ``features`` and ``label``, with nulls as 0.
 

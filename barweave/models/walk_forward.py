@@ -20,11 +20,10 @@ from barweave.functions.windows import row_index
 from barweave.models.folds import FOLD_KEY, FoldPlan, design_matrix, fold_calendar, fold_samples
 from barweave.models.search import FoldBatch, Learner, SearchResult, search
 from barweave.operators.evaluation import with_ensemble
-from barweave.operators.joins import attach_by_key
 from barweave.operators.reshape import union_panels
 
 # A minute or two of tree fitting, which is all that the loss of an executor can undo per core.
-_FOLDS_PER_TASK = 500
+_FOLDS_PER_TASK = 200
 
 _FIT = pa.struct(
     {
@@ -66,21 +65,31 @@ class WalkForward:
     inputs: Sequence[str] = INPUTS
     label: str = LABEL
 
-    def samples(self) -> DataFrame:
-        """One row per ticker and fold with all the numbers that it needs."""
-        return fold_samples(design_matrix(self.features, self.inputs, self.label), self.plan)
+    def samples(self, folds: DataFrame | None = None) -> DataFrame:
+        """One row per ticker and fold with all the numbers that it needs; optionally for the given ``folds`` only.
 
-    def fit(self, learners: Sequence[Learner]) -> DataFrame:
-        """One row per ticker and fold with its scored ``dates`` and a struct named after each learner.
+        Then no row is packed of other tickers, nor from before a ticker's first wanted fold.
+        """
+        if folds is None:
+            return fold_samples(design_matrix(self.features, self.inputs, self.label), self.plan)
+        wanted = folds.groupBy("ticker").agg(F.collect_list("fold").alias("wanted"))
+        design = design_matrix(self.features.join(wanted, "ticker", "semi"), self.inputs, self.label)
+        starts = wanted.select("ticker", (F.array_min("wanted") * self.plan.step).alias("first_row"))
+        samples = fold_samples(design.join(starts, "ticker").where(F.col("row_index") >= F.col("first_row")), self.plan)
+        return samples.join(wanted, "ticker").where(F.array_contains("wanted", F.col("fold"))).drop("wanted")
+
+    def fit(self, learners: Sequence[Learner], folds: DataFrame | None = None) -> DataFrame:
+        """One row per ticker and fold, of all or the given ones, with its scored ``dates`` and a struct per learner.
 
         The struct holds ``status``, the chosen ``params``, every candidate's ``cv_mse`` and the
         ``predictions``. For costly learners the folds are dealt out evenly first, at the price of a shuffle.
         """
         if len({learner.name for learner in learners}) < len(learners):
             raise ValueError("Every learner needs a name of its own")
-        samples = self.samples()
+        samples = self.samples(folds)
         if any(learner.is_costly for learner in learners):
-            tasks = math.ceil(fold_calendar(self.features, self.plan).count() / _FOLDS_PER_TASK)
+            due = fold_calendar(self.features, self.plan) if folds is None else folds
+            tasks = math.ceil(due.count() / _FOLDS_PER_TASK)
             cores = samples.sparkSession.sparkContext.defaultParallelism
             samples = samples.repartition(cores * max(1, math.ceil(tasks / cores)))
         plan = self.plan
@@ -109,15 +118,27 @@ class WalkForward:
 
     def forecasts(self, fits: DataFrame, model: str) -> DataFrame:
         """Every row's ``fold``, and one model's ``params`` and ``prediction``; null where it has none."""
-        fit = F.col(model)
-        scored = fits.select(*FOLD_KEY, fit["params"].alias("params"), _by_date(fit["predictions"].alias("prediction")))
         numbered = self.features.select(*BAR_KEY, row_index().alias("row"))
-        return union_panels(numbered.where(F.col("row") < self.plan.first_scored).drop("row"), scored)
+        unscored = numbered.where(F.col("row") < self.plan.first_scored).drop("row")
+        return union_panels(unscored, scored_rows(fits, model))
 
     def prediction_panel(self, fits: DataFrame, models: Sequence[str]) -> DataFrame:
-        """The feature table with a prediction column for each model and for their ensemble."""
+        """The feature table with a prediction column for each model and for their ensemble.
+
+        A ticker's predictions are joined as one array, so the result stays partitioned by ticker.
+        """
         made = [F.col(model)["predictions"].alias(prediction_column(model)) for model in models]
-        return with_ensemble(attach_by_key(self.features, fits.select("ticker", _by_date(*made))), models)
+        folds = F.sort_array(F.collect_list(F.struct("fold", F.arrays_zip(*made).alias("rows"))))
+        series = fits.groupBy("ticker").agg(F.flatten(folds["rows"]).alias("_scored"))
+        rows = self.features.withColumn("_row", row_index() - self.plan.first_scored).join(series, "ticker", "left")
+        rows = rows.withColumn("_own", F.get("_scored", F.col("_row").cast("int")))
+        return with_ensemble(rows.select(*self.features.columns, "_own.*"), models)
+
+
+def scored_rows(fits: DataFrame, model: str) -> DataFrame:
+    """One row per ticker and scored date, with its ``fold`` and one model's ``params`` and ``prediction``."""
+    fit = F.col(model)
+    return fits.select(*FOLD_KEY, fit["params"].alias("params"), _by_date(fit["predictions"].alias("prediction")))
 
 
 def _by_date(*predictions: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barweave.defaults import ENSEMBLE, LABEL, MODELS, TEST_START, VALIDATION_START, prediction_column
 from barweave.functions import statistics
-from barweave.functions.numeric import mean_of_present
+from barweave.functions.numeric import finite, mean_of_present
 from barweave.operators.labels import forward_return, widest_cross_section
 from barweave.operators.ordering import OrderedGroups, with_standing
 from barweave.operators.reshape import drop_incomplete, select_period
@@ -45,11 +45,22 @@ def forecast_metrics(labelled: DataFrame, by: Sequence[str] = (), models: Sequen
 
 
 def validation_report(
-    labelled: DataFrame, models: Sequence[str] = MODELS, start: date = VALIDATION_START, end: date = TEST_START
+    labelled: DataFrame,
+    models: Sequence[str] = MODELS,
+    start: date = VALIDATION_START,
+    end: date = TEST_START,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Metrics of every model and their ensemble over the period's comparable rows, pooled over tickers."""
     sample = with_ensemble(comparable(select_period(labelled, start, end), models), models)
-    return forecast_metrics(sample, models=[*models, ENSEMBLE]).select("model", "ic", "dir_acc", "r2", "sample_size")
+    return forecast_metrics(sample, by, [*models, ENSEMBLE]).select(*by, "model", "ic", "dir_acc", "r2", "sample_size")
+
+
+def period_metrics(labelled: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
+    """Metrics of every model on its own rows with a finite label, in the 'validation' and the 'test' ``period``."""
+    period = F.when(F.col("date") < TEST_START, "validation").otherwise("test")
+    sample = select_period(labelled, VALIDATION_START).withColumns({"period": period, LABEL: finite(LABEL)})
+    return forecast_metrics(sample, ["period"], models)
 
 
 def horizon_decay(

@@ -8,6 +8,7 @@ a slot in every window that covers it.
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -129,7 +130,7 @@ def with_ema(bars: DataFrame, span: int, column: str = "close", by: Sequence[str
 
     It starts at the first value and holds its level over nulls, during which its weight keeps decaying.
     """
-    return _with_recursive(bars, column, [f"ema_{span}"], lambda values: [_ema(values, span)], by)
+    return _with_recursive(bars, [column], [f"ema_{span}"], lambda values: [_ema(values, span)], by)
 
 
 def with_macd(
@@ -141,7 +142,27 @@ def with_macd(
         quick, steady = _ema(close, fast), _ema(close, slow)
         return [quick, steady, quick - steady, _ema(quick - steady, signal)]
 
-    return _with_recursive(bars, "close", [f"ema_{fast}", f"ema_{slow}", "macd", "macd_sig"], lines, by)
+    return _with_recursive(bars, ["close"], [f"ema_{fast}", f"ema_{slow}", "macd", "macd_sig"], lines, by)
+
+
+def with_resumed_emas(bars: DataFrame, spans: Sequence[int], state: str, by: Sequence[str] = TICKER) -> DataFrame:
+    """Add ``ema_<span>`` of the close as in :func:`with_ema`, and ``idle``, the bars since the last close.
+
+    A series may be just the end of a longer one. Its first rows then hold these values from an earlier call in the
+    array ``state``, and the rest are computed from the last of them.
+    """
+
+    def lines(close: pd.Series, states: pd.Series) -> list[pd.Series]:
+        known = np.array(states.dropna().tolist(), float).reshape(-1, len(spans) + 1)
+        *levels, idle = known[-1] if len(known) else [math.nan] * len(spans) + [0]
+        resumed = np.concatenate([np.full(int(idle), math.nan), close[len(known) :]])
+        place = np.arange(1, len(resumed) + 1)
+        idleness = place - np.maximum.accumulate(place * ~np.isnan(resumed))
+        averages = [_ema(pd.Series(np.append(level, resumed)), span)[1:] for level, span in zip(levels, spans)]
+        added = np.column_stack([*averages, idleness])[int(idle) :]
+        return list(map(pd.Series, np.vstack([known, added]).T))
+
+    return _with_recursive(bars, ["close", state], [*(f"ema_{span}" for span in spans), "idle"], lines, by)
 
 
 def _ema(values: pd.Series, span: int) -> pd.Series:
@@ -150,9 +171,9 @@ def _ema(values: pd.Series, span: int) -> pd.Series:
 
 def _with_recursive(
     bars: DataFrame,
-    column: str,
+    columns: Sequence[str],
     names: Sequence[str],
-    compute: Callable[[pd.Series], Sequence[pd.Series]],
+    compute: Callable[..., Sequence[pd.Series]],
     by: Sequence[str],
 ) -> DataFrame:
     """Add lines that depend on their own past, which no window function can express.
@@ -163,7 +184,7 @@ def _with_recursive(
 
     def extend(series: pa.Table) -> pa.Table:
         series = series.sort_by("date")
-        for name, line in zip(names, compute(series[column].to_pandas())):
+        for name, line in zip(names, compute(*(series[column].to_pandas() for column in columns))):
             series = series.append_column(name, pa.array(line, pa.float64()))
         return series
 

@@ -73,9 +73,12 @@ def reversal_rule(strength: str = "rsi_14", oversold: float = 30, overbought: fl
     return Rule(F.col(strength) < oversold, F.col(strength) > overbought)
 
 
-def standard_rules() -> list[Rule]:
+def standard_rules(
+    buy: float = ENTRY_THRESHOLD, sell: float = EXIT_THRESHOLD, fast: int = FAST_WINDOW, slow: int = SLOW_WINDOW
+) -> list[Rule]:
     """The forecast strategy 'ml' and the moving-average strategy 'ma' that it is compared with."""
-    return [threshold_rule().labelled(strategy="ml"), crossover_rule().labelled(strategy="ma")]
+    forecast, crossover = threshold_rule(buy=buy, sell=sell), crossover_rule(fast, slow)
+    return [forecast.labelled(strategy="ml"), crossover.labelled(strategy="ma")]
 
 
 def trading_feed(scorings: DataFrame, model: str = "ridge", start: date = TEST_START) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barweave.defaults import INPUTS, LABEL, prediction_column
+from barweave.functions.checks import SchemaError
 from barweave.operators.features import PANEL_CLASSES, PANEL_MEASURES
+from barweave.operators.universes import UNIVERSE_COLUMNS, qualify_tickers, universe_of
 from barweave.operators.versions import current_features
 from barweave.sources import stages
 from barweave.sources.tables import BAR_KEY_COLUMNS, Table, doubles
@@ -27,13 +29,35 @@ def prediction_table(models: Sequence[str]) -> Table:
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a feature table, with whichever further panel columns it has."""
-    return current_features(as_run(stages.read_any(spark, MODEL_INPUTS, path, optional=_RUN | _PANEL_COLUMNS)))
+    """The current rows of one universe's feature table, with whichever further panel columns it has."""
+    return _single_universe(*read_universe_features(spark, path), path)
+
+
+def read_universe_features(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The current rows of a feature table with qualified tickers, and its universe columns, if any."""
+    rows, universe = _read_qualified(spark, MODEL_INPUTS, path, _PANEL_COLUMNS)
+    return current_features(rows), universe
 
 
 def read_scorings(spark: SparkSession, path: str, models: Sequence[str]) -> DataFrame:
-    """All rows of a prediction table, with the close and these models' forecasts."""
-    return as_run(stages.read_any(spark, prediction_table(models), path, optional=_RUN))
+    """All rows of one universe's prediction table, with the close and these models' forecasts."""
+    return _single_universe(*read_universe_scorings(spark, path, models), path)
+
+
+def read_universe_scorings(spark: SparkSession, path: str, models: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """All rows of a prediction table with qualified tickers, and its universe columns, if any."""
+    return _read_qualified(spark, prediction_table(models), path, {})
+
+
+def _read_qualified(spark: SparkSession, table: Table, path: str, optional: dict) -> tuple[DataFrame, list[str]]:
+    rows = as_run(stages.read_any(spark, table, path, _RUN | UNIVERSE_COLUMNS | optional))
+    return qualify_tickers(rows, universe_of(rows)), universe_of(rows)
+
+
+def _single_universe(rows: DataFrame, universe: Sequence[str], path: str) -> DataFrame:
+    if universe:
+        raise SchemaError(f"The table at {path} is split by {universe[0]}, but this job takes a single universe")
+    return rows
 
 
 def as_run(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The load job: from landed bars to each watchlist's wide price file and close-only file."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +17,52 @@ PRICES_FOLDER = "prices"
 _DATE_TITLE = "Date"
 
 
-def load_prices(spark: SparkSession, bars: str, watchlists: str, output: str) -> DataFrame:
-    """Write the price files of every watchlist that lacks one, and return all files' rows as read back.
+def load_prices(
+    spark: SparkSession, bars: str, watchlists: str, output: str, lists_per_commit: int = 20_000
+) -> DataFrame:
+    """Write every price file that a watchlist lacks, and return all files' rows as read back.
 
-    Files go to ``<output>/prices/folder_id=<list_id>``, where the feature job can read them. A
-    watchlist that has both files keeps them, however old; one without bars in its period gets none.
+    Files go to ``<output>/prices/folder_id=<list_id>``, where the feature job can read them. A finished file is
+    kept, however old, and a missing close-only file is made from the list's wide file so that the two agree. A list
+    without bars in its period gets none. Files are put in place for about ``lists_per_commit`` lists at a time,
+    which is all the work that a stop can lose.
     """
     root = storage.output_folder(spark, output, PRICES_FOLDER, bars, watchlists)
     lists = WATCHLISTS.read(spark, watchlists)
     current = current_bars(PRICE_BARS.read(spark, bars))
+    price_folders.mark_escaped(spark, root)
+
+    in_place = storage.materialize(price_folders.list_price_files(spark, root))
+    wide, narrow = (in_place.where(F.col("file_kind") == kind) for kind in (FULL_FILE, CLOSE_FILE))
+    half_done = wide.join(narrow, "folder_id", "anti")
+    if not half_done.isEmpty():
+        wide_lines = price_folders.read_unnumbered_lines(spark, root).join(half_done, in_place.columns, "semi")
+        price_folders.write_price_folders(storage.materialize(_close_lines(wide_lines)), root)
 
-    in_place = price_folders.list_price_files(spark, root).groupBy(F.col("folder_id").alias("list_id")).count()
-    due = lists.join(in_place.where(F.col("count") == 2), "list_id", "anti")
+    due = lists.join(wide.select(F.col("folder_id").alias("list_id")), "list_id", "anti")
     columns = storage.materialize(matrix_columns(due, current))
-    price_folders.write_price_folders(_header_lines(columns).unionByName(_data_lines(columns, current)), root)
+    commits = math.ceil(columns.count() / lists_per_commit)
+    current = storage.materialize(current) if commits > 1 else current
+    for commit in range(commits):
+        group = columns.where(F.pmod(F.xxhash64("list_id"), F.lit(commits)) == commit)
+        lines = _header_lines(group).unionByName(_data_lines(group, current))
+        price_folders.write_price_folders(lines.join(narrow, in_place.columns, "anti"), root)
     return read_watchlist_files(spark, root).join(lists, "list_id", "semi")
 
 
+def _close_lines(wide_lines: DataFrame) -> DataFrame:
+    """The lines of close-only files, cut from those of the wide files."""
+    first_cell, place_of_close = F.substring_index("line", ",", 1), list(WIDE_FIELDS).index("close")
+    closes = F.filter(F.split("line", ","), lambda _, place: (place - 1) % len(WIDE_FIELDS) == place_of_close)
+    untitled = F.transform(closes, lambda cell: F.regexp_replace(cell, rf"_{WIDE_FIELDS['close']}\z", ""))
+    return wide_lines.select(
+        "folder_id",
+        F.lit(CLOSE_FILE).alias("file_kind"),
+        F.unix_date(first_cell.try_cast("date")).alias("line_no"),
+        F.concat_ws(",", first_cell, untitled).alias("line"),
+    )
+
+
 def _lines(rows: DataFrame, line_no: Column, first_cell: Column, full: Column, closes: Column) -> DataFrame:
     """Two lines per row, one for each kind of file, from the text that follows their first cell."""
     texts = F.create_map(F.lit(FULL_FILE), full, F.lit(CLOSE_FILE), closes)

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, LABEL
+from barweave.functions.numeric import holds
 from barweave.operators import indicators
 from barweave.operators.bars import split_by_arrival
 from barweave.operators.labels import with_forward_return
@@ -13,13 +14,26 @@ from barweave.operators.reshape import union_panels
 from barweave.operators.versions import clean_bars
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import BAR_KEY_COLUMNS, PRICE_BARS, Table, doubles
+from barweave.storage import materialize
 
 MEASURES = ("ret_21d", "ma_63", "macd", LABEL)
 
-# Each row keeps the close and load it was computed from, so a refresh needs no other table.
+# How many bars the longest window reaches back, and in how many days nearly every ticker has as many.
+_LOOKBACK_BARS = 62
+_LOOKBACK_DAYS = 120
+
+_AVERAGES = ("ema_12", "ema_26", "idle")
+
+# Each row keeps the close and load it was computed from and its averages, so a refresh needs no other table.
 _INDICATORS = Table(
     "indicators",
-    {**BAR_KEY_COLUMNS, "load_id": "bigint", **doubles("close", *MEASURES), "is_new": "boolean", "revision": "int"},
+    {
+        **BAR_KEY_COLUMNS,
+        "load_id": "bigint",
+        **doubles("close", *MEASURES, *_AVERAGES),
+        "is_new": "boolean",
+        "revision": "int",
+    },
 )
 
 
@@ -45,27 +59,59 @@ def refresh_indicators(spark: SparkSession, bars: str, output: str, since: date
 
 
 def apply_deliveries(table: KeyedTable, deliveries: DataFrame) -> None:
-    """Recompute the tickers that got deliveries, and upsert just the rows that came out differently.
+    """Recompute each ticker from its earliest changed bar on, and upsert just the rows that came out differently.
 
-    A changed close moves the labels before it and, through the exponential averages, rows long after
-    it. So an affected ticker's history is recomputed whole, while other tickers are not touched.
+    A changed close moves the labels before it and, through the exponential averages, all rows after it. The
+    windows and averages pick up from the few stored rows before the change.
     """
     arrived = clean_bars(deliveries).select(*BAR_KEY, "load_id", "close")
     if not table.exists():
-        table.upsert(_with_measures(arrived).withColumns({"is_new": F.lit(False), "revision": F.lit(0)}))
+        first_build = _with_measures(arrived.withColumn("state", F.lit(None).cast("array<double>")))
+        table.upsert(first_build.withColumns({"is_new": F.lit(False), "revision": F.lit(0)}))
         return
 
-    compared = ("load_id", *MEASURES)
-    stored = table.read(matching=deliveries.select("ticker"))
+    known = table.read(matching=deliveries.select("date")).select(*BAR_KEY, F.col("load_id").alias("stored_load"))
+    compared = arrived.join(known, list(BAR_KEY), "left")
+    news = materialize(compared.where(~holds(F.col("load_id") <= F.col("stored_load"))).drop("stored_load"))
+    if not news.isEmpty():
+        table.upsert(_changed_rows(stored_tails(table, news), news))
+
+
+def stored_tails(table: KeyedTable, news: DataFrame) -> DataFrame:
+    """The stored rows from each ticker's earliest news on, and marked ``is_settled`` those that its windows need.
+
+    Older years are opened only for tickers that have too few bars shortly before their news.
+    """
+    first, is_settled = F.min("date"), F.col("date") < F.col("first_change")
+    starts = news.groupBy("ticker").agg(first.alias("first_change"), F.date_sub(first, _LOOKBACK_DAYS).alias("horizon"))
+    recent = table.read(start=starts.agg(F.min("horizon")).first()[0]).join(starts, "ticker")
+    rows = materialize(recent.where(F.col("date") >= F.col("horizon")))
+
+    covered = rows.where(is_settled).groupBy("ticker").count().where(F.col("count") >= _LOOKBACK_BARS)
+    sparse = materialize(starts.join(covered, "ticker", "anti"))
+    if not sparse.isEmpty():
+        older = table.read(matching=sparse.select("ticker")).join(sparse, "ticker")
+        rows = rows.unionByName(older.where(F.col("date") < F.col("horizon")))
+    age = F.count_if(is_settled).over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    tails = rows.withColumns({"is_settled": is_settled, "age": age}).where(F.col("age") <= _LOOKBACK_BARS)
+    return tails.select(*_INDICATORS.columns, "is_settled")
+
+
+def _changed_rows(tails: DataFrame, news: DataFrame) -> DataFrame:
+    compared = ("load_id", *MEASURES, *_AVERAGES)
     old = {f"old_{name}": F.col(name) for name in compared}
     # Both sides have one row per bar, so one shuffle by ticker serves the merge and the windows alike.
-    versions = union_panels(stored.withColumns(old), arrived).repartition("ticker")
+    versions = union_panels(tails.withColumns(old), news).repartition("ticker")
     current = versions.groupBy(*BAR_KEY).agg(
         F.max_by("close", "load_id").alias("close"),
-        *[F.max(name).alias(name) for name in ("load_id", "is_new", "revision", *old)],
+        *[F.max(name).alias(name) for name in ("load_id", "is_new", "revision", "is_settled", *old)],
     )
-    changed = _with_measures(current).where(~F.struct(*compared).eqNullSafe(F.struct(*old)))
-    table.upsert(changed.withColumn("revision", F.col("revision") + 1).fillna({"is_new": True, "revision": 0}))
+    is_settled = F.col("is_settled")
+    state = F.when(is_settled, F.array(*[f"old_{name}" for name in _AVERAGES]))
+    kept = {name: F.when(is_settled, F.col(f"old_{name}")).otherwise(F.col(name)) for name in ("ret_21d", "ma_63")}
+    measured = _with_measures(current.withColumn("state", state)).withColumns(kept)
+    changed = measured.where(~F.struct(*compared).eqNullSafe(F.struct(*old)))
+    return changed.withColumn("revision", F.col("revision") + 1).fillna({"is_new": True, "revision": 0})
 
 
 def _with_measures(bars: DataFrame) -> DataFrame:
@@ -73,5 +119,6 @@ def _with_measures(bars: DataFrame) -> DataFrame:
         bars.transform(indicators.with_returns, periods=[21])
         .transform(with_forward_return)
         .transform(indicators.with_moving_averages, windows=[63])
-        .transform(indicators.with_macd)
+        .transform(indicators.with_resumed_emas, spans=[12, 26], state="state")
+        .withColumn("macd", F.col("ema_12") - F.col("ema_26"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barweave import storage
-from barweave.models.folds import FOLD_KEY
+from barweave.models.folds import FOLD_KEY, fold_calendar
 from barweave.models.linear import LINEAR_MODEL_COLUMNS
 from barweave.models.ridge import ridge_models, score_with_models
 from barweave.models.walk_forward import WalkForward
@@ -39,14 +39,16 @@ def model_table(spark: SparkSession, output: str) -> KeyedTable:
 def retrain_due_folds(spark: SparkSession, features: str, output: str, before: date | None = None) -> DataFrame:
     """Fit the ridge models that the store lacks, leave the others untouched, and return them all.
 
-    With ``before``, a fold is due only if it starts scoring before that day.
+    With ``before``, a fold is due only if it starts scoring before that day. What is due is found from the
+    tickers and dates alone, so a run with nothing to do reads no input values.
     """
     store = model_table(spark, output)
     training = WalkForward(read_features(spark, features))
-    due = training.samples().join(store.read(), list(FOLD_KEY), "anti")
-    if before:
-        due = due.where(F.col("score_start") < before)
-    store.upsert(ridge_models(training, samples=due).withColumn("run", F.lit(store.write_count())))
+    due = fold_calendar(training.features, training.plan).join(store.read(), list(FOLD_KEY), "anti")
+    due = storage.materialize((due.where(F.col("score_start") < before) if before else due).select(*FOLD_KEY))
+    if not (due.isEmpty() and store.exists()):
+        models = ridge_models(training, samples=training.samples(due))
+        store.upsert(models.withColumn("run", F.lit(store.write_count())))
     return store.read()
 
 

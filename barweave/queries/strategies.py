@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,21 @@ from barweave.operators.indicators import with_relative_strength
 from barweave.operators.reshape import select_period
 from barweave.operators.versions import clean_bars, current_bars
 from barweave.plans.compare_strategies import compare_strategies
+from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.inputs import read_scorings
-from barweave.plans.prices_to_report import prices_to_report
-from barweave.sources.tables import FORECAST_ROWS, PRICE_BARS
-from barweave.storage import new_folder
+from barweave.plans.portfolio_backtest import backtest_portfolio
+from barweave.plans.prices_to_report import PERIOD_METRICS_FOLDER, prices_to_report, watchlists_to_report
+from barweave.sources.tables import FORECAST_ROWS, PRICE_BARS, WATCHLISTS
+from barweave.storage import join, new_folder
 
 # The grids of the two sweeps.
 BUY_THRESHOLDS = (0.005, 0.01, 0.02)
 SELL_THRESHOLDS = (0.0, -0.005, -0.01)
 WINDOW_PAIRS = ((5, 21), (10, 50), (20, 50), (21, 63))
 
+# The first of the two daily runs sees the deliveries that landed before this day.
+FIRST_RUN_DAY = date(2025, 10, 1)
+
 
 def _feed(spark: SparkSession, data_dir: str, models: Sequence[str] = ("ridge",)) -> DataFrame:
     return signals.trading_feed(read_scorings(spark, FORECAST_ROWS.path_in(data_dir), models), models[0])
@@ -77,6 +83,37 @@ def causal_prices_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame
     return prices_to_report(spark, PRICE_BARS.path_in(data_dir), new_folder(spark, "causal-report"), causal=True)
 
 
+def watchlist_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run load, features, training and backtest with each watchlist as a universe of its own."""
+    inputs = PRICE_BARS.path_in(data_dir), WATCHLISTS.path_in(data_dir)
+    return watchlists_to_report(spark, *inputs, new_folder(spark, "watchlist-report"))
+
+
+def chain_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast skill of the default and the causal chain side by side, which shows how much is look-ahead."""
+
+    def metrics(chain: str) -> DataFrame:
+        output = new_folder(spark, f"{chain}-chain")
+        for stage in ("load", "features", "train"):
+            prices_to_report(spark, PRICE_BARS.path_in(data_dir), output, stage, causal=chain == "causal")
+        stored = spark.read.parquet(join(output, PERIOD_METRICS_FOLDER))
+        return stored.select(F.lit(chain).alias("chain"), "period", "sample_size", "ic", "dir_acc", "r2")
+
+    return metrics("default").unionByName(metrics("causal"))
+
+
+def daily_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of causal forecasts and signals after a run as of October 2025 and another on all deliveries."""
+    bars, output = PRICE_BARS.path_in(data_dir), new_folder(spark, "daily-forecast")
+    log_new_forecasts(spark, bars, output, landed_before=FIRST_RUN_DAY)
+    return log_new_forecasts(spark, bars, output)
+
+
+def portfolio_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One portfolio that holds the top 30 percent by forecast for 21 dates at a time, against all candidates."""
+    return backtest_portfolio(spark, FORECAST_ROWS.path_in(data_dir), new_folder(spark, "portfolio"))
+
+
 def backtest_at_real_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast strategy's trades when orders fill at the real next open and exits sell everything."""
     return Backtest(prepare_feed(spark, data_dir), [signals.threshold_rule()], fill_price="open").trades()

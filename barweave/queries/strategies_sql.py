@@ -141,3 +141,33 @@ _REVERSALS = f"""
     FROM (SELECT *, {strength_item()} FROM steps) WHERE close IS NOT NULL"""
 
 CUSTOM_RULE_BACKTEST = f"WITH RECURSIVE {STEPS}, {_outcomes(_REVERSALS, 'ticker')}"
+
+PORTFOLIO_BACKTEST_JOB = f"""
+WITH {_FEED},
+dates AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS place FROM (SELECT DISTINCT date FROM feed)),
+periods AS (
+    SELECT (signal.place // 21)::INT AS period, signal.date AS signal_date, opening.date AS start_date,
+           closing.date AS end_date
+    FROM dates signal JOIN dates opening ON opening.place = signal.place + 1
+    JOIN dates closing ON closing.place = least(signal.place + 22, (SELECT max(place) FROM dates))
+    WHERE signal.place % 21 = 0 AND closing.place > opening.place),
+candidates AS (
+    SELECT period, listed.ticker, closing.close / opening.close AS growth,
+           10 * (row_number() OVER (PARTITION BY period ORDER BY listed.prediction_ridge DESC, listed.ticker) - 1)
+               < 3 * count(*) OVER (PARTITION BY period) AS is_held
+    FROM (FROM periods JOIN feed ON date = signal_date WHERE prediction_ridge IS NOT NULL) listed
+    ASOF JOIN feed opening ON opening.ticker = listed.ticker AND opening.date <= start_date
+    ASOF JOIN feed closing ON closing.ticker = listed.ticker AND closing.date <= end_date),
+weights AS (
+    SELECT period, ticker, 1 / count(*) OVER (PARTITION BY period) AS weight FROM candidates WHERE is_held
+    UNION ALL
+    SELECT period + 1, ticker, -growth / sum(growth) OVER (PARTITION BY period) FROM candidates WHERE is_held),
+trades AS (SELECT period, abs(sum(weight)) AS traded FROM weights GROUP BY period, ticker),
+figures AS (
+    SELECT period, start_date, end_date, count(*) FILTER (is_held) AS holdings,
+           coalesce(avg(growth - 1) FILTER (is_held), 0) AS gross_return,
+           coalesce(avg(growth - 1), 0) AS benchmark_return, coalesce(any_value(traded), 0) AS turnover
+    FROM periods LEFT JOIN candidates USING (period)
+    LEFT JOIN (SELECT period, sum(traded) AS traded FROM trades GROUP BY period) USING (period)
+    GROUP BY period, start_date, end_date)
+SELECT *, 1e5 * product((1 - 2e-3 * turnover) * (1 + gross_return)) OVER (ORDER BY period) AS value FROM figures"""

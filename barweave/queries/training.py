@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, HORIZON, INPUTS, TEST_START
-from barweave.models import folds, logistic, pooled, ridge
+from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, TEST_START
+from barweave.models import folds, logistic, pooled, ridge, tuning
 from barweave.models.custom import CustomRegressor, SimilarDays
 from barweave.models.search import Learner
 from barweave.models.trees import BoostedTrees, RandomForest
-from barweave.models.walk_forward import WalkForward
+from barweave.models.walk_forward import WalkForward, fit_log
 from barweave.operators.versions import current_features
 from barweave.plans import market_models, ridge_store, train_models
 from barweave.sources.tables import FEATURE_ROWS
@@ -76,6 +76,13 @@ def tuning_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge.tuning_history(ridge.ridge_models(WalkForward(_features(spark, data_dir))))
 
 
+def model_tuning_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, which settings the ridge, forest and boosting retrains chose, and how stable they were."""
+    learners, output = list(train_models.LEARNERS.values()), new_folder(spark, "tune-models")
+    fits = train_models.fit_and_record(WalkForward(_features(spark, data_dir)), learners, output)
+    return tuning.settings_history(fit_log(fits, list(train_models.LEARNERS)), learners)
+
+
 def ridge_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample ridge forecasts, retuned every 63 rows on the 504 before."""
     return _ridge_forecasts(WalkForward(_features(spark, data_dir)))
@@ -83,7 +90,7 @@ def ridge_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def causal_ridge_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge forecasts without the leaking input, and with a gap so that all training labels are known."""
-    return _ridge_forecasts(WalkForward(_features(spark, data_dir), folds.FoldPlan(gap=HORIZON - 1), CAUSAL_INPUTS))
+    return _ridge_forecasts(WalkForward(_features(spark, data_dir), folds.CAUSAL_PLAN, CAUSAL_INPUTS))
 
 
 def forest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,46 @@
-"""A Parquet table that takes upserts and stays readable when a write is interrupted."""
+"""A partitioned Parquet table that takes upserts and stays readable when a write is interrupted."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barweave import storage
+from barweave.operators.reshape import select_period
 from barweave.operators.versions import latest
 from barweave.sources.tables import Table
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_FINISHED_WRITE = re.compile(rf"/(\d+)-({_SNAPSHOT}|{_CHANGES})/{storage.SUCCESS_MARKER}$")
+_LAYER = re.compile(r"/(\d+)/layer=(\d+)-from-(\d+)$")
+
+# A part's oldest layer is rewritten only once the layers after it have reached this share of its size.
+_WORTH_REWRITING = 0.25
+
+
+class _Layer(NamedTuple):
+    """What one write stored of one part. It replaces that part's layers from write ``first`` on."""
+
+    write: int
+    part: int
+    first: int
+    path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per ``key``: the one with the highest ``version`` that was ever upserted.
 
-    The table is a snapshot folder followed by numbered folders of changed rows. An upsert writes only
-    its own rows, so its cost does not grow with the table; after ``max_changes`` of them, the next
-    one folds them all into a new snapshot. A folder counts once Spark has marked it complete and is
-    never altered afterwards, so a stopped write is invisible and a repeated one changes no value.
-    There must be one writer at a time.
+    The table is cut into parts: years if the key has a date, or else ``buckets`` of its first column. An upsert
+    adds a layer to just the parts that it has rows for, and a part with more than ``max_changes`` added layers is
+    folded by the next one. So the cost of writing follows the change, not the table.
+
+    A write counts once Spark has marked it complete, so a stopped one is invisible and a repeated one changes no
+    value. There must be one writer at a time. It removes the layers that it wrote itself once they have been
+    folded, and leaves those of earlier runs, which :meth:`superseded` lists.
     """
 
     spark: SparkSession
@@ -32,6 +49,8 @@ class KeyedTable:
     key: Sequence[str]
     version: str
     max_changes: int = 24
+    buckets: int = 8
+    _own_writes: set[int] = field(default_factory=set, init=False, compare=False)
 
     @property
     def path(self) -> str:
@@ -44,44 +63,99 @@ class KeyedTable:
 
     def write_count(self) -> int:
         """How many upserts have been completed."""
-        writes = self._writes()
-        return writes[-1][0] + 1 if writes else 0
+        return max(self._finished_writes(), default=-1) + 1
+
+    def read(self, matching: DataFrame | None = None, start: date | None = None) -> DataFrame:
+        """The current rows; optionally just those ``matching`` values of some key columns, or dated from ``start``.
+
+        Only the parts that can hold such rows are opened, and only those with unfolded changes are shuffled.
+        """
+        parts = _live(self._layers())
+        if start:
+            parts = {part: layers for part, layers in parts.items() if part >= start.year}
+        if parts and matching is not None and self._part_column in matching.columns:
+            wanted = {part for (part,) in matching.select(self._part()).distinct().collect()}
+            parts = {part: layers for part, layers in parts.items() if part in wanted}
+
+        def rows_of(changed: bool) -> DataFrame:
+            rows = self._scan(layer for layers in parts.values() if (len(layers) > 1) == changed for layer in layers)
+            rows = rows if matching is None else rows.join(matching.distinct(), matching.columns, "semi")
+            return select_period(rows, start).select(*self.table.columns)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, if any; optionally just those ``matching`` given values of some key columns."""
-        folders = self._live_folders()
-        rows = self._scan(folders)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi")
-        return self._resolve(rows) if len(folders) > 1 else rows
+        if all(len(layers) == 1 for layers in parts.values()):
+            return rows_of(changed=False)
+        return rows_of(changed=False).unionByName(self._resolve(rows_of(changed=True)))
 
     def read_first(self) -> DataFrame:
         """The rows that the table started with."""
-        return self._scan([self._folder(0, _SNAPSHOT)])
+        return self._scan(layer for layer in self._layers() if layer.write == 0)
+
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more."""
+        return [layer.path for layer in _superseded(self._layers())]
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace the rows that have a lower version. Keys must not repeat."""
-        live = self._live_folders()
-        rows = rows.select(*self.table.columns)
-        kind = _CHANGES if live else _SNAPSHOT
-        if len(live) > self.max_changes:
-            rows, kind = self._resolve(self._scan(live).unionByName(rows)), _SNAPSHOT
-        storage.parquet_writer(rows).mode("overwrite").parquet(self._folder(self.write_count(), kind))
+        write, layers = self.write_count(), self._layers()
+        self._retire(layers)
+        folded = {part: self._to_fold(live) for part, live in _live(layers).items() if len(live) > self.max_changes}
+        rows, first = rows.select(*self.table.columns), F.lit(write)
+        if folded:
+            rows = self._resolve(self._scan(layer for due in folded.values() for layer in due).unionByName(rows))
+            firsts = F.map_from_arrays(F.lit(list(folded)), F.lit([due[0].write for due in folded.values()]))
+            first = F.coalesce(F.try_element_at(firsts, self._part()), first)
+        arranged = rows.withColumn("layer", F.concat_ws("-from-", self._part(), first)).hint("rebalance", "layer")
+        writer = storage.parquet_writer(arranged).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("layer").parquet(self._folder(write))
+        self._own_writes.add(write)
+
+    def _to_fold(self, live: Sequence[_Layer]) -> Sequence[_Layer]:
+        oldest, *others = (storage.size(self.spark, layer.path) for layer in live)
+        return live if sum(others) >= _WORTH_REWRITING * oldest else live[1:]
+
+    def _retire(self, layers: Sequence[_Layer]) -> None:
+        """Remove what earlier writes superseded. Waiting until the next write gives running reads time to end."""
+        unused = _superseded(layers)
+        emptied = self._own_writes - {0, *(layer.write for layer in set(layers) - set(unused))}
+        for path in [*(layer.path for layer in unused if layer.write in self._own_writes), *map(self._folder, emptied)]:
+            storage.remove_own(self.spark, path)
+        self._own_writes.difference_update(emptied)
+
+    @property
+    def _part_column(self) -> str:
+        return "date" if "date" in self.key else self.key[0]
+
+    def _part(self) -> Column:
+        return F.year("date") if self._part_column == "date" else F.pmod(F.hash(self.key[0]), F.lit(self.buckets))
 
-    def _writes(self) -> list[tuple[int, str]]:
-        markers = storage.find(self.spark, self.path, f"*/{storage.SUCCESS_MARKER}")
-        return sorted((int(match[1]), match[2]) for match in map(_FINISHED_WRITE.search, markers) if match)
+    def _finished_writes(self) -> set[int]:
+        markers = storage.find(self.spark, self.path, f"[0-9]*/{storage.SUCCESS_MARKER}")
+        return {int(marker.split("/")[-2]) for marker in markers}
 
-    def _live_folders(self) -> list[str]:
-        writes = self._writes()
-        start = max((number for number, kind in writes if kind == _SNAPSHOT), default=0)
-        return [self._folder(number, kind) for number, kind in writes if number >= start]
+    def _layers(self) -> list[_Layer]:
+        finished = self._finished_writes()
+        matches = filter(None, map(_LAYER.search, storage.find(self.spark, self.path, "*/layer=*")))
+        return sorted(_Layer(*map(int, match.groups()), match.string) for match in matches if int(match[1]) in finished)
 
-    def _folder(self, number: int, kind: str) -> str:
-        return storage.join(self.path, f"{number:08d}-{kind}")
+    def _folder(self, write: int) -> str:
+        return storage.join(self.path, f"{write:08d}")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.table.read_unchecked(self.spark, *folders) if folders else self.table.create(self.spark)
+    def _scan(self, layers: Iterable[_Layer]) -> DataFrame:
+        paths = [storage.glob_escape(layer.path) for layer in layers]
+        return self.table.read_unchecked(self.spark, *paths) if paths else self.table.create(self.spark)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.version, self.key).select(*self.table.columns)
+
+
+def _live(layers: Sequence[_Layer]) -> dict[int, list[_Layer]]:
+    """Per part, oldest first, the layers that no later one replaces."""
+    parts = defaultdict(list)
+    for layer in layers:
+        parts[layer.part] = [*(older for older in parts[layer.part] if older.write < layer.first), layer]
+    return parts
+
+
+def _superseded(layers: Sequence[_Layer]) -> list[_Layer]:
+    live = _live(layers)
+    return [layer for layer in layers if layer.write > 0 and layer not in live[layer.part]]

@@ -22,24 +22,37 @@ _LISTING_SCHEMA = f"path string, modificationTime timestamp, length long, conten
 # The files are unquoted, so characters that would break a header line are percent-encoded.
 _HEADER_ESCAPES = {"%": "%25", ",": "%2C", '"': "%22", "\r": "%0D", "\n": "%0A"}
 
+# A file in the root that says its headers are encoded so. Other archives' names are exact text.
+_ESCAPED_MARKER = "_ESCAPED_NAMES"
+
 # With these options the CSV writer emits a single text column as it is.
 _VERBATIM = {"sep": "\r", "escapeQuotes": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def escape_name(name: Column) -> Column:
-    """A column name made safe for an unquoted header."""
+    """A column name made safe for an unquoted header, whose cells are trimmed when they are read."""
     for character, code in _HEADER_ESCAPES.items():
         name = F.replace(name, F.lit(character), F.lit(code))
-    return name
+    return F.regexp_replace(name, r"\A | \z", "%20")
 
 
 def unescape_name(name: Column) -> Column:
     """The inverse of :func:`escape_name`."""
-    for character, code in reversed(_HEADER_ESCAPES.items()):
+    for character, code in reversed((_HEADER_ESCAPES | {" ": "%20"}).items()):
         name = F.replace(name, F.lit(code), F.lit(character))
     return name
 
 
+def mark_escaped(spark: SparkSession, root: str) -> None:
+    """Record that the headers under the root went through :func:`escape_name`."""
+    storage.touch(spark, storage.join(root, _ESCAPED_MARKER))
+
+
+def is_escaped(spark: SparkSession, root: str) -> bool:
+    """Whether the root was marked by :func:`mark_escaped`."""
+    return storage.exists(spark, storage.join(root, _ESCAPED_MARKER))
+
+
 def write_price_folders(lines: DataFrame, root: str) -> None:
     """Write each file of ``lines`` in the order of ``line_no``, leaving the other folders as they are.
 
@@ -54,7 +67,7 @@ def write_price_folders(lines: DataFrame, root: str) -> None:
 
 
 def _has_folders(spark: SparkSession, root: str) -> bool:
-    return storage.has_match(spark, root, "folder_id=*")
+    return not root.endswith(".csv") and "/folder_id=" in (storage.first_data_file(spark, root) or "")
 
 
 def list_price_files(spark: SparkSession, root: str) -> DataFrame:

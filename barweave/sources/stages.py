@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barweave import storage
 from barweave.functions.checks import require_columns
@@ -49,12 +50,28 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Read CSV with the declared schema. A wrong header or a malformed line fails the read."""
+    """Read CSV with the declared schema. A wrong header or a malformed line fails the read.
+
+    Doubles may be spelled ``inf``, ``Infinity`` or ``nan`` in any case. Large files are read in parallel pieces,
+    unless a first pass finds a quoted cell that continues on the next line.
+    """
     table.require_at(spark, path)
-    reader = spark.read.schema(table.schema).options(**_CSV_DIALECT)
-    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=True)
+    doubles = [name for name, kind in table.columns.items() if kind == "double"]
+    as_text = Table(table.name, {**table.columns, **dict.fromkeys(doubles, "string")})
+    reader = spark.read.schema(as_text.schema).options(**_CSV_DIALECT)
+    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=_has_open_quote(spark, path))
     # CSV reads empty text as null, and a ticker is never null.
-    return rows.select(*table.columns).fillna({"ticker": ""})
+    return rows.withColumns({name: _double(name) for name in doubles}).select(*table.columns).fillna({"ticker": ""})
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    quoting = spark.read.text(path).where(F.col("value").contains('"'))
+    return quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0
+
+
+def _double(name: str) -> Column:
+    complaint = F.format_string("%s holds '%s' as %s", F.input_file_name(), F.col(name), F.lit(name))
+    return F.coalesce(F.col(name).try_cast("double"), F.when(F.col(name) != "", F.raise_error(complaint)))
 
 
 def read_any(spark: SparkSession, table: Table, path: str, optional: Mapping[str, str]) -> DataFrame:
@@ -63,7 +80,7 @@ def read_any(spark: SparkSession, table: Table, path: str, optional: Mapping[str
     CSV columns are found by their lower-cased header names, in any order.
     """
     table.require_at(spark, path)
-    is_csv = path.endswith(".csv") or storage.has_match(spark, path, "*.csv")
+    is_csv = ".csv" in (storage.first_data_file(spark, path) or path).rpartition("/")[2]
     stored = spark.read.options(**_CSV_DIALECT).csv(path) if is_csv else spark.read.parquet(path)
     if is_csv:
         stored = stored.toDF(*[name.lower() for name in stored.columns])

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -52,33 +53,51 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def output_folder(spark: SparkSession, output: str, name: str, *inputs: str) -> str:
-    """The path of a folder that a job is about to replace, after checking that none of its inputs is in it."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has itself written in this run."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
-    def qualified(path: str) -> str:
-        file_system, location = _locate(spark, path)
-        return f"{file_system.makeQualified(location).toString()}/"
 
+def output_folder(spark: SparkSession, output: str, name: str, *inputs: str) -> str:
+    """The path of a folder that a job is about to replace, after checking that none of its inputs is in it."""
     folder = join(output, name)
     for path in inputs:
-        if qualified(path).startswith(qualified(folder)):
+        if f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/"):
             raise FileExistsError(f"Writing {folder} would replace the input {path}; choose another output location")
     return folder
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    file_system, location = _locate(spark, join(glob_escape(folder), pattern))
-    return file_system.globStatus(location) or ()
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths under the folder that match a glob pattern."""
-    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+    file_system, location = _locate(spark, join(glob_escape(folder), pattern))
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any path under the folder matches a glob pattern."""
-    return len(_glob(spark, folder, pattern)) > 0
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """Some file at or under the path that Spark would read, found without listing the rest; ``None`` if none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name, inner = entry.getPath().getName(), entry.getPath().toString()
+        if not name.startswith(("_", ".")) and (found := inner if entry.isFile() else first_data_file(spark, inner)):
+            return found
+    return None
 
 
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
@@ -119,14 +138,14 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**plain)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a scratch table that survives the loss of executors.
 
-    Later passes read only the columns they need. The table is removed when the application ends.
+    Later passes read only the columns and partitions they need. The table is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    parquet_writer(rows).parquet(folder)
+    parquet_writer(rows).partitionBy(*partition_by).parquet(folder)
     _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from barweave import storage
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, LABEL, PREDICTIONS, TEST_START, prediction_column
 from barweave.functions import statistics
-from barweave.functions.numeric import finite, is_price
+from barweave.functions.numeric import finite, holds, is_price
 from barweave.models.linear import linear_prediction
 from barweave.models.pooled import POOLED_LINEAR_MODEL, with_vectors
 from barweave.operators.evaluation import per_model
 from barweave.operators.joins import with_constants
 from barweave.operators.labels import with_forward_return
-from barweave.operators.reshape import select_period
+from barweave.operators.reshape import select_period, union_panels
 from barweave.operators.signals import threshold_rule
 from barweave.operators.versions import clean_bars, current_forecasts, latest
 from barweave.sources import stages
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import BAR_KEY_COLUMNS, FEATURE_ROWS, FORECAST_ROWS, PRICE_BARS, Table, doubles
-from barweave.streaming.runner import BATCH, BATCH_COLUMN, Pace
+from barweave.streaming.runner import BATCH, BATCH_COLUMN, Pace, stamped
 
 _SCORES = Table("scores", {**BAR_KEY_COLUMNS, "run_id": "bigint", "prediction": "double"})
 _SIGNALS = Table(
@@ -71,18 +71,35 @@ def stream_model_metrics(
 ) -> DataFrame:
     """Track each model's monthly error and directional accuracy against the returns in the stored bars.
 
-    Every run's forecast counts once, superseded or not. The returns are worked out once per job run.
+    Every run's forecast counts once, superseded or not. The returns are worked out once per job run
+    and stored by year, and a micro-batch reads only those of its own dates.
     """
     labelled = with_forward_return(clean_bars(PRICE_BARS.read(spark, bars)))
-    outcomes = storage.materialize(labelled.select(*BAR_KEY, LABEL).where(F.isnotnull(LABEL)))
+    outcomes = labelled.select(*BAR_KEY, LABEL, F.year("date").alias("year")).where(F.isnotnull(LABEL))
+    outcomes = storage.materialize(outcomes, partition_by=["year"])
 
     scorings = pace.read(spark, FORECAST_ROWS.only("run_id", *BAR_KEY, *PREDICTIONS), predictions)
     made = scorings.withColumns({name: finite(name) for name in PREDICTIONS}).dropna("all", subset=PREDICTIONS)
-    pairs = per_model(made.dropDuplicates(["run_id", *BAR_KEY]).join(outcomes, list(BAR_KEY)), ["date", LABEL])
-    totals = pairs.groupBy(F.trunc("date", "month").alias("month"), "model").agg(
-        F.count("*").alias("sample_size"),
-        statistics.mean_squared_error("prediction", LABEL).alias("mse"),
-        statistics.directional_accuracy("prediction", LABEL).alias("dir_acc"),
-    )
     table = KeyedTable(spark, output, _METRICS, ["month", "model"], BATCH)
-    return pace.maintain_totals(table, totals)
+
+    def updated(forecasts: DataFrame, batch: int) -> DataFrame:
+        days = [row.date for row in forecasts.select("date").distinct().collect()]
+        touched = outcomes.where(F.col("year").isin({day.year for day in days}))
+        touched = touched.where(F.col("date").between(min(days, default=date.max), max(days, default=date.min)))
+        pairs = per_model(forecasts.join(touched, list(BAR_KEY)), ["date", LABEL])
+        added = pairs.groupBy(F.trunc("date", "month").alias("month"), "model").agg(
+            F.count("*").alias("sample_size"),
+            statistics.mean_squared_error("prediction", LABEL).alias("mse"),
+            statistics.directional_accuracy("prediction", LABEL).alias("dir_acc"),
+        )
+        size = F.col("sample_size")
+        totals = union_panels(added, table.read()).groupBy(*table.key).agg(
+            F.sum(size).alias("sample_size"),
+            *[(F.sum(size * F.col(name)) / F.sum(size)).alias(name) for name in ("mse", "dir_acc")],
+            # A batch that was stored just before a stop is replayed, and must not count twice.
+            (F.bool_or(F.isnull(BATCH)) & ~holds(F.max(BATCH) >= batch)).alias("is_due"),
+        )
+        return stamped(totals.where("is_due"), batch)
+
+    pace.maintain(table, made.dropDuplicates(["run_id", *BAR_KEY]), updated, cache=True)
+    return table.read().drop(BATCH)

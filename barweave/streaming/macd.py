@@ -31,7 +31,7 @@ def stream_macd(spark: SparkSession, bars: str, output: str, pace: Pace = Pace()
     table = KeyedTable(spark, output, _AVERAGES, TICKER, BATCH)
 
     def advanced(deliveries: DataFrame, batch: int) -> DataFrame:
-        tickers = _new_days(deliveries).join(table.read(), "ticker", "left")
+        tickers = _new_days(deliveries).join(table.read(matching=deliveries.select("ticker")), "ticker", "left")
         # A batch that was stored just before a stop is replayed, and must not count twice.
         return stamped(_advance(tickers.where(~holds(F.col(BATCH) >= batch))), batch)
 

@@ -41,18 +41,28 @@ class Pace:
         """The table's landing folder as a stream."""
         return table.stream(spark, path, self.files_per_batch)
 
-    def maintain(self, table: KeyedTable, stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame]) -> None:
+    def maintain(
+        self, table: KeyedTable, stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame], cache: bool = False
+    ) -> None:
         """Upsert into the table what ``changes`` makes of each micro-batch and its number.
 
         Progress is checkpointed next to the table, and the two only make sense together. After a stop
-        the last batch may be replayed, which is harmless if it gives the same rows and versions.
+        the last batch may be replayed, which is harmless if it gives the same rows and versions. A batch that is
+        costly to compute and read more than once should be held in the ``cache`` meanwhile.
         """
+
+        def apply(batch: DataFrame, number: int) -> None:
+            try:
+                table.upsert(changes(batch.persist() if cache else batch, number))
+            finally:
+                batch.unpersist()
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{table.path}_checkpoint")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, number: table.upsert(changes(batch, number)))
+            .foreachBatch(apply)
         )
         with _state_defaults(table.spark):
             query = writer.start()

@@ -1,7 +1,6 @@
 """What the batch jobs leave on disk, and how they behave on a rerun, after a stop and on bad input."""
 
 import csv
-import random
 from datetime import date, datetime
 
 import numpy as np
@@ -11,35 +10,19 @@ import pytest
 from barweave import storage
 from barweave.defaults import BAR_KEY, INPUTS, LABEL, PREDICTIONS
 from barweave.functions.checks import SchemaError
+from barweave.models.walk_forward import WalkForward
 from barweave.plans import bar_store, build_features, ridge_store, train_models
 from barweave.plans.compare_strategies import compare_strategies
 from barweave.plans.export_forecasts import export_forecasts
 from barweave.plans.load_prices import load_prices
 from barweave.plans.price_archive import store_archive
 from barweave.plans.prices_to_report import prices_to_report
-from barweave.plans.refresh_indicators import refresh_indicators
+from barweave.plans.refresh_indicators import indicator_table, refresh_indicators, stored_tails
 from barweave.queries import features_sql, indicators_sql, prices_sql, strategies, strategies_sql
+from barweave.sources import price_folders
 from barweave.sources.tables import FEATURE_ROWS, FORECAST_ROWS, PRICE_BARS, PRICE_FILE_LINES, WATCHLISTS
 from tests import brute_force
-from tests.support import assert_same_rows, day, rows_of, run_sql, series, write_rows
-
-
-def bar(ticker, number, close, load_id=1, **values):
-    landed = {"load_id": load_id, "loaded_at": datetime(2025, 1, load_id)}
-    return {"ticker": ticker, "date": day(number), "close": close, **landed, **values}
-
-
-def random_bars(tickers, first, last):
-    rng = random.Random(11)
-    for ticker in tickers:
-        close = 100.0
-        for number in range(first, last):
-            close *= 1 + rng.gauss(0, 0.02)
-            yield bar(ticker, number, close, open=close, high=close + 1, low=close - 1, volume=rng.randrange(1, 999))
-
-
-def files_under(folder, pattern="part-*"):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern)}
+from tests.support import assert_same_rows, bar, day, files_under, random_bars, rows_of, run_sql, series, write_rows
 
 
 def test_the_load_job_writes_wide_files_and_rebuilds_only_the_unfinished(spark, tmp_path):
@@ -59,10 +42,25 @@ def test_the_load_job_writes_wide_files_and_rebuilds_only_the_unfinished(spark,
     )
     assert not (root / "folder_id=3").exists()
 
-    finished = files_under(root / "folder_id=1")
-    next((root / "folder_id=2" / "file_kind=close").glob("*.csv")).unlink()
+    for folder, kind in ((1, "close"), (2, "ohlcv")):
+        next((root / f"folder_id={folder}" / f"file_kind={kind}").glob("*.csv")).unlink()
+    finished = files_under(root)
+    write_rows(PRICE_BARS, [*landed, bar("B", 2, 8.0)], tmp_path / "bars")
     assert_same_rows(load_prices(spark, *inputs, str(root.parent)), expected, ["list_id", "date"])
-    assert files_under(root / "folder_id=1") == finished
+    assert len(finished) == 2 and finished.items() <= files_under(root).items()
+    assert text_of(1, "close") == "Date,B,A\n2023-01-02,,1.5\n2023-01-03,9.0,2.5\n"
+
+
+def test_a_stopped_load_keeps_the_groups_already_written(spark, tmp_path, monkeypatch):
+    landed, asked = [bar("A", 0, 1.0)], [{"list_id": number, "tickers": ["A"]} for number in range(8)]
+    inputs = write_rows(PRICE_BARS, landed, tmp_path / "bars"), write_rows(WATCHLISTS, asked, tmp_path / "lists")
+    writers = [price_folders.write_price_folders]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(price_folders, "write_price_folders", lambda *arguments: writers.pop()(*arguments))
+        load_prices(spark, *inputs, str(tmp_path), lists_per_commit=4)
+    written = files_under(tmp_path / "prices")
+    assert load_prices(spark, *inputs, str(tmp_path)).count() == 8
+    assert 0 < len(written) < 16 and written.items() <= files_under(tmp_path / "prices").items()
 
 
 def test_the_four_jobs_hand_their_csv_files_along(spark, tmp_path):
@@ -136,7 +134,7 @@ def test_a_merge_can_be_repeated_also_after_a_stop(spark, odd_market, tmp_path):
         return bar_store.merge_bars(spark, PRICE_BARS.path_in(odd_market), str(tmp_path), date(2025, 1, 1))
 
     merge()
-    (tmp_path / "current_bars" / "00000001-changes" / storage.SUCCESS_MARKER).unlink()
+    (tmp_path / "current_bars" / "00000001" / storage.SUCCESS_MARKER).unlink()
     table = bar_store.bar_table(spark, str(tmp_path))
     assert table.read().count() == table.read_first().count()
     merge()
@@ -150,9 +148,23 @@ def test_a_refresh_writes_only_the_rows_that_changed(spark, tmp_path):
         refreshed = refresh_indicators(spark, bars, str(tmp_path), since=date(2025, 10, 1))
 
     assert_same_rows(refreshed, run_sql(indicators_sql.REFRESH_INDICATORS, tmp_path), BAR_KEY)
-    changed = pd.read_parquet(tmp_path / "indicators" / "00000001-changes")
+    changed = pd.read_parquet(tmp_path / "indicators" / "00000001")
     assert sorted(zip(changed["ticker"], changed["date"])) == [("A", day(number)) for number in (59, *range(80, 100))]
-    assert pd.read_parquet(tmp_path / "indicators" / "00000002-changes").empty
+    assert not (tmp_path / "indicators" / "00000002").exists()
+
+
+def test_a_top_up_recomputes_short_tails_yet_equals_a_full_rebuild(spark, tmp_path):
+    halted = [row | {"close": None} if row["date"] > day(700) else row for row in random_bars(["HALTED"], 0, 800)]
+    history = [*random_bars("A", 0, 800), *random_bars(["RELISTED"], 0, 200), *halted]
+    tickers = ("A", "RELISTED", "HALTED", "NEW")
+    top_up = [bar(ticker, 800, 90.0, load_id=2) | {"loaded_at": datetime(2025, 10, 2)} for ticker in tickers]
+    refresh_indicators(spark, write_rows(PRICE_BARS, history, tmp_path / "history"), str(tmp_path))
+
+    tails = stored_tails(indicator_table(spark, str(tmp_path)), PRICE_BARS.create(spark, top_up))
+    assert dict(tails.groupBy("ticker").count().collect()) == dict.fromkeys(tickers[:3], 62)
+    refreshed = refresh_indicators(spark, write_rows(PRICE_BARS, top_up, tmp_path / "top-up"), str(tmp_path))
+    write_rows(PRICE_BARS, history + top_up, PRICE_BARS.path_in(str(tmp_path)))
+    assert_same_rows(refreshed, run_sql(indicators_sql.REFRESH_INDICATORS, tmp_path), BAR_KEY)
 
 
 def test_the_training_job_stores_predictions_fit_records_and_metrics(spark, odd_market, tmp_path):
@@ -175,16 +187,17 @@ def test_the_training_job_stores_predictions_fit_records_and_metrics(spark, odd_
     assert sorted(metrics["model"]) == ["ensemble", "hgb", "rf", "ridge"] and (metrics["ic"] > 0.5).all()
 
 
-def test_retraining_leaves_stored_models_alone_and_then_adds_nothing(spark, odd_market, tmp_path):
+def test_retraining_leaves_stored_models_alone_and_then_adds_nothing(spark, odd_market, tmp_path, monkeypatch):
     def retrain(before=None):
         return ridge_store.retrain_due_folds(spark, FEATURE_ROWS.path_in(odd_market), str(tmp_path), before)
 
     retrain(date(2023, 2, 1))
     first_run = files_under(tmp_path)
     retrain()
+    monkeypatch.delattr(WalkForward, "samples")
     assert {row.run for row in retrain().collect()} == {0, 1}
     assert first_run.items() <= files_under(tmp_path).items()
-    assert pd.read_parquet(tmp_path / "ridge_models" / "00000002-changes").empty
+    assert not (tmp_path / "ridge_models" / "00000002").exists()
 
 
 def test_exported_tickers_lie_together_in_date_order(spark, odd_market, tmp_path, settings):
