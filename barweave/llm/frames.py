@@ -1,10 +1,12 @@
 """How the corpus operators hand texts to tasks, keep intermediate results and attach them to documents."""
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -44,6 +46,16 @@ def store(rows: DataFrame) -> DataFrame:
             spark.conf.unset(name)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code, so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
+
+
+class _Pickled(bytes):
+    def __reduce_ex__(self, protocol: int):
+        return pickle.loads, (bytes(self),)
+
+
 def bounded_sample(rows: DataFrame, key: str, total: int, limit: int) -> DataFrame:
     """At most ``limit`` of ``total`` rows, chosen by a hash of the key and so the same on every run."""
     if total <= limit:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barweave.llm.arrays import changes, offsets_of, ranges_of_size, spread, to_lists
-from barweave.llm.frames import map_rows, named, slices, store, text_of
+from barweave.llm.frames import map_rows, named, share, slices, store, text_of
 from barweave.llm.words import SCRIPTS, Words, script_table
 
 UNDETERMINED = "und"
@@ -95,7 +95,7 @@ def identify_languages(
     null ids stay. Columns that are not carried are ignored, results replace carried columns of their name, and no
     rows give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     def start():
         table = script_table()
@@ -153,13 +153,14 @@ def _label_texts(texts: Sequence[str], model: LanguageModel, table: np.ndarray,
     evidence = np.stack([np.bincount(text, row * is_won, len(texts)) for row in scores])
     likelihoods = np.exp(evidence - evidence.max(axis=0))
     probability = likelihoods[winner, np.arange(len(texts))] / likelihoods.sum(axis=0)
-    share = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1)
+    portion = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1)
 
     names, begins = pa.array([*model.languages, UNDETERMINED]), changes(text, labels)
     fields = [starts[begins], ends[np.roll(begins, -1)], names.take(labels[begins])]
     spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
-    predictions = names.take(np.where(share > 0, winner, len(scores)))
-    return predictions, share * probability, to_lists(spans, np.searchsorted(text[begins], np.arange(len(texts) + 1)))
+    predictions = names.take(np.where(portion > 0, winner, len(scores)))
+    span_offsets = np.searchsorted(text[begins], np.arange(len(texts) + 1))
+    return predictions, portion * probability, to_lists(spans, span_offsets)
 
 
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:

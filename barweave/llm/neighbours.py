@@ -14,13 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barweave.llm.arrays import changes, from_lists, offsets_of, spread, to_lists
 from barweave.llm.centroids import CentroidGraph, assign_lists, balanced_centroids
-from barweave.llm.frames import bounded_sample, map_rows, slices, store
+from barweave.llm.frames import bounded_sample, map_rows, share, slices, store
 from barweave.llm.vectors import to_matrix, unit_rows, vector_rows
 
 _HITS = "query_id long, ids array<long>, scores array<double>"
@@ -122,7 +121,7 @@ class PostingIndex:
 
     rows: DataFrame
     postings: DataFrame
-    layout: Broadcast
+    layout: _Layout
     dimension: int
     replicas: int
 
@@ -158,11 +157,11 @@ class PostingIndex:
         postings = stored.select("id", "vector", F.explode("lists").alias("fitted")).join(places, "fitted")
         page = F.col("first") + F.pmod(F.xxhash64("id"), "pages")
         postings = postings.select(page.alias("page"), "list", "id", "vector")
-        return cls(stored, postings, context.broadcast(layout), dimension, settings.replicas)
+        return cls(stored, postings, layout, dimension, settings.replicas)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_size: int = 256) -> Probing:
         """The probing that finds a share ``recall`` of the true neighbours of at most ``sample_size`` queries."""
-        layout, width = self.layout.value, self._enough_postings(k)
+        layout, width = self.layout, self._enough_postings(k)
         queries = queries.where(F.size("vector") == self.dimension)
         sample = bounded_sample(queries, "id", queries.count(), sample_size).toArrow().sort_by("id")
         truth = exact_neighbours(self.rows, sample, k).select("query_id", "id").toArrow() if len(sample) else ()
@@ -186,7 +185,7 @@ class PostingIndex:
 
     def search(self, queries: DataFrame, k: int, probing: Probing) -> DataFrame:
         """``query_id``, ``rank``, ``id`` and ``score`` of the nearest rows in the lists that each query probes."""
-        shared, enough, dimension = self.layout, self._enough_postings(k), self.dimension
+        shared, enough, dimension = share(queries.sparkSession, self.layout), self._enough_postings(k), self.dimension
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """One row per query and page, naming the lists to scan there."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from barweave.llm.arrays import offsets_of, to_lists
-from barweave.llm.frames import map_rows, named, text_of
+from barweave.llm.frames import map_rows, named, share, text_of
 from barweave.llm.piece_model import WORD_MARK, PieceModel
 from barweave.llm.pretokens import PretokenMemo, pack_ids
 from barweave.llm.word_trie import Segmenter, WordTrie
@@ -37,7 +37,7 @@ def encode_pieces(
     repeated rows and null ids stay. Columns that are not carried are ignored, results replace carried columns of
     their name, and no rows give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     def start():
         segmenter = Segmenter(shared.value)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barweave.llm.arrays import offsets_of
-from barweave.llm.frames import map_rows, named, text_of
+from barweave.llm.frames import map_rows, named, share, text_of
 from barweave.llm.piece_model import PieceModel
 from barweave.llm.pretokens import PretokenMemo
 from barweave.llm.word_trie import Segmenter, WordTrie
@@ -26,7 +26,7 @@ def count_tokens(
     of any length are read whole, and each row is counted by itself, so repeated rows and null ids stay. Columns
     that are not carried are ignored, results replace carried columns of their name, and no rows give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     def start():
         segmenter = Segmenter(shared.value)

@@ -88,7 +88,7 @@ def test_clustered_data_is_searched_in_few_lists(spark):
     rows = vector_rows(vectors(spark, enumerate(matrix.tolist())), "vec_id", "embedding")
     index = PostingIndex.build(rows, IndexSettings(list_size=16))
     probing = index.calibrate(rows, k=10, recall=0.95)
-    _, ratios = index.layout.value.nearby(matrix[:100], probing.width, 0)
+    _, ratios = index.layout.nearby(matrix[:100], probing.width, 0)
     assert (ratios <= probing.ratio).sum(axis=1).mean() < 0.1 * 250
 
 

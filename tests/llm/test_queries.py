@@ -2,6 +2,8 @@
 
 import hashlib
 import shutil
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -10,7 +12,8 @@ import pytest
 
 import corpus_pipeline
 from barweave.llm import queries
-from barweave.llm.frames import store
+from barweave.llm.frames import share, store
+from barweave.llm.packing import SequenceLimits
 from barweave.llm.tables import read_documents
 from tests.llm import brute_force
 from tests.llm.support import prose, same, with_clashes
@@ -26,6 +29,12 @@ def documents(folder):
     return pd.read_parquet(f"{folder}/documents.parquet").set_index("doc_id")
 
 
+def test_a_shared_model_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = share(spark, SequenceLimits(64))
+    script = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).longest_piece, 'barweave' in sys.modules)"
+    assert subprocess.check_output([sys.executable, "-c", script, shared._path], cwd=tmp_path) == b"64 False\n"
+
+
 def test_the_secret_report_digests_the_certain_findings(spark, folder, documents):
     report = queries.secret_report(spark, folder).collect()
     assert len(report) == len(documents) and any(row.n_live for row in report)
