@@ -85,7 +85,8 @@ def stream_model_metrics(
     def updated(forecasts: DataFrame, batch: int) -> DataFrame:
         days = [row.date for row in forecasts.select("date").distinct().collect()]
         touched = outcomes.where(F.col("year").isin({day.year for day in days}))
-        touched = touched.where(F.col("date").between(min(days, default=date.max), max(days, default=date.min)))
+        if days:
+            touched = touched.where(F.col("date").between(min(days), max(days)))
         pairs = per_model(forecasts.join(touched, list(BAR_KEY)), ["date", LABEL])
         added = pairs.groupBy(F.trunc("date", "month").alias("month"), "model").agg(
             F.count("*").alias("sample_size"),
