@@ -19,6 +19,9 @@ Kernel = Callable[..., Sequence]
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A batch is held outside the heap by both the executor and its Python worker, and texts soon fill the default 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8_000_000)}
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, whatever characters the name holds."""
@@ -114,8 +117,10 @@ def map_rows(
 
     Each task calls ``start`` once to get its kernel. The kernel takes one Arrow array per input, cut so that the
     first holds about ``slice_size`` bytes, and returns one sequence per output. The result has the carried
-    columns and then the outputs, which replace carried columns of the same name.
+    columns and then the outputs, which replace carried columns of the same name. A session that has not chosen
+    the size of its Arrow batches gets small ones.
     """
+    set_unless_chosen(rows.sparkSession, _SMALL_BATCHES)
     carried = without(carry, outputs)
     columns = [*map(named, carried), *inputs]
     source = rows.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
@@ -132,5 +137,6 @@ def map_rows(
                 for values, kind in zip(kernel(*batch.columns[len(carried) :]), kinds, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(batch.columns[: len(carried)] + results, names)
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(compute, schema).toDF(*carried, *outputs)

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barweave.llm.arrays import offsets_of, spread, to_lists
 from barweave.llm.byte_bpe import TextEncoder
@@ -66,16 +65,17 @@ def pack_documents(
 
     Only documents that fit no sequence are cut, into full pieces after a first one that may be shorter. A row has
     the document's id, ``piece``, ``start`` in the document, ``length``, ``ids_crc32``, the ``ids`` if asked for,
-    ``sequence_id`` and its gapless ``offset`` there. Without ``with_ids`` only these few numbers are shuffled.
+    ``sequence_id`` and its gapless ``offset`` there. Pools are packed from the lengths alone, and ids are joined back.
 
     A null or empty text is the end id alone, and texts of any length are read whole. Every row is packed, also
     one that repeats another or has a null id. Equally long pieces go in order of id, and equally good sequences in
     order of opening. Other columns are ignored, and no rows give no rows.
     """
     rows = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
-    pieces = store(_cut_pieces(rows, tokenizer_path, limits.longest_piece, end_id, with_ids))
+    pieces = _cut_pieces(rows, tokenizer_path, limits.longest_piece, end_id, with_ids)
+    pieces = store(pieces.withColumn("row", F.monotonically_increasing_id()))
     pool = F.pmod(F.xxhash64("id", "copy", "piece", "ids_crc32"), F.lit(pieces.count() // pool_size + 1))
-    pooled = pieces.withColumn("pool", pool).drop("copy")
+    pooled = pieces.withColumn("pool", pool).drop("copy", "ids")
 
     def pack_pool(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), *((name, "ascending") for name in ("id", "piece", "ids_crc32"))])
@@ -83,8 +83,11 @@ def pack_documents(
         sequence_ids = pa.array(rows["pool"].to_numpy() << 32 | sequences)
         return rows.drop_columns("pool").append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
 
-    schema = StructType(pooled.drop("pool").schema.fields + StructType.fromDDL("sequence_id long, offset long").fields)
-    return pooled.groupBy("pool").applyInArrow(pack_pool, schema).withColumnRenamed("id", id_column)
+    schema = f"{pooled.drop('pool').schema.toDDL()}, sequence_id long, offset long"
+    placed = pooled.groupBy("pool").applyInArrow(pack_pool, schema)
+    if with_ids:
+        placed = placed.join(pieces.select("row", "ids"), "row")
+    return placed.drop("row").withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -139,7 +142,7 @@ def _cut_pieces(rows: DataFrame, tokenizer_path: str, longest: int, end_id: int,
 
     piece_type = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     outputs = {"copy": "int", "pieces": f"array<struct<{piece_type}>>"}
-    cut = map_rows(rows, ["id"], [F.col("text"), F.col("id")], outputs, start, slice_size=6 << 20)
+    cut = map_rows(rows, ["id"], [F.col("text"), F.col("id")], outputs, start, slice_size=4 << 20)
     return cut.select("id", "copy", F.inline("pieces"))
 
 
