@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +15,9 @@ SUCCESS_MARKER = "_SUCCESS"
 
 _GLOB_CHARACTERS = "\\*?[]{}"
 
+# The thread-local property that holds the folder of the innermost scratch scope.
+_SCOPE_PROPERTY = "barweave.scratchScope"
+
 
 def join(folder: str, *names: str) -> str:
     """Path of something inside a folder, which may be a URI."""
@@ -141,13 +145,52 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a scratch table that survives the loss of executors.
 
-    Later passes read only the columns and partitions they need. The table is removed when the application ends.
+    Later passes read only the columns and partitions they need. The table is removed when the enclosing
+    :func:`scratch_scope` ends, or else the application.
     """
+    return _write_scratch(rows, _new_scratch_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the scratch tables that it made are removed, so its results must be written by then."""
+    context, folder = spark.sparkContext, new_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        remove_own(spark, folder)
+
+
+def materialize_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to the materialized result of the one before.
+
+    As soon as a result is stored, the previous one and the step's own scratch tables are removed. So a chain of
+    any length needs the space of one step.
+    """
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = _new_scratch_folder(spark)
+        with scratch_scope(spark):
+            rows = _write_scratch(step(rows), folder)
+        if previous:
+            remove_own(spark, previous)
+        previous = folder
+    return rows
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return join(scope, uuid.uuid4().hex) if scope else new_folder(spark, "scratch")
+
+
+def _write_scratch(rows: DataFrame, own_folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    parquet_writer(rows).partitionBy(*partition_by).parquet(folder)
-    _remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    parquet_writer(rows).partitionBy(*partition_by).parquet(own_folder)
+    _remove_at_exit(spark, own_folder)
+    return spark.read.schema(rows.schema).parquet(own_folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
