@@ -3,7 +3,7 @@
 In every round each node merges into whichever of itself and its neighbours has the lowest hash. That removes a
 constant share of the nodes whatever the graph's shape, so chains and hubs alike take a logarithmic number of
 rounds (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A round is one aggregation,
-which combines a hub's links before the shuffle, and two joins, which Spark splits where they are skewed.
+which combines a hub's links before the shuffle, and two joins, which deal them out over many tasks.
 """
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barweave.llm.frames import store
+from barweave.llm.frames import look_up, store
 
 LINKS_PER_TASK = 250_000
 
@@ -26,13 +26,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links, merges = store(_distinct(links)), []
     while links.count() > links_per_task:
         merges.append(store(_merge_targets(links, seed=len(merges))))
-        for end, other in ("ab", "ba"):
-            links = links.join(merges[-1].toDF(end, "target"), end).select(F.col("target").alias(end), other)
-        links = store(_distinct(links))
+        half_moved = store(_move_end(links, merges[-1], "a", "b").distinct())
+        links = store(_distinct(_move_end(half_moved, merges[-1], "b", "a")))
 
     labels = links.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
     for merge in reversed(merges):
-        merged = merge.join(labels.toDF("target", "component"), "target", "left")
+        merged = look_up(merge, labels.toDF("target", "component"), "target", spread_by="node", how="left")
         labels = store(merged.select("node", F.coalesce("component", "target").alias("component")))
     return labels if merges else store(labels)
 
@@ -42,7 +41,7 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame, links_per_task: int =
     labels = connected_components(links, links_per_task)
     linked = labels.join(nodes.select("node", "first_id"), "node")
     leaders = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    led = nodes.join(labels.join(leaders, "component").drop("component"), "node", "left")
+    led = nodes.join(look_up(labels, leaders, "component", spread_by="node").drop("component"), "node", "left")
     return led.withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
@@ -70,6 +69,11 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer.end", "offer.draw").alias("target"))
 
 
+def _move_end(links: DataFrame, targets: DataFrame, end: str, other: str) -> DataFrame:
+    moved = look_up(links, targets.toDF(end, "target"), end, spread_by=other)
+    return moved.select(F.col("target").alias(end), other)
+
+
 def _label_remainder(batches):
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if ends:

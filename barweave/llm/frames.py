@@ -1,7 +1,8 @@
 """How the corpus operators hand texts to tasks, keep intermediate results and attach them to documents."""
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,10 +14,13 @@ from pyspark.sql.types import StructType
 
 from barweave import storage
 from barweave.llm.arrays import ranges_of_size
+from barweave.operators.joins import salted_join
 from barweave.session import set_unless_chosen
 
 Kernel = Callable[..., Sequence]
 
+ROWS_PER_SHARD = 10_000
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A batch is held outside the heap by both the executor and its Python worker, and texts soon fill the default 64 MB.
@@ -40,10 +44,21 @@ def bytes_of(name: str) -> Column:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and release the shuffle files that led to them."""
-    spark = rows.sparkSession
+    with _releasing_shuffles(rows.sparkSession):
+        return storage.materialize(rows)
+
+
+def store_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn and :func:`store` each result, keeping only the latest in the shared folder."""
+    with _releasing_shuffles(rows.sparkSession):
+        return storage.materialize_steps(rows, steps)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     changed = set_unless_chosen(spark, _RELEASE_SHUFFLES)
     try:
-        return storage.materialize(rows)
+        yield
     finally:
         for name in changed:
             spark.conf.unset(name)
@@ -91,6 +106,14 @@ def attach(documents: DataFrame, key: Column, results: DataFrame) -> tuple[DataF
     return documents.withColumn(key_name, key).join(results, key_name, "left"), F.col(value_name)
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a table that has one row per value of ``on`` to rows of which any share may have the same value.
+
+    The rows of a common value are dealt into shards by ``spread_by``, so that no task gets all of them.
+    """
+    return salted_join(rows, table, [on], [spread_by], ROWS_PER_SHARD, how)
+
+
 def without(names: Sequence[str], taken: Sequence[str] | Mapping[str, str]) -> list[str]:
     """The distinct names that are not among the lower-case names taken."""
     return [name for name in dict.fromkeys(names) if name.lower() not in taken]

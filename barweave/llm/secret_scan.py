@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barweave.llm.frames import attach, named, row_key, store, text_of
+from barweave.llm.frames import attach, look_up, named, row_key, store, text_of
 
 
 @dataclass(frozen=True)
@@ -141,7 +141,7 @@ def _judged_findings(documents, ownership, detectors, id_column, text_column) ->
     places = candidates.drop("owner", "repository").distinct()
     kind = F.lit([detector.kind for detector in detectors])[F.col("detector")]
     tentative = F.lit([detector.tentative for detector in detectors])[F.col("detector")]
-    judged = places.join(store(spread), "secret").withColumns({"verdict": verdict, "kind": kind})
+    judged = look_up(places, store(spread), "secret", spread_by="key").withColumns({"verdict": verdict, "kind": kind})
     return judged.where(~tentative | F.col("verdict").isin("live", "shared"))
 
 

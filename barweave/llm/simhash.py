@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barweave.llm.components import smallest_reachable
-from barweave.llm.frames import bytes_of, map_rows, named, row_key, spare_name, store
+from barweave.llm.frames import bytes_of, look_up, map_rows, named, row_key, spare_name, store
 
 BITS = 64
 HASH_SEED = 42
@@ -115,7 +115,7 @@ def _classes(documents, shingle_words, max_distance, bucket_size, id_column, tex
     # Each fingerprint becomes 64 signatures, which the size of this narrow table does not show.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = fingerprint_links(distinct.select("node").repartition(tasks, F.hash("node")), max_distance, bucket_size)
-    return rows.join(store(smallest_reachable(distinct, links)), "node")
+    return look_up(rows, store(smallest_reachable(distinct, links)), "node", spread_by="key")
 
 
 def _links_by_midpoint(fingerprints: DataFrame, max_distance: int) -> DataFrame:

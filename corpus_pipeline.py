@@ -4,10 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 all that the stage before it kept. All but the last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barweave.llm.frames import store
+from barweave.llm.frames import store_steps
 from barweave.llm.packing import pack_documents
 from barweave.llm.pretokens import vocabulary_path
 from barweave.llm.queries import PACKING_VOCABULARY, SEQUENCE_LIMITS, toxicity_model
@@ -53,11 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet, read back, and removed once the next one is complete.
+    """
+    return store_steps(read_documents(spark, sf_dir), [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
