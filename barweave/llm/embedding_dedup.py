@@ -5,8 +5,9 @@ Two vectors fall on the same side of a random hyperplane with a probability that
 vectors by a few such signs, and the cosines inside a bucket are computed exactly, as matrix products.
 
 Equal vectors are merged first and carry a weight. A large bucket is cut into slices, and each pair of slices is
-one tile of bounded size. A tile returns link counts and a spanning forest, never its pairs, and counts a pair
-only if no earlier table holds it too.
+one tile of bounded size. What travels to every table is a sketch of 32 bytes, however long the vector is; the
+vector follows only to the tiles where its sketch is close to another. A tile returns link counts and a spanning
+forest, never its pairs, and counts a pair only if no earlier table holds it too.
 """
 
 import math
@@ -19,10 +20,16 @@ from pyspark.sql import functions as F
 
 from barweave.llm.arrays import to_lists
 from barweave.llm.components import local_roots, smallest_reachable
-from barweave.llm.frames import map_rows, store
+from barweave.llm.frames import look_up, map_rows, store
 from barweave.llm.vectors import to_matrix, unit_rows, vector_rows
 
+SKETCH_BITS = 256
+
 _BUCKET = ["dimension", "table", "code"]
+_TILE = [*_BUCKET, "low", "high"]
+
+# The part of the allowed miss probability that is spent on the sketches; the tables get the rest.
+_SKETCH_SHARE = 0.01
 
 # Codes get longer with the corpus, so that about this many unrelated vectors share a bucket.
 _BUCKET_SIZE = 256
@@ -54,6 +61,15 @@ class SignHash:
         return signs.reshape(len(units), -1, self.bits) @ (1 << np.arange(self.bits))
 
 
+def sketch_radius(threshold: float, miss_probability: float) -> int:
+    """In how many bits the sketches of a pair right at the threshold differ at most, but for the given probability."""
+    apart, radius, beyond = math.acos(threshold) / math.pi, SKETCH_BITS + 1, 0.0
+    while beyond <= miss_probability:
+        radius -= 1
+        beyond += math.comb(SKETCH_BITS, radius) * apart**radius * (1 - apart) ** (SKETCH_BITS - radius)
+    return radius
+
+
 def embedding_classes(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -75,47 +91,69 @@ def embedding_classes(
     if not (0 < threshold < 1 and 0 < miss_probability < 1):
         raise ValueError("The threshold and the miss probability must lie strictly between 0 and 1")
     rows = vector_rows(embeddings, id_column, vector_column)
-    usable = rows.where(F.col("vector").isNotNull())
-    distinct = usable.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("upper", "lower")))
+    usable = rows.where(F.col("vector").isNotNull()).withColumn("digest", digest)
+    distinct = usable.groupBy("digest", "vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    hashing = SignHash.sized_for(distinct.count(), threshold, miss_probability, seed)
-    found = store(_verify_tiles(_tiles(distinct, hashing, slice_size), hashing, threshold))
+    hashing = SignHash.sized_for(distinct.count(), threshold, miss_probability * (1 - _SKETCH_SHARE), seed)
+    radius = sketch_radius(threshold, miss_probability * _SKETCH_SHARE)
+    suspects = store(_screen_tiles(_tiles(distinct, hashing, slice_size), radius))
+    found = store(_verify_tiles(suspects.join(distinct.select("node", "copies", "vector"), "node"), hashing, threshold))
     classes = smallest_reachable(distinct, found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classes = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
 
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    linked = usable.join(classes, "vector").select("id", n_links.alias("n_links"), "component_id")
+    linked = look_up(usable.drop("vector"), classes, "digest", spread_by="id")
+    linked = linked.select("id", n_links.alias("n_links"), "component_id")
     alone = rows.where(F.col("vector").isNull()).select("id", F.lit(0), F.col("id").alias("component_id"))
     kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(False))
     return linked.union(alone).withColumn("kept", kept).withColumnRenamed("id", id_column)
 
 
 def _tiles(distinct: DataFrame, hashing: SignHash, slice_size: int) -> DataFrame:
-    """Each vector once per tile: per bucket that it shares, and per pair of its own slice with any slice."""
+    """Each vector's sketch once per tile: per table, and per pair of its own slice with any slice of its bucket."""
+    sketching = SignHash(SKETCH_BITS // 8, 8, hashing.seed + 1)
 
     def hash_vectors(vectors: pa.Array):
         dimensions = vectors.value_lengths().to_numpy()
         codes = np.zeros((len(vectors), hashing.tables), np.int64)
+        sketches = np.zeros((len(vectors), sketching.tables), np.uint8)
         for dimension in np.unique(dimensions):
             chosen = dimensions == dimension
-            codes[chosen] = hashing.codes(unit_rows(to_matrix(vectors.filter(chosen))), hashing.planes(dimension))
-        return dimensions, to_lists(codes.ravel(), np.arange(len(codes) + 1) * hashing.tables)
+            units = unit_rows(to_matrix(vectors.filter(chosen)))
+            codes[chosen] = hashing.codes(units, hashing.planes(dimension))
+            sketches[chosen] = sketching.codes(units, sketching.planes(dimension))
+        offsets = np.arange(len(codes) + 1) * hashing.tables
+        return dimensions, list(map(bytes, sketches)), to_lists(codes.ravel(), offsets)
 
-    def members(*carry: str) -> DataFrame:
-        outputs = {"dimension": "int", "codes": "array<long>"}
-        coded = map_rows(distinct, carry, [F.col("vector")], outputs, lambda: hash_vectors, slice_size=1 << 17)
-        return coded.select(*carry, "dimension", F.posexplode("codes").alias("table", "code"))
+    outputs = {"dimension": "int", "sketch": "binary", "codes": "array<long>"}
+    coded = map_rows(distinct, ["node"], [F.col("vector")], outputs, lambda: hash_vectors, slice_size=1 << 17)
+    members = coded.select("node", "sketch", "dimension", F.posexplode("codes").alias("table", "code"))
 
-    sizes = members().groupBy(*_BUCKET).count().where(F.col("count") > slice_size)
+    sizes = members.groupBy(*_BUCKET).count().where(F.col("count") > slice_size)
     crowded = store(sizes.select(*_BUCKET, F.ceil(F.col("count") / slice_size).alias("slices")))
-    rows = members("node", "copies", "vector").join(crowded, _BUCKET, "left").fillna(1, "slices")
+    rows = members.join(crowded, _BUCKET, "left").fillna(1, "slices")
     rows = rows.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     tile = {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
     return rows.withColumns(tile).drop("slices", "other")
 
 
+def _screen_tiles(tiles: DataFrame, radius: int) -> DataFrame:
+    """The members of each tile whose sketch is within the radius of one that the tile compares it with."""
+
+    def screen_tile(key: tuple, tile: pa.Table) -> pa.Table:
+        low, high = (part.as_py() for part in key[-2:])
+        bits = np.unpackbits(np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8))
+        signs, slices = bits.reshape(-1, SKETCH_BITS) * np.float32(2) - 1, tile["slice"].to_numpy()
+        rows, columns = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
+        close = (signs[rows] @ signs[columns].T >= SKETCH_BITS - 2 * radius) & (rows[:, None] != columns)
+        return tile.drop_columns("sketch").take(np.union1d(rows[close.any(axis=1)], columns[close.any(axis=0)]))
+
+    return tiles.groupBy(*_TILE).applyInArrow(screen_tile, tiles.drop("sketch").schema.toNullable())
+
+
 def _verify_tiles(tiles: DataFrame, hashing: SignHash, threshold: float) -> DataFrame:
     """Per tile and linked ``node``: the copies it is linked to as ``links``, and its ``root`` within the tile."""
     planes = {}
@@ -138,4 +176,4 @@ def _verify_tiles(tiles: DataFrame, hashing: SignHash, threshold: float) -> Data
         roots = nodes[local_roots(len(nodes), a, b)]
         return pa.table({"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]})
 
-    return tiles.groupBy(*_BUCKET, "low", "high").applyInArrow(verify_tile, "node long, links long, root long")
+    return tiles.groupBy(*_TILE).applyInArrow(verify_tile, "node long, links long, root long")

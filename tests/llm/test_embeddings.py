@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from barweave.llm.centroids import CentroidGraph, assign_lists, balanced_centroids, squared_distances
-from barweave.llm.embedding_dedup import SignHash, embedding_classes
+from barweave.llm.embedding_dedup import SKETCH_BITS, SignHash, embedding_classes, sketch_radius
 from barweave.llm.neighbours import IndexSettings, PostingIndex, nearest_neighbours
 from barweave.llm.vectors import unit_rows, vector_rows
 from tests.llm import brute_force
@@ -36,12 +36,23 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, slice_size):
     same(found, [*expected, *((number, 0, number, True) for number, _ in alone)])
 
 
-def test_pairs_right_at_the_threshold_are_missed_as_seldom_as_promised():
-    rng, hashing = np.random.default_rng(0), SignHash.sized_for(10**6, 0.9, 0.01)
+def differing_codes(hashing, cosine):
+    """For 5,000 random pairs of exactly this cosine, in which tables their codes differ."""
+    rng = np.random.default_rng(0)
     first, other = unit_rows(rng.normal(size=(5000, 64))), rng.normal(size=(5000, 64))
-    second = 0.9 * first + math.sqrt(0.19) * unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
-    codes = [hashing.codes(units, hashing.planes(64)) for units in (first, second)]
-    assert (codes[0] != codes[1]).all(axis=1).mean() < 0.015
+    across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
+    second = cosine * first + math.sqrt(1 - cosine**2) * across
+    return hashing.codes(first, hashing.planes(64)) != hashing.codes(second, hashing.planes(64))
+
+
+def test_pairs_right_at_the_threshold_are_missed_as_seldom_as_promised():
+    assert differing_codes(SignHash.sized_for(10**6, 0.9, 0.01), 0.9).all(axis=1).mean() < 0.015
+
+
+def test_sketches_let_pairs_at_the_threshold_through_and_stop_unrelated_ones():
+    single_signs = SignHash(SKETCH_BITS, 1, seed=1)
+    assert 0.002 < (differing_codes(single_signs, 0.9).sum(axis=1) > sketch_radius(0.9, 0.01)).mean() < 0.015
+    assert differing_codes(single_signs, 0.0).sum(axis=1).min() > sketch_radius(0.9, 1e-6)
 
 
 def test_lists_are_balanced_and_boundary_vectors_are_replicated():
