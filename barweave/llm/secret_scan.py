@@ -106,7 +106,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The documents, with all their columns, after replacing the findings whose verdict is not ``spared``.
 
-    Overlapping findings are replaced as one. Texts without such findings, null ones included, stay as they are.
+    Overlapping findings are replaced as one. Texts without such findings, null ones included, stay as they are;
+    in the others broken UTF-8 is replaced too. Every row stays, whatever its id and however often it is repeated.
     """
     findings = _judged_findings(documents, ownership, detectors, id_column, text_column)
     before = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -117,6 +118,8 @@ def redact_secrets(
 
     rows, plan = attach(documents, row_key(id_column, text_column), store(plans))
     text = named(text_column)
+    # Places were counted with broken UTF-8 replaced, so the text must be cut in that form too.
+    rows = rows.withColumn(text_column, F.when(plan.isNull(), text).otherwise(text_of(text_column)))
     parts = F.transform(plan["gaps"], lambda part: text.substr(part["first"] + 1, part["stop"] - part["first"]))
     redacted = F.concat_ws(replacement, parts, F.substr(text, plan["tail"] + 1))
     rows = rows.withColumn(text_column, F.when(plan.isNull(), text).otherwise(redacted))
