@@ -40,7 +40,10 @@ class Markers:
     strengths: np.ndarray
 
     def features(self, words: Words) -> SparseRows:
-        """One row per text and one column per marker."""
+        """One row per text and one column per marker.
+
+        A marker's hits count by their logarithm, so that one stem which many harmless words share cannot add up.
+        """
         text, kind, count = _vocabularies(words)
         hashes = _feature_hashes(words)
         columns = np.searchsorted(self.hashes, hashes)
@@ -49,7 +52,7 @@ class Markers:
         cells, cell = np.unique(text[entry] << 32 | columns[kind[entry], slot], return_inverse=True)
         rows, columns = cells >> 32, cells & 0xFFFFFFFF
         discount = (np.bincount(text)[rows] + _LENGTH_PRIOR) ** _LENGTH_POWER
-        values = np.bincount(cell, np.sqrt(count[entry])) * self.strengths[columns] / discount
+        values = (1 + np.log(np.bincount(cell, np.sqrt(count[entry])))) * self.strengths[columns] / discount
         return SparseRows(rows, columns, values, len(self.hashes))
 
 
