@@ -1,14 +1,19 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, pack.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus's tables, and works on
-all that the stage before it kept. All but the last return the columns of ``documents``.
+all that the stage before it kept. All but the last return the columns of ``documents``, and hand on any further
+columns unchanged, whatever their names. Texts of any length are read whole, and no rows give no rows.
+
+    python corpus_pipeline.py --data tables --output out
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barweave import storage
 from barweave.llm.frames import store_steps
 from barweave.llm.packing import pack_documents
 from barweave.llm.pretokens import vocabulary_path
@@ -18,30 +23,51 @@ from barweave.llm.secret_scan import redact_secrets
 from barweave.llm.simhash import drop_near_copies
 from barweave.llm.tables import read_documents
 from barweave.llm.toxicity import drop_toxic
+from barweave.plans.staged_run import Stage, run_stages
+from barweave.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels rejects."""
+    """Drop the documents that a model learned from the folder's labels rejects.
+
+    Each row is judged by its own text, so repeated rows and null ids fare like any others. Null and empty texts
+    count as texts without a sign of toxicity, and a document exactly on the threshold stays.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies.
+
+    Null, empty and blank texts are one class. Repeated rows become one, different texts that tie for the smallest
+    id all stay, and a null id is first only in a class without another.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 50 bytes or more of an earlier document, and drop documents that lose everything."""
+    """Cut out what repeats 50 bytes or more of an earlier document, and drop documents that lose everything.
+
+    Null and empty texts stay as they are, as do rows with a null id.
+    Rows that share an id, repeated ones included, take nothing from each other.
+    """
     return _recounted(remove_repeats(docs, min_length=50))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret that is not a widely copied example."""
+    """Replace every secret that is not a widely copied example.
+
+    Every row stays, null and empty texts unchanged. Null sources are one owner, and repeated rows count once.
+    """
     return _recounted(redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with their ids, in sequences of 2048 tokens."""
+    """Tokenize the documents and place their pieces, with their ids, in sequences of 2048 tokens.
+
+    Every row is packed, also a repeated one or one with a null id, and a null or empty text is the end id alone.
+    Equally long pieces are placed in order of id.
+    """
     return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), SEQUENCE_LIMITS, with_ids=True)
 
 
@@ -62,8 +88,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_steps(read_documents(spark, sf_dir), [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
 
 
+def run_to_folder(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result stays under ``output``, in a folder of the stage's name.
+
+    Run again for the same tables after a stop, it carries on with the first unfinished stage.
+    """
+    documents = read_documents(spark, sf_dir)
+    folders = [storage.output_folder(spark, output, name, sf_dir) for name, _ in STAGES]
+
+    def apply(place: int) -> None:
+        docs = spark.read.parquet(folders[place - 1]) if place else documents
+        STAGES[place][1](spark, docs, sf_dir).write.parquet(folders[place], mode="overwrite")
+
+    source = (storage.qualified(spark, sf_dir),)
+    chain = [Stage(name, folders[place], partial(apply, place), source) for place, (name, _) in enumerate(STAGES)]
+    return run_stages(spark, chain)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder that gets one table per stage")
+    arguments = parser.parse_args()
+    run_to_folder(build_session(), arguments.data, arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` in line with texts that may have changed."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()

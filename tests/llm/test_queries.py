@@ -106,6 +106,35 @@ def test_every_stage_of_the_pipeline_acts_on_what_was_planted(spark, sample_data
     same(packed.where("piece = 0").select("doc_id").collect(), docs.select("doc_id").collect())
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_null_empty_long_and_repeated_rows(spark, folder, name, stage):
+    repeated = (4, prose(4, 30, "aehinrt"))
+    given = [(1, None), (2, ""), (3, prose(5, 50_000, "aehinrt")), (None, prose(6, 30, "aehinrt")), repeated, repeated]
+    rows = spark.createDataFrame([(*row, None, None, None) for row in given], read_documents(spark, folder).schema)
+    result = stage(spark, with_clashes(rows), folder)
+    if name == "best_fit_packing":
+        same(result.where("piece = 0").select("doc_id").collect(), [row[:1] for row in given])
+    else:
+        kept = [given[0], *given[2:-1]] if name == "simhash_near_dedup" else given
+        same(result.select("doc_id", "text").collect(), kept)
+
+
+def test_a_stopped_pipeline_carries_on_with_the_unfinished_stage(spark, folder, documents, tmp_path, monkeypatch):
+    calls = []
+
+    def shift(spark, docs, sf_dir):
+        calls.append(docs.agg({"doc_id": "min"}).first()[0] - documents.index.min())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.withColumn("doc_id", docs["doc_id"] + 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shift), ("second", shift)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_to_folder(spark, folder, str(tmp_path))
+    result = corpus_pipeline.run_to_folder(spark, folder, str(tmp_path))
+    assert calls == [0, 1, 1] and sorted(row.doc_id for row in result.collect()) == sorted(documents.index + 2)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
