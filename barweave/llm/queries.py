@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barweave.llm.embedding_dedup import embedding_classes
+from barweave.llm.exact_dedup import exact_copies
 from barweave.llm.language import fit_languages, identify_languages
+from barweave.llm.lexical_search import search_documents
 from barweave.llm.neighbours import nearest_neighbours
 from barweave.llm.packing import SequenceLimits, pack_documents
 from barweave.llm.piece_codec import encode_pieces
@@ -13,7 +15,7 @@ from barweave.llm.pretokens import vocabulary_path
 from barweave.llm.repeated_passages import find_repeats
 from barweave.llm.secret_scan import DETECTORS, scan_secrets
 from barweave.llm.simhash import simhash_classes
-from barweave.llm.tables import read_documents, read_embeddings, read_labels
+from barweave.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels
 from barweave.llm.token_counts import count_tokens
 from barweave.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -43,6 +45,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are equal but for white space, and which one of them stays."""
+    return exact_copies(read_documents(spark, data_dir))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of three-word shingles, and its class of documents linked within two bits."""
     return simhash_classes(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
@@ -71,6 +78,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that BM25 ranks highest, which is where a leak of it would be."""
+    return search_documents(read_documents(spark, data_dir), read_benchmark(spark, data_dir), k=50)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes, words and SentencePiece tokens."""
     return count_tokens(read_documents(spark, data_dir), PieceModel.load(vocabulary_path(PIECE_VOCABULARY)))

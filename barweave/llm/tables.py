@@ -21,6 +21,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "labels", "doc_id", "toxic")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of an evaluation set: ``item_id`` and ``text``."""
+    return _read(spark, data_dir, "benchmark", "item_id", "text")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     rows = spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
     require_columns(rows, columns, name)

@@ -1,6 +1,9 @@
 """Slow and obvious versions of the corpus operators."""
 
+import hashlib
+import math
 import re
+from collections import Counter, defaultdict
 
 import xxhash
 
@@ -22,7 +25,7 @@ def smallest_ids(ids, links):
 
 def simhash(text, width=3):
     """The unsigned fingerprint, one bit at a time."""
-    words = re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    words = re.findall(r"[^\x20\x09-\x0d]+", lowered(text))
     shingles = [words[first : first + width] for first in range(max(len(words) - width + 1, bool(words)))]
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
@@ -66,3 +69,66 @@ def certain_secrets(text):
         if len(match[group]) >= shortest
     ]
     return sorted(found, key=lambda finding: finding[1])
+
+
+def lowered(text):
+    """The text with only A to Z in lower case."""
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
+def exact_groups(rows):
+    """For rows of an id and a text: the id, the id that stays, the group's size, whether it stays, and the digest."""
+    groups = defaultdict(list)
+    for number, text in sorted(rows, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0] or 0)):
+        groups[re.sub(r"[\x20\x09-\x0d]", "", text or "")].append(number)
+    return [
+        (number, ids[0], len(ids), place == 0, hashlib.sha256(bare.encode()).hexdigest())
+        for bare, ids in groups.items()
+        for place, number in enumerate(ids)
+    ]
+
+
+def ranked_documents(documents, items, k):
+    """For each item its id, and the rank, id and score of its best documents, one pair at a time."""
+
+    def terms(text):
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered(text)))
+
+    bags = [(number, terms(text)) for number, text in documents if terms(text)]
+    count, length = len(bags), sum(bag.total() for _, bag in bags)
+    holders = Counter(term for _, bag in bags for term in bag)
+
+    def score(wanted, bag):
+        norm = 50 + 50 * bag.total() * count // length
+        weights = {term: math.floor(1000 * math.log((2 * count + 2) / (2 * holders[term] + 1))) for term in wanted}
+        return sum(weights[term] * (10**9 * bag[term] // (1000 * bag[term] + 20 * norm)) for term in wanted)
+
+    hits = []
+    for item, text in items:
+        scores = sorted((-score(terms(text), bag), number) for number, bag in bags if number is not None)
+        hits += [(item, rank, number, -loss) for rank, (loss, number) in enumerate(scores[:k], 1) if loss]
+    return hits
+
+
+def is_one_edit(a, b):
+    """Whether two words differ by exactly one inserted, deleted or replaced character."""
+    if len(a) == len(b):
+        return sum(left != right for left, right in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def spelling_variants(words, min_length=6, min_count=5):
+    """Word, form, root, count, near words and the form's count, from all pairs of the vocabulary."""
+    counts = {word: n for word, n in Counter(words).items() if word and len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in counts if is_one_edit(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]

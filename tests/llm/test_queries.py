@@ -6,12 +6,13 @@ import subprocess
 import sys
 import zlib
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
-from barweave.llm import queries
+from barweave.llm import queries, queries_sql
 from barweave.llm.frames import share, store
 from barweave.llm.packing import SequenceLimits
 from barweave.llm.tables import read_documents
@@ -46,6 +47,20 @@ def test_the_secret_report_digests_the_certain_findings(spark, folder, documents
         assert set(spans) <= set(row.spans.split(","))
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(queries.exact_duplicates, queries_sql.EXACT_DUPLICATES), (queries.benchmark_search, queries_sql.BENCHMARK_SEARCH)],
+    ids=["exact_duplicates", "benchmark_search"],
+)
+def test_reports_equal_their_sql(spark, sample_data, query, sql):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(str(sample_data / "sf0.01" / f"{name}.parquet")).create_view(name)
+        expected, report = connection.sql(sql), query(spark, str(sample_data / "sf0.01"))
+        assert report.columns == expected.columns and len(expected) >= 1000
+        same(report.collect(), expected.fetchall())
+
+
 def test_the_passage_report_digests_what_is_left(spark, folder, documents):
     rows, expected = [(number, text.encode()) for number, text in documents.text.items()], []
     for (number, text), ranges in zip(rows, brute_force.repeated_ranges(rows, 50)):
