@@ -110,8 +110,9 @@ def redact_secrets(
     in the others broken UTF-8 is replaced too. Every row stays, whatever its id and however often it is repeated.
     """
     findings = _judged_findings(documents, ownership, detectors, id_column, text_column)
+    hidden = findings.where(~F.col("verdict").isin(list(spared))).select("key", "bytes.*")
     before = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    hidden = findings.where(~F.col("verdict").isin(list(spared))).withColumn("reach", F.max("end").over(before))
+    hidden = hidden.withColumn("reach", F.max("end").over(before))
     gap = F.struct(F.coalesce("reach", F.lit(0)).alias("first"), F.col("start").alias("stop"))
     gaps = F.sort_array(F.collect_list(F.when(gap["first"] <= gap["stop"], gap)))
     plans = hidden.groupBy("key").agg(F.struct(gaps.alias("gaps"), F.max("end").alias("tail")).alias("value"))
@@ -120,8 +121,13 @@ def redact_secrets(
     text = named(text_column)
     # Places were counted with broken UTF-8 replaced, so the text must be cut in that form too.
     rows = rows.withColumn(text_column, F.when(plan.isNull(), text).otherwise(text_of(text_column)))
-    parts = F.transform(plan["gaps"], lambda part: text.substr(part["first"] + 1, part["stop"] - part["first"]))
-    redacted = F.concat_ws(replacement, parts, F.substr(text, plan["tail"] + 1))
+
+    def without_findings(data: Column) -> Column:
+        parts = F.transform(plan["gaps"], lambda part: data.substr(part["first"] + 1, part["stop"] - part["first"]))
+        return F.concat_ws(replacement, parts.cast("array<string>"), F.substr(data, plan["tail"] + 1).cast("string"))
+
+    # Bytes are cut without a walk from the text's start, and as a lambda's argument they are copied only once.
+    redacted = F.transform(F.array(text.cast("binary")), without_findings)[0]
     rows = rows.withColumn(text_column, F.when(plan.isNull(), text).otherwise(redacted))
     return rows.select(*map(named, documents.columns))
 
@@ -165,9 +171,11 @@ def _candidates(documents, ownership, detectors, id_column, text_column) -> Data
         .distinct()
     )
     so_far = Window.partitionBy(*origin, "detector").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
+    ends = {"end": F.col("gap") + F.col("length"), "end_byte": F.col("gap_bytes") + F.col("length_bytes")}
+    placed = matches.withColumns({name: F.sum(advance).over(so_far) for name, advance in ends.items()})
     found = placed.where(F.col("secret").isNotNull()).withColumn("start", F.col("end") - F.col("length"))
-    return found.select(*origin, "detector", "start", "end", "secret", "looks_live")
+    in_bytes = F.struct((F.col("end_byte") - F.col("length_bytes")).alias("start"), F.col("end_byte").alias("end"))
+    return found.select(*origin, "detector", "start", "end", in_bytes.alias("bytes"), "secret", "looks_live")
 
 
 def _matches(text: Column, detector: Detector) -> Column:
@@ -185,6 +193,8 @@ def _matches(text: Column, detector: Detector) -> Column:
         return F.struct(
             F.length(part["gap"]).alias("gap"),
             F.length(part["whole"]).alias("length"),
+            F.octet_length(part["gap"]).alias("gap_bytes"),
+            F.octet_length(part["whole"]).alias("length_bytes"),
             F.when(F.length(value) >= detector.min_length, F.unhex(F.sha2(value, 256))).alias("secret"),
             (is_varied & ~value.rlike(_PLACEHOLDER)).alias("looks_live"),
         )
