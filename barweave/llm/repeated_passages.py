@@ -13,7 +13,9 @@ Hashes only decide where text goes; matches are decided on the bytes. Before eac
 combined into their earliest one, so a group of copies adds one passage per task and not one per document.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -69,25 +71,27 @@ def remove_repeats(
     group_bytes: int = 1 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
+    indivisible: Sequence[str] = (),
 ) -> DataFrame:
     """The documents, with all their columns, after cutting out what :func:`find_repeats` removes.
 
-    A character that loses some of its bytes goes entirely, so texts stay valid UTF-8. A document that loses all
-    its text is dropped; null and empty texts stay as they are.
+    A match of one of the ``indivisible`` patterns that loses any byte goes entirely, so that no part of a secret is
+    left without the rest that shows it to be one. So does a character, which leaves cut texts valid UTF-8. A
+    document that loses all its text is dropped. Texts that lose nothing stay as they are, null or broken ones too.
     """
     marks = _marks(documents, min_length, block_bytes, group_bytes, id_column, text_column)
     marked, spans = attach(documents, row_key(id_column, text_column), marks)
 
     def cut(texts: pa.Array, marks: pa.Array):
         texts, removed = texts.to_pylist(), _maximal_ranges(marks)
-        kept = [text and _without_ranges(text, ranges).decode(errors="ignore") for text, ranges in zip(texts, removed)]
+        kept = [_cut_text(text, ranges, indivisible) if ranges else text for text, ranges in zip(texts, removed)]
         return [[(text, bool(text) or not ranges) for text, ranges in zip(kept, removed)]]
 
     others = [name for name in documents.columns if name != text_column]
     result = spare_name(documents, "result")
     inputs = [named(text_column).cast("binary"), spans]
-    rows = map_rows(marked, others, inputs, {result: "struct<text: string, stays: boolean>"}, lambda: cut)
-    rows = rows.where(F.col(result)["stays"]).withColumn(text_column, F.col(result)["text"])
+    rows = map_rows(marked, others, inputs, {result: "struct<text: binary, stays: boolean>"}, lambda: cut)
+    rows = rows.where(F.col(result)["stays"]).withColumn(text_column, F.col(result)["text"].cast("string"))
     return rows.select(*map(named, documents.columns))
 
 
@@ -237,17 +241,30 @@ def _match_in_shards(passages: DataFrame, window: int, shard_bytes: int) -> Data
 
 
 def _maximal_ranges(marks: pa.Array) -> list[list[tuple[int, int]]]:
-    """Each document's sorted ranges, joined where they touch or overlap."""
-    merged = [[] for _ in range(len(marks))]
-    document = np.repeat(np.arange(len(marks)), marks.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (column.to_numpy().tolist() for column in marks.flatten().flatten())
-    for number, start, end in zip(document.tolist(), starts, ends):
-        ranges = merged[number]
-        if ranges and start <= ranges[-1][1]:
-            ranges[-1] = (ranges[-1][0], max(ranges[-1][1], end))
+    offsets = offsets_of(marks.value_lengths().fill_null(0).to_numpy()).tolist()
+    ranges = list(zip(*(column.to_numpy().tolist() for column in marks.flatten().flatten())))
+    return [_joined(ranges[first:stop]) for first, stop in zip(offsets, offsets[1:])]
+
+
+def _cut_text(text: bytes, ranges: Sequence[tuple[int, int]], indivisible: Sequence[str]) -> bytes:
+    def is_touched(start: int, end: int) -> bool:
+        place = bisect_right(ranges, start, key=lambda removed: removed[1])
+        return place < len(ranges) and ranges[place][0] < end
+
+    matches = _joined(match.span() for pattern in indivisible for match in re.finditer(pattern.encode(), text))
+    widened = _joined([*ranges, *(match for match in matches if is_touched(*match))])
+    return _without_ranges(text, widened).decode(errors="ignore").encode()
+
+
+def _joined(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, joined where they touch or overlap."""
+    joined = []
+    for start, end in sorted(ranges):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], end))
         else:
-            ranges.append((start, end))
-    return merged
+            joined.append((start, end))
+    return joined
 
 
 def _without_ranges(text: bytes, ranges: Sequence[tuple[int, int]]) -> bytes:

@@ -85,3 +85,16 @@ def test_removal_keeps_columns_and_valid_text_and_drops_emptied_documents(spark)
 @pytest.mark.parametrize("rows", [[], [(1, "too short")], [(1, prose(0, 50))]], ids=["none", "short", "single"])
 def test_a_corpus_without_repeats_loses_nothing(spark, rows):
     assert [row.removed for row in find_repeats(corpus(spark, rows)).collect()] == [[] for _ in rows]
+
+
+def test_overlapping_indivisible_matches_go_together_and_untouched_ones_stay(spark):
+    documents = corpus(spark, [(1, "shared head a1"), (2, "shared head a12b34 own a56b78")])
+    left = remove_repeats(documents, min_length=10, indivisible=[r"a\d+b", r"b\d+"]).select("doc_id", "text")
+    same(left.collect(), [(1, "shared head a1"), (2, " own a56b78")])
+
+
+def test_broken_utf8_stays_in_a_text_that_loses_nothing(spark):
+    # Deliberately corrupted texts, made up for the test.
+    raw = spark.createDataFrame([(1, b"\xff a shared passage"), (2, b"\xfe!a shared passage")], "doc_id long, text binary")
+    left = remove_repeats(raw.withColumn("text", raw["text"].cast("string")), min_length=10)
+    same(left.selectExpr("doc_id", "binary(text)").collect(), [(1, b"\xff a shared passage"), (2, b"!")])
