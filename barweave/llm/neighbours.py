@@ -5,56 +5,64 @@ its nearest centroids through an in-memory graph and scans the lists whose dista
 nearest one's (Chen and others, "SPANN", 2021). One added coordinate gives all vectors the same length, which turns
 the largest inner product into the smallest distance (Bachrach and others, 2014).
 
-How many lists a query needs depends on how clustered the data is, so the beam width and the ratio are not fixed:
+The number of lists follows the table, so their centroids form a tree of cells with one root per vector length. Tasks
+fit each cell's centroids, and vectors and queries pass down the levels by shuffles. No part of the index is
+collected or broadcast.
+
+How many lists a query needs depends on how clustered the data is, so the beam width and the ratios are not fixed:
 they are set from the exact neighbours of a bounded number of the queries, to reach a stated recall.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barweave.llm.arrays import changes, from_lists, offsets_of, spread, to_lists
-from barweave.llm.centroids import CentroidGraph, assign_lists, balanced_centroids
-from barweave.llm.frames import bounded_sample, map_rows, share, slices, store
-from barweave.llm.vectors import to_matrix, unit_rows, vector_rows
-
-_HITS = "query_id long, ids array<long>, scores array<double>"
+from barweave.llm.best_hits import HITS, Scan, merge_hits, merged, ranked
+from barweave.llm.frames import bounded_sample, look_up, slices, store
+from barweave.llm.index_cells import CENTROIDS, Cell, assign_children, fit_centroids
+from barweave.llm.vectors import to_matrix, vector_rows
 
-_VECTORS_AT_ONCE = 256
-_PAIRS_AT_ONCE = 8192
+_COMPONENTS_AT_ONCE = 1 << 17
 
-# Matrix products round differently from place to place, so they only shortlist, with this relative margin.
-_ROUNDING = 1e-12
+# A cell that has come out larger than planned may have this many times the usual number of children.
+_OVERGROWTH = 4
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """How an index is laid out. Centroids are fitted on at most ``sample_size`` vectors; every vector is indexed.
+    """How an index is laid out. A cell's centroids are fitted on about ``sample_size`` vectors at most.
 
-    There is one list per ``list_size`` vectors, up to ``max_lists``. A vector is in at most ``replicas`` lists,
-    whose centroids are at most ``1 + slack`` times as far as the nearest. A task scans about ``page_size``
-    postings: several neighbouring lists, or an even share of one that has grown larger.
+    Every vector is indexed. There is one list per ``list_size`` vectors, under as many levels of cells with
+    ``fanout`` children as that takes. A vector is in at most ``replicas`` lists, whose centroids are at most
+    ``1 + slack`` times as far as the nearest. A task takes about ``page_size`` vectors and queries at a time.
     """
 
     list_size: int = 64
-    max_lists: int = 8192
-    sample_size: int = 65_536
+    fanout: int = 128
+    sample_size: int = 16_384
     replicas: int = 4
     slack: float = 0.1
-    page_size: int = 8192
+    page_size: int = 16_384
     seed: int = 0
 
+    def __post_init__(self):
+        if self.fanout < 2 or self.sample_size < 100:
+            raise ValueError("A cell needs at least two children, and a sample of a hundred vectors")
+
 
 @dataclass(frozen=True)
 class Probing:
-    """A search keeps the ``width`` nearest centroids, and scans those within ``ratio`` times the least distance."""
+    """A search keeps the ``width`` nearest centroids of a cell, and follows those within their level's ratio."""
 
     width: int
-    ratio: float
+    ratios: Sequence[float]
 
 
 def nearest_neighbours(
@@ -68,241 +76,204 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, the row's id and the exact ``score``.
 
-    Nearness is the double-precision inner product, with ties to the smaller id. A query never finds its own id, and
-    gets every candidate if there are fewer than ``k``.
+    Nearness is the double-precision inner product, with ties to the smaller id. A query's candidates are all rows
+    whose vector is as long as its own, but for its own id, and it gets every one if there are fewer than ``k``.
 
-    Rows take no part if their id is null, if their vector is null or zero or has null or non-finite components, or
-    if its length is not the most common one. Rows that share an id count as one, with their best score. Other
-    columns are ignored, and no candidates or no queries give no rows.
+    Rows take no part if their id is null, or if their vector is null or zero or has null or non-finite components.
+    Rows that share an id count as one, with their best score. Other columns are ignored, and no candidates or no
+    queries give no rows.
     """
     rows, asked = (vector_rows(table, id_column, vector_column).dropna() for table in (embeddings, queries))
-    if rows.isEmpty():
-        hits = _ranked(embeddings.sparkSession.createDataFrame([], _HITS))
-    else:
-        index = PostingIndex.build(rows, settings)
-        hits = index.search(asked, k, index.calibrate(asked, k, recall))
-    return hits.withColumnRenamed("id", id_column)
+    index = PostingIndex.build(rows, settings)
+    return index.search(asked, k, index.calibrate(asked, k, recall)).withColumnRenamed("id", id_column)
 
 
 def exact_neighbours(rows: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     """The true neighbours of a few queries, by one pass over all rows; both have an ``id`` and a ``vector``."""
-    shared = rows.sparkSession.sparkContext.broadcast((queries["id"].to_numpy(), to_matrix(queries["vector"])))
+    shared = rows.sparkSession.sparkContext.broadcast(_by_length(queries))
 
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (query_ids, asked), best = shared.value, []
-        for batch in slices(batches, 1, 8 * _VECTORS_AT_ONCE * asked.shape[1]):
-            scan = _Scan(query_ids, asked, batch["id"].to_numpy(), to_matrix(batch["vector"]), k)
-            scan.compare(np.arange(len(asked)), np.arange(len(batch)))
-            best = [_merge_hits(pa.Table.from_batches([*best, scan.hits()]), k)]
+        best = []
+        for batch in slices(batches, 1, _COMPONENTS_AT_ONCE):
+            for length, members in _by_length(batch).items():
+                if asked := shared.value.get(length):
+                    scan = Scan(*asked, *members, k)
+                    scan.compare(np.arange(len(asked[0])), np.arange(len(members[0])))
+                    best = [merge_hits(pa.Table.from_batches([*best, scan.hits()]), k)]
         yield from best
 
-    return _ranked(_merged(rows.select("id", "vector").mapInArrow(scan_all, _HITS), k))
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """What every task knows of an index; its size is bounded by the number of lists."""
-
-    graph: CentroidGraph
-    sizes: np.ndarray
-    first_pages: np.ndarray
-    page_counts: np.ndarray
-
-    def nearby(self, queries: np.ndarray, width: int, postings: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lists by distance, and their distance ratios, which are 0 until that many postings are covered."""
-        lists, distances = self.graph.search(np.pad(unit_rows(queries), ((0, 0), (0, 1))), width)
-        ratios = np.sqrt(distances / np.maximum(distances[:, :1], _ROUNDING))
-        return lists, np.where(np.cumsum(self.sizes[lists], axis=1) - self.sizes[lists] < postings, 0, ratios)
+    return ranked(merged(rows.select("id", "vector").mapInArrow(scan_all, HITS), k))
 
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """Stored posting lists over rows of an ``id`` and a usable ``vector``, which any number of searches can share."""
+    """Stored cells and postings over rows of an ``id`` and a usable ``vector``, which any number of searches can share.
 
-    rows: DataFrame
+    Each of the ``levels`` has a row per cell. A row of ``postings`` has its last ``cell``, and a ``path`` of the
+    children that it went to on each level. Those on the last level are its lists.
+    """
+
+    levels: Sequence[DataFrame]
     postings: DataFrame
-    layout: _Layout
-    dimension: int
-    replicas: int
+    settings: IndexSettings
 
     @classmethod
     def build(cls, rows: DataFrame, settings: IndexSettings = IndexSettings()) -> "PostingIndex":
-        """Index all rows whose vector has the most common length."""
-        context = rows.sparkSession.sparkContext
-        norm = F.aggregate("vector", F.lit(0.0), F.hypot)
-        shapes = rows.groupBy(F.size("vector").alias("dimension")).agg(F.count("*").alias("rows"), F.max(norm))
-        dimension, count, longest = shapes.orderBy(F.desc("rows"), "dimension").first()
-        rows = rows.where(F.size("vector") == dimension)
-
-        def on_sphere(vectors) -> np.ndarray:
-            scaled = to_matrix(vectors) / longest
-            return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))])
-
-        sample = on_sphere(bounded_sample(rows, "id", count, settings.sample_size).toArrow().sort_by("id")["vector"])
-        lists = min(-(-count // settings.list_size), settings.max_lists, len(sample))
-        fitted = context.broadcast(balanced_centroids(sample, lists, np.random.default_rng(settings.seed)))
-
-        def assign(vectors: pa.Array):
-            chosen = assign_lists(on_sphere(vectors), fitted.value, settings.replicas, settings.slack)
-            return [to_lists(chosen[chosen >= 0], offsets_of((chosen >= 0).sum(axis=1)))]
-
-        outputs, slice_size = {"lists": "array<int>"}, _VECTORS_AT_ONCE * dimension
-        stored = store(map_rows(rows, ["id", "vector"], [F.col("vector")], outputs, lambda: assign, slice_size))
-        used = stored.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow().sort_by("list")
-        numbers, sizes = used["list"].to_numpy(), used["count"].to_numpy()
-        layout = _Layout(CentroidGraph.build(fitted.value[numbers]), sizes, *_pages(sizes, settings.page_size))
-
-        places = {"list": np.arange(len(sizes)), "first": layout.first_pages, "pages": layout.page_counts}
-        places = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"fitted": numbers} | places)))
-        postings = stored.select("id", "vector", F.explode("lists").alias("fitted")).join(places, "fitted")
-        page = F.col("first") + F.pmod(F.xxhash64("id"), "pages")
-        postings = postings.select(page.alias("page"), "list", "id", "vector")
-        return cls(stored, postings, layout, dimension, settings.replicas)
+        """Index all rows."""
+        rows = store(_at_root(rows).withColumn("path", F.array().cast("array<array<int>>")))
+        largest = rows.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
+        depth = next(levels for levels in count(1) if settings.list_size * settings.fanout**levels >= largest)
+        levels = []
+        for below in reversed(range(depth)):
+            centroids = store(_centroids(rows, settings.list_size * settings.fanout**below, settings))
+            assign = partial(assign_children, 1 if below else settings.replicas, settings.slack)
+            rows = store(_in_cells(rows, centroids, settings, assign, f"{rows.schema.toDDL()}, homes array<int>"))
+            children = rows.groupBy("cell", F.col("homes")[0].alias("child")).count()
+            sizes = children.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("child", "count"))).alias("sizes"))
+            levels.append(store(centroids.join(sizes, "cell")))
+            cell = F.xxhash64("cell", F.col("homes")[0]) if below else F.col("cell")
+            rows = rows.withColumns({"cell": cell, "path": F.array_append("path", F.col("homes"))}).drop("homes")
+        return cls(levels, rows, settings)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_size: int = 256) -> Probing:
         """The probing that finds a share ``recall`` of the true neighbours of at most ``sample_size`` queries."""
-        layout, width = self.layout, self._enough_postings(k)
-        queries = queries.where(F.size("vector") == self.dimension)
-        sample = bounded_sample(queries, "id", queries.count(), sample_size).toArrow().sort_by("id")
-        truth = exact_neighbours(self.rows, sample, k).select("query_id", "id").toArrow() if len(sample) else ()
-        if not len(truth):
-            return Probing(width, 1.0)
-        truth = queries.sparkSession.createDataFrame(truth.append_column("pair", [np.arange(len(truth))]))
-        homes = self.postings.join(F.broadcast(truth), "id").select("pair", "query_id", "list").distinct().toArrow()
-        pairs, query_ids, lists = (column.to_numpy() for column in homes.columns)
-        asking = np.searchsorted(sample["id"].to_numpy(), query_ids)
-
-        while True:
-            found, ratios = layout.nearby(to_matrix(sample["vector"]), width, self._enough_postings(k))
-            by_list = np.full((len(sample), len(layout.sizes)), np.inf)
-            np.put_along_axis(by_list, found, ratios, axis=1)
-            needed = np.full(pairs.max() + 1, np.inf)
-            np.minimum.at(needed, pairs, by_list[asking, lists])
-            ratio = np.sort(needed)[min(int(recall * len(needed)), len(needed) - 1)]
-            if ratio < np.inf:
-                return Probing(width, float(ratio))
-            width *= 2
+        widths = [(k + 1) << doubling for doubling in range((_OVERGROWTH * self.settings.fanout // k).bit_length() + 1)]
+        needed = self._ratios_needed(store(bounded_sample(queries, "id", queries.count(), sample_size)), k, widths)
+        if not len(needed):
+            return Probing(widths[0], [1.0] * len(self.levels))
+        enough = min(int(recall * len(needed)), len(needed) - 1)
+        place = np.flatnonzero(np.isfinite(needed).all(axis=1).sum(axis=0) > enough)[0]
+        reachable = needed[np.isfinite(needed[..., place]).all(axis=1), :, place]
+        # The pairs given up are those that stand out most on any level, so all levels lose about equally many.
+        easiest_first = reachable.argsort(axis=0).argsort(axis=0).max(axis=1).argsort(kind="stable")
+        return Probing(widths[place], reachable[easiest_first[: enough + 1]].max(axis=0).tolist())
 
     def search(self, queries: DataFrame, k: int, probing: Probing) -> DataFrame:
         """``query_id``, ``rank``, ``id`` and ``score`` of the nearest rows in the lists that each query probes."""
-        shared, enough, dimension = share(queries.sparkSession, self.layout), self._enough_postings(k), self.dimension
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """One row per query and page, naming the lists to scan there."""
-            layout = shared.value
-            for batch in slices(batches, 1, _VECTORS_AT_ONCE // 4 * dimension):
-                found, ratios = layout.nearby(to_matrix(batch["vector"]), probing.width, enough)
-                query, lists = np.nonzero(ratios <= probing.ratio)[0], found[ratios <= probing.ratio]
-                probe, part = spread(layout.page_counts[lists])
-                probes = np.stack([lists[probe], layout.first_pages[lists[probe]] + part, query[probe]])
-                lists, pages, query = probes[:, np.lexsort(probes)]
-                firsts = np.flatnonzero(changes(query, pages))
-                routed = batch.take(query[firsts]).append_column("page", pa.array(pages[firsts]))
-                yield routed.append_column("lists", to_lists(lists, np.append(firsts, len(lists))))
-
-        def scan_page(probes: pa.Table, postings: pa.Table) -> pa.Table:
-            asked, vectors = to_matrix(probes["vector"]), to_matrix(postings["vector"])
-            scan = _Scan(probes["id"].to_numpy(), asked, postings["id"].to_numpy(), vectors, k)
-            wanted, counts = from_lists(probes["lists"])
-            asking, stored = np.repeat(np.arange(len(probes)), counts), postings["list"].to_numpy()
-            for number in np.intersect1d(wanted, stored):
-                scan.compare(asking[wanted == number], np.flatnonzero(stored == number))
+
+        def scan_lists(probes: pa.Table, postings: pa.Table, lists: Iterator[tuple]) -> pa.Table:
+            scan = Scan(*_ids_and_matrix(probes), *_ids_and_matrix(postings), k)
+            for asking, members in lists:
+                scan.compare(asking, members)
             return pa.Table.from_batches([scan.hits()])
 
-        queries = queries.where(F.size("vector") == dimension).select("id", "vector")
-        probes = queries.mapInArrow(route, f"{queries.schema.toDDL()}, page long, lists array<long>")
-        probes, postings = _split_busy_pages(store(probes), self.postings)
-        pages = probes.groupBy("page", "share").cogroup(postings.groupBy("page", "share"))
-        return _ranked(_merged(pages.applyInArrow(scan_page, _HITS), k))
-
-    def _enough_postings(self, k: int) -> int:
-        """So many postings hold ``k`` rows besides the query's own, however they are replicated."""
-        return (k + 1) * self.replicas
-
-
-class _Scan:
-    """Collects the best pairs of some queries and vectors, block by block, in bounded memory."""
-
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self._query_ids, self._queries, self._ids, self._vectors, self._k = query_ids, queries, ids, vectors, k
-        self._margins = _ROUNDING * np.abs(queries).sum(axis=1) * np.abs(vectors).max(initial=0)
-        self._floors = np.full(len(queries), -np.inf)
-        self._shortlist, self._listed = [], 0
-        self._best = _top_hits(ids[:0], ids[:0], np.empty(0), k)
-
-    def compare(self, queries: np.ndarray, members: np.ndarray) -> None:
-        """Shortlist the members that could be among each query's best."""
-        # The query's own id and repeated ids take places among the best without filling them.
-        depth = self._k + 1 + len(members) - len(np.unique(self._ids[members]))
-        for block in np.array_split(queries, len(queries) // _VECTORS_AT_ONCE + 1):
-            scores = self._queries[block] @ self._vectors[members].T
-            if depth < len(members):
-                floors = np.partition(scores, -depth)[:, -depth] - self._margins[block]
-                self._floors[block] = np.fmax(self._floors[block], floors)
-            rows, columns = np.nonzero(scores >= self._floors[block, None])
-            self._shortlist.append((block[rows], members[columns], scores[rows, columns]))
-            self._listed += len(rows)
-            if self._listed > 128 * _PAIRS_AT_ONCE:
-                self.hits()
-
-    def hits(self) -> pa.RecordBatch:
-        """Each query's best so far, scored by a sum whose order is the same for every pair."""
-        if self._shortlist:
-            queries, members, scores = map(np.concatenate, zip(*self._shortlist))
-            counts = (scores >= self._floors[queries]) & (self._query_ids[queries] != self._ids[members])
-            queries, members = queries[counts], members[counts]
-            blocks = np.array_split(np.arange(len(queries)), len(queries) // _PAIRS_AT_ONCE + 1)
-            scores = [(self._queries[queries[at]] * self._vectors[members[at]]).sum(axis=1) for at in blocks]
-            found = _top_hits(self._query_ids[queries], self._ids[members], np.concatenate(scores), self._k)
-            self._best = _merge_hits(pa.Table.from_batches([self._best, found]), self._k)
-            self._shortlist, self._listed = [], 0
-        return self._best
-
-
-def _pages(sizes: np.ndarray, page_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each list's first page and number of pages. Small lists share a page with their neighbours."""
-    return offsets_of(sizes)[:-1] // page_size, np.maximum(sizes // page_size, 1)
-
-
-def _split_busy_pages(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deal a page's queries into shares of a bounded size, and repeat its postings for each share."""
-    shares = store(probes.groupBy("page").agg(F.ceil(F.count("*") / _PAIRS_AT_ONCE).alias("shares")))
-    probes = probes.join(shares, "page").withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
-    postings = postings.join(shares, "page").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    return probes.drop("shares"), postings.drop("shares")
-
-
-def _top_hits(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
-    """One row per query, in order of id, with its ``k`` best distinct ids."""
-    order = np.lexsort((-scores, ids, query_ids))
-    order = order[changes(query_ids[order], ids[order])]
-    order = order[np.lexsort((-scores[order], query_ids[order]))]
-    counts = np.diff(np.flatnonzero(changes(query_ids[order])), append=len(order))
-    order, offsets = order[spread(counts)[1] < k], offsets_of(np.minimum(counts, k))
-    lists = {"ids": to_lists(ids[order], offsets), "scores": to_lists(scores[order], offsets)}
-    return pa.record_batch({"query_id": query_ids[order[offsets[:-1]]]} | lists)
-
-
-def _merge_hits(hits: pa.Table, k: int) -> pa.RecordBatch:
-    ids, counts = from_lists(hits["ids"])
-    return _top_hits(np.repeat(hits["query_id"].to_numpy(), counts), ids, from_lists(hits["scores"])[0], k)
-
-
-def _merged(hits: DataFrame, k: int) -> DataFrame:
-    """Fold each query's partial results into one as they stream by, however many there are."""
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            merged = _merge_hits(pa.concat_tables(map(pa.table, [*unfinished, batch]), promote_options="default"), k)
-            yield merged.slice(0, len(merged) - 1)
-            unfinished = [merged.slice(len(merged) - 1)]
-        yield from unfinished
-
-    return hits.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(fold, _HITS)
-
-
-def _ranked(hits: DataFrame) -> DataFrame:
-    places = hits.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")).alias("place", "hit"))
-    found = F.col("hit.ids").alias("id"), F.col("hit.scores").alias("score")
-    return places.select("query_id", (F.col("place") + 1).alias("rank"), *found)
+        return ranked(merged(self._visit_lists(queries, k, probing, scan_lists, HITS), k))
+
+    def comparisons(self, queries: DataFrame, k: int, probing: Probing) -> int:
+        """How many postings a search would score. Brute force scores the rows times the queries."""
+
+        def tally(probes: pa.Table, postings: pa.Table, lists: Iterator[tuple]) -> pa.Table:
+            return pa.table({"pairs": [sum(len(asking) * len(members) for asking, members in lists)]})
+
+        return self._visit_lists(queries, k, probing, tally, "pairs long").agg(F.sum("pairs")).first()[0] or 0
+
+    def _ratios_needed(self, queries: DataFrame, k: int, widths: Sequence[int]) -> np.ndarray:
+        """Per true neighbour, level and width, the ratio at which its query would go on towards it."""
+        truth = store(exact_neighbours(self.postings, queries.toArrow(), k).select("query_id", "id"))
+        paths = self.postings.select("id", "path", F.size("vector").alias("length")).join(F.broadcast(truth), "id")
+        paths = paths.groupBy("query_id", F.col("id").alias("found"), "length").agg(F.min("path").alias("path"))
+        is_own = (F.col("query_id") == F.col("id")) & (F.col("length") == F.size("vector"))
+        probes = _probes(queries, k).join(paths, is_own).withColumn("needed", F.array().cast("array<double>"))
+
+        def measure(probes: pa.Table, cell: pa.Table) -> pa.Table:
+            ratios, reference = Cell(cell).ratios_needed(probes, widths)
+            return probes.append_column("ratios", pa.array(list(ratios))).append_column("nearest", pa.array(reference))
+
+        for depth, cells in enumerate(self.levels):
+            probes = store(probes.withColumn("homes", F.col("path")[depth]))
+            schema = f"{probes.schema.toDDL()}, ratios array<double>, nearest double"
+            onward = {"cell": F.xxhash64("cell", F.col("homes")[0]), "reference": F.col("nearest")}
+            probes = _in_cells(probes, cells, self.settings, measure, schema).withColumns(onward)
+            probes = probes.withColumn("needed", F.concat("needed", "ratios")).drop("ratios", "nearest")
+        needed = probes.select("draw", "found", "needed").toArrow().sort_by([("draw", "ascending"), ("found", "ascending")])
+        return to_matrix(needed["needed"]).reshape(-1, len(self.levels), len(widths))
+
+    def _visit_lists(self, queries: DataFrame, k: int, probing: Probing, visit: Callable, schema: str) -> DataFrame:
+        """Call ``visit`` with a share of a last cell's probes, a page of its postings, and who meets in which list."""
+        probes = store(_probes(queries, k))
+        for cells, ratio in zip(self.levels[:-1], probing.ratios):
+            route, columns = partial(_routed, probing.width, ratio), f"{probes.schema.toDDL()}, child int"
+            routed = _in_cells(probes, cells, self.settings, route, columns)
+            probes = store(routed.withColumn("cell", F.xxhash64("cell", "child")).drop("child"))
+
+        def meet(asked: pa.Table, postings: pa.Table) -> pa.Table:
+            is_probe = pc.is_valid(asked["id"])
+            probes = asked.filter(is_probe)
+            if not (len(probes) and len(postings)):
+                return pa.table({})
+            routes = Cell(asked.filter(pc.invert(is_probe))).route(probes, probing.width, probing.ratios[-1])
+            asking, wanted = routes["probe"].to_numpy(), routes["child"].to_numpy()
+            members, homes = (read(postings["homes"]).to_numpy() for read in (pc.list_parent_indices, pc.list_flatten))
+            lists = ((asking[wanted == home], members[homes == home]) for home in np.intersect1d(wanted, homes))
+            return visit(probes, postings, lists)
+
+        postings = self.postings.withColumn("homes", F.element_at("path", -1)).drop("path")
+        size, tile = self.settings.page_size, ["cell", "share", "page"]
+        grid = store(_parts(probes, size, "shares").join(_parts(postings, size, "pages"), "cell"))
+        probes = _dealt(look_up(probes, grid, "cell", "draw"), "share")
+        asked = probes.unionByName(_repeated(self.levels[-1].join(grid, "cell"), "share"), allowMissingColumns=True)
+        postings = _repeated(_dealt(look_up(postings, grid, "cell", "draw"), "page"), "share")
+        return _repeated(asked, "page").groupBy(*tile).cogroup(postings.groupBy(*tile)).applyInArrow(meet, schema)
+
+
+def _at_root(rows: DataFrame) -> DataFrame:
+    """The distinct rows in the root ``cell`` of their length, with a ``draw`` that deals them into parts."""
+    placed = {"cell": F.size("vector").cast("long"), "draw": F.xxhash64("id", "vector")}
+    return rows.select("id", "vector").distinct().withColumns(placed)
+
+
+def _probes(queries: DataFrame, k: int) -> DataFrame:
+    return _at_root(queries).withColumns({"owed": F.lit(k + 1).cast("long"), "reference": F.lit(np.nan)})
+
+
+def _routed(width: int, ratio: float, probes: pa.Table, cell: pa.Table) -> pa.Table:
+    routes = Cell(cell).route(probes, width, ratio)
+    routed = probes.drop_columns(["owed", "reference"]).take(routes["probe"])
+    return pa.table([*routed.columns, *routes.columns[1:]], [*routed.column_names, *routes.column_names[1:]])
+
+
+def _centroids(rows: DataFrame, rows_per_child: int, settings: IndexSettings) -> DataFrame:
+    children = F.least(F.ceil(F.count("*") / rows_per_child), F.lit(_OVERGROWTH * settings.fanout))
+    plans = rows.groupBy("cell").agg(
+        children.alias("children"),
+        F.ceil(F.count("*") / settings.sample_size).alias("parts"),
+        F.max(F.aggregate("vector", F.lit(0.0), F.hypot)).alias("longest"),
+    )
+
+    def fit(sample: pa.Table) -> pa.Table:
+        return fit_centroids(sample, settings.seed)
+
+    sample = _dealt(look_up(rows, store(plans), "cell", "draw"), "part").where(F.col("part") == 0)
+    return sample.groupBy("cell").applyInArrow(fit, CENTROIDS)
+
+
+def _in_cells(rows: DataFrame, cells: DataFrame, settings: IndexSettings, work: Callable, schema: str) -> DataFrame:
+    """Apply ``work`` to every page of a cell's rows together with that cell's own row."""
+    counts, page = store(_parts(rows, settings.page_size, "pages")), ["cell", "page"]
+    paged = _dealt(look_up(rows, counts, "cell", "draw"), "page").groupBy(*page)
+
+    def on_page(rows: pa.Table, cell: pa.Table) -> pa.Table:
+        return work(rows.drop_columns("page"), cell) if len(rows) and len(cell) else pa.table({})
+
+    return paged.cogroup(_repeated(cells.join(counts, "cell"), "page").groupBy(*page)).applyInArrow(on_page, schema)
+
+
+def _parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+
+def _dealt(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn(part, F.pmod("draw", f"{part}s")).drop(f"{part}s")
+
+
+def _repeated(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn(part, F.explode(F.sequence(F.lit(0), F.col(f"{part}s") - 1))).drop(f"{part}s")
+
+
+def _ids_and_matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), to_matrix(rows["vector"])
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    lengths = pc.list_value_length(rows["vector"])
+    return {length: _ids_and_matrix(rows.filter(pc.equal(lengths, length))) for length in lengths.unique().to_pylist()}

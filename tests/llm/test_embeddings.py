@@ -99,16 +99,35 @@ def test_clustered_data_is_searched_in_few_lists(spark):
     rows = vector_rows(vectors(spark, enumerate(matrix.tolist())), "vec_id", "embedding")
     index = PostingIndex.build(rows, IndexSettings(list_size=16))
     probing = index.calibrate(rows, k=10, recall=0.95)
-    _, ratios = index.layout.nearby(matrix[:100], probing.width, 0)
-    assert (ratios <= probing.ratio).sum(axis=1).mean() < 0.1 * 250
+    postings = index.postings.selectExpr("sum(size(element_at(path, -1)))").first()[0]
+    assert index.comparisons(rows.where("id < 100"), 10, probing) / 100 < 0.1 * postings
+
+
+def test_the_lists_follow_the_table_through_more_levels_and_every_length_is_searched(spark):
+    matrices = {16: clustered(2000, 40, 0.3), 5: clustered(300, 10, 0.3)[:, :5]}
+    given = {10_000 * length + number: row for length, rows in matrices.items() for number, row in enumerate(rows)}
+    rows = vector_rows(vectors(spark, ((number, row.tolist()) for number, row in given.items())), "vec_id", "embedding")
+    index, queries = PostingIndex.build(rows, IndexSettings(list_size=8, fanout=8)), rows.where("id % 10 = 0")
+    lists = index.levels[-1].selectExpr("inline(sizes)").toPandas()["count"]
+    assert len(index.levels) == 3 and lists.sum() == len(given) and lists.mean() < 9
+
+    found = set(map(tuple, index.search(queries, 5, index.calibrate(queries, 5, 0.96)).select("query_id", "id").collect()))
+    truth = {
+        (query, other)
+        for query in list(given)[::10]
+        for _, other in sorted(
+            (-row @ given[query], other) for other, row in given.items() if len(row) == query // 10_000 and other != query
+        )[:5]
+    }
+    assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 
 def test_a_small_table_gives_all_usable_candidates_with_ties_by_id(spark):
     one, half = [1.0] * 16, [0.5] * 16
     usable = [(0, one), (5, half), (3, half), (3, half), (4, [-1.0] * 16), (6, half), (6, one)]
-    rows = vectors(spark, [*usable, (None, one), (9, one[:3]), *enumerate(UNUSABLE, 10)])
+    rows = vectors(spark, [*usable, (None, one), (9, one[:3]), (8, half[:3]), (99, one[:2]), *enumerate(UNUSABLE, 10)])
     queries = rows.where("vec_id = 0 OR vec_id >= 9")
-    assert ranked(nearest_neighbours(rows, queries)) == {0: [(6, 16), (3, 8), (5, 8), (4, -16)]}
+    assert ranked(nearest_neighbours(rows, queries)) == {0: [(6, 16), (3, 8), (5, 8), (4, -16)], 9: [(8, 1.5)]}
 
 
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])], [(1, [1.0])]], ids=str)
