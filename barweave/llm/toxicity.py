@@ -76,7 +76,6 @@ def fit_toxicity(
     grade_column: str = "toxic",
     split_top_grade: int = 1,
     max_examples: int = 30_000,
-    max_markers: int = 2048,
     penalty: float = 0.003,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -94,7 +93,7 @@ def fit_toxicity(
     chosen = F.broadcast(bounded_sample(grades, "id", grades.count(), max_examples))
     texts = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text")).join(chosen, "id")
     examples = store(texts.groupBy("id", "grade").agg(F.max("text").alias("text")))
-    markers = _find_markers(examples, max_markers)
+    markers = _find_markers(examples)
 
     def start():
         table = script_table()
@@ -152,7 +151,7 @@ def drop_toxic(
     return scored.where(~F.col("toxic")).select(*safe).toDF(*documents.columns)
 
 
-def _find_markers(examples: DataFrame, limit: int) -> Markers:
+def _find_markers(examples: DataFrame) -> Markers:
     is_flagged = F.col("grade") > 0
     flagged, clean = examples.agg(F.count_if(is_flagged), F.count_if(~is_flagged)).first()
     if not (flagged and clean):
@@ -168,8 +167,7 @@ def _find_markers(examples: DataFrame, limit: int) -> Markers:
     odds = F.log((bad + 0.5) / flagged / ((good + 0.5) / clean))
     tested = counts.select("hash", (2 * gain - _SIGNIFICANT).alias("excess"), odds.alias("odds"))
     telling = tested.where((F.col("excess") > 0) & (F.exp("odds") >= _SMALLEST_RATIO))
-    best = telling.orderBy(F.desc("excess"), "hash").limit(limit)
-    hashes, excess, odds = (column.to_numpy() for column in best.toArrow().sort_by("hash").columns)
+    hashes, excess, odds = (column.to_numpy() for column in telling.toArrow().sort_by("hash").columns)
     strengths = odds * np.sqrt(excess)
     return Markers(hashes, strengths / strengths.max(initial=0))
 

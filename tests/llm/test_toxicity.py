@@ -1,12 +1,15 @@
 """The ordinal regression on known parameters, and the toxicity model on held-out documents."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from barweave.llm.ordinal import SparseRows, exceedance, fit_ordinal
-from barweave.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from barweave.llm.toxicity import STEM_LENGTHS, Markers, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from barweave.llm.words import Words, script_table
 from tests.llm.support import ODD_TEXTS, corpus, prose, same
 
 # Harmless stems that stand in for abuse of grades 1 to 3, made up for the test.
@@ -57,6 +60,33 @@ def test_held_out_documents_get_their_grade(spark, model):
     assert (scores["grade"] == truth).mean() > 0.95 and (scores["severity"] - truth).abs().mean() < 0.1
 
 
+def test_scores_equal_a_sum_over_each_texts_words_and_stems(spark, model):
+    table = script_table()
+    worth = dict(zip(model.markers.hashes.tolist(), model.weights * model.markers.strengths))
+
+    def features_of(word):
+        lengths = np.array([len(word) + 1, *(length for length in STEM_LENGTHS if length <= len(word))])
+        return Words([word], table).hashes(0 * lengths, lengths + 1).view(np.int64).tolist()
+
+    def severity(text):
+        words, hits = Counter(text.split()), Counter()
+        for word, count in words.items():
+            hits.update(dict.fromkeys(features_of(word), math.sqrt(count)))
+        evidence = sum(worth.get(feature, 0) * (1 + math.log(count)) for feature, count in hits.items())
+        return sum(1 / (1 + math.exp(threshold - evidence / (len(words) + 10) ** 0.25)) for threshold in model.thresholds)
+
+    texts = [f"{graded_text(number)} {'snarfle ' * (number % 3)}" for number in range(2000, 2024)]
+    found = score_toxicity(corpus(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    np.testing.assert_allclose([row.severity for row in found], list(map(severity, texts)))
+
+
+def test_a_text_right_on_the_threshold_stays_and_gets_the_lower_grade(spark):
+    undecided = ToxicityModel(Markers(np.empty(0, np.int64), np.empty(0)), np.empty(0), np.zeros(1))
+    documents = corpus(spark, [(1, "any text")])
+    assert tuple(score_toxicity(documents, undecided).first()) == (1, 0.5, 0, 0.5, False)
+    assert drop_toxic(documents, undecided).count() == 1
+
+
 def test_odd_clean_rows_stay_and_abuse_at_the_end_of_a_long_text_is_seen(spark, model):
     clean = [*enumerate([*ODD_TEXTS, prose(0, 300) * 1000]), (None, "a"), (4, "a")]
     documents = corpus(spark, [*clean, (99, f"{prose(0, 300) * 1000} {graded_text(3)}")])
