@@ -2,6 +2,7 @@
 
 import codecs
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from barweave.llm.arrays import offsets_of, to_lists
 from barweave.llm.frames import map_rows, named, share, text_of
 from barweave.llm.piece_model import WORD_MARK, PieceModel
 from barweave.llm.pretokens import PretokenMemo, pack_ids
-from barweave.llm.word_trie import Segmenter, WordTrie
+from barweave.llm.word_trie import Segmenter, WordTrie, segmenters_of
 
 # What SentencePiece writes for the unknown id.
 UNKNOWN_TEXT = " ⁇ "
@@ -27,10 +28,14 @@ def encode_pieces(
     verify: bool = False,
     carry: Sequence[str] = ("doc_id",),
     text_column: str = "text",
+    with_unigram: bool = False,
 ) -> DataFrame:
     """The carried columns of each row with its ``ids``, without start or end marks.
 
-    With ``verify`` the ids are decoded again, and ``round_trip`` says whether that gives the text back. It does
+    ``with_unigram`` adds ``unigram_ids``, the segmentation with the highest summed score, where ties go to the
+    longer last piece. For a unigram model these are the same ids, whereas a BPE model's merges may give others.
+
+    With ``verify`` all ids are decoded again, and ``round_trip`` says whether that gives the text back. It does
     unless the model normalizes the text or the text holds the word mark, which decodes to a space.
 
     Null and empty texts have no ids, texts of any length are read whole, and each row is encoded by itself, so
@@ -40,20 +45,29 @@ def encode_pieces(
     shared = share(documents.sparkSession, model)
 
     def start():
-        segmenter = Segmenter(shared.value)
-        memo = PretokenMemo(lambda words: best_path_ids(WordTrie(words, segmenter), segmenter.model))
-        decoder = _Decoder(segmenter.processor) if verify else None
+        segmenters = segmenters_of(shared.value, with_unigram)
+        memos = [PretokenMemo(partial(_ids_by, segmenter)) for segmenter in segmenters]
+        decoder = _Decoder(segmenters[0].processor) if verify else None
 
         def encode(texts: pa.Array):
-            ids = to_lists(*memo.ids(segmenter.words(texts.to_pylist())))
-            return (ids, pc.equal(pa.array(decoder.texts(ids), texts.type), texts)) if verify else (ids,)
+            words = segmenters[0].words(texts.to_pylist())
+            encodings = [to_lists(*memo.ids(words)) for memo in memos]
+            if not verify:
+                return encodings
+            agreements = (pc.equal(pa.array(decoder.texts(ids), texts.type), texts) for ids in encodings)
+            return *encodings, reduce(pc.and_, agreements)
 
         return encode
 
-    outputs = {"ids": "array<int>"} | ({"round_trip": "boolean"} if verify else {})
+    outputs = dict.fromkeys(["ids", "unigram_ids"] if with_unigram else ["ids"], "array<int>")
+    outputs |= {"round_trip": "boolean"} if verify else {}
     return map_rows(documents, carry, [text_of(text_column)], outputs, start, slice_size=4 << 20)
 
 
+def _ids_by(segmenter: Segmenter, words: pa.Array) -> pa.Array:
+    return best_path_ids(WordTrie(words, segmenter), segmenter.model)
+
+
 def decode_pieces(
     encoded: DataFrame, model: PieceModel, carry: Sequence[str] = ("doc_id",), ids_column: str = "ids"
 ) -> DataFrame:

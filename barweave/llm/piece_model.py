@@ -1,5 +1,6 @@
 """A SentencePiece vocabulary, laid out as the tables that a Viterbi search over many words needs."""
 
+import copy
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -64,6 +65,12 @@ class PieceModel:
         """Read a model file."""
         return cls(Path(path).read_bytes())
 
+    def as_unigram(self) -> "PieceModel":
+        """The same pieces and scores without merges, so that the segmentation with the highest summed score wins."""
+        model = copy.copy(self)
+        model.merges = None
+        return model
+
     def longest_pieces(self, codes: np.ndarray, lasts: np.ndarray, room: np.ndarray) -> np.ndarray:
         """The longest piece that ends with the character at each of ``lasts`` and has at most ``room`` characters."""
         longest = np.full(len(lasts), self.unknown_id)

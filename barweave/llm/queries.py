@@ -21,7 +21,7 @@ from barweave.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
-SEQUENCE_LIMITS = SequenceLimits(tokens=2048, documents=512)
+SEQUENCE_LIMITS = SequenceLimits(tokens=2048, documents=2048)
 SEVERITY_GRADES = 3
 
 
@@ -84,15 +84,16 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's size in bytes, words and SentencePiece tokens."""
-    return count_tokens(read_documents(spark, data_dir), PieceModel.load(vocabulary_path(PIECE_VOCABULARY)))
+    """Every document's size in bytes, words and SentencePiece tokens, by the model's own rules and by its scores."""
+    model = PieceModel.load(vocabulary_path(PIECE_VOCABULARY))
+    return count_tokens(read_documents(spark, data_dir), model, with_unigram=True)
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    """Every document's SentencePiece ids and best-scoring ids, and whether decoding them gives its text back."""
     model = PieceModel.load(vocabulary_path(PIECE_VOCABULARY))
-    encoded = encode_pieces(read_documents(spark, data_dir), model, verify=True)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+    encoded = encode_pieces(read_documents(spark, data_dir), model, verify=True, with_unigram=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "unigram_ids", "round_trip")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token counts without producing tokens, from a trie of pre-tokens whose nodes hold forward scores and counts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +13,23 @@ from barweave.llm.arrays import offsets_of
 from barweave.llm.frames import map_rows, named, share, text_of
 from barweave.llm.piece_model import PieceModel
 from barweave.llm.pretokens import PretokenMemo
-from barweave.llm.word_trie import Segmenter, WordTrie
+from barweave.llm.word_trie import Segmenter, WordTrie, segmenters_of
 
 _COUNTS = {"n_bytes": "long", "n_pretokens": "long", "n_tokens": "long"}
 
 
 def count_tokens(
-    documents: DataFrame, model: PieceModel, carry: Sequence[str] = ("doc_id",), text_column: str = "text"
+    documents: DataFrame,
+    model: PieceModel,
+    carry: Sequence[str] = ("doc_id",),
+    text_column: str = "text",
+    with_unigram: bool = False,
 ) -> DataFrame:
     """The carried columns of each row with its ``n_bytes``, ``n_pretokens`` and ``n_tokens``.
 
+    ``with_unigram`` adds ``n_unigram_tokens``, the length of the segmentation with the highest summed score. For a
+    unigram model that is the same count, whereas a BPE model's merges may segment otherwise.
+
     The count is that of the model's encoding without start or end marks. Null and empty texts count zero, texts
     of any length are read whole, and each row is counted by itself, so repeated rows and null ids stay. Columns
     that are not carried are ignored, results replace carried columns of their name, and no rows give no rows.
@@ -29,17 +37,22 @@ def count_tokens(
     shared = share(documents.sparkSession, model)
 
     def start():
-        segmenter = Segmenter(shared.value)
-        memo = PretokenMemo(lambda words: terminal_counts(WordTrie(words, segmenter)), pa.int32())
+        segmenters = segmenters_of(shared.value, with_unigram)
+        memos = [PretokenMemo(partial(_counts_by, segmenter), pa.int32()) for segmenter in segmenters]
 
         def count(texts: pa.Array):
-            words = segmenter.words(texts.to_pylist())
-            tokens = np.diff(offsets_of(memo.results(words).to_numpy())[words.offsets])
-            return pc.binary_length(texts), np.diff(words.offsets), tokens
+            words = segmenters[0].words(texts.to_pylist())
+            tokens = [np.diff(offsets_of(memo.results(words).to_numpy())[words.offsets]) for memo in memos]
+            return pc.binary_length(texts), np.diff(words.offsets), *tokens
 
         return count
 
-    return map_rows(documents, carry, [text_of(text_column)], _COUNTS, start, slice_size=4 << 20)
+    outputs = _COUNTS | ({"n_unigram_tokens": "long"} if with_unigram else {})
+    return map_rows(documents, carry, [text_of(text_column)], outputs, start, slice_size=4 << 20)
+
+
+def _counts_by(segmenter: Segmenter, words: pa.Array) -> pa.Array:
+    return terminal_counts(WordTrie(words, segmenter))
 
 
 def terminal_counts(trie: WordTrie) -> pa.Array:

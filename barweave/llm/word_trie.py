@@ -51,6 +51,11 @@ class Segmenter:
         return verdicts & 1 == 1
 
 
+def segmenters_of(model: PieceModel, with_unigram: bool) -> list[Segmenter]:
+    """The model's own segmenter, and if asked for one that goes by its scores alone."""
+    return [Segmenter(model), *([Segmenter(model.as_unigram())] if with_unigram else [])]
+
+
 class WordTrie:
     """Distinct words sorted into a trie, with its nodes numbered depth-first after the root 0.
 

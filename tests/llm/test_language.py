@@ -1,5 +1,6 @@
 """Language identification on made-up languages, and its Viterbi search against all labellings."""
 
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barweave.llm.language import best_paths, fit_languages, identify_languages
+from barweave.llm.language import GRAM_LENGTHS, best_paths, fit_languages, identify_languages
 from barweave.llm.words import Words, script_table
 from tests.llm.support import ODD_TEXTS, corpus, prose
 
@@ -77,3 +78,33 @@ def test_without_examples_or_documents(spark, model):
     assert identify_languages(corpus(spark, [(1, "text")]), untaught).first().lang_pred == "und"
     assert identify_languages(corpus(spark, [(1, None)]), model).first().lang_pred == "und"
     assert identify_languages(corpus(spark, []), model).collect() == []
+
+
+def test_word_scores_are_the_mean_log_probabilities_of_plainly_counted_grams(spark):
+    def grams(word):
+        padded = f" {word} "
+        return [padded[max(stop - size, 0) : stop] for stop in range(2, len(padded) + 1) for size in GRAM_LENGTHS]
+
+    texts, asked = {"x": "abba ab baa ab", "y": "bab bb abb"}, ["abb", "aab", "b"]
+    learned = fit_languages(corpus(spark, texts.items(), "lang string, text string"))
+    seen = [Counter(gram for word in text.split() for gram in grams(word)) for text in texts.values()]
+    expected = np.array(
+        [
+            [sum(np.log(0.99 * own[gram] / own.total() + 0.01 / 2**18) for gram in grams(word)) / 3 for word in asked]
+            for own in seen
+        ]
+    )
+    scores = learned.word_scores(Words([" ".join(asked)], script_table()))
+    np.testing.assert_allclose(scores, expected - expected.max(axis=0), atol=1e-4)
+    found = identify_languages(corpus(spark, enumerate(asked)), learned).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == ["xy"[best] for best in expected.argmax(axis=0)]
+
+
+def test_languages_with_equally_many_letters_go_by_name(spark, model):
+    found = identify_languages(corpus(spark, [(1, "где lmn"), (2, "lmn где")]), model).collect()
+    assert [(row.lang_pred, len(row.spans)) for row in found] == [("aa", 2)] * 2
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_languages(corpus(spark, [("word", name) for name in "abc"], "text string, lang string"), max_languages=2)

@@ -1,5 +1,7 @@
 """Token counts, encoding and decoding against the SentencePiece library."""
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -60,6 +62,23 @@ def test_a_unigram_model_gets_its_most_likely_segmentation(model, count):
     assert terminal_counts(trie).to_pylist() == list(map(len, paths))
 
 
+def test_the_unigram_columns_follow_the_scores_and_the_merged_ones_do_not(spark, model):
+    scrambled = copy.copy(model)
+    scrambled.scores = np.random.default_rng(0).permutation(model.scores)
+    documents = corpus(spark, [(1, prose(2, 200, "etaoins"))])
+    own, other = (encode_pieces(documents, used, with_unigram=True).first() for used in (model, scrambled))
+    assert own.ids == other.ids and own.unigram_ids != other.unigram_ids
+    assert model.scores[own.unigram_ids].sum() > max(model.scores[own.ids].sum(), model.scores[other.unigram_ids].sum())
+    assert count_tokens(documents, scrambled, with_unigram=True).first().n_unigram_tokens == len(other.unigram_ids)
+
+
+@pytest.mark.parametrize("more_words", [0, 300])
+def test_of_equally_likely_segmentations_the_longer_last_piece_wins(model, more_words):
+    tied = model.as_unigram()
+    tied.scores = -1.0 * tied.lengths
+    assert encode(Segmenter(tied), ["interest", prose(0, more_words)])[0] == [model.ids[" interest"]]
+
+
 def test_a_shared_prefix_is_scored_once(segmenter):
     words = [" interest", " internal", " inter", " internet"]
     assert len(WordTrie(pa.array(words), segmenter).forward) == len({word[:end] for word in words for end in range(10)})

@@ -5,19 +5,23 @@ import shutil
 import subprocess
 import sys
 import zlib
+from itertools import combinations
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from barweave.llm import queries, queries_sql
 from barweave.llm.frames import share, store
 from barweave.llm.packing import SequenceLimits
+from barweave.llm.pretokens import vocabulary_path
 from barweave.llm.tables import read_documents
 from tests.llm import brute_force
-from tests.llm.support import prose, same, with_clashes
+from tests.llm.support import prose, same, vectors, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +125,54 @@ def test_every_stage_of_the_pipeline_acts_on_what_was_planted(spark, sample_data
     same(packed.where("piece = 0").select("doc_id").collect(), docs.select("doc_id").collect())
 
 
+def test_no_part_of_a_password_survives_behind_a_shared_header(spark, folder):
+    # Settings files and passwords, all made up for the test.
+    header = "[database]\nhost = db.internal.invalid\nport = 5432\nuser = service\npassword = "
+    passwords = ["q9w8e7r6t5y4u3i2", "zk1xv2jn3mm4hp5", "q9w8e7LLmmNNooPP"]
+    rows = [(number, f"{header}{password}\n{number}", "own") for number, password in enumerate(passwords)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = store(stage(spark, docs, folder))
+    same(docs.select("doc_id", "text").collect(), [(0, header.replace("password = ", "<SECRET>\n0")), (1, "\n1"), (2, "\n2")])
+
+
+def test_empty_documents_fill_a_sequence_to_its_last_token(spark, tmp_path):
+    spark.range(2048).selectExpr("id AS doc_id", "'' AS text").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = queries.packed_sequences(spark, str(tmp_path)).toPandas()
+    assert packed.sequence_id.nunique() == 1 and sorted(packed.offset) == list(range(2048))
+
+
+def test_the_packing_report_cuts_and_fills_at_2048_tokens(spark, folder, documents):
+    tokenizer = Tokenizer.from_file(vocabulary_path(queries.PACKING_VOCABULARY))
+    packed = queries.packed_sequences(spark, folder).toPandas()
+    lengths = documents.text.map(lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids) + 1)
+    assert packed.groupby("doc_id").length.sum().to_dict() == lengths.to_dict()
+    assert set(packed[packed.piece > 0].length) == {2048} == {packed.groupby("sequence_id").length.sum().max()}
+
+
+def test_the_simhash_report_links_within_two_bits(spark, folder, documents):
+    ids, prints = documents.index.tolist(), list(map(brute_force.simhash, documents.text))
+    links = [(a, b) for a, b in combinations(range(len(ids)), 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    expected = zip(ids, (f"{value:016x}" for value in prints), brute_force.smallest_ids(ids, links))
+    same(queries.simhash_duplicates(spark, folder).collect(), expected)
+
+
+def test_the_embedding_report_links_from_a_cosine_of_nine_tenths(spark, tmp_path):
+    angles = np.cumsum([0, np.arccos(0.901), np.arccos(0.899)])
+    rows = enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist())
+    vectors(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    same(queries.embedding_duplicates(spark, str(tmp_path)).collect(), [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
+def test_the_token_reports_agree_with_the_library_and_with_each_other(spark, folder, documents):
+    library = SentencePieceProcessor(vocabulary_path(queries.PIECE_VOCABULARY))
+    counts = queries.document_token_counts(spark, folder).toPandas().set_index("doc_id")
+    for row in queries.piece_encodings(spark, folder).collect():
+        assert row.ids == library.encode(documents.text[row.doc_id]) and row.round_trip
+        assert counts.loc[row.doc_id, ["n_tokens", "n_unigram_tokens"]].tolist() == [len(row.ids), len(row.unigram_ids)]
+    assert len(counts) == len(documents) and (counts.n_tokens != counts.n_unigram_tokens).any()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_null_empty_long_and_repeated_rows(spark, folder, name, stage):
     repeated = (4, prose(4, 30, "aehinrt"))
@@ -150,6 +202,17 @@ def test_a_stopped_pipeline_carries_on_with_the_unfinished_stage(spark, folder,
     assert calls == [0, 1, 1] and sorted(row.doc_id for row in result.collect()) == sorted(documents.index + 2)
 
 
+def test_the_pipeline_starts_over_only_when_a_document_is_added(spark, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: calls.append(1) or docs)])
+    for count in (1, 2):
+        row = spark.createDataFrame([(count, "text")], "doc_id long, text string")
+        row.write.parquet(str(tmp_path / "data" / "documents.parquet"), mode="append")
+        for _ in range(2):
+            result = corpus_pipeline.run_to_folder(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+            assert result.count() == len(calls) == count
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
