@@ -6,12 +6,15 @@ so any number of universes go through it at once if the universe's number is mad
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The columns by which tables say which universe a row belongs to.
 UNIVERSE_COLUMNS = {"list_id": "bigint", "folder_id": "bigint"}
 
+# A stored table that is bucketed by its qualified tickers holds them in this column.
+QUALIFIED_TICKER = "qualified_ticker"
+
 _SEPARATOR = ":"
 
 
@@ -20,9 +23,14 @@ def universe_of(rows: DataFrame) -> list[str]:
     return [name for name in UNIVERSE_COLUMNS if name in rows.columns]
 
 
+def qualified_ticker(rows: DataFrame, universe: Sequence[str]) -> Column:
+    """The universe's columns, which must not be null, and the ticker as one text."""
+    return F.col(QUALIFIED_TICKER) if QUALIFIED_TICKER in rows.columns else F.concat_ws(_SEPARATOR, *universe, "ticker")
+
+
 def qualify_tickers(rows: DataFrame, universe: Sequence[str]) -> DataFrame:
-    """Move the universe's columns, which must not be null, into the ticker."""
-    return rows.withColumn("ticker", F.concat_ws(_SEPARATOR, *universe, "ticker")).drop(*universe) if universe else rows
+    """Move the universe's columns into the ticker."""
+    return rows.withColumn("ticker", qualified_ticker(rows, universe)).drop(*universe) if universe else rows
 
 
 def unqualify_tickers(rows: DataFrame, universe: Sequence[str]) -> DataFrame:

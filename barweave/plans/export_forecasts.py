@@ -33,5 +33,5 @@ def export_forecasts(spark: SparkSession, predictions: str, output: str) -> Data
     forecasts = with_ensemble(sort_panel(current_forecasts(read_scorings(spark, predictions, MODELS))))
     numbered = forecasts.withColumns({"position": row_index(), "models": count_present(PREDICTIONS)})
     path = storage.output_folder(spark, output, EXPORTED_FORECASTS.name, predictions)
-    stages.write_csv(numbered.sortWithinPartitions(*BAR_KEY).select(*EXPORTED_FORECASTS.columns), path)
+    stages.write_csv(numbered.select(*EXPORTED_FORECASTS.columns), path, sort_by=BAR_KEY)
     return stages.read_csv(spark, EXPORTED_FORECASTS, path)

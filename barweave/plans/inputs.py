@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from barweave.defaults import INPUTS, LABEL, prediction_column
 from barweave.functions.checks import SchemaError
 from barweave.operators.features import PANEL_CLASSES, PANEL_MEASURES
-from barweave.operators.universes import UNIVERSE_COLUMNS, qualify_tickers, universe_of
+from barweave.operators.universes import QUALIFIED_TICKER, UNIVERSE_COLUMNS, qualify_tickers, universe_of
 from barweave.operators.versions import current_features
 from barweave.sources import stages
 from barweave.sources.tables import BAR_KEY_COLUMNS, Table, doubles
 
 _RUN = {"run_id": "bigint"}
+_QUALIFIED = {QUALIFIED_TICKER: "string"}
 _PANEL_COLUMNS = {**doubles(*PANEL_MEASURES), **dict.fromkeys(PANEL_CLASSES, "int")}
 
 FEATURE_PANEL = Table("features", {**BAR_KEY_COLUMNS, **_PANEL_COLUMNS})
@@ -33,6 +34,12 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return _single_universe(*read_universe_features(spark, path), path)
 
 
+def read_unlabelled(spark: SparkSession, path: str) -> DataFrame:
+    """Just the model inputs of one universe's current rows, from a table that need not have a label."""
+    rows = _single_universe(*_read_qualified(spark, MODEL_INPUTS.only(*BAR_KEY_COLUMNS, *INPUTS), path, {}), path)
+    return current_features(rows)
+
+
 def read_universe_features(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The current rows of a feature table with qualified tickers, and its universe columns, if any."""
     rows, universe = _read_qualified(spark, MODEL_INPUTS, path, _PANEL_COLUMNS)
@@ -50,8 +57,8 @@ def read_universe_scorings(spark: SparkSession, path: str, models: Sequence[str]
 
 
 def _read_qualified(spark: SparkSession, table: Table, path: str, optional: dict) -> tuple[DataFrame, list[str]]:
-    rows = as_run(stages.read_any(spark, table, path, _RUN | UNIVERSE_COLUMNS | optional))
-    return qualify_tickers(rows, universe_of(rows)), universe_of(rows)
+    rows = as_run(stages.read_any(spark, table, path, _RUN | UNIVERSE_COLUMNS | _QUALIFIED | optional))
+    return qualify_tickers(rows, universe_of(rows)).drop(QUALIFIED_TICKER), universe_of(rows)
 
 
 def _single_universe(rows: DataFrame, universe: Sequence[str], path: str) -> DataFrame:

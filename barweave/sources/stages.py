@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from barweave import storage
 from barweave.functions.checks import require_columns
+from barweave.sources.buckets import Buckets, read_parquet, write_bucketed
+from barweave.sources.fingerprints import Recipe
+from barweave.sources.line_breaks import multiline_files, noting_line_breaks
 from barweave.sources.tables import Table
 
 # RFC 4180 quoting with no trimming, so that any ticker text survives a write and a read.
@@ -18,9 +21,15 @@ _CSV_DIALECT = {
 }
 
 
-def write_stage(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at the path and return it as stored."""
-    storage.parquet_writer(rows).mode("overwrite").parquet(path)
+def write_stage(rows: DataFrame, path: str, buckets: Buckets | None = None) -> DataFrame:
+    """Replace the Parquet table at the path and return it as stored.
+
+    With ``buckets``, whoever reads it through this module can work per series without a shuffle.
+    """
+    if buckets:
+        write_bucketed(rows, path, buckets)
+    else:
+        storage.parquet_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -33,40 +42,54 @@ def require_finished(spark: SparkSession, path: str) -> None:
 def read_stage(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read and check another stage's Parquet output, refusing one whose write did not finish."""
     require_finished(spark, path)
-    return table.read(spark, path)
+    table.check(spark.read.parquet(path), path)
+    return read_parquet(spark, table, path)
 
 
-def load_or_build(spark: SparkSession, table: Table, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table stored at the path, after building it if it is missing or unfinished."""
-    if not storage.is_complete(spark, path):
-        write_stage(build(), path)
+def load_or_build(
+    spark: SparkSession, table: Table, path: str, build: Callable[[], DataFrame], inputs: Sequence[str] = ()
+) -> DataFrame:
+    """The table stored at the path, after building it if it is missing or unfinished or its ``inputs`` have changed."""
+    recipe = Recipe.of(spark, inputs)
+    if not (recipe.made([path]) if inputs else storage.is_complete(spark, path)):
+        recipe.build([path], lambda: write_stage(build(), path))
     return read_stage(spark, table, path)
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the CSV folder at the path. Every file gets a header and nulls are empty cells."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).options(**_CSV_DIALECT).csv(path, lineSep="\n")
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Replace the CSV folder at the path, each file in the order of ``sort_by``.
+
+    Every file gets a header, and nulls are empty cells.
+    """
+    with noting_line_breaks(rows, path) as watched:
+        arranged = watched.sortWithinPartitions(*partition_by, *sort_by) if sort_by else watched
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).options(**_CSV_DIALECT).csv(path, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read CSV with the declared schema. A wrong header or a malformed line fails the read.
 
-    Doubles may be spelled ``inf``, ``Infinity`` or ``nan`` in any case. Large files are read in parallel pieces,
-    unless a first pass finds a quoted cell that continues on the next line.
+    Doubles may be spelled ``inf``, ``Infinity`` or ``nan`` in any case. A large file is read in parallel pieces
+    unless one of its own cells holds a line break. Finding that out takes a pass over the files that
+    :func:`write_csv` did not write.
     """
     table.require_at(spark, path)
     doubles = [name for name, kind in table.columns.items() if kind == "double"]
     as_text = Table(table.name, {**table.columns, **dict.fromkeys(doubles, "string")})
-    reader = spark.read.schema(as_text.schema).options(**_CSV_DIALECT)
-    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=_has_open_quote(spark, path))
-    # CSV reads empty text as null, and a ticker is never null.
-    return rows.withColumns({name: _double(name) for name in doubles}).select(*table.columns).fillna({"ticker": ""})
 
+    def read(whole_files: bool) -> DataFrame:
+        reader = spark.read.schema(as_text.schema).options(**_CSV_DIALECT)
+        return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=whole_files)
+
+    def typed(rows: DataFrame) -> DataFrame:
+        # CSV reads empty text as null, and a ticker is never null.
+        return rows.withColumns({name: _double(name) for name in doubles}).select(*table.columns).fillna({"ticker": ""})
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    quoting = spark.read.text(path).where(F.col("value").contains('"'))
-    return quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0
+    is_multiline = multiline_files(spark, path)
+    if is_multiline is None:
+        return typed(read(whole_files=False))
+    return typed(read(whole_files=False).where(~is_multiline)).union(typed(read(whole_files=True).where(is_multiline)))
 
 
 def _double(name: str) -> Column:
@@ -90,6 +113,6 @@ def read_any(spark: SparkSession, table: Table, path: str, optional: Mapping[str
     found = Table(table.name, {name: kinds[name] for name in stored.columns if name in kinds})
     if not is_csv:
         found.check(stored, path)
-        return found.read_unchecked(spark, path)
+        return read_parquet(spark, found, path)
     as_stored = Table(table.name, {name: kinds.get(name, "string") for name in stored.columns})
     return read_csv(spark, as_stored, path).select(*found.columns)

@@ -45,12 +45,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file was last written, in epoch milliseconds; ``None`` if there is none."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
@@ -70,11 +64,17 @@ def remove_own(spark: SparkSession, own_folder: str) -> None:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI."""
+    """The absolute path with its scheme."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The :func:`qualified` path with its special characters percent-encoded."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def output_folder(spark: SparkSession, output: str, name: str, *inputs: str) -> str:
     """The path of a folder that a job is about to replace, after checking that none of its inputs is in it."""
     folder = join(output, name)
