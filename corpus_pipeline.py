@@ -19,7 +19,7 @@ from barweave.llm.packing import pack_documents
 from barweave.llm.pretokens import vocabulary_path
 from barweave.llm.queries import PACKING_VOCABULARY, SEQUENCE_LIMITS, toxicity_model
 from barweave.llm.repeated_passages import remove_repeats
-from barweave.llm.secret_scan import redact_secrets
+from barweave.llm.secret_scan import DETECTORS, redact_secrets
 from barweave.llm.simhash import drop_near_copies
 from barweave.llm.tables import read_documents
 from barweave.llm.toxicity import drop_toxic
@@ -48,10 +48,11 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats 50 bytes or more of an earlier document, and drop documents that lose everything.
 
+    A secret that would lose a part goes as a whole, since the next stage could not tell what the rest of it is.
     Null and empty texts stay as they are, as do rows with a null id.
     Rows that share an id, repeated ones included, take nothing from each other.
     """
-    return _recounted(remove_repeats(docs, min_length=50))
+    return _recounted(remove_repeats(docs, min_length=50, indivisible=[detector.pattern for detector in DETECTORS]))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_to_folder(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Like :func:`run`, but each stage's result stays under ``output``, in a folder of the stage's name.
 
-    Run again for the same tables after a stop, it carries on with the first unfinished stage.
+    Run again for the same tables after a stop, it carries on with the first unfinished stage. If documents or labels
+    have changed meanwhile, it starts over.
     """
     documents = read_documents(spark, sf_dir)
     folders = [storage.output_folder(spark, output, name, sf_dir) for name, _ in STAGES]
@@ -100,8 +102,11 @@ def run_to_folder(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
         docs = spark.read.parquet(folders[place - 1]) if place else documents
         STAGES[place][1](spark, docs, sf_dir).write.parquet(folders[place], mode="overwrite")
 
-    source = (storage.qualified(spark, sf_dir),)
-    chain = [Stage(name, folders[place], partial(apply, place), source) for place, (name, _) in enumerate(STAGES)]
+    tables = [storage.join(sf_dir, f"{name}.parquet") for name in ("documents", "labels")]
+    chain = [
+        Stage(name, folders[place], partial(apply, place), inputs=() if place else tables)
+        for place, (name, _) in enumerate(STAGES)
+    ]
     return run_stages(spark, chain)
 
 
