@@ -129,8 +129,8 @@ class PostingIndex:
             assign = partial(assign_children, 1 if below else settings.replicas, settings.slack)
             rows = store(_in_cells(rows, centroids, settings, assign, f"{rows.schema.toDDL()}, homes array<int>"))
             children = rows.groupBy("cell", F.col("homes")[0].alias("child")).count()
-            sizes = children.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("child", "count"))).alias("sizes"))
-            levels.append(store(centroids.join(sizes, "cell")))
+            sizes = F.sort_array(F.collect_list(F.struct("child", "count"))).alias("sizes")
+            levels.append(store(centroids.join(children.groupBy("cell").agg(sizes), "cell")))
             cell = F.xxhash64("cell", F.col("homes")[0]) if below else F.col("cell")
             rows = rows.withColumns({"cell": cell, "path": F.array_append("path", F.col("homes"))}).drop("homes")
         return cls(levels, rows, settings)
@@ -185,7 +185,7 @@ class PostingIndex:
             onward = {"cell": F.xxhash64("cell", F.col("homes")[0]), "reference": F.col("nearest")}
             probes = _in_cells(probes, cells, self.settings, measure, schema).withColumns(onward)
             probes = probes.withColumn("needed", F.concat("needed", "ratios")).drop("ratios", "nearest")
-        needed = probes.select("draw", "found", "needed").toArrow().sort_by([("draw", "ascending"), ("found", "ascending")])
+        needed = probes.select(F.xxhash64("draw", "found").alias("pair"), "needed").toArrow().sort_by("pair")
         return to_matrix(needed["needed"]).reshape(-1, len(self.levels), len(widths))
 
     def _visit_lists(self, queries: DataFrame, k: int, probing: Probing, visit: Callable, schema: str) -> DataFrame:

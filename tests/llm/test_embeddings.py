@@ -111,14 +111,12 @@ def test_the_lists_follow_the_table_through_more_levels_and_every_length_is_sear
     lists = index.levels[-1].selectExpr("inline(sizes)").toPandas()["count"]
     assert len(index.levels) == 3 and lists.sum() == len(given) and lists.mean() < 9
 
-    found = set(map(tuple, index.search(queries, 5, index.calibrate(queries, 5, 0.96)).select("query_id", "id").collect()))
-    truth = {
-        (query, other)
-        for query in list(given)[::10]
-        for _, other in sorted(
-            (-row @ given[query], other) for other, row in given.items() if len(row) == query // 10_000 and other != query
-        )[:5]
-    }
+    def nearest(query):
+        others = [other for other, row in given.items() if len(row) == len(given[query]) and other != query]
+        return sorted(others, key=lambda other: -given[other] @ given[query])[:5]
+
+    found = {(row.query_id, row.id) for row in index.search(queries, 5, index.calibrate(queries, 5, 0.96)).collect()}
+    truth = {(query, other) for query in list(given)[::10] for other in nearest(query)}
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 

@@ -35,7 +35,7 @@ def test_items_may_have_any_kind_of_id_and_the_greatest_text_of_one_is_searched(
     same(found, brute_force.ranked_documents(documents, [("q", "pear")], k=50))
 
 
-@pytest.mark.parametrize(("documents", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "")])], ids=str)
+@pytest.mark.parametrize(("documents", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "")])])
 def test_nothing_to_search_or_to_search_for(spark, documents, items):
     assert search_documents(corpus(spark, documents), corpus(spark, items, ITEMS)).collect() == []
 

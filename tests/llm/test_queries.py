@@ -53,7 +53,10 @@ def test_the_secret_report_digests_the_certain_findings(spark, folder, documents
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.exact_duplicates, queries_sql.EXACT_DUPLICATES), (queries.benchmark_search, queries_sql.BENCHMARK_SEARCH)],
+    [
+        (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
+        (queries.benchmark_search, queries_sql.BENCHMARK_SEARCH),
+    ],
     ids=["exact_duplicates", "benchmark_search"],
 )
 def test_reports_equal_their_sql(spark, sample_data, query, sql):
@@ -133,7 +136,8 @@ def test_no_part_of_a_password_survives_behind_a_shared_header(spark, folder):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     for _, stage in corpus_pipeline.STAGES[2:4]:
         docs = store(stage(spark, docs, folder))
-    same(docs.select("doc_id", "text").collect(), [(0, header.replace("password = ", "<SECRET>\n0")), (1, "\n1"), (2, "\n2")])
+    left = [header.replace("password = ", "<SECRET>\n0"), "\n1", "\n2"]
+    same(docs.select("doc_id", "text").collect(), enumerate(left))
 
 
 def test_empty_documents_fill_a_sequence_to_its_last_token(spark, tmp_path):
@@ -161,7 +165,8 @@ def test_the_embedding_report_links_from_a_cosine_of_nine_tenths(spark, tmp_path
     angles = np.cumsum([0, np.arccos(0.901), np.arccos(0.899)])
     rows = enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist())
     vectors(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
-    same(queries.embedding_duplicates(spark, str(tmp_path)).collect(), [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+    found = queries.embedding_duplicates(spark, str(tmp_path)).collect()
+    same(found, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
 
 
 def test_the_token_reports_agree_with_the_library_and_with_each_other(spark, folder, documents):

@@ -95,6 +95,7 @@ def test_overlapping_indivisible_matches_go_together_and_untouched_ones_stay(spa
 
 def test_broken_utf8_stays_in_a_text_that_loses_nothing(spark):
     # Deliberately corrupted texts, made up for the test.
-    raw = spark.createDataFrame([(1, b"\xff a shared passage"), (2, b"\xfe!a shared passage")], "doc_id long, text binary")
+    rows = [(1, b"\xff a shared passage"), (2, b"\xfe!a shared passage")]
+    raw = spark.createDataFrame(rows, "doc_id long, text binary")
     left = remove_repeats(raw.withColumn("text", raw["text"].cast("string")), min_length=10)
     same(left.selectExpr("doc_id", "binary(text)").collect(), [(1, b"\xff a shared passage"), (2, b"!")])

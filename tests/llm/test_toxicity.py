@@ -73,7 +73,7 @@ def test_scores_equal_a_sum_over_each_texts_words_and_stems(spark, model):
         for word, count in words.items():
             hits.update(dict.fromkeys(features_of(word), math.sqrt(count)))
         evidence = sum(worth.get(feature, 0) * (1 + math.log(count)) for feature, count in hits.items())
-        return sum(1 / (1 + math.exp(threshold - evidence / (len(words) + 10) ** 0.25)) for threshold in model.thresholds)
+        return sum(1 / (1 + math.exp(cut - evidence / (len(words) + 10) ** 0.25)) for cut in model.thresholds)
 
     texts = [f"{graded_text(number)} {'snarfle ' * (number % 3)}" for number in range(2000, 2024)]
     found = score_toxicity(corpus(spark, enumerate(texts)), model).orderBy("doc_id").collect()
