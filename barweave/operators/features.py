@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, LABEL, RANK_INPUT, TEST_START
+from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, LABEL, RANK_INPUT, TEST_START, TICKER
 from barweave.operators import indicators, labels
 from barweave.operators.ordering import max_group_rows
 from barweave.operators.quantiles import winsorize
@@ -40,11 +40,9 @@ PANEL_MEASURES = ("close", *INDICATORS, LABEL, RANK_INPUT)
 PANEL_CLASSES = (labels.DIRECTION_LABEL, labels.TOP_LABEL)
 
 
-def indicator_panel(bars: DataFrame, universe: Sequence[str] = (), columns: Sequence[str] = INDICATORS) -> DataFrame:
-    """One row per clean bar with its close, the chosen indicators and the forward return."""
-    by = [*universe, "ticker"]
-    wanted = [*by, "date", "close", *columns, LABEL]
-    windowed = (
+def with_window_indicators(bars: DataFrame, by: Sequence[str] = TICKER) -> DataFrame:
+    """Add the forward return and every indicator but the exponential ones. Those left unselected cost nothing."""
+    return (
         bars.transform(indicators.with_returns, by=by)
         .transform(labels.with_forward_return, by=by)
         .transform(indicators.with_relative_strength, by=by)
@@ -55,6 +53,13 @@ def indicator_panel(bars: DataFrame, universe: Sequence[str] = (), columns: Sequ
         .transform(indicators.with_moving_averages, by=by)
         .transform(indicators.with_trend)
     )
+
+
+def indicator_panel(bars: DataFrame, universe: Sequence[str] = (), columns: Sequence[str] = INDICATORS) -> DataFrame:
+    """One row per clean bar with its close, the chosen indicators and the forward return."""
+    by = [*universe, "ticker"]
+    wanted = [*by, "date", "close", *columns, LABEL]
+    windowed = with_window_indicators(bars, by)
     narrowed = windowed.select(*[name for name in windowed.columns if name in wanted])
     return without_nan(indicators.with_macd(narrowed, by=by).select(*wanted))
 

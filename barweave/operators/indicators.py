@@ -153,18 +153,44 @@ def with_resumed_emas(bars: DataFrame, spans: Sequence[int], state: str, by: Seq
     """
 
     def lines(close: pd.Series, states: pd.Series) -> list[pd.Series]:
-        known = np.array(states.dropna().tolist(), float).reshape(-1, len(spans) + 1)
-        *levels, idle = known[-1] if len(known) else [math.nan] * len(spans) + [0]
-        resumed = np.concatenate([np.full(int(idle), math.nan), close[len(known) :]])
-        place = np.arange(1, len(resumed) + 1)
-        idleness = place - np.maximum.accumulate(place * ~np.isnan(resumed))
-        averages = [_ema(pd.Series(np.append(level, resumed)), span)[1:] for level, span in zip(levels, spans)]
-        added = np.column_stack([*averages, idleness])[int(idle) :]
-        return list(map(pd.Series, np.vstack([known, added]).T))
+        return list(map(pd.Series, _resumed_emas(close, _known(states, len(spans) + 1), spans).T))
 
     return _with_recursive(bars, ["close", state], [*(f"ema_{span}" for span in spans), "idle"], lines, by)
 
 
+def with_resumed_macd(
+    bars: DataFrame, state: str, fast: int = 12, slow: int = 26, signal: int = 9, by: Sequence[str] = TICKER
+) -> DataFrame:
+    """:func:`with_macd` and ``idle`` for the end of a series, as in :func:`with_resumed_emas`.
+
+    Here ``state`` holds the fast and the slow average, the signal line and ``idle``.
+    """
+
+    def lines(close: pd.Series, states: pd.Series) -> list[pd.Series]:
+        known = _known(states, 4)
+        quick, steady, idle = _resumed_emas(close, known[:, [0, 1, 3]], [fast, slow]).T
+        # From a series' first close on, the difference has a value on every bar, so its average is never idle.
+        smoothed, _ = _resumed_emas(pd.Series(quick - steady), known[:, 2:] * [1, 0], [signal]).T
+        return list(map(pd.Series, [quick, steady, quick - steady, smoothed, idle]))
+
+    names = [f"ema_{fast}", f"ema_{slow}", "macd", "macd_sig", "idle"]
+    return _with_recursive(bars, ["close", state], names, lines, by)
+
+
+def _known(states: pd.Series, width: int) -> np.ndarray:
+    return np.array(states.dropna().tolist(), float).reshape(-1, width)
+
+
+def _resumed_emas(values: pd.Series, known: np.ndarray, spans: Sequence[int]) -> np.ndarray:
+    """Per row its averages and the rows since the last value, of which the first rows are ``known``."""
+    *levels, idle = known[-1] if len(known) else [math.nan] * len(spans) + [0]
+    resumed = np.concatenate([np.full(int(idle), math.nan), values[len(known) :]])
+    place = np.arange(1, len(resumed) + 1)
+    idleness = place - np.maximum.accumulate(place * ~np.isnan(resumed))
+    averages = [_ema(pd.Series(np.append(level, resumed)), span)[1:] for level, span in zip(levels, spans)]
+    return np.vstack([known, np.column_stack([*averages, idleness])[int(idle) :]])
+
+
 def _ema(values: pd.Series, span: int) -> pd.Series:
     return values.ewm(span=span, adjust=False).mean()
 

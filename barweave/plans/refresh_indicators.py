@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, LABEL
@@ -14,6 +14,7 @@ from barweave.operators.reshape import union_panels
 from barweave.operators.versions import clean_bars
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import BAR_KEY_COLUMNS, PRICE_BARS, Table, doubles
+from barweave.sources.tails import series_tails
 from barweave.storage import materialize
 
 MEASURES = ("ret_21d", "ma_63", "macd", LABEL)
@@ -78,23 +79,9 @@ def apply_deliveries(table: KeyedTable, deliveries: DataFrame) -> None:
 
 
 def stored_tails(table: KeyedTable, news: DataFrame) -> DataFrame:
-    """The stored rows from each ticker's earliest news on, and marked ``is_settled`` those that its windows need.
-
-    Older years are opened only for tickers that have too few bars shortly before their news.
-    """
-    first, is_settled = F.min("date"), F.col("date") < F.col("first_change")
-    starts = news.groupBy("ticker").agg(first.alias("first_change"), F.date_sub(first, _LOOKBACK_DAYS).alias("horizon"))
-    recent = table.read(start=starts.agg(F.min("horizon")).first()[0]).join(starts, "ticker")
-    rows = materialize(recent.where(F.col("date") >= F.col("horizon")))
-
-    covered = rows.where(is_settled).groupBy("ticker").count().where(F.col("count") >= _LOOKBACK_BARS)
-    sparse = materialize(starts.join(covered, "ticker", "anti"))
-    if not sparse.isEmpty():
-        older = table.read(matching=sparse.select("ticker")).join(sparse, "ticker")
-        rows = rows.unionByName(older.where(F.col("date") < F.col("horizon")))
-    age = F.count_if(is_settled).over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-    tails = rows.withColumns({"is_settled": is_settled, "age": age}).where(F.col("age") <= _LOOKBACK_BARS)
-    return tails.select(*_INDICATORS.columns, "is_settled")
+    """The stored rows from each ticker's earliest news on, and marked ``is_settled`` those that its windows need."""
+    starts = news.groupBy("ticker").agg(F.min("date").alias("start"))
+    return series_tails(table, starts, _LOOKBACK_BARS, _LOOKBACK_DAYS)
 
 
 def _changed_rows(tails: DataFrame, news: DataFrame) -> DataFrame:
