@@ -62,17 +62,21 @@ class FoldPlan:
 CAUSAL_PLAN = FoldPlan(gap=HORIZON - 1)
 
 
+def input_vector(inputs: Sequence[str]) -> Column:
+    """The inputs as an array, with nulls as 0."""
+    return F.array(*[F.coalesce(name, F.lit(0.0)) for name in inputs])
+
+
 def design_matrix(features: DataFrame, inputs: Sequence[str] = INPUTS, label: str = LABEL) -> DataFrame:
     """Every row's ``row_index``, input vector ``features`` and ``label``, with nulls as 0.
 
     ``filled_cells`` counts the nulls that were replaced.
     """
-    zero = F.lit(0.0)
     return features.select(
         *BAR_KEY,
         row_index().alias("row_index"),
-        F.array(*[F.coalesce(name, zero) for name in inputs]).alias("features"),
-        F.coalesce(label, zero).alias("label"),
+        input_vector(inputs).alias("features"),
+        F.coalesce(label, F.lit(0.0)).alias("label"),
         (len(inputs) + 1 - count_present([*inputs, label])).alias("filled_cells"),
     )
 

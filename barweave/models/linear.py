@@ -12,10 +12,11 @@ LINEAR_MODEL_COLUMNS = {
 }
 
 
-def linear_prediction() -> Column:
-    """The forecast for a row's ``features`` by the model in the same row; null without a model."""
+def linear_prediction(model: Column | None = None, features: Column | str = "features") -> Column:
+    """The forecast for a row's features by a struct of a model, or by the row's own columns; null without a model."""
+    center, scale, intercept, coefficients = map(F.col if model is None else model.getField, LINEAR_MODEL_COLUMNS)
 
     def term(value: Column, place: Column) -> Column:
-        return F.get("coefficients", place) * ((value - F.get("center", place)) / F.get("scale", place))
+        return F.get(coefficients, place) * ((value - F.get(center, place)) / F.get(scale, place))
 
-    return F.aggregate(F.transform("features", term), F.col("intercept"), lambda total, part: total + part)
+    return F.aggregate(F.transform(features, term), intercept, lambda total, part: total + part)

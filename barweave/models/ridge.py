@@ -1,5 +1,10 @@
-"""Ridge regression per ticker and fold, and reports on its tuning."""
+"""Ridge regression per ticker and fold, and reports on its tuning.
 
+A ridge model follows from its rows' means and cross-products alone. A ticker's windows and their validation splits
+are all made of the same few blocks of rows, so these are summed once per block and then only combined.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,44 +19,59 @@ from barweave.defaults import BAR_KEY, INPUTS
 from barweave.functions.numeric import finite, holds
 from barweave.models.folds import FOLD_KEY, FoldPlan, design_matrix
 from barweave.models.linear import linear_prediction
-from barweave.models.search import TUNED, FoldBatch, Settings, search
+from barweave.models.search import TUNED, Choices, History, SearchResult, Settings, choose, finite_models
 from barweave.models.walk_forward import WalkForward, to_lists
 
 _NUMBERS = pa.list_(pa.float64())
-_MODEL_COLUMNS = {
-    "status": pa.string(),
-    "alpha": pa.float64(),
-    "cv_mse": _NUMBERS,
-    "center": _NUMBERS,
-    "scale": _NUMBERS,
-    "intercept": pa.float64(),
-    "coefficients": _NUMBERS,
-}
+_LINEAR_MODEL = {"center": _NUMBERS, "scale": _NUMBERS, "intercept": pa.float64(), "coefficients": _NUMBERS}
+_MODEL_COLUMNS = {"status": pa.string(), "alpha": pa.float64(), "cv_mse": _NUMBERS, **_LINEAR_MODEL}
 
 
 class _Solution(NamedTuple):
+    """Per window its scaler and intercept, and its coefficients for each penalty."""
+
     center: np.ndarray
     scale: np.ndarray
     intercept: np.ndarray
     coefficients: np.ndarray
 
+    def forecast(self, unseen: np.ndarray) -> np.ndarray:
+        standardized = (unseen - self.center[:, None]) / self.scale[:, None]
+        return self.coefficients @ standardized.mT + self.intercept[:, None, None]
+
+    def models(self) -> list[dict[str, object]]:
+        return [dict(zip(self._fields, parts)) for parts in zip(*self[:-1], self.coefficients[:, 0])]
+
 
-def _mean(values: np.ndarray) -> np.ndarray:
-    """Mean over each window's rows, taken around the first so that a constant comes out exactly."""
-    return values[:, 0] + (values - values[:, :1]).mean(axis=1)
+class _Sums(NamedTuple):
+    """For equally long runs of rows with the label last: their means, and the summed products of their deviations."""
 
+    rows: int
+    mean: np.ndarray
+    scatter: np.ndarray
 
-def _solve(inputs: np.ndarray, labels: np.ndarray, alphas: np.ndarray) -> _Solution:
-    """Solve the normal equations for each window and each of its penalties."""
-    center, intercept = _mean(inputs), _mean(labels)
-    centered = inputs - center[:, None]
-    scatter = centered.mT @ centered
-    scale = np.sqrt(np.diagonal(scatter, axis1=1, axis2=2) / inputs.shape[1])
-    scale[scale == 0] = 1.0
-    gram = scatter / (scale[:, :, None] * scale[:, None, :])
-    moment = centered.mT @ (labels - intercept[:, None])[..., None] / scale[..., None]
-    penalized = gram[:, None] + alphas[..., None, None] * np.eye(inputs.shape[2])
-    return _Solution(center, scale, intercept, np.linalg.solve(penalized, moment[:, None])[..., 0])
+    @classmethod
+    def of(cls, runs: np.ndarray) -> "_Sums":
+        """Means are taken around each run's first row, so that a constant comes out exactly."""
+        mean = runs[:, 0] + (runs - runs[:, :1]).mean(axis=1)
+        deviations = runs - mean[:, None]
+        return cls(runs.shape[1], mean, deviations.mT @ deviations)
+
+    def spanning(self, starts: np.ndarray, rows: int) -> "_Sums":
+        """From the sums of consecutive blocks, those of so many rows from each start. Both fall on block edges."""
+        blocks = starts[:, None] // self.rows + np.arange(rows // self.rows)
+        between = _Sums.of(self.mean[blocks])
+        return _Sums(rows, between.mean, self.scatter[blocks].sum(axis=1) + self.rows * between.scatter)
+
+    def solve(self, candidates: Sequence[Settings]) -> _Solution:
+        """Solve the normal equations for each run and each candidate's penalty."""
+        alphas, scatter = np.array([settings["alpha"] for settings in candidates]), self.scatter[:, :-1, :-1]
+        scale = np.sqrt(np.diagonal(scatter, axis1=1, axis2=2) / self.rows)
+        scale[scale == 0] = 1.0
+        gram, moment = scatter / (scale[:, :, None] * scale[:, None, :]), self.scatter[:, :-1, -1:] / scale[..., None]
+        penalized = gram[:, None] + alphas[:, None, None] * np.eye(scale.shape[1])
+        coefficients = np.linalg.solve(penalized, moment[:, None])[..., 0]
+        return _Solution(self.mean[:, :-1], scale, self.mean[:, -1], coefficients)
 
 
 @dataclass(frozen=True)
@@ -66,6 +86,8 @@ class Ridge:
     default_alpha: float = 1.0
     name: str = "ridge"
     is_costly = False
+    model_type = pa.struct(_LINEAR_MODEL)
+    prediction = staticmethod(linear_prediction)
 
     @property
     def grid(self) -> Mapping[str, Sequence]:
@@ -81,37 +103,56 @@ class Ridge:
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]
     ) -> np.ndarray:
         """Predictions by window, candidate and unseen row. All penalties share one pass over the rows."""
-        fit = _solve(inputs, labels, np.array([[settings["alpha"] for settings in candidates]]))
-        standardized = (unseen - fit.center[:, None]) / fit.scale[:, None]
-        return fit.coefficients @ standardized.mT + fit.intercept[:, None, None]
+        return _Sums.of(np.dstack([inputs, labels])).solve(candidates).forecast(unseen)
+
+    def fit(self, inputs: np.ndarray, labels: np.ndarray, settings: Settings) -> list[dict[str, object]]:
+        """Each window's linear model."""
+        return _Sums.of(np.dstack([inputs, labels])).solve([settings]).models()
 
+    def tune(self, history: History, plan: FoldPlan) -> Choices:
+        """Choose and fit the linear model of each of a ticker's folds, from the sums of its blocks of rows."""
+        size = math.gcd(plan.window, plan.step, *plan.training_sizes)
+        trained = history.table[: history.starts.max(initial=0) + plan.window]
+        blocks = _Sums.of(trained.reshape(-1, size, trained.shape[1]))
+        not_finite = np.append(0, np.cumsum(~np.isfinite(trained).all(axis=1)))
 
-def ridge_models(training: WalkForward, ridge: Ridge = Ridge(), samples: DataFrame | None = None) -> DataFrame:
-    """The fitted model of every fold, or of those in ``samples``.
+        def validate(candidates: Sequence[Settings], folds: np.ndarray) -> np.ndarray:
+            errors = []
+            for rows in plan.training_sizes:
+                held_out = history.rows(rows, plan.validation_rows)[folds]
+                made = blocks.spanning(history.starts[folds], rows).solve(candidates).forecast(held_out[..., :-1])
+                errors.append(np.square(made - held_out[:, None, :, -1]).mean(axis=2))
+            return np.mean(errors, axis=0)
+
+        def refit(settings: Settings, folds: np.ndarray) -> list[Mapping | None]:
+            return finite_models(blocks.spanning(history.starts[folds], plan.window).solve([settings]).models())
+
+        return choose(self, not_finite[history.starts] == not_finite[history.starts + plan.window], validate, refit)
+
+    def search_history(self, history: History, plan: FoldPlan) -> SearchResult:
+        """Each fold's choice, and its model's forecasts of the rows that it scores."""
+        choices, unseen = self.tune(history, plan), history.rows(plan.first_scored, plan.step)[..., :-1]
+        forecasts = [
+            model and (rows - model["center"]) / model["scale"] @ model["coefficients"] + model["intercept"]
+            for model, rows in zip(choices.outcomes, unseen)
+        ]
+        return SearchResult.of(choices, forecasts, unseen)
+
+
+def ridge_models(training: WalkForward, ridge: Ridge = Ridge(), folds: DataFrame | None = None) -> DataFrame:
+    """The fitted model of every fold, or of the given ``folds``.
 
     Each row has ``score_start``, ``status``, the chosen ``alpha``, every candidate's ``cv_mse`` and the
     columns of a stored linear model, which are null if the fold failed.
     """
-    wanted = (training.samples() if samples is None else samples).drop("dates")
-    return training.map_folds(wanted, partial(_fit_models, ridge, training.plan), _MODEL_COLUMNS)
-
-
-def _fit_models(ridge: Ridge, plan: FoldPlan, batch: FoldBatch) -> list[pa.Array]:
-    """The values of :data:`_MODEL_COLUMNS`. Failed folds are solved on zeros and then masked."""
-    result = search(ridge, batch, plan)
-    failed = np.array([settings is None for settings in result.settings], bool)
-    alphas = np.array([(settings or ridge.defaults)["alpha"] for settings in result.settings], float)
-    inputs, labels = np.where(failed[:, None, None], 0.0, batch.inputs), np.where(failed[:, None], 0.0, batch.labels)
-    fit = _solve(inputs, labels, alphas[:, None])
-    return [
-        pa.array(result.status, pa.string()),
-        pa.array(alphas, mask=failed),
-        to_lists(result.errors),
-        to_lists(fit.center, failed),
-        to_lists(fit.scale, failed),
-        pa.array(fit.intercept, mask=failed),
-        to_lists(fit.coefficients[:, 0], failed),
-    ]
+    return training.map_histories(partial(_model_columns, ridge, training.plan), _MODEL_COLUMNS, folds).drop("dates")
+
+
+def _model_columns(ridge: Ridge, plan: FoldPlan, history: History) -> list[pa.Array]:
+    choices = ridge.tune(history, plan)
+    alphas = pa.array([settings and settings["alpha"] for settings in choices.settings], pa.float64())
+    models = pa.array(choices.outcomes, ridge.model_type)
+    return [pa.array(choices.status, pa.string()), alphas, to_lists(choices.errors), *models.flatten()]
 
 
 def score_with_models(training: WalkForward, models: DataFrame) -> DataFrame:

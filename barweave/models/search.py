@@ -2,12 +2,14 @@
 
 import itertools
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from barweave.models.folds import FoldPlan
 
@@ -44,6 +46,26 @@ class Learner(Protocol):
         """
 
 
+class StorableLearner(Learner, Protocol):
+    """A learner whose fitted models can be kept in a table, as values of its Arrow ``model_type``."""
+
+    model_type: pa.StructType
+
+    def fit(self, inputs: np.ndarray, labels: np.ndarray, settings: Settings) -> list[Mapping[str, object]]:
+        """Each window's model, which forecasts as :meth:`forecast` does with these settings."""
+
+    def prediction(self, model: Column, features: Column) -> Column:
+        """A stored model's forecast for an array of finite inputs; null without a model."""
+
+
+@runtime_checkable
+class HistoryLearner(Learner, Protocol):
+    """A learner that shares work between a ticker's overlapping windows."""
+
+    def search_history(self, history: "History", plan: FoldPlan) -> "SearchResult":
+        """What :func:`search` gives for the history's folds."""
+
+
 def candidates_of(grid: Mapping[str, Sequence]) -> list[Settings]:
     """All combinations of a grid's values in order; none for an empty grid."""
     return [dict(zip(grid, values)) for values in itertools.product(*grid.values())] if grid else []
@@ -78,70 +100,122 @@ class FoldBatch:
 
 
 @dataclass(frozen=True)
-class SearchResult:
-    """Per fold: its status, the settings it was fitted with, each candidate's error, and its forecasts."""
+class History:
+    """One ticker's inputs and label by row, and the rows at which its wanted folds' windows start.
+
+    The last fold's missing rows are NaN.
+    """
+
+    table: np.ndarray
+    starts: np.ndarray
+
+    def rows(self, offset: int, count: int) -> np.ndarray:
+        """For each fold so many rows, from an offset in its window on."""
+        return self.table[self.starts[:, None] + offset + np.arange(count)]
+
+
+@dataclass(frozen=True)
+class Choices:
+    """Per fold: its status, the settings it was fitted with, each candidate's error, and what the fit gave."""
 
     status: list[str]
     settings: list[Settings | None]
     errors: np.ndarray
-    predictions: np.ndarray
+    outcomes: list
 
 
-def search(learner: Learner, batch: FoldBatch, plan: FoldPlan) -> SearchResult:
-    """Refit each fold with its candidate of least validation error, the first among equals.
+@dataclass(frozen=True)
+class SearchResult(Choices):
+    """The choices with each fold's forecasts."""
+
+    predictions: np.ndarray
 
-    A fold whose grid is empty or whose search fails is fitted with the learner's defaults. If that
-    fails too, or its window holds an infinity, it has failed and forecasts NaN; so does any single row
-    with an infinite input.
+    @classmethod
+    def of(cls, choices: Choices, forecasts: Sequence[np.ndarray | None], unseen: np.ndarray) -> "SearchResult":
+        """Failed folds forecast NaN, and so does any single row with an infinite input."""
+        made = np.full(unseen.shape[:2], np.nan)
+        for fold, forecast in enumerate(forecasts):
+            made[fold] = np.nan if forecast is None else forecast
+        made[~(np.isfinite(unseen).all(axis=2) & np.isfinite(made))] = np.nan
+        return cls(choices.status, choices.settings, choices.errors, choices.outcomes, made)
+
+
+def choose(
+    learner: Learner,
+    usable: np.ndarray,
+    validate: Callable[[Sequence[Settings], np.ndarray], Sequence],
+    refit: Callable[[Settings, np.ndarray], Sequence],
+) -> Choices:
+    """Refit each usable fold with its candidate of least validation error, the first among equals.
+
+    Given the numbers of some folds, ``validate`` returns each one's errors and ``refit`` its outcome or ``None``.
+    A fold whose grid is empty or whose search fails is fitted with the learner's defaults. If that fails too, or
+    it is not usable, it has failed.
     """
-    candidates = candidates_of(learner.grid)
-    pending = batch.usable
-    errors = np.full((len(pending), len(candidates)), np.nan)
-    errors[pending] = _validation_errors(learner, batch.inputs[pending], batch.labels[pending], candidates, plan)
-    searched = np.isfinite(errors).all(axis=1)
-
-    scorable = np.isfinite(batch.unseen).all(axis=2)
-    unseen = np.where(scorable[..., None], batch.unseen, 0.0)
-    result = SearchResult([FAILED] * len(pending), [None] * len(pending), errors, np.full(scorable.shape, np.nan))
-
-    def refit(wanted: np.ndarray, settings: Settings, status: str) -> None:
-        folds = np.flatnonzero(wanted)
-        made = _forecast_or_nan(learner, batch.inputs[folds], batch.labels[folds], unseen[folds], [settings])
-        for fold, (predictions,) in zip(folds, made):
-            if np.isfinite(predictions).any():
-                result.status[fold], result.settings[fold], pending[fold] = status, settings, False
-                result.predictions[fold] = np.where(scorable[fold] & np.isfinite(predictions), predictions, np.nan)
+    candidates, pending, count = candidates_of(learner.grid), usable.copy(), len(usable)
+    choices = Choices([FAILED] * count, [None] * count, np.full((count, len(candidates)), np.nan), [None] * count)
+    for fold, errors in _succeeding(learner, partial(validate, candidates), np.flatnonzero(usable & bool(candidates))):
+        choices.errors[fold] = errors
+    searched = np.isfinite(choices.errors).all(axis=1)
+
+    def settle(wanted: np.ndarray, settings: Settings, status: str) -> None:
+        for fold, outcome in _succeeding(learner, partial(refit, settings), np.flatnonzero(wanted)):
+            choices.status[fold], choices.settings[fold], choices.outcomes[fold] = status, settings, outcome
+            pending[fold] = False
 
     for place, settings in enumerate(candidates):
-        refit(searched & (errors.argmin(axis=1) == place), settings, TUNED)
-    refit(pending, learner.defaults, DEFAULT)
-    return result
+        settle(searched & (choices.errors.argmin(axis=1) == place), settings, TUNED)
+    settle(pending, learner.defaults, DEFAULT)
+    return choices
+
+
+def search(learner: Learner, batch: FoldBatch, plan: FoldPlan) -> SearchResult:
+    """:func:`choose` for every fold whose window holds no infinity, and forecast its unseen rows."""
+    unseen = np.where(np.isfinite(batch.unseen).all(axis=2, keepdims=True), batch.unseen, 0.0)
+
+    def refit(settings: Settings, folds: np.ndarray) -> list[np.ndarray | None]:
+        made = learner.forecast(batch.inputs[folds], batch.labels[folds], unseen[folds], [settings])
+        return [forecast if np.isfinite(forecast).any() else None for (forecast,) in made]
+
+    choices = choose(learner, batch.usable, partial(_validation_errors, learner, batch, plan), refit)
+    return SearchResult.of(choices, choices.outcomes, batch.unseen)
+
+
+def search_models(learner: StorableLearner, batch: FoldBatch, plan: FoldPlan) -> Choices:
+    """The same choices as :func:`search` makes, with the fitted models as their outcomes."""
+
+    def refit(settings: Settings, folds: np.ndarray) -> list[Mapping | None]:
+        return finite_models(learner.fit(batch.inputs[folds], batch.labels[folds], settings))
+
+    return choose(learner, batch.usable, partial(_validation_errors, learner, batch, plan), refit)
+
+
+def finite_models(models: Sequence[Mapping]) -> list[Mapping | None]:
+    """The models, with ``None`` for those that hold a number which is not finite."""
+    return [model if all(np.isfinite(part).all() for part in model.values()) else None for model in models]
 
 
 def _validation_errors(
-    learner: Learner, inputs: np.ndarray, labels: np.ndarray, candidates: Sequence[Settings], plan: FoldPlan
+    learner: Learner, batch: FoldBatch, plan: FoldPlan, candidates: Sequence[Settings], folds: np.ndarray
 ) -> np.ndarray:
-    """Mean squared error per window and candidate, averaged over the time-ordered splits."""
-    errors = []
+    """Mean squared error per fold and candidate, averaged over the time-ordered splits."""
+    inputs, labels, errors = batch.inputs[folds], batch.labels[folds], []
     for size in plan.training_sizes:
         held_out = slice(size, size + plan.validation_rows)
-        predictions = _forecast_or_nan(learner, inputs[:, :size], labels[:, :size], inputs[:, held_out], candidates)
+        predictions = learner.forecast(inputs[:, :size], labels[:, :size], inputs[:, held_out], candidates)
         errors.append(np.square(predictions - labels[:, None, held_out]).mean(axis=2))
     return np.mean(errors, axis=0)
 
 
-def _forecast_or_nan(
-    learner: Learner, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]
-) -> np.ndarray:
-    """The learner's forecasts, with NaN for just those windows on which it raises."""
-    if len(inputs) and candidates:
-        try:
-            return learner.forecast(inputs, labels, unseen, candidates)
-        except MemoryError:
-            raise
-        except Exception:
-            if len(inputs) > 1:
-                windows = zip(inputs[:, None], labels[:, None], unseen[:, None])
-                return np.concatenate([_forecast_or_nan(learner, *window, candidates) for window in windows])
-            logging.getLogger(__name__).warning("Could not fit %s on a window", learner.name, exc_info=True)
-    return np.full((len(inputs), len(candidates), unseen.shape[1]), np.nan)
+def _succeeding(learner: Learner, compute: Callable[[np.ndarray], Sequence], folds: np.ndarray) -> list[tuple]:
+    """Each fold with its result, but for just those that have none or on which the learner raises."""
+    try:
+        results = compute(folds) if len(folds) else []
+    except MemoryError:
+        raise
+    except Exception:
+        if len(folds) > 1:
+            return [found for single in folds[:, None] for found in _succeeding(learner, compute, single)]
+        logging.getLogger(__name__).warning("Could not fit %s on a window", learner.name, exc_info=True)
+        return []
+    return [(fold, result) for fold, result in zip(folds, results) if result is not None]

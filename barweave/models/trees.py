@@ -12,7 +12,8 @@ import numpy as np
 
 from barweave.defaults import SEED
 from barweave.models.search import Settings
-from barweave.models.tree_growth import Samples
+from barweave.models.stored_trees import TREE_MODEL, node_arrays, side_by_side, tree_prediction
+from barweave.models.tree_growth import Samples, Trees
 
 # Trees are grown together until they hold this many rows, which still fit the processor's cache.
 _ROWS_AT_ONCE = 6_000
@@ -43,29 +44,52 @@ class RandomForest:
     seed: int = SEED
     name: str = "rf"
     is_costly = True
+    model_type = TREE_MODEL
+    prediction = staticmethod(tree_prediction)
 
     def forecast(
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]
     ) -> np.ndarray:
         """Predictions by window, candidate and unseen row, within the range of the window's labels."""
-        known, trees = inputs.shape[1], max(settings["trees"] for settings in candidates)
-        draws = np.random.default_rng(self.seed).multinomial(known, np.full(known, 1 / known), trees)
+        draws = self._draws(inputs.shape[1], max(settings["trees"] for settings in candidates))
         return np.array([_forest_forecasts(*window, draws, candidates) for window in zip(inputs, labels, unseen)])
 
+    def fit(self, inputs: np.ndarray, labels: np.ndarray, settings: Settings) -> list[dict[str, object]]:
+        """Each window's forest as node arrays."""
+        draws = self._draws(inputs.shape[1], settings["trees"])
+        return [_forest_model(*window, draws, settings) for window in zip(inputs, labels)]
+
+    def _draws(self, rows: int, trees: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).multinomial(rows, np.full(rows, 1 / rows), trees)
+
+
+def _bootstrapped(inputs: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> Iterator[tuple[Samples, np.ndarray]]:
+    """A window's samples and their deviations from the mean label, for a few trees at a time."""
+    order = np.argsort(inputs, axis=0, kind="stable")
+    for group in _in_groups(*draws.shape):
+        rows, targets = (np.repeat(part[None], len(group), axis=0) for part in (inputs, labels - labels.mean()))
+        yield Samples(rows, order, draws[group], midway=True), targets
+
+
+def _forest_model(inputs: np.ndarray, labels: np.ndarray, draws: np.ndarray, settings: Settings) -> dict[str, object]:
+    shape, groups = (settings["max_depth"], settings["min_leaf"]), _in_groups(*draws.shape)
+    trees, firsts = side_by_side([part.grow(targets, *shape) for part, targets in _bootstrapped(inputs, labels, draws)])
+    roots = np.concatenate([first + np.arange(len(group)) for first, group in zip(firsts, groups)])
+    mean = {"level": labels.mean(), "weight": 1 / len(roots), "lowest": labels.min(), "highest": labels.max()}
+    return mean | node_arrays(trees, roots)
+
 
 def _forest_forecasts(inputs, labels, unseen, draws: np.ndarray, candidates: Sequence[Settings]) -> np.ndarray:
-    order, level = np.argsort(inputs, axis=0, kind="stable"), labels.mean()
     votes = {(settings["min_leaf"], settings["max_depth"]): [] for settings in candidates}
-    for group in _in_groups(*draws.shape):
-        rows, targets, asked = (np.repeat(part[None], len(group), axis=0) for part in (inputs, labels - level, unseen))
-        samples = Samples(rows, order, draws[group], midway=True)
+    for samples, targets in _bootstrapped(inputs, labels, draws):
+        asked = np.repeat(unseen[None], len(targets), axis=0)
         for min_leaf, alike in _sharing(candidates, "min_leaf"):
             depths = {settings["max_depth"] for settings in alike.values()}
             grown = samples.grow(targets, max(depths), min_leaf)
             for depth in depths:
                 votes[min_leaf, depth].append(grown.predict(asked, depth))
     means = [np.vstack(votes[at["min_leaf"], at["max_depth"]])[: at["trees"]].mean(axis=0) for at in candidates]
-    return np.clip(level + np.array(means), labels.min(), labels.max())
+    return np.clip(labels.mean() + np.array(means), labels.min(), labels.max())
 
 
 @dataclass(frozen=True)
@@ -83,6 +107,8 @@ class BoostedTrees:
     max_bins: int = 255
     name: str = "hgb"
     is_costly = True
+    model_type = TREE_MODEL
+    prediction = staticmethod(tree_prediction)
 
     def forecast(
         self, inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, candidates: Sequence[Settings]
@@ -90,27 +116,57 @@ class BoostedTrees:
         """Predictions by window, candidate and unseen row."""
         known, predictions = labels.shape[1], np.empty((len(labels), len(candidates), unseen.shape[1]))
         for group in _in_groups(*labels.shape):
-            rows = _binned(np.concatenate([inputs[group], unseen[group]], axis=1), known, self.max_bins)
-            samples = Samples(rows[:, :known], np.argsort(rows[:, :known], axis=1, kind="stable"), None, midway=False)
+            edges = _bin_edges(inputs[group], self.max_bins)
+            rows = _binned(np.concatenate([inputs[group], unseen[group]], axis=1), edges)
             for depth, alike in _sharing(candidates, "max_depth"):
-                fitted = labels[group].mean(axis=1, keepdims=True).repeat(rows.shape[1], axis=1)
-                for done in range(1, max(settings["rounds"] for settings in alike.values()) + 1):
-                    trees = samples.grow(labels[group] - fitted[:, :known], depth, self.min_leaf)
-                    if min(known // self.min_leaf, 2**depth) > self.max_leaves:
-                        trees.keep_best_leaves(len(group), self.max_leaves)
-                    fitted += self.learning_rate * trees.predict(rows, depth)
+                rounds = max(settings["rounds"] for settings in alike.values())
+                for done, (_, fitted) in enumerate(self._rounds(rows, labels[group], depth, rounds), 1):
                     for place, settings in alike.items():
                         if settings["rounds"] == done:
                             predictions[group, place] = fitted[:, known:]
         return predictions
 
-
-def _binned(rows: np.ndarray, known: int, max_bins: int) -> np.ndarray:
-    """Each input's bin: one per distinct value among a window's known rows, or else quantiles of these."""
-    bins = np.empty(rows.shape, np.min_scalar_type(max_bins))
-    for window, column in np.ndindex(len(rows), rows.shape[2]):
-        values = np.sort(rows[window, :known, column])
+    def fit(self, inputs: np.ndarray, labels: np.ndarray, settings: Settings) -> list[dict[str, object]]:
+        """Each window's trees as node arrays, with the bins' upper edges as thresholds."""
+        models, shape = [], (settings["max_depth"], settings["rounds"])
+        for group in _in_groups(*labels.shape):
+            edges = _bin_edges(inputs[group], self.max_bins)
+            rounds = self._rounds(_binned(inputs[group], edges), labels[group], *shape)
+            trees, firsts = side_by_side([trees for trees, _ in rounds])
+            for window, level in enumerate(labels[group].mean(axis=1)):
+                unbinned = trees._replace(threshold=edges[window, trees.input, trees.threshold.astype(int)])
+                models.append({"level": level, "weight": self.learning_rate} | node_arrays(unbinned, firsts + window))
+        return models
+
+    def _rounds(
+        self, rows: np.ndarray, labels: np.ndarray, depth: int, rounds: int
+    ) -> Iterator[tuple[Trees, np.ndarray]]:
+        """Round after round: one tree per window, and the fit so far of all binned rows, the labelled ones first."""
+        windows, known = labels.shape
+        samples = Samples(rows[:, :known], np.argsort(rows[:, :known], axis=1, kind="stable"), None, midway=False)
+        fitted = labels.mean(axis=1, keepdims=True).repeat(rows.shape[1], axis=1)
+        for _ in range(rounds):
+            trees = samples.grow(labels - fitted[:, :known], depth, self.min_leaf)
+            if min(known // self.min_leaf, 2**depth) > self.max_leaves:
+                trees.keep_best_leaves(windows, self.max_leaves)
+            fitted += self.learning_rate * trees.predict(rows, depth)
+            yield trees, fitted
+
+
+def _bin_edges(inputs: np.ndarray, max_bins: int) -> np.ndarray:
+    """Per window and input, the edges between its distinct values or else its quantiles, padded with infinity."""
+    windows, known, width = inputs.shape
+    edges = np.full((windows, width, max_bins), np.inf)
+    for window, column in np.ndindex(windows, width):
+        values = np.sort(inputs[window, :, column])
         distinct, places = np.unique(values), np.arange(1, max_bins) * known // max_bins
         lower, upper = (distinct[:-1], distinct[1:]) if len(distinct) <= max_bins else values[[places - 1, places]]
-        bins[window, :, column] = np.searchsorted(lower / 2 + upper / 2, rows[window, :, column])
+        edges[window, column, : len(lower)] = lower / 2 + upper / 2
+    return edges
+
+
+def _binned(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    bins = np.empty(rows.shape, np.min_scalar_type(edges.shape[2]))
+    for window, column in np.ndindex(edges.shape[:2]):
+        bins[window, :, column] = np.searchsorted(edges[window, column], rows[window, :, column])
     return bins

@@ -1,7 +1,8 @@
 """Walk-forward training: every ticker's every fold is tuned, refitted and scored as one row of a job.
 
 Folds are independent and of fixed size, so Spark spreads them over all executors; a long history is
-no slower than many short ones.
+no slower than many short ones. Only learners that share work between windows get a ticker's history
+whole instead, which spares them the copies of each row in all the windows that hold it.
 """
 
 import math
@@ -16,23 +17,18 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from barweave.defaults import BAR_KEY, INPUTS, LABEL, prediction_column
-from barweave.functions.windows import row_index
+from barweave.functions.windows import row_index, whole_series
 from barweave.models.folds import FOLD_KEY, FoldPlan, design_matrix, fold_calendar, fold_samples
-from barweave.models.search import FoldBatch, Learner, SearchResult, search
+from barweave.models.search import Choices, FoldBatch, History, HistoryLearner, Learner, SearchResult, search
 from barweave.operators.evaluation import with_ensemble
 from barweave.operators.reshape import union_panels
 
 # A minute or two of tree fitting, which is all that the loss of an executor can undo per core.
 _FOLDS_PER_TASK = 200
 
-_FIT = pa.struct(
-    {
-        "status": pa.string(),
-        "params": pa.map_(pa.string(), pa.string()),
-        "cv_mse": pa.list_(pa.float64()),
-        "predictions": pa.list_(pa.float64()),
-    }
-)
+_NUMBERS = pa.list_(pa.float64())
+_PARAMS = pa.map_(pa.string(), pa.string())
+_FOLD_COLUMNS = {"ticker": pa.string(), "fold": pa.int32(), "dates": pa.list_(pa.date32()), "score_start": pa.date32()}
 
 
 def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
@@ -42,18 +38,27 @@ def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values, mask=None if missing is None else pa.array(missing))
 
 
-def _to_arrow(result: SearchResult) -> pa.Array:
+def fit_type(name: str, kind: pa.DataType) -> pa.StructType:
+    """A fold's ``status``, chosen ``params`` and every candidate's ``cv_mse``, and one more field."""
+    return pa.struct({"status": pa.string(), "params": _PARAMS, "cv_mse": _NUMBERS, name: kind})
+
+
+def to_fits(choices: Choices, name: str, values: pa.Array) -> pa.Array:
+    """The choices and one more value per fold as a :func:`fit_type`."""
     params = [
-        None if settings is None else [(name, str(value)) for name, value in settings.items()]
-        for settings in result.settings
+        None if settings is None else [(setting, str(value)) for setting, value in settings.items()]
+        for settings in choices.settings
     ]
-    parts = [
-        pa.array(result.status, pa.string()),
-        pa.array(params, _FIT.field("params").type),
-        to_lists(result.errors),
-        to_lists(result.predictions),
-    ]
-    return pa.StructArray.from_arrays(parts, fields=list(_FIT))
+    parts = [pa.array(choices.status, pa.string()), pa.array(params, _PARAMS), to_lists(choices.errors), values]
+    return pa.StructArray.from_arrays(parts, fields=list(fit_type(name, values.type)))
+
+
+def _to_arrow(result: SearchResult) -> pa.Array:
+    return to_fits(result, "predictions", to_lists(result.predictions))
+
+
+def _fields(columns: Mapping[str, pa.DataType]) -> list[StructField]:
+    return [StructField(name, from_arrow_type(kind)) for name, kind in columns.items()]
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,26 +83,65 @@ class WalkForward:
         samples = fold_samples(design.join(starts, "ticker").where(F.col("row_index") >= F.col("first_row")), self.plan)
         return samples.join(wanted, "ticker").where(F.array_contains("wanted", F.col("fold"))).drop("wanted")
 
+    def samples_for(self, learners: Sequence[Learner], folds: DataFrame | None = None) -> DataFrame:
+        """The :meth:`samples`, which for costly learners are dealt out evenly at the price of a shuffle."""
+        samples = self.samples(folds)
+        if not any(learner.is_costly for learner in learners):
+            return samples
+        due = fold_calendar(self.features, self.plan) if folds is None else folds
+        tasks, cores = math.ceil(due.count() / _FOLDS_PER_TASK), samples.sparkSession.sparkContext.defaultParallelism
+        return samples.repartition(cores * max(1, math.ceil(tasks / cores)))
+
     def fit(self, learners: Sequence[Learner], folds: DataFrame | None = None) -> DataFrame:
         """One row per ticker and fold, of all or the given ones, with its scored ``dates`` and a struct per learner.
 
-        The struct holds ``status``, the chosen ``params``, every candidate's ``cv_mse`` and the
-        ``predictions``. For costly learners the folds are dealt out evenly first, at the price of a shuffle.
+        The struct holds ``status``, the chosen ``params``, every candidate's ``cv_mse`` and the ``predictions``.
         """
         if len({learner.name for learner in learners}) < len(learners):
             raise ValueError("Every learner needs a name of its own")
-        samples = self.samples(folds)
-        if any(learner.is_costly for learner in learners):
-            due = fold_calendar(self.features, self.plan) if folds is None else folds
-            tasks = math.ceil(due.count() / _FOLDS_PER_TASK)
-            cores = samples.sparkSession.sparkContext.defaultParallelism
-            samples = samples.repartition(cores * max(1, math.ceil(tasks / cores)))
-        plan = self.plan
-        return self.map_folds(
-            samples,
-            lambda batch: [_to_arrow(search(learner, batch, plan)) for learner in learners],
-            {learner.name: _FIT for learner in learners},
-        )
+        plan, columns = self.plan, {learner.name: fit_type("predictions", _NUMBERS) for learner in learners}
+
+        def fit_history(history: History) -> list[pa.Array]:
+            return [_to_arrow(learner.search_history(history, plan)) for learner in learners]
+
+        def fit_batch(batch: FoldBatch) -> list[pa.Array]:
+            return [_to_arrow(search(learner, batch, plan)) for learner in learners]
+
+        if all(isinstance(learner, HistoryLearner) for learner in learners):
+            return self.map_histories(fit_history, columns, folds)
+        return self.map_folds(self.samples_for(learners, folds), fit_batch, columns)
+
+    def map_histories(
+        self,
+        compute: Callable[[History], Sequence[pa.Array]],
+        columns: dict[str, pa.DataType],
+        folds: DataFrame | None = None,
+    ) -> DataFrame:
+        """One row per fold, of all or the given ones, with the columns that ``compute`` makes of its ticker's history.
+
+        Every row of a ticker that has such a fold crosses to Python once.
+        """
+        plan, numbers, row = self.plan, [*self.inputs, self.label], F.col("_row")
+        rows = self.features if folds is None else self.features.join(folds, "ticker", "semi")
+        rows = rows.withColumns({"_row": row_index(), "_rows": F.count("*").over(whole_series())})
+        opens = (row % plan.step == 0) & (row + plan.first_scored < F.col("_rows"))
+        if folds is not None:
+            rows = rows.join(folds.groupBy("ticker").agg(F.collect_list("fold").alias("_wanted")), "ticker")
+            opens &= F.array_contains("_wanted", F.floor(row / plan.step).cast("int"))
+        cells = [F.coalesce(name, F.lit(0.0)).alias(f"_{place}") for place, name in enumerate(numbers)]
+
+        def run(history: pa.Table) -> pa.Table:
+            tickers, dates, is_start, *values = history.sort_by("date").columns
+            starts, table = np.flatnonzero(is_start), np.full((len(history) + plan.step, len(values)), np.nan)
+            table[: len(history)] = np.column_stack(values)
+            firsts, days = starts + plan.first_scored, dates.cast(pa.int32()).to_numpy()
+            scored = pa.array([days[first : first + plan.step] for first in firsts], pa.list_(pa.int32()))
+            keys = [tickers.take(starts), starts // plan.step, scored, dates.take(firsts)]
+            with np.errstate(invalid="ignore", over="ignore"):
+                return pa.table([*keys, *compute(History(table, starts))], schema=pa.schema(_FOLD_COLUMNS | columns))
+
+        histories = rows.where(F.col("_rows") > plan.first_scored).select(*BAR_KEY, opens.alias("opens"), *cells)
+        return histories.groupBy("ticker").applyInArrow(run, StructType(_fields(_FOLD_COLUMNS | columns)))
 
     def map_folds(
         self,
@@ -113,8 +157,7 @@ class WalkForward:
                 for batch in FoldBatch.split(arrival, plan, input_count):
                     yield pa.record_batch([*batch.keys.columns, *compute(batch)], [*batch.keys.column_names, *columns])
 
-        added = [StructField(name, from_arrow_type(kind)) for name, kind in columns.items()]
-        return samples.mapInArrow(run, StructType([*samples.drop("cells").schema, *added]).toNullable())
+        return samples.mapInArrow(run, StructType([*samples.drop("cells").schema, *_fields(columns)]).toNullable())
 
     def forecasts(self, fits: DataFrame, model: str) -> DataFrame:
         """Every row's ``fold``, and one model's ``params`` and ``prediction``; null where it has none."""

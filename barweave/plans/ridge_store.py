@@ -47,7 +47,7 @@ def retrain_due_folds(spark: SparkSession, features: str, output: str, before: d
     due = fold_calendar(training.features, training.plan).join(store.read(), list(FOLD_KEY), "anti")
     due = storage.materialize((due.where(F.col("score_start") < before) if before else due).select(*FOLD_KEY))
     if not (due.isEmpty() and store.exists()):
-        models = ridge_models(training, samples=training.samples(due))
+        models = ridge_models(training, folds=due)
         store.upsert(models.withColumn("run", F.lit(store.write_count())))
     return store.read()
 

@@ -1,14 +1,18 @@
 """Per-ticker ridge models against one least-squares fit per fold."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, TEST_START
+from barweave.models.custom import CustomRegressor, SimilarDays
 from barweave.models.folds import FOLD_KEY, FoldPlan, fold_calendar, standardize, training_rows
-from barweave.models.walk_forward import WalkForward
+from barweave.models.ridge import Ridge
+from barweave.models.walk_forward import WalkForward, scored_rows
 from barweave.operators.reshape import union_panels
 from barweave.queries import training
 from tests import brute_force
-from tests.support import assert_same_rows, column, day, series
+from tests.support import assert_same_rows, column, day, rows_of, series
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +121,27 @@ def test_all_views_of_an_irregular_plan_agree(spark):
     }
 
 
+@pytest.mark.parametrize("plan", [FoldPlan(24, 6), FoldPlan(window=23, step=5, gap=2, splits=2)], ids=["even", "odd"])
+def test_combined_blocks_give_what_whole_windows_do_even_far_from_zero(spark, plan):
+    x, noise = np.random.default_rng(0).normal(size=(2, 90))
+    rows = series(spark, x=1e6 + x, step=np.arange(90) // 40 * 0.1, y=np.where(np.arange(90) == 80, np.inf, x + noise))
+    walk = WalkForward(rows, plan, ["x", "step"], "y")
+    learners = [Ridge()], [Ridge(), CustomRegressor("other", SimilarDays, defaults={"days": 1})]
+    by_blocks, by_windows = (scored_rows(walk.fit(chosen), "ridge") for chosen in learners)
+    assert_same_rows(by_blocks, rows_of(by_windows), BAR_KEY)
+    assert 0 < by_blocks.where("prediction IS NULL").count() < 10
+
+
+def test_a_row_crosses_to_python_once_and_only_wanted_folds_are_computed(spark):
+    def seen(history):
+        return [pa.array([np.isfinite(history.table[:, 0]).sum()] * len(history.starts), pa.int64())]
+
+    rows = union_panels(series(spark, "LONG", x=range(30)), series(spark, "OTHER", x=range(30)))
+    wanted = spark.createDataFrame([("LONG", 1), ("LONG", 4)], "ticker string, fold int")
+    folds = WalkForward(rows, FoldPlan(8, 2), ["x"], "x").map_histories(seen, {"rows": pa.int64()}, wanted)
+    assert sorted(folds.drop("dates").collect()) == [("LONG", 1, day(10), 30), ("LONG", 4, day(16), 30)]
+
+
 def test_each_window_is_standardized_by_its_own_rows(spark):
     windows = training_rows(series(spark, x=[1, 3, 2, 9], flat=[0.5] * 4), FoldPlan(window=2, step=1, splits=1))
     scaled = standardize(windows, ["x", "flat"])
