@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, LABEL, SEED, TEST_START
@@ -38,10 +38,14 @@ _LASSO_TOLERANCE = 1e-10
 _LASSO_MAX_SWEEPS = 100_000
 
 
+def finite_vector(inputs: Sequence[str]) -> Column:
+    """The inputs as an array, with anything not finite as 0."""
+    return F.array(*[F.coalesce(finite(name), F.lit(0.0)) for name in inputs])
+
+
 def with_vectors(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add ``features``, the inputs with anything not finite as 0, and ``label``, null unless finite."""
-    vector = F.array(*[F.coalesce(finite(name), F.lit(0.0)) for name in inputs])
-    return features.withColumns({"features": vector, "label": finite(LABEL)})
+    """Add ``features``, the :func:`finite_vector` of the inputs, and ``label``, null unless finite."""
+    return features.withColumns({"features": finite_vector(inputs), "label": finite(LABEL)})
 
 
 def training_set(features: DataFrame, inputs: Sequence[str], before: date = TEST_START) -> DataFrame:
@@ -49,7 +53,8 @@ def training_set(features: DataFrame, inputs: Sequence[str], before: date = TEST
     return with_vectors(select_period(features, end=before), inputs).where(F.isnotnull("label"))
 
 
-def _ridge_model(moments: Moments, alpha: float) -> dict:
+def ridge_model(moments: Moments, alpha: float) -> dict:
+    """The stored form of the ridge model of rows with these moments."""
     gram, moment = moments.standardized()
     coefficients = np.linalg.solve(gram + np.eye(len(gram)) * alpha / moments.count, moment)
     return moments.model(moments.mean[-1], coefficients)
@@ -58,7 +63,7 @@ def _ridge_model(moments: Moments, alpha: float) -> dict:
 def fit_ridge(training: DataFrame, alpha: float = 1.0) -> DataFrame:
     """A ridge model as one row of :data:`POOLED_LINEAR_MODEL`; no row without training rows."""
     moments = moments_of(training)
-    return POOLED_LINEAR_MODEL.create(training.sparkSession, [_ridge_model(moments, alpha)] if moments else [])
+    return POOLED_LINEAR_MODEL.create(training.sparkSession, [ridge_model(moments, alpha)] if moments else [])
 
 
 def ridge_walk_forward(
@@ -78,7 +83,7 @@ def ridge_walk_forward(
         first = fold * plan.step // days
         window = combine(blocks[block] for block in range(first, first + plan.window // days) if block in blocks)
         if window:
-            models.append({"fold": fold, **_ridge_model(window, alpha)})
+            models.append({"fold": fold, **ridge_model(window, alpha)})
 
     scored = rows.withColumn("fold", plan.scoring_fold(F.col("day_index"))).where(F.isnotnull("fold"))
     return scored.join(F.broadcast(_MODEL_BY_FOLD.create(rows.sparkSession, models)), "fold", "left").select(
@@ -138,20 +143,20 @@ def boosted_trees() -> Estimator:
     return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, maxBins=_TREE_BINS, seed=SEED)
 
 
-def _for_mllib(training: DataFrame, count: int) -> DataFrame:
+def for_mllib(training: DataFrame, count: int) -> DataFrame:
     """The rows as vectors in a layout fixed by the data, so that seeded sampling repeats on any cluster.
 
     They are checkpointed because MLlib would otherwise ship their whole query with each of its jobs.
     """
     tasks = math.ceil(max(math.sqrt(count / _MIN_ROWS_PER_TASK), count / _MAX_ROWS_PER_TASK))
     arranged = training.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-    return checkpoint(arranged.select(array_to_vector(F.col("features")).alias("features"), "label"))
+    return checkpoint(arranged.select(array_to_vector(F.col("features")).alias("features"), "label", "date"))
 
 
 def fit_estimator(training: DataFrame, estimator: Estimator) -> Model | None:
     """Fit any MLlib regressor on a training set; ``None`` if the set is empty."""
     count = training.count()
-    return estimator.fit(_for_mllib(training, count)) if count else None
+    return estimator.fit(for_mllib(training, count)) if count else None
 
 
 def _apply(model: Model, features: DataFrame, inputs: Sequence[str]) -> DataFrame:

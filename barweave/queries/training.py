@@ -1,18 +1,25 @@
 """Planning folds, and training per-ticker and market-wide models on the feature table."""
 
+from datetime import date
+
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, TEST_START
+from barweave.defaults import BAR_KEY, CAUSAL_INPUTS, INPUTS, SEED, TEST_START
 from barweave.models import folds, logistic, pooled, ridge, tuning
 from barweave.models.custom import CustomRegressor, SimilarDays
+from barweave.models.pooled_search import MarketRegressor
 from barweave.models.search import Learner
 from barweave.models.trees import BoostedTrees, RandomForest
 from barweave.models.walk_forward import WalkForward, fit_log
 from barweave.operators.versions import current_features
-from barweave.plans import market_models, ridge_store, train_models
+from barweave.plans import market_models, market_search, model_store, ridge_store, train_models
 from barweave.sources.tables import FEATURE_ROWS
-from barweave.storage import new_folder
+from barweave.storage import join, new_folder
+
+# The stored models are trained on the rows before this day.
+STORE_DAY = date(2025, 1, 1)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +138,13 @@ def stored_ridge_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_store.score_with_store(spark, features, trained=output, output=output)
 
 
+def score_new_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each fold's ridge, forest and boosted model as of 2025, then score old and new days from the store."""
+    features, trained = FEATURE_ROWS.path_in(data_dir), new_folder(spark, "model-store")
+    model_store.store_models(spark, features, trained, before=STORE_DAY)
+    return model_store.score_days(spark, features, trained, new_folder(spark, "score-days"))
+
+
 def pooled_ridge_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of one ridge model for the whole market, refitted every 63 dates."""
     return pooled.ridge_walk_forward(_features(spark, data_dir))
@@ -148,6 +162,22 @@ def pooled_boosting_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_models.forecast_with_estimator(_features(spark, data_dir), pooled.boosted_trees(), output)
 
 
+def pooled_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation error of every market-wide ridge, forest and boosting setting, and the winners' test error."""
+    return market_search.search_market_models(spark, FEATURE_ROWS.path_in(data_dir), new_folder(spark, "market-search"))
+
+
+def custom_pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-period forecasts from a caller's own stored MLlib models: a tuned elastic net, and a tree without a grid."""
+    regressors = [
+        MarketRegressor("net", LinearRegression(), {"regParam": (0.0001, 0.001, 0.01), "elasticNetParam": (0.1, 0.9)}),
+        MarketRegressor("tree", DecisionTreeRegressor(minInstancesPerNode=20, seed=SEED)),
+    ]
+    features, trained = FEATURE_ROWS.path_in(data_dir), new_folder(spark, "custom-search")
+    market_search.search_market_models(spark, features, trained, regressors)
+    return market_search.score_market_models(spark, features, trained, new_folder(spark, "custom-scores"))
+
+
 def pooled_lasso_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs a sparse market-wide linear model keeps at three strengths of penalty."""
     return pooled.lasso_path(_features(spark, data_dir))
