@@ -1,8 +1,6 @@
 """The load job: from landed bars to each watchlist's wide price file and close-only file."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barweave import storage
@@ -11,6 +9,7 @@ from barweave.operators.versions import current_bars
 from barweave.operators.watchlists import matrix_columns, matrix_rows
 from barweave.operators.wide_prices import CLOSE_FILE, FULL_FILE
 from barweave.sources import price_folders
+from barweave.sources.price_manifest import FILE, ListedFolders, ManagedFolders, tasks_can_open
 from barweave.sources.tables import PRICE_BARS, WATCHLISTS
 
 PRICES_FOLDER = "prices"
@@ -24,30 +23,32 @@ def load_prices(
 
     Files go to ``<output>/prices/folder_id=<list_id>``, where the feature job can read them. A finished file is
     kept, however old, and a missing close-only file is made from the list's wide file so that the two agree. A list
-    without bars in its period gets none. Files are put in place for about ``lists_per_commit`` lists at a time,
-    which is all the work that a stop can lose.
+    without bars in its period gets none. A manifest of the finished files is kept beside them.
+
+    Each file is put in place as soon as it is finished. On a file system that only Spark can open, that is done for
+    about ``lists_per_commit`` lists at a time.
     """
     root = storage.output_folder(spark, output, PRICES_FOLDER, bars, watchlists)
     lists = WATCHLISTS.read(spark, watchlists)
     current = current_bars(PRICE_BARS.read(spark, bars))
     price_folders.mark_escaped(spark, root)
+    by_tasks = tasks_can_open(spark, root)
+    folders = ManagedFolders(spark, root) if by_tasks else ListedFolders(spark, root, lists_per_commit)
+    asked = lists.select(F.col("list_id").alias("folder_id"))
 
-    in_place = storage.materialize(price_folders.list_price_files(spark, root))
-    wide, narrow = (in_place.where(F.col("file_kind") == kind) for kind in (FULL_FILE, CLOSE_FILE))
-    half_done = wide.join(narrow, "folder_id", "anti")
-    if not half_done.isEmpty():
-        wide_lines = price_folders.read_unnumbered_lines(spark, root).join(half_done, in_place.columns, "semi")
-        price_folders.write_price_folders(storage.materialize(_close_lines(wide_lines)), root)
+    with storage.scratch_scope(spark):
+        in_place = storage.materialize(folders.in_place(asked))
+        wide, narrow = (in_place.where(F.col("file_kind") == kind) for kind in (FULL_FILE, CLOSE_FILE))
+        half_done = wide.join(narrow, "folder_id", "anti")
+        if not half_done.isEmpty():
+            folders.write(_close_lines(folders.read(half_done)))
 
-    due = lists.join(wide.select(F.col("folder_id").alias("list_id")), "list_id", "anti")
-    columns = storage.materialize(matrix_columns(due, current))
-    commits = math.ceil(columns.count() / lists_per_commit)
-    current = storage.materialize(current) if commits > 1 else current
-    for commit in range(commits):
-        group = columns.where(F.pmod(F.xxhash64("list_id"), F.lit(commits)) == commit)
-        lines = _header_lines(group).unionByName(_data_lines(group, current))
-        price_folders.write_price_folders(lines.join(narrow, in_place.columns, "anti"), root)
-    return read_watchlist_files(spark, root).join(lists, "list_id", "semi")
+        due = lists.join(wide.select(F.col("folder_id").alias("list_id")), "list_id", "anti")
+        columns = storage.materialize(matrix_columns(due, current))
+        if not columns.isEmpty():
+            lines = _header_lines(columns).unionByName(_data_lines(columns, current))
+            folders.write(lines.join(narrow, list(FILE), "anti"))
+    return watchlist_rows(folders.read(folders.record(asked).join(asked, "folder_id", "semi")))
 
 
 def _close_lines(wide_lines: DataFrame) -> DataFrame:
@@ -97,26 +98,29 @@ def _data_lines(columns: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def read_watchlist_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per list and date of the load job's files: its ``tickers``, ``cells`` and ``closes``."""
-    cells = F.split("line", ",")
-    lines = price_folders.read_unnumbered_lines(spark, root).select(
-        F.col("folder_id").alias("list_id"),
-        "file_kind",
-        F.substring_index("line", ",", 1).alias("first_cell"),
-        F.slice(cells, 2, F.size(cells) - 1).alias("rest"),
-    )
-    is_header = F.col("first_cell") == _DATE_TITLE
+def watchlist_rows(lines: DataFrame) -> DataFrame:
+    """One row per list and date of the load job's files, with its ``tickers``, ``cells`` and ``closes``.
+
+    The lines are read once and shuffled once. A list has two of them per date of the calendar.
+    """
+
+    def text_of(kind: str) -> Column:
+        return F.max(F.when(F.col("file_kind") == kind, F.col("line"))).alias(kind)
+
+    def later_cells(line: str) -> Column:
+        return F.split(F.substr(F.col(line), F.instr(line, ",") + 1), ",")
 
-    def numbers(kind: str, name: str) -> DataFrame:
-        data = lines.where((F.col("file_kind") == kind) & ~is_header)
-        values = F.transform("rest", lambda cell: F.nullif(cell, F.lit("")).cast("double"))
-        return data.select("list_id", F.col("first_cell").cast("date").alias("date"), values.alias(name))
-
-    headers = lines.where((F.col("file_kind") == CLOSE_FILE) & is_header)
-    return (
-        numbers(FULL_FILE, "cells")
-        .join(numbers(CLOSE_FILE, "closes"), ["list_id", "date"])
-        .join(headers.select("list_id", F.transform("rest", price_folders.unescape_name).alias("tickers")), "list_id")
-        .select("list_id", "date", "tickers", "cells", "closes")
+    def numbers(line: str) -> Column:
+        return F.transform(later_cells(line), lambda cell: F.nullif(cell, F.lit("")).cast("double"))
+
+    by_date = lines.repartition("folder_id").groupBy("folder_id", F.substring_index("line", ",", 1).alias("first_cell"))
+    is_header = F.col("first_cell") == _DATE_TITLE
+    header = F.max(F.when(is_header, F.transform(later_cells(CLOSE_FILE), price_folders.unescape_name)))
+    paired = by_date.agg(text_of(FULL_FILE), text_of(CLOSE_FILE))
+    return paired.withColumn("tickers", header.over(Window.partitionBy("folder_id"))).where(~is_header).select(
+        F.col("folder_id").alias("list_id"),
+        F.col("first_cell").try_cast("date").alias("date"),
+        "tickers",
+        numbers(FULL_FILE).alias("cells"),
+        numbers(CLOSE_FILE).alias("closes"),
     )

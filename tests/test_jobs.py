@@ -25,7 +25,9 @@ from tests import brute_force
 from tests.support import assert_same_rows, bar, day, files_under, random_bars, rows_of, run_sql, series, write_rows
 
 
-def test_the_load_job_writes_wide_files_and_rebuilds_only_the_unfinished(spark, tmp_path):
+@pytest.mark.parametrize("by_tasks", [True, False], ids=["managed", "listed"])
+def test_the_load_job_writes_wide_files_and_rebuilds_only_the_unfinished(spark, tmp_path, monkeypatch, by_tasks):
+    monkeypatch.setattr("barweave.plans.load_prices.tasks_can_open", lambda spark, root: by_tasks)
     landed = [bar("A", 1, 2.5, open=2.0), bar("A", 0, 1.5, volume=7.0), bar("B", 1, 9.0)]
     asked = [{"list_id": 1, "tickers": ["B", "NONE", "A"]}, {"list_id": 2, "tickers": ["A"]}, {"list_id": 3}]
     inputs = write_rows(PRICE_BARS, landed, tmp_path / "bars"), write_rows(WATCHLISTS, asked, tmp_path / "lists")
@@ -44,7 +46,7 @@ def test_the_load_job_writes_wide_files_and_rebuilds_only_the_unfinished(spark,
 
     for folder, kind in ((1, "close"), (2, "ohlcv")):
         next((root / f"folder_id={folder}" / f"file_kind={kind}").glob("*.csv")).unlink()
-    finished = files_under(root)
+    finished = files_under(root, "*.csv")
     write_rows(PRICE_BARS, [*landed, bar("B", 2, 8.0)], tmp_path / "bars")
     assert_same_rows(load_prices(spark, *inputs, str(root.parent)), expected, ["list_id", "date"])
     assert len(finished) == 2 and finished.items() <= files_under(root).items()
@@ -54,6 +56,7 @@ def test_the_load_job_writes_wide_files_and_rebuilds_only_the_unfinished(spark,
 def test_a_stopped_load_keeps_the_groups_already_written(spark, tmp_path, monkeypatch):
     landed, asked = [bar("A", 0, 1.0)], [{"list_id": number, "tickers": ["A"]} for number in range(8)]
     inputs = write_rows(PRICE_BARS, landed, tmp_path / "bars"), write_rows(WATCHLISTS, asked, tmp_path / "lists")
+    monkeypatch.setattr("barweave.plans.load_prices.tasks_can_open", lambda spark, root: False)
     writers = [price_folders.write_price_folders]
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(price_folders, "write_price_folders", lambda *arguments: writers.pop()(*arguments))
@@ -194,7 +197,7 @@ def test_retraining_leaves_stored_models_alone_and_then_adds_nothing(spark, odd_
     retrain(date(2023, 2, 1))
     first_run = files_under(tmp_path)
     retrain()
-    monkeypatch.delattr(WalkForward, "samples")
+    monkeypatch.delattr(WalkForward, "map_histories")
     assert {row.run for row in retrain().collect()} == {0, 1}
     assert first_run.items() <= files_under(tmp_path).items()
     assert not (tmp_path / "ridge_models" / "00000002").exists()
