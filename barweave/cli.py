@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barweave import storage
 from barweave.functions.checks import SchemaError
-from barweave.plans import bar_store, build_features, market_models, ridge_store, train_models
+from barweave.plans import bar_store, build_features, market_models, market_search, ridge_store, train_models
+from barweave.plans.backtest_significance import backtest_significance
 from barweave.plans.compare_strategies import StrategySettings, compare_strategies
 from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.export_forecasts import export_forecasts
+from barweave.plans.feature_store import refresh_features
 from barweave.plans.load_prices import load_prices
+from barweave.plans.model_store import score_days, store_models
 from barweave.plans.portfolio_backtest import backtest_portfolio
 from barweave.plans.price_archive import store_archive
 from barweave.plans.prices_to_report import STAGES, prices_to_report, watchlists_to_report
 from barweave.plans.refresh_indicators import refresh_indicators
+from barweave.plans.refresh_report import refresh_report
 from barweave.queries import accounts, features, forecasts, indicators, prices, strategies, streams, training
 from barweave.session import build_session
 from barweave.sources.stages import write_stage
@@ -49,19 +53,26 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "compare-strategies": compare_strategies,
     "prices-to-report": prices_to_report,
     "watchlists-to-report": watchlists_to_report,
+    "refresh-report": refresh_report,
     "daily-forecast": log_new_forecasts,
     "backtest-portfolio": backtest_portfolio,
+    "backtest-significance": backtest_significance,
     "read-archive": store_archive,
     "ingest-bars": bar_store.ingest_bars,
     "merge-bars": bar_store.merge_bars,
     "backfill-bars": bar_store.backfill_bars,
     "market-features": build_features.build_market_features,
     "refresh-indicators": refresh_indicators,
+    "refresh-features": refresh_features,
+    "store-models": store_models,
+    "score-days": score_days,
     "retrain-ridge": ridge_store.retrain_due_folds,
     "score-ridge": ridge_store.score_with_store,
     "train-pooled-ridge": market_models.train_pooled_ridge,
     "train-pooled-trees": market_models.train_pooled_trees,
     "score-pooled-trees": market_models.score_pooled_trees,
+    "search-market-models": market_search.search_market_models,
+    "score-market-models": market_search.score_market_models,
     "export-forecasts": export_forecasts,
     "stream-bars": bar_streams.stream_current_bars,
     "stream-indicators": bar_streams.stream_latest_indicators,

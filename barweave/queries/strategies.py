@@ -15,6 +15,7 @@ from barweave.operators.evaluation import with_ensemble
 from barweave.operators.indicators import with_relative_strength
 from barweave.operators.reshape import select_period
 from barweave.operators.versions import clean_bars, current_bars
+from barweave.plans.backtest_significance import backtest_significance
 from barweave.plans.compare_strategies import compare_strategies
 from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.inputs import read_scorings
@@ -73,6 +74,11 @@ def compare_strategies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_strategies(spark, FORECAST_ROWS.path_in(data_dir), new_folder(spark, "compare-strategies"))
 
 
+def backtest_significance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, how likely luck is to earn what the forecast strategy did, allowing for the number of tickers."""
+    return backtest_significance(spark, FORECAST_ROWS.path_in(data_dir), new_folder(spark, "significance"))
+
+
 def prices_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run load, features, training and backtest in order, from landed bars to the strategy report."""
     return prices_to_report(spark, PRICE_BARS.path_in(data_dir), new_folder(spark, "prices-to-report"))

@@ -76,6 +76,29 @@ SELECT ticker, count(*) AS days, min(date) AS first_date, max(date) AS last_date
        arg_max(close, date) AS last_close, (last_close / first_close - 1) * 100 AS buy_hold_return
 FROM feed GROUP BY ticker"""
 
+BACKTEST_SIGNIFICANCE_JOB = f"""
+WITH {_FEED},
+series AS MATERIALIZED (
+    SELECT ticker, count(*) AS shifts, list(close ORDER BY date) AS closes,
+           list(prediction_ridge ORDER BY date) AS made
+    FROM feed GROUP BY ticker),
+accounts AS (
+    SELECT ticker, shifts, shift, closes[-1] AS last_close, list_reduce(
+        [[made[(i + shift) % shifts + 1], closes[i + 1], closes[i + 2]] FOR i IN range(shifts - 1)],
+        lambda held, day: [[held[1] - (size * day[3] + 2e-3 * abs(size) * day[3]), held[2] + size] FOR size IN [
+            CASE WHEN held[2] = 0 AND day[1] > 1e-2 THEN greatest(floor(held[1] * 1e-1 / day[2]), 0)
+                 WHEN held[2] > 0 AND day[1] < -5e-3 THEN -1 ELSE 0 END]][1],
+        [1e5, 0e0]) AS final
+    FROM (SELECT *, unnest(range(shifts)) AS shift FROM series)),
+returns AS (
+    SELECT *, arg_min(gain, shift) OVER (PARTITION BY ticker) AS total_return
+    FROM (SELECT *, ((final[1] + final[2] * last_close) / 1e5 - 1) * 100 AS gain FROM accounts)),
+tests AS (
+    SELECT ticker, shifts, total_return, avg(gain) AS mean_return, avg((gain >= total_return - 1e-9)::INT) AS p_value
+    FROM returns GROUP BY ticker, shifts, total_return)
+SELECT * EXCLUDE (rate), min(rate) OVER (ORDER BY p_value DESC) AS q_value
+FROM (SELECT *, p_value * count(*) OVER () / count(*) OVER (ORDER BY p_value) AS rate FROM tests)"""
+
 STRATEGY_FILLS = f"""
 WITH RECURSIVE {_FEED}, {_STANDARD_WALK}
 SELECT ticker, strategy, date, quantity, price, fee, cash, shares FROM walk WHERE quantity <> 0"""
