@@ -119,9 +119,15 @@ def is_one_edit(a, b):
 
 
 def spelling_variants(words, min_length=6, min_count=5):
-    """Word, form, root, count, near words and the form's count, from all pairs of the vocabulary."""
+    """Word, form, root, count, near words and the form's count, by trying every edit of every word."""
     counts = {word: n for word, n in Counter(words).items() if word and len(word) >= min_length and n >= min_count}
-    near = {word: [other for other in counts if is_one_edit(word, other)] for word in counts}
+    letters = {"", *"".join(counts)}
+
+    def edits(word):
+        places = range(len(word) + 1)
+        return {word[:at] + letter + word[at + gone :] for at in places for gone in (0, 1) for letter in letters}
+
+    near = {word: [other for other in edits(word) if other in counts and other != word] for word in counts}
     best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
     forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
 
