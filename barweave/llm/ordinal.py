@@ -4,16 +4,18 @@ One weight vector gives each example a score, and ordered thresholds cut the sco
 ``P(grade > g) = sigmoid(score - thresholds[g])``.
 """
 
-from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 5_000
-_GRADIENT_TOLERANCE = 1e-4
+# Newton's method doubles the correct digits with every step near the optimum, so it is run down to rounding.
+_MAX_STEPS = 500
+_LOSS_TOLERANCE = 1e-10
 _SMALLEST_STEP = 1e-12
-_RECENT_STEPS = 20
+
+# Each step's linear system is solved until this share of its squared residual is left.
+_RESIDUAL_SHARE = 1e-3
 
 
 class SparseRows(NamedTuple):
@@ -36,58 +38,87 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> tup
     Grades count from 0. One that no example has gets probability zero, by an infinite or repeated threshold.
     """
     present, level = np.unique(grades, return_inverse=True)
-    # Weights are searched in units in which the loss is about equally curved along all of them.
-    units = (np.bincount(features.columns, np.square(features.values), features.width) / 100 + penalty) ** -0.5
-
-    def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Thresholds stay ordered, because all but the first are kept as the logarithm of a gap."""
-        weights, first, gaps = np.split(parameters, [features.width, features.width + 1])
-        steps = np.concatenate([first, np.exp(gaps)])
-        return weights * units, np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]]), steps
-
-    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts, steps = unpack(parameters)
-        scores = np.bincount(features.rows, features.values * weights[features.columns], len(grades))
-        below, above, gap = cuts[level] - scores, scores - cuts[level + 1], np.diff(cuts)[level]
-        value = (np.logaddexp(0, below) + np.logaddexp(0, above) - np.log(-np.expm1(-gap))).sum()
-        too_low, too_high, narrow = _sigmoid(below), _sigmoid(above), 1 / np.expm1(gap)
-        by_weight = np.bincount(features.columns, features.values * (too_high - too_low)[features.rows], features.width)
-        by_cut = np.bincount(level, too_low + narrow, len(cuts)) - np.bincount(level + 1, too_high + narrow, len(cuts))
-        by_step = np.cumsum(by_cut[-2:0:-1])[::-1] * np.append(1, steps[1:])
-        gradient = np.concatenate([(by_weight + penalty * weights) * units, by_step])
-        return value + penalty / 2 * weights @ weights, gradient
-
-    parameters = np.zeros(features.width + max(len(present) - 1, 0))
-    weights, cuts, _ = unpack(_minimize(loss, parameters) if len(present) > 1 else parameters)
-    boundaries = np.arange(max(grades.max(initial=0), 1))
-    return weights, cuts[np.searchsorted(present if len(present) else [0], boundaries, "right")]
-
-
-def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
-    (value, gradient), history = loss(point), deque(maxlen=_RECENT_STEPS)
-    for _ in range(_MAX_STEPS):
-        if np.abs(gradient).max() <= _GRADIENT_TOLERANCE:
-            return point
-        direction, amounts = -gradient, []
-        for moved, turned in reversed(history):
-            amounts.append(moved @ direction / (moved @ turned))
-            direction = direction - amounts[-1] * turned
-        moved, turned = history[-1] if history else (gradient / np.linalg.norm(gradient), gradient)
-        direction = direction * (moved @ turned) / (turned @ turned)
-        for (moved, turned), amount in zip(history, reversed(amounts)):
-            direction = direction + (amount - turned @ direction / (moved @ turned)) * moved
-
-        step = 1.0
-        with np.errstate(all="ignore"):
-            while not (trial := loss(point + step * direction))[0] < value + 1e-4 * step * gradient @ direction:
+    parameters = np.append(np.zeros(features.width), np.arange(len(present) - 1))
+    if len(present) > 1:
+        parameters = _minimize(lambda point: _Loss(features, level, penalty, point), parameters)
+    weights, cuts = np.split(parameters, [features.width])
+    boundaries = np.searchsorted(present if len(present) else [0], np.arange(max(grades.max(initial=0), 1)), "right")
+    return weights, np.concatenate([[-np.inf], cuts, [np.inf]])[boundaries]
+
+
+class _Loss:
+    """The penalized negative log-likelihood around a point of weights followed by thresholds.
+
+    An example depends on two margins: its lower threshold less its score, and its score less its upper threshold.
+    The value is not a number if the thresholds are out of order.
+    """
+
+    def __init__(self, features: SparseRows, level: np.ndarray, penalty: float, point: np.ndarray):
+        self._features, self._level = features, level
+        self._penalties = penalty * (np.arange(len(point)) < features.width)
+        margins = self._margins(point, np.inf)
+        gap = -margins.sum(axis=0)
+        self.value = np.logaddexp(0, margins).sum() - np.log(-np.expm1(-gap)).sum() + self._penalties @ point**2 / 2
+        missed, narrow = _sigmoid(margins), 1 / np.expm1(gap)
+        self.gradient = self._by_parameter(missed + narrow) + self._penalties * point
+        self._own_curvature, self._joint_curvature = missed * _sigmoid(-margins), narrow * (1 + narrow)
+
+    def curved(self, direction: np.ndarray) -> np.ndarray:
+        """The product of the second derivatives with a direction."""
+        moves = self._margins(direction, 0.0)
+        pulls = self._own_curvature * moves + self._joint_curvature * moves.sum(axis=0)
+        return self._by_parameter(pulls) + self._penalties * direction
+
+    def diagonal(self) -> np.ndarray:
+        """The second derivative along each parameter."""
+        rows, columns, values, width = self._features
+        by_weight = np.bincount(columns, values**2 * self._own_curvature.sum(axis=0)[rows], width)
+        return np.append(by_weight, self._by_cut(*self._own_curvature + self._joint_curvature)) + self._penalties
+
+    def _margins(self, point: np.ndarray, outermost: float) -> np.ndarray:
+        rows, columns, values, width = self._features
+        scores = np.bincount(rows, values * point[columns], len(self._level))
+        cuts = np.concatenate([[-outermost], point[width:], [outermost]])
+        return np.stack([cuts[self._level] - scores, scores - cuts[self._level + 1]])
+
+    def _by_parameter(self, by_margin: np.ndarray) -> np.ndarray:
+        (rows, columns, values, width), (lower, upper) = self._features, by_margin
+        return np.append(np.bincount(columns, values * (upper - lower)[rows], width), self._by_cut(lower, -upper))
+
+    def _by_cut(self, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+        return np.bincount(self._level, lower)[1:] + np.bincount(self._level, upper)[:-1]
+
+
+def _minimize(loss_at: Callable[[np.ndarray], _Loss], point: np.ndarray) -> np.ndarray:
+    """Newton's method with a backtracking line search."""
+    with np.errstate(all="ignore"):
+        loss = loss_at(point)
+        for _ in range(_MAX_STEPS):
+            direction, step = _newton_direction(loss), 1.0
+            if not (gain := -loss.gradient @ direction) > _LOSS_TOLERANCE:
+                return point
+            while not (trial := loss_at(point + step * direction)).value < loss.value - 1e-4 * step * gain:
                 if (step := step / 2) < _SMALLEST_STEP:
                     return point
-        if direction @ (trial[1] - gradient) > 0:
-            history.append((step * direction, trial[1] - gradient))
-        point, (value, gradient) = point + step * direction, trial
+            point, loss = point + step * direction, trial
     raise RuntimeError(f"The ordinal regression did not converge in {_MAX_STEPS} steps")
 
 
+def _newton_direction(loss: _Loss) -> np.ndarray:
+    """Conjugate gradients, scaled by the diagonal, so that the matrix of second derivatives is never formed."""
+    diagonal, residual, solution = loss.diagonal(), -loss.gradient, np.zeros(len(loss.gradient))
+    heading = residual / diagonal
+    size = first_size = residual @ heading
+    for _ in solution:
+        if size <= _RESIDUAL_SHARE * first_size:
+            break
+        curved = loss.curved(heading)
+        length = size / (heading @ curved)
+        solution, residual, last_size = solution + length * heading, residual - length * curved, size
+        size = residual @ (residual / diagonal)
+        heading = residual / diagonal + size / last_size * heading
+    return solution
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
