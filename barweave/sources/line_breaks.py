@@ -28,8 +28,8 @@ def noting_line_breaks(rows: DataFrame, path: str) -> Iterator[DataFrame]:
     yield marked.observe(seen, F.collect_set("_task").alias("tasks")).drop("_task")
 
     written = storage.first_data_file(spark, path)
-    # Spark may drop the observation from a plan that turns out to have no rows, whose file is just a header.
-    if written and len(spark.read.text(storage.glob_escape(written)).take(2)) > 1:
+    # Spark may drop the observation from a plan that turns out to have no rows.
+    if written and not spark.read.csv(path, "first_cell string", header=True).isEmpty():
         write_id = re.search(_PART_FILE, written.rpartition("/")[2])[2]
         for marker in [*(f"{_MULTILINE_PREFIX}{task}" for task in seen.get["tasks"]), f"{_WATCHED_PREFIX}{write_id}"]:
             storage.touch(spark, storage.join(path, marker))
