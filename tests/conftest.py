@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 
 from barweave.session import build_session
+from tests import processes
 from tests.odd_market import write_odd_market
 
+pytest_runtestloop = processes.pytest_runtestloop
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
