@@ -3,9 +3,13 @@
 Fingerprints within ``d`` bits, cut into ``d // 2 + 1`` segments, have a segment that differs in at most one bit.
 Blanking each bit of each segment in turn therefore gives them an equal signature, and an equality join followed
 by a bit count finds every link. Equal fingerprints are merged first, so groups of copies cost one row.
+
+A crowded bucket is not joined as it is. The bits on which its members still disagree are cut into segments in the
+same way, until every bucket is small. So each link is verified, at any size of corpus or group.
 """
 
-from itertools import combinations, islice, repeat
+from functools import reduce
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +19,14 @@ from pyspark.sql import functions as F
 
 from barweave.llm.components import smallest_reachable
 from barweave.llm.frames import bytes_of, look_up, map_rows, named, row_key, spare_name, store
+from barweave.session import SHUFFLE_PARTITIONS
 
 BITS = 64
 HASH_SEED = 42
 LARGEST_DISTANCE = 4
 
 _SHINGLES_AT_ONCE = 65_535
+_SINGLE_BITS = 1 << np.arange(BITS, dtype=np.int64)
 
 
 def simhash_classes(
@@ -81,25 +87,19 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints (``node``) that connect all pairs within the distance."""
-    segments = np.array_split(np.arange(BITS), max_distance // 2 + 1)
-    masks = [_mask(set(segment) - {bit}) for segment in segments for bit in segment]
-    variants = F.array(*(F.col("node").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    signature = ["wildcard", "variant"]
-    signatures = fingerprints.select("node", F.posexplode(variants).alias(*signature))
-    sizes = signatures.groupBy(*signature).count().where(F.col("count") > 1)
-    shared = store(signatures.join(sizes, signature))
-
-    small = shared.where(F.col("count") <= bucket_size).select(*signature, "node")
-    pairs = small.toDF(*signature, "a").join(small.toDF(*signature, "b"), signature)
-    difference = F.col("a").bitwiseXOR(F.col("b"))
-    # Equal segments meet under every wildcard, and count only under the segment's first.
-    is_first = F.col("wildcard").isin([int(segment[0]) for segment in segments])
-    counts_here = is_first | (F.getbit(difference, F.col("wildcard")) == 1)
-    verified = pairs.where((F.col("a") < F.col("b")) & counts_here & (F.bit_count(difference) <= max_distance))
-
-    crowded = shared.where(F.col("count") > bucket_size).select("node").distinct()
-    return verified.select("a", "b").unionByName(_links_by_midpoint(crowded, max_distance))
+    """Every pair ``a`` < ``b`` of distinct fingerprints (``node``) within the distance, some more than once."""
+    members = fingerprints.select("node", F.lit(-1).cast("long").alias("open"), F.lit(0).cast("long").alias("blanked"))
+    # Each member becomes dozens of signatures, which the size of so narrow a table does not show.
+    tasks, links = int(fingerprints.sparkSession.conf.get(SHUFFLE_PARTITIONS)), []
+    while not (links and members.isEmpty()):
+        signatures = _signatures(members.repartition(tasks, F.hash(*members.columns)), max_distance)
+        shared = store(look_up(signatures, store(_shared_buckets(signatures)), "bucket", spread_by="node"))
+        # A bucket whose members disagree on no more bits than the distance has only a handful of them.
+        is_crowded = (F.col("size") > bucket_size) & (F.bit_count("varying") > max_distance)
+        links.append(_verified_pairs(shared.where(~is_crowded), max_distance))
+        still_open = F.col("open").bitwiseAND(F.col("varying")).alias("open")
+        members = shared.where(is_crowded).select("node", still_open, "blanked")
+    return reduce(DataFrame.unionByName, links)
 
 
 def _classes(documents, shingle_words, max_distance, bucket_size, id_column, text_column) -> DataFrame:
@@ -112,28 +112,43 @@ def _classes(documents, shingle_words, max_distance, bucket_size, id_column, tex
     texts = documents.select(row_key(id_column, text_column).alias("key"), bytes_of(text_column).alias("text"))
     rows = store(map_rows(texts, ["key"], [F.col("text")], {"node": "long"}, lambda: fingerprints))
     distinct = rows.groupBy("node").agg(F.min("key.id").alias("first_id"))
-    # Each fingerprint becomes 64 signatures, which the size of this narrow table does not show.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = fingerprint_links(distinct.select("node").repartition(tasks, F.hash("node")), max_distance, bucket_size)
+    links = fingerprint_links(distinct.select("node"), max_distance, bucket_size)
     return look_up(rows, store(smallest_reachable(distinct, links)), "node", spread_by="key")
 
 
-def _links_by_midpoint(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Connect the members of crowded buckets without comparing them in pairs.
+def _signatures(members: DataFrame, max_distance: int) -> DataFrame:
+    """A ``bucket`` for each segment of a member's ``open`` bits, both as it is and with each of its bits blanked.
 
-    Two fingerprints are close exactly if some value lies within half the distance of both. Each is linked to the
-    smallest fingerprint around every such value, which is close to it too, so the work per fingerprint is fixed.
+    A bucket is there for the pairs that differ in all its ``blanked`` bits, so each of these uses up one bit of the
+    distance. A pair has to be found only through its first segment that differs in at most one bit, so a segment
+    gets no wildcards if two differences in each earlier one leave none to spare.
     """
-    near = fingerprints.select("node", _values_within(max_distance // 2))
-    hubs = near.groupBy("midpoint").agg(F.min("node").alias("a"))
-    spokes = fingerprints.select(F.col("node").alias("b"), _values_within(max_distance - max_distance // 2))
-    return spokes.join(hubs, "midpoint").where(F.col("a") != F.col("b")).select("a", "b")
-
-
-def _values_within(radius: int) -> Column:
-    flips = [_mask(bits) for count in range(radius + 1) for bits in combinations(range(BITS), count)]
-    return F.explode(F.transform(F.lit(np.array(flips)), F.col("node").bitwiseXOR)).alias("midpoint")
-
-
-def _mask(bits) -> int:
-    return int.from_bytes(sum(1 << int(bit) for bit in bits).to_bytes(BITS // 8), signed=True)
+    spare, segment = max_distance - F.bit_count("blanked"), F.col("segment")
+    last = F.shiftright(spare, 1)
+    bits = F.filter(F.lit(_SINGLE_BITS), lambda bit: bit.bitwiseAND(F.col("open")) != 0)
+    cut = members.withColumn("bits", bits).withColumn("segment", F.explode(F.sequence(F.lit(0), last)))
+    start, end = ((edge * F.size("bits") / (last + 1)).cast("int") for edge in (segment, segment + 1))
+    cut = cut.withColumn("bits", F.slice("bits", start + 1, end - start))
+    cut = cut.withColumn("open", F.aggregate("bits", F.col("open"), lambda rest, bit: rest.bitwiseXOR(bit)))
+
+    wildcards = F.when(spare > 2 * segment, F.col("bits")).otherwise(F.array())
+    variants = cut.withColumn("wildcard", F.explode(F.concat(F.array(F.lit(0).cast("long")), wildcards)))
+    variants = variants.select("node", "open", F.col("blanked").bitwiseOR(F.col("wildcard")).alias("blanked"))
+    settled = F.col("node").bitwiseAND(F.bitwise_not(F.col("open").bitwiseOR(F.col("blanked"))))
+    return variants.withColumn("bucket", F.xxhash64("open", "blanked", settled))
+
+
+def _shared_buckets(signatures: DataFrame) -> DataFrame:
+    """The buckets that can hold a pair, with their ``size`` and the bits that are ``varying`` among their members."""
+    varying = F.bit_or("node").bitwiseXOR(F.bit_and("node"))
+    unmet = F.bit_and("blanked").bitwiseAND(F.bitwise_not(varying))
+    buckets = signatures.groupBy("bucket").agg(F.count("*"), varying, unmet).toDF("bucket", "size", "varying", "unmet")
+    return buckets.where((F.col("varying") != 0) & (F.col("unmet") == 0)).drop("unmet")
+
+
+def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
+    left = members.select("bucket", "blanked", F.col("node").alias("a"))
+    pairs = left.join(members.select("bucket", F.col("node").alias("b")), "bucket").where(F.col("a") < F.col("b"))
+    difference = F.col("a").bitwiseXOR(F.col("b"))
+    belongs_here = difference.bitwiseAND(F.col("blanked")) == F.col("blanked")
+    return pairs.where(belongs_here & (F.bit_count(difference) <= max_distance)).select("a", "b")

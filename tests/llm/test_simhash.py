@@ -31,10 +31,22 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance, bucket_si
     found = fingerprint_links(spark.createDataFrame(values, "long").toDF("node"), distance, bucket_size).collect()
     links = [(values.index(a), values.index(b)) for a, b in found]
     close = [pair for pair in combinations(range(len(values)), 2) if is_close(*pair)]
-    assert all(is_close(*link) for link in links)
+    assert set(links) == set(close)
     assert brute_force.classes_of(len(values), links) == brute_force.classes_of(len(values), close)
 
 
+@pytest.mark.parametrize("distance", [2, 4])
+def test_crowded_buckets_are_split_without_losing_a_pair(spark, distance):
+    rng = random.Random(distance)
+    centre, unstable = rng.getrandbits(64), [*rng.sample(range(63), 11), 63]
+    near_copies = {centre ^ sum(1 << bit for bit in unstable if rng.random() < 0.4) for _ in range(600)}
+    same_half = {centre ^ sum(1 << bit for bit in rng.sample(range(32), 3)) for _ in range(300)}
+    values = sorted(value - 2**63 for value in near_copies | same_half)
+
+    found = fingerprint_links(spark.createDataFrame(values, "long").toDF("node"), distance, 32).distinct().collect()
+    same(found, [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance])
+
+
 def test_classes_of_odd_copied_and_nearly_copied_documents(spark):
     base = prose(0, 600)
     texts = [*ODD_TEXTS, *(f"{base} {prose(seed, 2)}" for seed in range(30)), *[base.upper()] * 30, prose(1, 50)]
