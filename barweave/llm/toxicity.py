@@ -1,8 +1,8 @@
-"""Toxicity as an expected severity, by ordinal regression on hashed words and word stems.
+"""Toxicity as an expected severity, by ordinal regression on hashed words, word stems and word pairs.
 
 Spark counts in how many flagged and clean examples each feature occurs and keeps the markers, the features that
-flagged examples hold far more often. The regression is fitted on the examples' markers alone, which are
-few, and scoring is one pass without a shuffle.
+either side holds far more often than the other. The regression is fitted on the examples' markers alone, which
+are few, and scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,15 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barweave.llm.arrays import from_lists, to_lists
+from barweave.llm.arrays import from_lists, scramble, to_lists
 from barweave.llm.frames import bounded_sample, map_rows, named, slices, spare_name, store, text_of
 from barweave.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from barweave.llm.words import Words, script_table
 
 STEM_LENGTHS = (3, 4, 5, 6)
 
-# The likelihood-ratio statistic that chance exceeds for about one feature in a thousand.
+# Nearly all word pairs are rare, so they are hashed to the numbers from 1 to this.
+PAIR_BUCKETS = 1 << 20
+
+# The likelihood-ratio statistic that chance exceeds for about one feature in a thousand, and one in a million.
 _SIGNIFICANT = 10.0
+_SIGNIFICANT_PAIR = 24.0
 
 # Among many examples even everyday words differ significantly. They say little and would fill the feature matrix.
 _SMALLEST_RATIO = 2.0
@@ -34,7 +38,7 @@ _LENGTH_PRIOR = 10
 
 @dataclass(frozen=True)
 class Markers:
-    """The sorted hashes of the features that point to toxicity, and how strongly each does."""
+    """The sorted hashes of the features that speak for or against toxicity, and how strongly each does."""
 
     hashes: np.ndarray
     strengths: np.ndarray
@@ -45,15 +49,24 @@ class Markers:
         A marker's hits count by their logarithm, so that one stem which many harmless words share cannot add up.
         """
         text, kind, count = _vocabularies(words)
-        hashes = _feature_hashes(words)
-        columns = np.searchsorted(self.hashes, hashes)
-        is_marker = (np.append(self.hashes, 0)[columns] == hashes) & (hashes != 0)
-        entry, slot = np.nonzero(is_marker[kind])
-        cells, cell = np.unique(text[entry] << 32 | columns[kind[entry], slot], return_inverse=True)
+        columns = self._columns(_feature_hashes(words))
+        entry, slot = np.nonzero((columns >= 0)[kind])
+        word_cells = text[entry] << 32 | columns[kind[entry], slot]
+
+        pair_text, pair_hashes = _word_pairs(words)
+        columns = self._columns(pair_hashes)
+        pair_cells, pair_count = np.unique((pair_text << 32 | columns)[columns >= 0], return_counts=True)
+
+        cells, cell = np.unique(np.append(word_cells, pair_cells), return_inverse=True)
+        hits = np.bincount(cell, np.sqrt(np.append(count[entry], pair_count)))
         rows, columns = cells >> 32, cells & 0xFFFFFFFF
         discount = (np.bincount(text)[rows] + _LENGTH_PRIOR) ** _LENGTH_POWER
-        values = (1 + np.log(np.bincount(cell, np.sqrt(count[entry])))) * self.strengths[columns] / discount
-        return SparseRows(rows, columns, values, len(self.hashes))
+        return SparseRows(rows, columns, (1 + np.log(hits)) * self.strengths[columns] / discount, len(self.hashes))
+
+    def _columns(self, hashes: np.ndarray) -> np.ndarray:
+        """The column of each feature, or -1 if it is no marker."""
+        columns = np.searchsorted(self.hashes, hashes)
+        return np.where((np.append(self.hashes, 0)[columns] == hashes) & (hashes != 0), columns, -1)
 
 
 @dataclass(frozen=True)
@@ -165,11 +178,12 @@ def _find_markers(examples: DataFrame) -> Markers:
     bad, good = F.col("flagged"), F.col("clean")
     gain = log_likelihood(bad, flagged) + log_likelihood(good, clean) - log_likelihood(bad + good, flagged + clean)
     odds = F.log((bad + 0.5) / flagged / ((good + 0.5) / clean))
-    tested = counts.select("hash", (2 * gain - _SIGNIFICANT).alias("excess"), odds.alias("odds"))
-    telling = tested.where((F.col("excess") > 0) & (F.exp("odds") >= _SMALLEST_RATIO))
+    needed = F.when(F.col("hash").between(1, PAIR_BUCKETS), _SIGNIFICANT_PAIR).otherwise(_SIGNIFICANT)
+    tested = counts.select("hash", (2 * gain - needed).alias("excess"), odds.alias("odds"))
+    telling = tested.where((F.col("excess") > 0) & (F.exp(F.abs("odds")) >= _SMALLEST_RATIO))
     hashes, excess, odds = (column.to_numpy() for column in telling.toArrow().sort_by("hash").columns)
     strengths = odds * np.sqrt(excess)
-    return Markers(hashes, strengths / strengths.max(initial=0))
+    return Markers(hashes, strengths / np.abs(strengths).max(initial=0))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +192,10 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in slices(batches, 0, 1 << 20):
         words = Words(batch.column(0).to_pylist(), table)
         text, kind, _ = _vocabularies(words)
-        hashes, numbers = np.unique(_feature_hashes(words), return_inverse=True)
-        cells, _ = np.unique(text[:, None] << 32 | numbers[kind], return_counts=True)
+        own, (pair_text, paired) = _feature_hashes(words), _word_pairs(words)
+        hashes, numbers = np.unique(np.append(own, paired), return_inverse=True)
+        word_cells = text[:, None] << 32 | numbers[: own.size].reshape(own.shape)[kind]
+        cells, _ = np.unique(np.append(word_cells, pair_text << 32 | numbers[own.size :]), return_counts=True)
         feature, is_flagged = cells & 0xFFFFFFFF, batch.column(1).to_numpy(zero_copy_only=False)[cells >> 32]
         flagged, clean = (np.bincount(feature[side], minlength=len(hashes)) for side in (is_flagged, ~is_flagged))
         yield pa.record_batch({"hash": hashes, "flagged": flagged, "clean": clean}).filter(hashes != 0)
@@ -193,6 +209,15 @@ def _feature_hashes(words: Words) -> np.ndarray:
     return np.stack([words.hashes(starts - 1, ends + 1), *stems], axis=1).view(np.int64)
 
 
+def _word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For every word that follows another in its text, that text and the hash of the two."""
+    whole = words.hashes(words.starts[words.examples] - 1, words.ends[words.examples] + 1)
+    pairs = (scramble(whole)[words.kinds[:-1]] + whole[words.kinds[1:]]) % PAIR_BUCKETS + 1
+    text = words.texts
+    is_inside = text[:-1] == text[1:]
+    return text[1:][is_inside], pairs[is_inside].view(np.int64)
+
+
 def _vocabularies(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pair of a text and a kind of word in it, and how often it occurs."""
     pairs, counts = np.unique(words.texts << 32 | words.kinds, return_counts=True)

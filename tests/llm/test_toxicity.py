@@ -3,12 +3,22 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from barweave.llm.arrays import scramble
 from barweave.llm.ordinal import SparseRows, exceedance, fit_ordinal
-from barweave.llm.toxicity import STEM_LENGTHS, Markers, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from barweave.llm.toxicity import (
+    PAIR_BUCKETS,
+    STEM_LENGTHS,
+    Markers,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from barweave.llm.words import Words, script_table
 from tests.llm.support import ODD_TEXTS, corpus, prose, same
 
@@ -23,6 +33,11 @@ def graded_text(number):
     return " ".join([prose(number, words), *abuse])
 
 
+def text_in_context(number):
+    """Every fourth text holds a made-up abusive phrase; the others turn it round, quote it or lack it."""
+    return f"{prose(number, 40)} {('blip blop', 'blop blip', 'quoting blip blop', '')[number % 4]}"
+
+
 def dense(matrix):
     rows, columns = np.nonzero(matrix)
     return SparseRows(rows, columns, matrix[rows, columns], matrix.shape[1])
@@ -60,7 +75,23 @@ def test_held_out_documents_get_their_grade(spark, model):
     assert (scores["grade"] == truth).mean() > 0.95 and (scores["severity"] - truth).abs().mean() < 0.1
 
 
-def test_scores_equal_a_sum_over_each_texts_words_and_stems(spark, model):
+@pytest.fixture(scope="module")
+def context_model(spark):
+    rows = [(number, text_in_context(number)) for number in range(800)]
+    labels = [(number, int(number % 4 == 0)) for number in range(800)]
+    return fit_toxicity(corpus(spark, rows), corpus(spark, labels, LABELS), "grade")
+
+
+def test_word_order_and_excusing_words_count(spark, context_model):
+    rows = [(number, text_in_context(number)) for number in range(1000, 1100)]
+    across_texts = [(1, "blip"), (2, "blop")]
+    scores = score_toxicity(corpus(spark, [*across_texts, *rows]), context_model).toPandas()
+    assert scores["toxic"].equals(scores["doc_id"] % 4 == 0)
+
+
+@pytest.mark.parametrize(("fitted", "text_of"), [("model", graded_text), ("context_model", text_in_context)])
+def test_scores_equal_a_sum_over_each_texts_words_stems_and_pairs(spark, request, fitted, text_of):
+    model = request.getfixturevalue(fitted)
     table = script_table()
     worth = dict(zip(model.markers.hashes.tolist(), model.weights * model.markers.strengths))
 
@@ -68,14 +99,20 @@ def test_scores_equal_a_sum_over_each_texts_words_and_stems(spark, model):
         lengths = np.array([len(word) + 1, *(length for length in STEM_LENGTHS if length <= len(word))])
         return Words([word], table).hashes(0 * lengths, lengths + 1).view(np.int64).tolist()
 
+    def feature_of(pair):
+        first, second = np.array([features_of(word)[:1] for word in pair]).view(np.uint64)
+        return (scramble(first) + second).item() % PAIR_BUCKETS + 1
+
     def severity(text):
         words, hits = Counter(text.split()), Counter()
         for word, count in words.items():
             hits.update(dict.fromkeys(features_of(word), math.sqrt(count)))
+        for pair, count in Counter(map(feature_of, pairwise(text.split()))).items():
+            hits[pair] = math.sqrt(count)
         evidence = sum(worth.get(feature, 0) * (1 + math.log(count)) for feature, count in hits.items())
         return sum(1 / (1 + math.exp(cut - evidence / (len(words) + 10) ** 0.25)) for cut in model.thresholds)
 
-    texts = [f"{graded_text(number)} {'snarfle ' * (number % 3)}" for number in range(2000, 2024)]
+    texts = [f"{text_of(number)} {'snarfle ' * (number % 3)}" for number in range(2000, 2024)]
     found = score_toxicity(corpus(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     np.testing.assert_allclose([row.severity for row in found], list(map(severity, texts)))
 
