@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 GRAM_LENGTHS = (2, 3, 4)
 
 _GRAM_BUCKETS = 1 << 18
+_FEATURES = _GRAM_BUCKETS + len(SCRIPTS)
 
 # The probability that every language keeps for n-grams that it was never seen with.
 _UNSEEN = 0.01
@@ -68,10 +69,10 @@ def fit_languages(
     if len(languages) > max_languages:
         raise ValueError(f"{language_column} holds more than {max_languages} languages")
 
-    row = F.array_position(F.lit(languages).cast("array<string>"), F.col("language")) - 1
-    rows, features, values = (column.to_numpy() for column in counts.select(row, "feature", "count").toArrow().columns)
-    table = np.zeros((len(languages), _GRAM_BUCKETS + len(SCRIPTS)), np.float32)
-    table[rows, features] = values
+    packed = counts.groupBy("language").applyInArrow(_pack_counts, "language string, counts binary").toArrow()
+    table = np.zeros((len(languages), _FEATURES), np.float32)
+    for language, row in zip(packed["language"].to_pylist(), packed["counts"]):
+        table[languages.index(language)] = np.frombuffer(row.as_buffer(), np.float32)
     grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(table, [_GRAM_BUCKETS]))
     log_probabilities = np.log((1 - _UNSEEN) * grams + _UNSEEN / _GRAM_BUCKETS)
     return LanguageModel(tuple(languages), log_probabilities, scripts >= _SCRIPT_SHARE)
@@ -173,6 +174,13 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64) & (_GRAM_BUCKETS - 1), counts
 
 
+def _pack_counts(counts: pa.Table) -> pa.Table:
+    """One language's counts, which have at most one row per feature, as a single dense row of about 1 MB."""
+    row = np.zeros(_FEATURES, np.float32)
+    row[counts["feature"].to_numpy()] = counts["count"].to_numpy()
+    return pa.table({"language": counts["language"][:1], "counts": [row.tobytes()]})
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts per language: of n-gram buckets, and after those of the words of each script."""
     table, totals = script_table(), {}
