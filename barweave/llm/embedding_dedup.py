@@ -7,10 +7,11 @@ vectors by a few such signs, and the cosines inside a bucket are computed exactl
 Equal vectors are merged first and carry a weight. A large bucket is cut into slices, and each pair of slices is
 one tile of bounded size. What travels to every table is a sketch of 32 bytes, however long the vector is; the
 vector follows only to the tiles where its sketch is close to another. A tile returns link counts and a spanning
-forest, never its pairs, and counts a pair only if no earlier table holds it too.
+forest, never its pairs, and first sets aside the pairs that an earlier table holds too.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -163,17 +164,28 @@ def _verify_tiles(tiles: DataFrame, hashing: SignHash, threshold: float) -> Data
         nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
         units = unit_rows(to_matrix(tile["vector"]))
         rows, columns = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-        a, b = np.nonzero(units[rows] @ units[columns].T >= threshold)
-        a, b = (a[a < b], b[a < b]) if low == high else (rows[a], columns[b])
-
-        if len(a) and table:
-            if dimension not in planes:
-                planes[dimension] = hashing.planes(dimension)
-            for earlier in hashing.codes(units, planes[dimension][:, : table * hashing.bits]).T:
-                is_new = earlier[a] != earlier[b]
-                a, b = a[is_new], b[is_new]
+        if dimension not in planes:
+            planes[dimension] = hashing.planes(dimension)
+        earlier = hashing.codes(units, planes[dimension][:, : table * hashing.bits]).T if table else ()
+        rows, columns, is_new = _unmet_pairs(rows, columns, (rows[:, None] < columns) | (low != high), earlier)
+        a, b = np.nonzero(is_new & (units[rows] @ units[columns].T >= threshold))
+        a, b = rows[a], columns[b]
         links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
         roots = nodes[local_roots(len(nodes), a, b)]
         return pa.table({"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]})
 
     return tiles.groupBy(*_TILE).applyInArrow(verify_tile, "node long, links long, root long")
+
+
+def _unmet_pairs(
+    rows: np.ndarray, columns: np.ndarray, is_new: np.ndarray, earlier_codes: Iterable[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block of pairs less those that share a code in an earlier table, and less the rows and columns left empty.
+
+    Near copies meet in almost every table, so after the first few nothing of their block is left to multiply.
+    """
+    for codes in earlier_codes:
+        is_new = is_new & (codes[rows, None] != codes[columns])
+        in_row, in_column = is_new.any(axis=1), is_new.any(axis=0)
+        rows, columns, is_new = rows[in_row], columns[in_column], is_new[in_row].compress(in_column, axis=1)
+    return rows, columns, is_new
