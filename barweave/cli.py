@@ -113,6 +113,7 @@ _OPTIONS = {
     "landed_before": {**_DATE, "help": "see only the deliveries that landed before this day"},
     "lists_per_commit": {"type": int, "help": "watchlists whose files are put in place together"},
     "holding_days": {"type": int, "help": "dates between two rebalancings"},
+    "rebuild_share": {"type": float, "help": "share of the history above which a change starts a new build"},
     "top_share": {"type": float, "help": "share of the candidates to hold"},
     "buy_threshold": {"type": float, "help": "forecast above which to enter"},
     "sell_threshold": {"type": float, "help": "forecast below which to exit"},
