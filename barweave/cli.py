@@ -14,6 +14,7 @@ from barweave.functions.checks import SchemaError
 from barweave.plans import bar_store, build_features, market_models, market_search, ridge_store, train_models
 from barweave.plans.backtest_significance import backtest_significance
 from barweave.plans.compare_strategies import StrategySettings, compare_strategies
+from barweave.plans.daily_ensemble import log_ensemble_forecasts
 from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.export_forecasts import export_forecasts
 from barweave.plans.feature_store import refresh_features
@@ -55,6 +56,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "watchlists-to-report": watchlists_to_report,
     "refresh-report": refresh_report,
     "daily-forecast": log_new_forecasts,
+    "daily-ensemble": log_ensemble_forecasts,
     "backtest-portfolio": backtest_portfolio,
     "backtest-significance": backtest_significance,
     "read-archive": store_archive,
@@ -111,6 +113,7 @@ _OPTIONS = {
     "stage": {"choices": STAGES, "help": "run just this stage"},
     "causal": {"action": "store_true", "help": "avoid look-ahead"},
     "landed_before": {**_DATE, "help": "see only the deliveries that landed before this day"},
+    "keep_models": {"action": "store_true", "help": "do not refit models whose training rows were restated"},
     "lists_per_commit": {"type": int, "help": "watchlists whose files are put in place together"},
     "holding_days": {"type": int, "help": "dates between two rebalancings"},
     "rebuild_share": {"type": float, "help": "share of the history above which a change starts a new build"},

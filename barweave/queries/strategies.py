@@ -17,6 +17,7 @@ from barweave.operators.reshape import select_period
 from barweave.operators.versions import clean_bars, current_bars
 from barweave.plans.backtest_significance import backtest_significance
 from barweave.plans.compare_strategies import compare_strategies
+from barweave.plans.daily_ensemble import log_ensemble_forecasts
 from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.inputs import read_scorings
 from barweave.plans.portfolio_backtest import backtest_portfolio
@@ -115,6 +116,13 @@ def daily_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_new_forecasts(spark, bars, output)
 
 
+def daily_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test period's log of three stored models and their ensemble, after a run as of October 2025 and another."""
+    bars, output = PRICE_BARS.path_in(data_dir), new_folder(spark, "daily-ensemble")
+    log_ensemble_forecasts(spark, bars, output, landed_before=FIRST_RUN_DAY)
+    return log_ensemble_forecasts(spark, bars, output)
+
+
 def portfolio_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One portfolio that holds the top 30 percent by forecast for 21 dates at a time, against all candidates."""
     return backtest_portfolio(spark, FORECAST_ROWS.path_in(data_dir), new_folder(spark, "portfolio"))

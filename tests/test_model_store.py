@@ -9,14 +9,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barweave.defaults import BAR_KEY, INPUTS, LABEL, MODELS, PREDICTIONS
+from barweave.defaults import BAR_KEY, INPUTS, LABEL, MODELS, PREDICTIONS, TEST_START
 from barweave.functions.checks import SchemaError
+from barweave.models.folds import CAUSAL_PLAN
 from barweave.models.ridge import Ridge
 from barweave.models.search import candidates_of
 from barweave.models.trees import BoostedTrees, RandomForest
+from barweave.models.walk_forward import WalkForward, scored_rows
 from barweave.plans.model_store import model_store, score_days, store_models
 from barweave.plans.train_models import LEARNERS, train_models
-from barweave.queries import training
+from barweave.queries import strategies, training
+from barweave.queries.features import causal_feature_panel
 from barweave.sources.tables import FEATURE_ROWS
 from tests import brute_force
 from tests.support import files_under, write_rows
@@ -125,3 +128,18 @@ def test_the_ready_made_job_scores_the_sample_tables(spark, sample_data):
     on_time = scores["fold"] == ridge["fold"]
     np.testing.assert_allclose(scores[on_time]["prediction_ridge"], ridge[on_time]["prediction"], atol=1e-9)
     assert on_time.sum() > 3000 and min(scores[scores["overdue"]]["date"]) >= training.STORE_DAY
+
+
+def test_the_ready_made_daily_ensemble_logs_every_new_day_of_the_sample_tables(spark, sample_data):
+    folder = str(sample_data / "sf0.01")
+    logged = by_day(strategies.daily_ensemble_job(spark, folder))
+    assert min(logged["date"]) >= TEST_START and not logged.duplicated(list(BAR_KEY)).any()
+    np.testing.assert_allclose(logged["prediction_ensemble"], logged[list(PREDICTIONS)].mean(axis=1), atol=1e-12)
+
+    walk = WalkForward(causal_feature_panel(spark, folder), CAUSAL_PLAN)
+    ridge = by_day(scored_rows(walk.fit([Ridge()]), "ridge").drop("params").dropna().where(F.col("date") >= TEST_START))
+    reached = logged[logged["run"] == 1].groupby("ticker")["date"].max()
+    new = ridge[[when > reached.get(ticker, date.min) for ticker, when in zip(ridge["ticker"], ridge["date"])]]
+    second, key = logged[logged["run"] == 2], [*BAR_KEY, "fold"]
+    assert len(new) > 100 and second[key].to_numpy().tolist() == new[key].to_numpy().tolist()
+    np.testing.assert_allclose(second["prediction_ridge"], new["prediction"], atol=1e-9)
