@@ -23,6 +23,9 @@ GRAM_LENGTHS = (2, 3, 4)
 _GRAM_BUCKETS = 1 << 18
 _FEATURES = _GRAM_BUCKETS + len(SCRIPTS)
 
+# A language's features are dealt into so many stripes, so that even a few languages keep many tasks busy.
+_STRIPES = 256
+
 # The probability that every language keeps for n-grams that it was never seen with.
 _UNSEEN = 0.01
 
@@ -69,10 +72,11 @@ def fit_languages(
     if len(languages) > max_languages:
         raise ValueError(f"{language_column} holds more than {max_languages} languages")
 
-    packed = counts.groupBy("language").applyInArrow(_pack_counts, "language string, counts binary").toArrow()
+    stripes = counts.withColumn("stripe", F.col("feature") % _STRIPES).groupBy("language", "stripe")
+    packed = stripes.applyInArrow(_pack_stripe, "language string, stripe long, counts binary").toArrow()
     table = np.zeros((len(languages), _FEATURES), np.float32)
-    for language, row in zip(packed["language"].to_pylist(), packed["counts"]):
-        table[languages.index(language)] = np.frombuffer(row.as_buffer(), np.float32)
+    for language, stripe, row in zip(packed["language"].to_pylist(), packed["stripe"].to_pylist(), packed["counts"]):
+        table[languages.index(language), stripe::_STRIPES] = np.frombuffer(row.as_buffer(), np.float32)
     grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(table, [_GRAM_BUCKETS]))
     log_probabilities = np.log((1 - _UNSEEN) * grams + _UNSEEN / _GRAM_BUCKETS)
     return LanguageModel(tuple(languages), log_probabilities, scripts >= _SCRIPT_SHARE)
@@ -174,11 +178,11 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64) & (_GRAM_BUCKETS - 1), counts
 
 
-def _pack_counts(counts: pa.Table) -> pa.Table:
-    """One language's counts, which have at most one row per feature, as a single dense row of about 1 MB."""
-    row = np.zeros(_FEATURES, np.float32)
-    row[counts["feature"].to_numpy()] = counts["count"].to_numpy()
-    return pa.table({"language": counts["language"][:1], "counts": [row.tobytes()]})
+def _pack_stripe(counts: pa.Table) -> pa.Table:
+    """One stripe of a language's counts, which have at most one row per feature, as a dense row of about 4 KB."""
+    row = np.zeros(len(range(counts["stripe"][0].as_py(), _FEATURES, _STRIPES)), np.float32)
+    row[counts["feature"].to_numpy() // _STRIPES] = counts["count"].to_numpy()
+    return pa.table({"language": counts["language"][:1], "stripe": counts["stripe"][:1], "counts": [row.tobytes()]})
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
