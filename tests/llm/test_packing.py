@@ -87,3 +87,10 @@ def test_sequences_hold_every_token_once_without_gaps_and_with_little_padding(sp
 
 def test_no_documents_give_no_rows(spark):
     assert pack_documents(corpus(spark, []), vocabulary_path(PACKING_VOCABULARY)).collect() == []
+
+
+def test_trailing_white_space_is_encoded_whatever_text_comes_next(encoders):
+    encoder, encode = encoders
+    texts = ["\n\n", "0", "a  ", "", "b"]
+    ids, offsets = encoder.ids(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
