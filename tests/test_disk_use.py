@@ -9,7 +9,9 @@ from barweave import storage
 from barweave.defaults import BAR_KEY
 from barweave.operators.ordering import MAX_GROUP_ROWS_SETTING
 from barweave.operators.versions import current_bars, gathered_by_ticker
+from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.prices_to_report import prices_to_report
+from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import PRICE_BARS
 from tests.support import assert_same_rows, bar, random_bars, rows_of, write_rows
 
@@ -58,3 +60,18 @@ def test_a_much_delivered_ticker_is_collapsed_before_it_is_gathered(spark, setti
     gathered = gathered_by_ticker(deliveries, 3)
     assert dict(gathered.groupBy("ticker").count().collect()) == {"BUSY": 1, "QUIET": 2}
     assert_same_rows(current_bars(gathered), rows_of(current_bars(deliveries)), BAR_KEY)
+
+
+def test_a_first_daily_run_writes_its_panel_once_and_shuffles_it_once(spark, bars, tmp_path, moves):
+    log_new_forecasts(spark, bars, str(tmp_path / "out"))
+    assert moves() == {"writes": 1, "shuffles": 1}
+
+
+def test_an_upsert_can_be_read_by_its_writer_before_it_counts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PRICE_BARS, BAR_KEY, "load_id")
+    with pytest.raises(KeyError), table.upserting(PRICE_BARS.create(spark, [bar("A", 0, 1.0)])) as written:
+        assert written().count() == 1
+        raise KeyError
+    assert not table.exists()
+    table.upsert(PRICE_BARS.create(spark, [bar("B", 400, 2.0)]), in_place=True)
+    assert [row.ticker for row in table.read().collect()] == ["B"]
