@@ -10,6 +10,7 @@ from barweave.defaults import BAR_KEY
 from barweave.operators.ordering import MAX_GROUP_ROWS_SETTING
 from barweave.operators.versions import current_bars, gathered_by_ticker
 from barweave.plans.daily_forecast import log_new_forecasts
+from barweave.plans.feature_store import refresh_features
 from barweave.plans.prices_to_report import prices_to_report
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import PRICE_BARS
@@ -75,3 +76,11 @@ def test_an_upsert_can_be_read_by_its_writer_before_it_counts(spark, tmp_path):
     assert not table.exists()
     table.upsert(PRICE_BARS.create(spark, [bar("B", 400, 2.0)]), in_place=True)
     assert [row.ticker for row in table.read().collect()] == ["B"]
+
+
+def test_a_revision_shuffles_whole_rows_once_by_ticker_and_once_by_date(spark, bars, tmp_path, moves):
+    refresh_features(spark, bars, str(tmp_path / "out"))
+    moves()
+    write_rows(PRICE_BARS, [bar("A", -300, 70.0, 2, high=71.0, low=69.0, volume=5.0)], f"{bars}/correction.parquet")
+    refresh_features(spark, bars, str(tmp_path / "out"))
+    assert moves() == {"writes": 3, "shuffles": 2}
