@@ -11,9 +11,9 @@ from barweave.operators.ordering import MAX_GROUP_ROWS_SETTING
 from barweave.operators.versions import current_bars, gathered_by_ticker
 from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.feature_store import refresh_features
-from barweave.plans.prices_to_report import prices_to_report
+from barweave.plans.prices_to_report import prices_to_report, watchlists_to_report
 from barweave.sources.keyed_table import KeyedTable
-from barweave.sources.tables import PRICE_BARS
+from barweave.sources.tables import PRICE_BARS, WATCHLISTS
 from tests.support import assert_same_rows, bar, random_bars, rows_of, write_rows
 
 # Dated rows of at least this many columns count as those of a panel.
@@ -84,3 +84,13 @@ def test_a_revision_shuffles_whole_rows_once_by_ticker_and_once_by_date(spark, b
     write_rows(PRICE_BARS, [bar("A", -300, 70.0, 2, high=71.0, low=69.0, volume=5.0)], f"{bars}/correction.parquet")
     refresh_features(spark, bars, str(tmp_path / "out"))
     assert moves() == {"writes": 3, "shuffles": 2}
+
+
+def test_the_panels_of_watchlists_are_computed_in_the_buckets_that_store_them(spark, bars, tmp_path, moves):
+    asked = [{"list_id": 1, "tickers": list("ABC")}, {"list_id": 2, "tickers": list("AB")}]
+    lists = write_rows(WATCHLISTS, asked, tmp_path / "lists")
+    for stage in ("load", "features", "train"):
+        watchlists_to_report(spark, bars, lists, str(tmp_path / "out"), stage)
+    assert moves() == {"writes": 3}
+    buckets = [path.name.rpartition("_")[2] for path in (tmp_path / "out" / "features").glob("part-*")]
+    assert len(set(buckets)) == len(buckets) > 0
