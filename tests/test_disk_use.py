@@ -9,6 +9,7 @@ from barweave import storage
 from barweave.defaults import BAR_KEY
 from barweave.operators.ordering import MAX_GROUP_ROWS_SETTING
 from barweave.operators.versions import current_bars, gathered_by_ticker
+from barweave.plans.build_features import build_market_features
 from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.feature_store import refresh_features
 from barweave.plans.prices_to_report import prices_to_report, watchlists_to_report
@@ -94,3 +95,9 @@ def test_the_panels_of_watchlists_are_computed_in_the_buckets_that_store_them(sp
     assert moves() == {"writes": 3}
     buckets = [path.name.rpartition("_")[2] for path in (tmp_path / "out" / "features").glob("part-*")]
     assert len(set(buckets)) == len(buckets) > 0
+
+
+@pytest.mark.parametrize("causal", [False, True], ids=["standard", "causal"])
+def test_the_market_panel_is_written_once_and_never_shuffled(spark, bars, tmp_path, moves, causal):
+    build_market_features(spark, bars, str(tmp_path / "out"), causal)
+    assert moves() == {"writes": 1}
