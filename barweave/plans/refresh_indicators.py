@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barweave.defaults import BAR_KEY, LABEL
+from barweave.defaults import BAR_KEY, LABEL, TICKER
 from barweave.functions.numeric import holds
 from barweave.operators import indicators
 from barweave.operators.bars import split_by_arrival
 from barweave.operators.labels import with_forward_return
 from barweave.operators.reshape import union_panels
-from barweave.operators.versions import clean_bars
+from barweave.operators.versions import clean_bars, gathered_by_ticker
+from barweave.sources.buckets import Buckets
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import BAR_KEY_COLUMNS, PRICE_BARS, Table, doubles
 from barweave.sources.tails import series_tails
@@ -65,17 +66,18 @@ def apply_deliveries(table: KeyedTable, deliveries: DataFrame) -> None:
     A changed close moves the labels before it and, through the exponential averages, all rows after it. The
     windows and averages pick up from the few stored rows before the change.
     """
-    arrived = clean_bars(deliveries).select(*BAR_KEY, "load_id", "close")
     if not table.exists():
+        partitions = Buckets.for_rows(table.spark, deliveries.count(), TICKER).count
+        arrived = _arrived(gathered_by_ticker(deliveries, partitions))
         first_build = _with_measures(arrived.withColumn("state", F.lit(None).cast("array<double>")))
-        table.upsert(first_build.withColumns({"is_new": F.lit(False), "revision": F.lit(0)}))
+        table.upsert(first_build.withColumns({"is_new": F.lit(False), "revision": F.lit(0)}), in_place=True)
         return
 
     known = table.read(matching=deliveries.select("date")).select(*BAR_KEY, F.col("load_id").alias("stored_load"))
-    compared = arrived.join(known, list(BAR_KEY), "left")
+    compared = _arrived(deliveries).join(known, list(BAR_KEY), "left")
     news = materialize(compared.where(~holds(F.col("load_id") <= F.col("stored_load"))).drop("stored_load"))
     if not news.isEmpty():
-        table.upsert(_changed_rows(stored_tails(table, news), news))
+        table.upsert(_changed_rows(stored_tails(table, news), news), in_place=True)
 
 
 def stored_tails(table: KeyedTable, news: DataFrame) -> DataFrame:
@@ -84,6 +86,10 @@ def stored_tails(table: KeyedTable, news: DataFrame) -> DataFrame:
     return series_tails(table, starts, _LOOKBACK_BARS, _LOOKBACK_DAYS)
 
 
+def _arrived(deliveries: DataFrame) -> DataFrame:
+    return clean_bars(deliveries).select(*BAR_KEY, "load_id", "close")
+
+
 def _changed_rows(tails: DataFrame, news: DataFrame) -> DataFrame:
     compared = ("load_id", *MEASURES, *_AVERAGES)
     old = {f"old_{name}": F.col(name) for name in compared}

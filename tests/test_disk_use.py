@@ -13,6 +13,7 @@ from barweave.plans.build_features import build_market_features
 from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.feature_store import refresh_features
 from barweave.plans.prices_to_report import prices_to_report, watchlists_to_report
+from barweave.plans.refresh_indicators import refresh_indicators
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import PRICE_BARS, WATCHLISTS
 from tests.support import assert_same_rows, bar, random_bars, rows_of, write_rows
@@ -101,3 +102,8 @@ def test_the_panels_of_watchlists_are_computed_in_the_buckets_that_store_them(sp
 def test_the_market_panel_is_written_once_and_never_shuffled(spark, bars, tmp_path, moves, causal):
     build_market_features(spark, bars, str(tmp_path / "out"), causal)
     assert moves() == {"writes": 1}
+
+
+def test_a_first_indicator_table_is_written_without_a_shuffle_of_its_rows(spark, bars, tmp_path, moves):
+    refresh_indicators(spark, bars, str(tmp_path / "out"))
+    assert moves(wide=6) == {"writes": 1}
