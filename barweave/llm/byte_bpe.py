@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -47,9 +48,9 @@ class TextEncoder:
         """The ids of all texts end to end, and where each text's ids start and the last one's end."""
         if self._memo is None:
             return self._encode(texts)
-        return self._memo.ids(cut_texts(texts, self._may_cut))
+        return self._memo.ids(cut_texts(texts, partial(self._may_cut, text_starts=raw_bytes(texts)[1])))
 
-    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+    def _may_cut(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         """Where the byte-level pattern splits both sides the same with or without the other.
 
         That is before the last white space ahead of a visible character, after it too unless it is a space, and
@@ -58,6 +59,8 @@ class TextEncoder:
         classes = np.append(self._classes[data], np.uint8(0))
         before, after, next_after = classes[:-2], classes[1:-1], classes[2:]
         leads_word = (after & _WHITE > 0) & (next_after & _VISIBLE > 0)
+        # White space at the end of a text leads no word, whatever the next text begins with.
+        leads_word[text_starts[text_starts >= 2] - 2] = False
         begins_line = (before & _BREAK > 0) & (after & _VISIBLE > 0)
         return leads_word | begins_line | (before & _LETTER > 0) & (after & _PUNCTUATION > 0)
 
