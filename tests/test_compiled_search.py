@@ -5,7 +5,7 @@ import pytest
 
 from barweave.models import compiled
 from barweave.models.folds import FOLD_KEY, FoldPlan
-from barweave.models.trees import RandomForest
+from barweave.models.trees import BoostedTrees, RandomForest
 from barweave.models.walk_forward import WalkForward
 from tests.support import day
 
@@ -57,3 +57,13 @@ def test_subclasses_and_odd_grids_are_searched_in_python(training, capsys):
 
 def test_a_missing_compiler_is_reported_and_is_no_error(tmp_path, caplog):
     assert compiled._jar(str(tmp_path), "") is None and "tuned in Python" in caplog.text
+
+
+@pytest.mark.parametrize("learner", [BoostedTrees(), BoostedTrees(learning_rate=0.3, min_leaf=10, max_bins=4)])
+def test_boosting_is_tuned_in_java_with_the_same_errors_choices_and_forecasts(training, monkeypatch, capsys, learner):
+    fits = searched_both_ways(lambda: training.fit([learner]), monkeypatch, capsys)
+    assert [fit.hgb.status for fit in fits] == ["tuned"] * 2 + ["default"] * 2 + ["failed"] + ["tuned"] * 3
+
+
+def test_boosting_whose_trees_may_reach_the_leaf_limit_is_searched_in_python(training, capsys):
+    assert not is_compiled(training.fit([BoostedTrees(max_leaves=8)]), capsys)
