@@ -5,11 +5,14 @@ import pytest
 
 from barweave.models import compiled
 from barweave.models.folds import FOLD_KEY, FoldPlan
+from barweave.models.ridge import Ridge
 from barweave.models.trees import BoostedTrees, RandomForest
-from barweave.models.walk_forward import WalkForward
+from barweave.models.tuning import settings_history
+from barweave.models.walk_forward import WalkForward, fit_log
 from tests.support import day
 
 PLAN = FoldPlan(window=300, step=20, gap=3)
+LEARNERS = [Ridge(), RandomForest(), BoostedTrees()]
 
 
 @pytest.fixture(scope="module")
@@ -31,13 +34,13 @@ def is_compiled(fits, capsys):
     return "barweave_" in capsys.readouterr().out
 
 
-def searched_both_ways(fit, monkeypatch, capsys):
+def searched_both_ways(fit, monkeypatch, capsys, keys=FOLD_KEY):
     """The rows of ``fit()``, which must be exactly the same with and without a Java compiler."""
     fast = fit()
     monkeypatch.setattr(compiled, "_jar", lambda *_: None)
     plain = fit()
     assert is_compiled(fast, capsys) and not is_compiled(plain, capsys)
-    found, expected = (sorted(fits.collect(), key=lambda row: [row[key] for key in FOLD_KEY]) for fits in (fast, plain))
+    found, expected = (sorted(fits.collect(), key=lambda row: [row[key] for key in keys]) for fits in (fast, plain))
     assert found == expected
     return found
 
@@ -67,3 +70,10 @@ def test_boosting_is_tuned_in_java_with_the_same_errors_choices_and_forecasts(tr
 
 def test_boosting_whose_trees_may_reach_the_leaf_limit_is_searched_in_python(training, capsys):
     assert not is_compiled(training.fit([BoostedTrees(max_leaves=8)]), capsys)
+
+
+def test_the_settings_history_of_all_three_models_is_the_same_either_way(training, monkeypatch, capsys):
+    def history():
+        return settings_history(fit_log(training.fit(LEARNERS), [learner.name for learner in LEARNERS]), LEARNERS)
+
+    assert len(searched_both_ways(history, monkeypatch, capsys, ["ticker", "model"])) == 12
