@@ -6,6 +6,7 @@ import pytest
 from barweave.models import compiled
 from barweave.models.folds import FOLD_KEY, FoldPlan
 from barweave.models.ridge import Ridge
+from barweave.models.stored import fit_models
 from barweave.models.trees import BoostedTrees, RandomForest
 from barweave.models.tuning import settings_history
 from barweave.models.walk_forward import WalkForward, fit_log
@@ -77,3 +78,9 @@ def test_the_settings_history_of_all_three_models_is_the_same_either_way(trainin
         return settings_history(fit_log(training.fit(LEARNERS), [learner.name for learner in LEARNERS]), LEARNERS)
 
     assert len(searched_both_ways(history, monkeypatch, capsys, ["ticker", "model"])) == 12
+
+
+def test_due_folds_get_the_same_stored_models_either_way(spark, training, monkeypatch, capsys):
+    due = spark.createDataFrame([("FLAT", 0), ("HUGE", 1), ("INFINITE", 0), ("PLAIN", 1)], "ticker string, fold int")
+    models = searched_both_ways(lambda: fit_models(training, LEARNERS, due), monkeypatch, capsys)
+    assert [model.rf.status for model in models] == ["tuned", "default", "failed", "tuned"]
