@@ -1,8 +1,11 @@
 """The Java search of the tree learners: it is used, and it finds what the search in Python finds."""
 
+import re
+
 import numpy as np
 import pytest
 
+from barweave import storage
 from barweave.models import compiled
 from barweave.models.folds import FOLD_KEY, FoldPlan
 from barweave.models.ridge import Ridge
@@ -10,6 +13,7 @@ from barweave.models.stored import fit_models
 from barweave.models.trees import BoostedTrees, RandomForest
 from barweave.models.tuning import settings_history
 from barweave.models.walk_forward import WalkForward, fit_log
+from barweave.queries import training as queries
 from tests.support import day
 
 PLAN = FoldPlan(window=300, step=20, gap=3)
@@ -84,3 +88,21 @@ def test_due_folds_get_the_same_stored_models_either_way(spark, training, monkey
     due = spark.createDataFrame([("FLAT", 0), ("HUGE", 1), ("INFINITE", 0), ("PLAIN", 1)], "ticker string, fold int")
     models = searched_both_ways(lambda: fit_models(training, LEARNERS, due), monkeypatch, capsys)
     assert [model.rf.status for model in models] == ["tuned", "default", "failed", "tuned"]
+
+
+@pytest.fixture
+def searches_run(monkeypatch, capsys):
+    """A function that lists the Java searches in the plans of all tables written so far."""
+    writer = storage.parquet_writer
+
+    def explaining_writer(rows):
+        rows.explain()
+        return writer(rows)
+
+    monkeypatch.setattr(storage, "parquet_writer", explaining_writer)
+    return lambda: re.findall(r"barweave_([a-z]+)search\(", capsys.readouterr().out)
+
+
+def test_the_model_store_runs_each_java_search_once_and_scoring_runs_none(spark, odd_market, searches_run):
+    queries.score_new_days_job(spark, odd_market)
+    assert searches_run() == ["forest", "boosting"]
