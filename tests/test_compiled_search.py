@@ -106,3 +106,8 @@ def searches_run(monkeypatch, capsys):
 def test_the_model_store_runs_each_java_search_once_and_scoring_runs_none(spark, odd_market, searches_run):
     queries.score_new_days_job(spark, odd_market)
     assert searches_run() == ["forest", "boosting"]
+
+
+def test_the_training_job_runs_each_java_search_once_even_in_a_new_session(spark, odd_market, searches_run):
+    queries.train_models_job(spark.newSession(), odd_market)
+    assert searches_run() == ["forest", "boosting"]
