@@ -48,8 +48,10 @@ def test_training_and_the_backtest_read_their_stage_without_a_shuffle(spark, tmp
 
     monkeypatch.setattr(stages.storage, "parquet_writer", explaining_writer)
     plans_of("load")
-    (features,), (fits, panel), (backtest,) = map(plans_of, ["features", "train", "backtest"])
-    assert not re.search(r"Exchange hashpartitioning\([^)]*ticker", features)
+    features, (fits, panel), (backtest,) = map(plans_of, ["features", "train", "backtest"])
+    # The market's panel has no scratch copy, so it is computed for its clipping bounds and again to be stored.
+    assert len(features) == (1 if per_list else 2)
+    assert not any(re.search(r"Exchange hashpartitioning\([^)]*ticker", plan) for plan in features)
     assert "Exchange" not in fits + backtest
     # The one shuffle here brings the fits to the buckets.
     assert panel.count("Exchange") == 1 and panel.index("Bucketed: true") < panel.index("Exchange")

@@ -52,7 +52,7 @@ def moves(monkeypatch, capsys, settings):
 def test_a_chain_shuffles_neither_its_features_nor_its_predictions(spark, bars, tmp_path, moves):
     for stage in ("load", "features", "train"):
         prices_to_report(spark, bars, str(tmp_path / "out"), stage)
-    assert moves() == {"writes": 3}
+    assert moves() == {"writes": 1}
 
 
 def test_a_much_delivered_ticker_is_collapsed_before_it_is_gathered(spark, settings):
@@ -93,7 +93,7 @@ def test_the_panels_of_watchlists_are_computed_in_the_buckets_that_store_them(sp
     lists = write_rows(WATCHLISTS, asked, tmp_path / "lists")
     for stage in ("load", "features", "train"):
         watchlists_to_report(spark, bars, lists, str(tmp_path / "out"), stage)
-    assert moves() == {"writes": 3}
+    assert moves() == {"writes": 2}
     buckets = [path.name.rpartition("_")[2] for path in (tmp_path / "out" / "features").glob("part-*")]
     assert len(set(buckets)) == len(buckets) > 0
 
