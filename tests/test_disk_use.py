@@ -107,3 +107,8 @@ def test_the_market_panel_is_written_once_and_never_shuffled(spark, bars, tmp_pa
 def test_a_first_indicator_table_is_written_without_a_shuffle_of_its_rows(spark, bars, tmp_path, moves):
     refresh_indicators(spark, bars, str(tmp_path / "out"))
     assert moves(wide=6) == {"writes": 1}
+
+
+def test_a_causal_chain_writes_its_panel_once_and_never_shuffles_it(spark, bars, tmp_path, moves):
+    prices_to_report(spark, bars, str(tmp_path / "out"), causal=True)
+    assert moves() == {"writes": 1}
