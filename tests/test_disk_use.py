@@ -14,6 +14,7 @@ from barweave.plans.daily_forecast import log_new_forecasts
 from barweave.plans.feature_store import refresh_features
 from barweave.plans.prices_to_report import prices_to_report, watchlists_to_report
 from barweave.plans.refresh_indicators import refresh_indicators
+from barweave.plans.refresh_report import refresh_report
 from barweave.sources.keyed_table import KeyedTable
 from barweave.sources.tables import PRICE_BARS, WATCHLISTS
 from tests.support import assert_same_rows, bar, random_bars, rows_of, write_rows
@@ -112,3 +113,11 @@ def test_a_first_indicator_table_is_written_without_a_shuffle_of_its_rows(spark,
 def test_a_causal_chain_writes_its_panel_once_and_never_shuffles_it(spark, bars, tmp_path, moves):
     prices_to_report(spark, bars, str(tmp_path / "out"), causal=True)
     assert moves() == {"writes": 1}
+
+
+def test_a_refreshed_report_writes_one_panel_per_change_of_its_input(spark, bars, tmp_path, moves):
+    refresh_report(spark, bars, str(tmp_path / "out"))
+    write_rows(PRICE_BARS, [bar("A", -300, 70.0, 2, high=71.0, low=69.0, volume=5.0)], f"{bars}/correction.parquet")
+    for _ in range(2):
+        refresh_report(spark, bars, str(tmp_path / "out"))
+    assert moves() == {"writes": 2}
