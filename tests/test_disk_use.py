@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from barweave import storage
-from barweave.defaults import BAR_KEY
+from barweave.defaults import BAR_KEY, RANK_INPUT
 from barweave.operators.ordering import MAX_GROUP_ROWS_SETTING
 from barweave.operators.versions import current_bars, gathered_by_ticker
 from barweave.plans.build_features import build_market_features
@@ -121,3 +121,16 @@ def test_a_refreshed_report_writes_one_panel_per_change_of_its_input(spark, bars
     for _ in range(2):
         refresh_report(spark, bars, str(tmp_path / "out"))
     assert moves() == {"writes": 2}
+
+
+def test_causal_ranks_are_stored_as_whole_numbers_until_the_panel_is_written(spark, bars, tmp_path, monkeypatch):
+    writer, kinds = storage.parquet_writer, []
+
+    def watched_writer(rows):
+        kinds.extend(kind for name, kind in rows.dtypes if name == RANK_INPUT)
+        return writer(rows)
+
+    monkeypatch.setattr(storage, "parquet_writer", watched_writer)
+    panel = build_market_features(spark, bars, str(tmp_path / "out"), causal=True)
+    assert kinds == ["bigint", "double"]
+    assert {share for (share,) in panel.select(RANK_INPUT).collect()} == {1 / 3, 2 / 3, 1.0}
