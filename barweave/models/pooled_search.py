@@ -2,6 +2,7 @@
 
 MLlib's own cross-validator deals rows into folds at random, which lets a model learn from its future. Every fit here
 is a distributed job, and several run side by side so that one's short stages fill the gaps between another's.
+Plain forests and boosted trees go further, and share their jobs between all candidates and splits.
 """
 
 import logging
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barweave.functions.statistics import mean_squared_error
+from barweave.models import pooled_trees
 from barweave.models.pooled import for_mllib
 from barweave.models.search import DEFAULT, FAILED, TUNED, Settings, candidates_of
 
@@ -108,14 +110,40 @@ def _tune(splits: TimeSplits, regressor: MarketRegressor, parallelism: int) -> M
     if errors:
         attempts.insert(0, (TUNED, regressor.candidates[errors.index(min(errors))]))
     for status, settings in attempts:
-        model = _or_none(regressor, "fit", partial(regressor.estimator.fit, splits.rows, regressor.params(settings)))
+        model = _or_none(regressor, "fit", partial(_fit, regressor.estimator, splits.rows, regressor.params(settings)))
         if model is not None:
             return MarketFit(regressor, errors, status, settings, model)
     return MarketFit(regressor, errors, FAILED)
 
 
+def _fit(estimator: Estimator, rows: DataFrame, params: dict) -> Model:
+    if pooled_trees.covers(rows.sparkSession, estimator, [params]):
+        return pooled_trees.fit_together(estimator, [rows], [params])[0][0]
+    return estimator.fit(rows, params)
+
+
 def _validation_errors(splits: TimeSplits, regressor: MarketRegressor, parallelism: int) -> list[float]:
     estimator, wanted = regressor.estimator, list(map(regressor.params, regressor.candidates))
+    if pooled_trees.covers(splits.rows.sparkSession, estimator, wanted):
+        errors = _joint_errors(splits, estimator, wanted, parallelism)
+    else:
+        errors = _separate_errors(splits, estimator, wanted, parallelism)
+    if not np.isfinite(errors).all():
+        raise ArithmeticError("A candidate's forecasts are not all finite")
+    return errors.mean(axis=1).tolist()
+
+
+def _joint_errors(splits: TimeSplits, estimator: Estimator, wanted: list[dict], parallelism: int) -> np.ndarray:
+    def validate(models: Sequence[Model], held_out: DataFrame) -> Sequence[float]:
+        made = {f"_{place}": model.prediction() for place, model in enumerate(models)}
+        return held_out.withColumns(made).agg(*(mean_squared_error(name, "label") for name in made)).first()
+
+    fitted, held_out = zip(*splits.pairs)
+    trials = [partial(validate, *pair) for pair in zip(pooled_trees.fit_together(estimator, fitted, wanted), held_out)]
+    return np.array(_side_by_side(splits.rows.sparkSession, trials, parallelism), float).T
+
+
+def _separate_errors(splits: TimeSplits, estimator: Estimator, wanted: list[dict], parallelism: int) -> np.ndarray:
     sharing = _sharing_a_fit(estimator, wanted)
 
     def validate(models: Iterator[tuple[int, Model]], held_out: DataFrame) -> dict[int, float]:
@@ -130,10 +158,7 @@ def _validation_errors(splits: TimeSplits, regressor: MarketRegressor, paralleli
         models = estimator.fitMultiple(fitted, [wanted[places[-1]] for places in sharing])
         trials += [partial(validate, models, held_out)] * len(sharing)
     results = _side_by_side(splits.rows.sparkSession, trials, parallelism)
-    errors = np.array([[result[place] for result in results if place in result] for place in range(len(wanted))], float)
-    if not np.isfinite(errors).all():
-        raise ArithmeticError("A candidate's forecasts are not all finite")
-    return errors.mean(axis=1).tolist()
+    return np.array([[result[place] for result in results if place in result] for place in range(len(wanted))], float)
 
 
 def _sharing_a_fit(estimator: Estimator, wanted: Sequence[dict]) -> list[list[int]]:
