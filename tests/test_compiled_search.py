@@ -111,3 +111,8 @@ def test_the_model_store_runs_each_java_search_once_and_scoring_runs_none(spark,
 def test_the_training_job_runs_each_java_search_once_even_in_a_new_session(spark, odd_market, searches_run):
     queries.train_models_job(spark.newSession(), odd_market)
     assert searches_run() == ["forest", "boosting"]
+
+
+def test_leaf_sizes_share_only_the_splits_that_each_would_have_chosen(training, monkeypatch, capsys):
+    learner = RandomForest(grid={"trees": (7, 3), "max_depth": (1, 30), "min_leaf": (9, 1, 4, 200)})
+    searched_both_ways(lambda: training.fit([learner]), monkeypatch, capsys)
