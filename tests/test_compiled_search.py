@@ -9,7 +9,7 @@ from barweave import storage
 from barweave.models import compiled
 from barweave.models.folds import FOLD_KEY, FoldPlan
 from barweave.models.ridge import Ridge
-from barweave.models.stored import fit_models
+from barweave.models.stored import fit_models, score_rows
 from barweave.models.trees import BoostedTrees, RandomForest
 from barweave.models.tuning import settings_history
 from barweave.models.walk_forward import WalkForward, fit_log
@@ -116,3 +116,14 @@ def test_the_training_job_runs_each_java_search_once_even_in_a_new_session(spark
 def test_leaf_sizes_share_only_the_splits_that_each_would_have_chosen(training, monkeypatch, capsys):
     learner = RandomForest(grid={"trees": (7, 3), "max_depth": (1, 30), "min_leaf": (9, 1, 4, 200)})
     searched_both_ways(lambda: training.fit([learner]), monkeypatch, capsys)
+
+
+def test_stored_trees_are_walked_in_java_to_the_same_forecasts(spark, training, monkeypatch, capsys):
+    due = spark.createDataFrame([("FLAT", 0), ("INFINITE", 0), ("INFINITE", 1), ("PLAIN", 0)], list(FOLD_KEY))
+    models = storage.materialize(fit_models(training, LEARNERS, due))
+
+    def scores():
+        return score_rows(training.features, models, LEARNERS, PLAN, training.inputs)
+
+    found = searched_both_ways(scores, monkeypatch, capsys, ["ticker", "date"])
+    assert sum(row.prediction_rf is not None and row.prediction_hgb is not None for row in found) == 27 + 6 + 27
