@@ -15,8 +15,9 @@ from barweave.plans.feature_store import refresh_features
 from barweave.plans.prices_to_report import prices_to_report, watchlists_to_report
 from barweave.plans.refresh_indicators import refresh_indicators
 from barweave.plans.refresh_report import refresh_report
+from barweave.plans.train_models import train_models
 from barweave.sources.keyed_table import KeyedTable
-from barweave.sources.tables import PRICE_BARS, WATCHLISTS
+from barweave.sources.tables import FEATURE_ROWS, PRICE_BARS, WATCHLISTS
 from tests.support import assert_same_rows, bar, random_bars, rows_of, write_rows
 
 # Dated rows of at least this many columns count as those of a panel.
@@ -134,3 +135,9 @@ def test_causal_ranks_are_stored_as_whole_numbers_until_the_panel_is_written(spa
     panel = build_market_features(spark, bars, str(tmp_path / "out"), causal=True)
     assert kinds == ["bigint", "double"]
     assert {share for (share,) in panel.select(RANK_INPUT).collect()} == {1 / 3, 2 / 3, 1.0}
+
+
+def test_the_training_job_gathers_its_features_by_ticker_just_once(spark, odd_market, tmp_path, moves):
+    train_models(spark, FEATURE_ROWS.path_in(odd_market), str(tmp_path), ["ridge"])
+    # One shuffle finds the current rows and one brings them to their buckets. No later plan moves them.
+    assert moves() == {"writes": 2, "shuffles": 2}
