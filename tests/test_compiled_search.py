@@ -1,6 +1,10 @@
 """The Java search of the tree learners: it is used, and it finds what the search in Python finds."""
 
+import os
 import re
+import subprocess
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -127,3 +131,41 @@ def test_stored_trees_are_walked_in_java_to_the_same_forecasts(spark, training,
 
     found = searched_both_ways(scores, monkeypatch, capsys, ["ticker", "date"])
     assert sum(row.prediction_rf is not None and row.prediction_hgb is not None for row in found) == 27 + 6 + 27
+
+
+PEAKS_OF_A_STUMP = """
+package barweave;
+
+class Peaks {
+    static Object field(Object owner, String name) throws Exception {
+        var field = owner.getClass().getDeclaredField(name);
+        field.setAccessible(true);
+        return field.get(owner);
+    }
+
+    public static void main(String[] arguments) throws Exception {
+        double[][] keys = {{0, 0, 0, 0, 1, 1, 1, 1}, {0, 0, 1, 1, 1, 1, 1, 1}};
+        int[] rows = {0, 1, 2, 3, 4, 5, 6, 7};
+        TreeGrower grower = new TreeGrower(keys, new int[][] {rows, rows}, (input, lower, upper) -> lower);
+        grower.draw(new byte[] {1, 1, 1, 1, 1, 1, 1, 1}, 0);
+        grower.grow(new double[] {1, 1, -1, -1, 1, 1, -1, -1}, 1, 1);
+        for (double peak : (double[]) field(field(grower, "finder"), "peaks")) {
+            System.out.println(peak);
+        }
+    }
+}
+"""
+
+
+def test_a_gain_between_equal_values_does_not_earn_an_input_an_exact_scan(spark, tmp_path):
+    tools = Path(spark._jvm.java.lang.System.getProperty("java.home"), "bin")
+    classes, source = f"{compiled.jar_of(spark)}{os.pathsep}{tmp_path}", tmp_path / "Peaks.java"
+    source.write_text(PEAKS_OF_A_STUMP)
+    subprocess.run([tools / "javac", "-cp", classes, "-d", tmp_path, source], check=True)
+    useless, useful = map(float, subprocess.check_output([tools / "java", "-cp", classes, "barweave.Peaks"]).split())
+    assert useless == 0 < useful
+
+
+def test_windows_too_long_for_the_java_search_are_searched_in_python(training, capsys):
+    fits = (replace(training, plan=FoldPlan(window)).fit([BoostedTrees(max_leaves=32)]) for window in (32_767, 32_768))
+    assert [is_compiled(each, capsys) for each in fits] == [True, False]
