@@ -50,7 +50,11 @@ def test_training_and_the_backtest_read_their_stage_without_a_shuffle(spark, tmp
     plans_of("load")
     features, (fits, panel), (backtest,) = map(plans_of, ["features", "train", "backtest"])
     # The market's panel has no scratch copy, so it is computed for its clipping bounds and again to be stored.
-    assert len(features) == (1 if per_list else 2)
+    # Its ranks start from the buckets too, and only bundles of them are sent back there.
+    assert len(features) == (1 if per_list else 3)
+    if not per_list:
+        ranks, *features = features
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", ranks) == ["ticker", "date"]
     assert not any(re.search(r"Exchange hashpartitioning\([^)]*ticker", plan) for plan in features)
     assert "Exchange" not in fits + backtest
     # The one shuffle here brings the fits to the buckets.
